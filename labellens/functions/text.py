@@ -25,6 +25,11 @@ def word_count(clean: str) -> str:
     return f"if({clean} = '', 0, {spaces} + 1)"
 
 
+def sizes(clean: str) -> dict[str, str]:
+    """A clean text's code points and words, by column name."""
+    return {"text_length": f"length({clean})", "word_count": word_count(clean)}
+
+
 def digest(text: str) -> str:
     """A collision-resistant 32-byte key that stands in for a text of any length in a shuffle."""
     return f"unhex(sha2({text}, 256))"

@@ -30,7 +30,7 @@ def rank_models(
 
 def overall_with_auc(outcomes: DataFrame, auc: DataFrame, spec: LabelSpec) -> DataFrame:
     """Each model's ``metrics.overall_metrics`` beside its AUC averages."""
-    return metrics.overall_metrics(outcomes, spec).join(auc_averages(auc), "model")
+    return metrics.overall_metrics(outcomes, spec).join(auc_averages(auc), "model", "left")
 
 
 def compare_overall(outcomes: DataFrame, auc: DataFrame, spec: LabelSpec) -> DataFrame:

@@ -41,10 +41,11 @@ def dot(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class Descent:
-    """Proposes ``trial`` points, and is told their evaluations, until it has ``converged``."""
+    """Proposes ``trial`` points and is told their evaluations. Once ``converged``, ``trial`` is
+    the solution."""
 
     def __init__(self, start: np.ndarray, tolerance: float):
-        self.point = self.trial = start
+        self._point = self.trial = start
         self.converged = False
         self._tolerance = tolerance
         self._steps = 0
@@ -66,18 +67,18 @@ class Descent:
             gained = found.loss - self._current.loss
             if gained > _SUFFICIENT_DECREASE * promised + _LOSS_RESOLUTION * found.loss:
                 self._stride *= np.clip(-promised / (2 * (gained - promised)), 0.1, 0.5)
-                self.trial = self.point + self._stride * self._direction
+                self.trial = self._point + self._stride * self._direction
                 self.converged = self._stride < _SHORTEST_STRIDE
                 return
-            move, change = self.trial - self.point, found.gradient - self._current.gradient
+            move, change = self.trial - self._point, found.gradient - self._current.gradient
             if (bend := dot(move, change)) > 0:
                 self._history.append((move, change, bend))
         if found.moments is not None and found.mass > 0:
             self._moments = found.moments / found.mass
-        self.point, self._current = self.trial, found
+        self._point, self._current = self.trial, found
         self._steps += 1
         self._direction, self._stride = -self._solve(found.gradient), 1.0
-        self.trial = self.point + self._direction
+        self.trial = self._point + self._direction
         self.converged = self._is_close(found)
 
     def _is_close(self, found: Evaluation) -> bool:

@@ -36,6 +36,10 @@ _BLOCK_ROWS = 2_000
 # Each task returns a whole gradient, which is not worth it for fewer feature entries than this.
 _MIN_TASK_ENTRIES = 400_000
 
+# With fewer rows than this, two nearly equal scores changing places would show in the AUC. Their
+# passes are cheap, so the tolerance tightens with the square of the shortfall.
+_FEW_ROWS = 10_000
+
 _logger = logging.getLogger(__name__)
 
 
@@ -51,7 +55,7 @@ class SolverSettings:
 
     c: float = 1.0
     max_passes: int = 1_000
-    tolerance: float = 1e-8
+    tolerance: float = 1e-7
 
 
 @dataclass(frozen=True)
@@ -187,6 +191,7 @@ def fit_classifiers(
         count, entries, *positives = blocks.selectExpr([f"sum({name})" for name in sums]).first()
         if not count:
             raise ValueError("There are no training rows")
+        tolerance = settings.tolerance * min(count / _FEW_ROWS, 1) ** 2
         problems, searches = {}, {}
         for variant, index in np.ndindex(points.shape[:2]):
             class_counts = (count - positives[index], positives[index])
@@ -198,9 +203,9 @@ def fit_classifiers(
             start = points[variant, index].copy()
             start[-1] = log(weights[1] * class_counts[1] / (weights[0] * class_counts[0]))
             problems[variant, index] = problem
-            searches[problem] = Descent(start, settings.tolerance)
+            searches[problem] = Descent(start, tolerance)
         tasks = min(ceil((entries + 1) / _MIN_TASK_ENTRIES), core_count(train.sparkSession))
         _minimise(blocks, tasks, features.width, searches, settings.max_passes)
     for place, problem in problems.items():
-        points[place] = searches[problem].point
+        points[place] = searches[problem].trial
     return [LinearModel(fitted[:, :-1], fitted[:, -1]) for fitted in points]

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from labellens.functions.expressions import all_of, any_of, columns, listing, total
 from labellens.functions.labels import cardinality_group
-from labellens.functions.text import clean_text, word_count
+from labellens.functions.text import clean_text, sizes
 from labellens.spec import LabelSpec
 
 # What spreadsheets put in a cell whose text they took for a formula.
@@ -53,6 +53,11 @@ def validated(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
     return complete.withColumns(dict(zip(as_integer, columns(**as_integer))))
 
 
+def as_comments(rows: DataFrame, spec: LabelSpec) -> DataFrame:
+    """Just the ``id`` and ``comment_text`` of rows that need not be labelled."""
+    return rows.select(columns(id=f"`{spec.id_col}`", comment_text=f"`{spec.text_col}`"))
+
+
 def as_examples(rows: DataFrame, spec: LabelSpec) -> DataFrame:
     """Corpus rows under the names that training and evaluation use; the text stays raw."""
     truth = {f"true_{label}": f"`{label}`" for label in spec.labels}
@@ -75,8 +80,7 @@ def clean_comments(rows: DataFrame, spec: LabelSpec) -> DataFrame:
     ).select(
         "*",
         *columns(
-            text_length="length(comment_text_clean)",
-            word_count=word_count("comment_text_clean"),
+            **sizes("comment_text_clean"),
             num_positive_labels=label_count,
             group=cardinality_group(label_count),
         ),

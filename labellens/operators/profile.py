@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from labellens.functions.expressions import columns, listing, literal, record, rows, total
 from labellens.functions.labels import weighted_count
 from labellens.functions.numeric import share
-from labellens.functions.text import digest
-from labellens.operators.prepare import clean_comments, complete_rows, require_columns
+from labellens.functions.text import digest, sizes
+from labellens.operators.prepare import as_comments, complete_rows, require_columns, with_clean_text
 from labellens.spec import LabelSpec
 
 QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
@@ -118,10 +118,14 @@ def label_pairs(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
     return several.select(spec.id_col, pairs).where("applies").drop("applies")
 
 
+def _clean_texts(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
+    return with_clean_text(as_comments(corpus_rows, spec))
+
+
 def text_facts(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
     """What the text reports need of each row: ``id``, a ``text_key`` and the text's size."""
-    keys = columns(id=f"string(`{spec.id_col}`)", text_key=digest("comment_text_clean"))
-    return clean_comments(corpus_rows, spec).select(*keys, *LENGTH_MEASURES)
+    facts = columns(id="string(id)", text_key=digest("comment_text"), **sizes("comment_text"))
+    return _clean_texts(corpus_rows, spec).select(facts)
 
 
 def duplicate_summary(facts: DataFrame) -> DataFrame:
@@ -138,12 +142,12 @@ def duplicate_summary(facts: DataFrame) -> DataFrame:
 
 def approx_duplicate_summary(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
     """Estimate ``duplicate_summary`` with HyperLogLog; only two sketches leave each task."""
-    checked = {DUPLICATE_ID: f"`{spec.id_col}`", DUPLICATE_TEXT: "comment_text_clean"}
+    checked = {DUPLICATE_ID: "id", DUPLICATE_TEXT: "comment_text"}
     estimates = {
         check: f"hll_sketch_estimate(hll_sketch_agg(xxhash64({value}), {_SKETCH_BITS}))"
         for check, value in checked.items()
     }
-    sketched = clean_comments(corpus_rows, spec).agg(*columns(all_rows="count(*)", **estimates))
+    sketched = _clean_texts(corpus_rows, spec).agg(*columns(all_rows="count(*)", **estimates))
     return sketched.select(
         rows(
             {

@@ -121,9 +121,11 @@ def final_table(current: DataFrame, kind: str, spec: LabelSpec) -> DataFrame:
     return alike.select("study_id", "model", *layout.figures)
 
 
-def final_overall(current: DataFrame, spec: LabelSpec) -> DataFrame:
+def final_overall(
+    current: DataFrame, spec: LabelSpec, order: Sequence[str] = MODEL_ORDER
+) -> DataFrame:
     """Each study's overall comparison, with its models ranked."""
-    return rank_models(final_table(current, OVERALL, spec), within=["study_id"])
+    return rank_models(final_table(current, OVERALL, spec), ["study_id"], order)
 
 
 def final_per_label(current: DataFrame, spec: LabelSpec) -> DataFrame:

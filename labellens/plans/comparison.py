@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labellens.operators import comparison, errors, metrics, results
@@ -17,7 +19,7 @@ from labellens.operators.results import (
 from labellens.runtime import checkpointed
 from labellens.sources.reports import write_reports
 from labellens.sources.result_files import read_result_files, require_result_files
-from labellens.spec import LabelSpec
+from labellens.spec import MODEL_ORDER, LabelSpec
 
 
 def result_files(
@@ -36,9 +38,11 @@ def result_files(
     }
 
 
-def final_reports(current: DataFrame, spec: LabelSpec) -> dict[str, DataFrame]:
-    """The five final tables and the data of three charts, by report name."""
-    overall = results.final_overall(current, spec)
+def final_reports(
+    current: DataFrame, spec: LabelSpec, order: Sequence[str] = MODEL_ORDER
+) -> dict[str, DataFrame]:
+    """The five final tables and the data of three charts, which show the models of ``order``."""
+    overall = results.final_overall(current, spec, order)
     per_label = results.final_per_label(current, spec)
     return {
         "final_overall": overall,
@@ -47,13 +51,17 @@ def final_reports(current: DataFrame, spec: LabelSpec) -> dict[str, DataFrame]:
         "final_group": results.final_table(current, GROUP, spec),
         "final_partial_miss": results.final_table(current, PARTIAL_MISS, spec),
         "chart_f1": results.f1_by_model(overall),
-        "chart_rare_recall": results.rare_recall_pivot(current, spec),
-        "chart_partial_miss": results.partial_miss_pivot(current, spec),
+        "chart_rare_recall": results.rare_recall_pivot(current, spec, order),
+        "chart_partial_miss": results.partial_miss_pivot(current, spec, order),
     }
 
 
 def run_final_comparison(
-    linear: DataFrame, neural: DataFrame, output: str, spec: LabelSpec
+    linear: DataFrame,
+    neural: DataFrame,
+    output: str,
+    spec: LabelSpec,
+    order: Sequence[str] = MODEL_ORDER,
 ) -> DataFrame:
     """Write the ``final_reports`` of every complete study, and return the overall table.
 
@@ -62,14 +70,18 @@ def run_final_comparison(
     check = checkpointed(results.result_file_check(linear, neural))
     current = results.current_results(results.union_results(linear, neural))
     complete = checkpointed(current.join(check.where("is_complete"), "study_id", "left_semi"))
-    reports = final_reports(complete, spec)
+    reports = final_reports(complete, spec, order)
     refused = check.where("NOT is_complete").select("study_id", "missing_files")
     write_reports({**reports, "refused_studies": refused}, output)
     return reports["final_overall"]
 
 
 def compare_study_folder(
-    spark: SparkSession, folder: str, output: str, spec: LabelSpec
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    spec: LabelSpec,
+    order: Sequence[str] = MODEL_ORDER,
 ) -> DataFrame:
     """Write the ``final_reports`` of the one study whose eight result files lie in ``folder``.
 
@@ -81,7 +93,7 @@ def compare_study_folder(
         read_result_files(spark, folder, LINEAR_SOURCE, spec),
         read_result_files(spark, folder, NEURAL_SOURCE, spec),
     )
-    reports = final_reports(checkpointed(results.current_results(lines)), spec)
+    reports = final_reports(checkpointed(results.current_results(lines)), spec, order)
     reports = {name: report.drop("study_id") for name, report in reports.items()}
     write_reports(reports, output)
     return reports["final_overall"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from labellens.functions.expressions import columns, listing, literal
-from labellens.operators.metrics import label_quality
+from labellens.operators.metrics import label_quality, with_groups
 from labellens.operators.results import LINEAR_SOURCE
 from labellens.plans.comparison import result_files
 from labellens.plans.evaluation import tally
@@ -50,6 +50,7 @@ def run_imbalance_mitigation(
     def evaluate() -> DataFrame:
         with cached(trained.score_validation().drop("id", "comment_text")) as scored:
             outcomes, auc = tally(scored, spec)
+        outcomes = with_groups(outcomes, "model", list(trained.models))
         write_reports(mitigation_reports(trained, outcomes, auc), output)
         return outcomes
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from labellens.functions.expressions import columns, literal
 from labellens.operators import results
+from labellens.operators.metrics import with_groups
 from labellens.operators.results import KINDS, NEURAL_SOURCE
 from labellens.plans import evaluation
 from labellens.plans.baseline import write_baseline_reports
@@ -15,7 +16,7 @@ from labellens.plans.profile import run_corpus_profile
 from labellens.plans.training import TrainingSettings, split_examples, train_with_remedies
 from labellens.runtime import cached, checkpointed, concurrently
 from labellens.sources.reports import write_reports
-from labellens.spec import BASELINE, NEURAL, LabelSpec
+from labellens.spec import BASELINE, LINEAR_MODELS, NEURAL, LabelSpec
 
 
 def _neural_files(neural: DataFrame, model: str, spec: LabelSpec) -> dict[str, DataFrame]:
@@ -63,6 +64,7 @@ def run_full_study(
     )
     with cached(trained.score_validation()) as scored:
         outcomes, auc = evaluation.tally(scored, spec, pooled=True)
+        outcomes = with_groups(outcomes, "model", list(trained.models))
         own_rows, own_outcomes, own_auc = (
             table.where(f"model = {literal(BASELINE)}") for table in (scored, outcomes, auc)
         )
@@ -78,4 +80,4 @@ def run_full_study(
             lambda: write_baseline_reports(own_rows, own_outcomes, profile.size, output, spec),
             lambda: trained.save(output),
         )
-    return compare_study_folder(spark, output, output, spec)
+    return compare_study_folder(spark, output, output, spec, [*LINEAR_MODELS, neural_model])

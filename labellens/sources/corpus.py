@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labellens.functions.expressions import columns, listing
 from labellens.operators.prepare import require_columns
 from labellens.runtime import shuffle_width
-from labellens.sources.reports import read_csv, write_csv
+from labellens.sources.reports import LINE_END, read_csv, write_csv
 from labellens.sources.tables import spread, staged
 from labellens.spec import LabelSpec
 
@@ -40,13 +40,15 @@ def null_if_missing(field: str) -> str:
     return f"if({field} IN ({listing(MISSING_MARKERS)}), NULL, {field})"
 
 
-def read_corpus_csv(spark: SparkSession, path: str, spec: LabelSpec) -> DataFrame:
+def read_corpus_csv(
+    spark: SparkSession, path: str, spec: LabelSpec, line_end: str | None = None
+) -> DataFrame:
     """Read the required columns, by name, from a CSV file or a folder of like-headed ones.
 
     Everything stays text, so ids keep their leading zeros and validation sees a label such as
     ``0.5`` or ``yes`` as it was written.
     """
-    fields = require_columns(read_csv(spark, path), spec.required)
+    fields = require_columns(read_csv(spark, path, line_end=line_end), spec.required)
     return fields.select(columns(**{name: null_if_missing(f"`{name}`") for name in spec.required}))
 
 
@@ -65,4 +67,4 @@ def export_corpus(corpus: DataFrame, path: str, spec: LabelSpec) -> DataFrame:
     corpus = require_columns(corpus, spec.required).select(*spec.required)
     write_csv(corpus, path)
     typed = {name: f"cast(`{name}` AS {dtype})" for name, dtype in corpus.dtypes}
-    return read_corpus_csv(corpus.sparkSession, path, spec).select(columns(**typed))
+    return read_corpus_csv(corpus.sparkSession, path, spec, LINE_END).select(columns(**typed))

@@ -7,8 +7,10 @@ into records within that row. Judging a file then needs no shuffle, in batch or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from labellens.functions.expressions import all_of, columns, literal, record, rows
 from labellens.functions.labels import names_where
@@ -23,15 +25,31 @@ _FIELD = r'(?:"[^"]*")*+(?:[^,\r\n]+|\r(?!\n))*+'
 _LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _DECIMAL = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _csv_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    return files.select(columns(file_name="input_file_name()", csv_text="string(content)"))
+
+
+def _with_file_id(files: DataFrame) -> DataFrame:
+    return files.select(*columns(file_id="xxhash64(file_name)"), "*")
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.csv`` file below a folder as one delivery, with a ``file_id`` made from its path."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    return files.select(
-        columns(file_id="xxhash64(path)", file_name="path", csv_text="string(content)")
-    )
+    files = _csv_files(spark.read, folder)
+    # Spark lists files of no bytes but does not scan them. They are deliveries too, to be refused.
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(files.inputFiles(), "string")}))
+    blank = listed.join(files.select("file_name"), "file_name", "left_anti")
+    return _with_file_id(files.unionByName(blank, allowMissingColumns=True))
+
+
+def stream_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty ``.csv`` files below a folder as a stream. They must be moved in whole."""
+    return _with_file_id(_csv_files(spark.readStream, folder))
 
 
 def _fields(line: str) -> str:

@@ -13,7 +13,8 @@ BASELINE = "baseline"
 THRESHOLD_TUNED = "threshold_tuned"
 BALANCED = "class_weight_balanced"
 NEURAL = "distilbert"
-MODEL_ORDER = (BASELINE, THRESHOLD_TUNED, BALANCED, NEURAL)
+LINEAR_MODELS = (BASELINE, THRESHOLD_TUNED, BALANCED)
+MODEL_ORDER = (*LINEAR_MODELS, NEURAL)
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
