@@ -7,8 +7,9 @@ from labellens.functions.expressions import literal
 # Unicode White_Space, plus the four information separators U+001C to U+001F.
 WHITE_SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 
-# A word is a run of two or more letters, numbers or underscores.
-WORD = r"[\p{L}\p{N}_]{2,}"
+# A word is a run of two or more letters, numbers or underscores. Naming a-z first changes no
+# match, but spares most characters the much slower Unicode lookup.
+WORD = r"[a-z\p{L}\p{N}_]{2,}"
 
 # Any run of white space but a lone plain space, which is by far the commonest and needs no change.
 _UNTIDY_SPACE = rf"{WHITE_SPACE}(?:{WHITE_SPACE}+|(?<! ))"

@@ -15,13 +15,15 @@ from labellens.operators.metrics import outcome_counts, pooled_performance
 from labellens.operators.predictions import comment_texts, wrong_rows
 from labellens.operators.prepare import as_examples, complete_rows
 from labellens.operators.relational import join_skewed, join_small
-from labellens.operators.vocabulary import TermSettings, with_terms
+from labellens.operators.vocabulary import with_terms
 from labellens.runtime import checkpointed
 from labellens.spec import LabelSpec
 
 # The word counts at which a new length band begins.
 LENGTH_BAND_STARTS = (0, 16, 32, 64, 128)
 
+_COMMON_TERM_ROWS = 50
+
 
 def _top(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows per key with their ``rank``. Spark trims each task's rows to ``k`` per
@@ -114,32 +116,49 @@ def errors_by_text_length(decided: DataFrame, texts: DataFrame, spec: LabelSpec)
     )
 
 
-def error_terms(decided: DataFrame, texts: DataFrame, spec: LabelSpec, k: int = 20) -> DataFrame:
-    """Per label and error type, the ``k`` terms with the most errors beyond the average rate.
-
-    All models are pooled. Rows are first summed per id, so each text is split into terms once,
-    however often it was scored.
+def _errors_per_term(decided: DataFrame, texts: DataFrame, spec: LabelSpec) -> DataFrame:
+    """For each term of a wrong row, ``all_rows`` that hold it and ``<kind>_<label>_rows`` of them.
 
-    Args:
-        texts: One clean ``comment_text`` per ``id``.
+    Rows are first summed per id, so a text is split into terms once however often it was scored.
+    Every text also holds the empty term, whose counts are therefore the totals.
     """
-    conditions = {"true": is_true, "false_positive": false_positive, "false_negative": false_negative}
+    kinds = {"true": is_true, "false_positive": false_positive, "false_negative": false_negative}
     counts = {"all_rows": "count(*)"} | {
-        f"{name}_{label}_rows": f"count_if({condition(label)})"
+        f"{kind}_{label}_rows": f"count_if({condition(label)})"
         for label in spec.labels
-        for name, condition in conditions.items()
+        for kind, condition in kinds.items()
     }
     per_id = decided.groupBy("id").agg(*columns(**counts))
-    # Every text also holds the empty term, whose row therefore carries the totals.
-    held = columns(term="explode(array_append(array_distinct(terms), ''))")
-    has_errors = any_of(f"{name} > 0" for name in counts if name.startswith("false_"))
-    per_term = checkpointed(
-        with_terms(per_id.join(texts, "id"), TermSettings())
-        .select(*counts, *held)
+    return (
+        with_terms(per_id.join(texts, "id"))
+        .select(*counts, *columns(term="explode(array_append(array_distinct(terms), ''))"))
         .groupBy("term")
         .agg(*columns(**{name: f"sum({name})" for name in counts}))
-        .where(has_errors)
+        .where(any_of(f"{name} > 0" for name in counts if name.startswith("false_")))
     )
+
+
+def _with_excess(cases: DataFrame) -> DataFrame:
+    """The cases with more errors than the average rate gives. The excess is also kept multiplied
+    by ``all_at_risk``, as a whole number, so that exact ties are seen as ties."""
+    scaled = (
+        "cast(error_count AS decimal(19, 0)) * all_at_risk "
+        "- cast(row_count AS decimal(19, 0)) * all_errors"
+    )
+    excess = columns(scaled_excess=scaled, excess_errors=f"double({scaled}) / all_at_risk")
+    return cases.select("*", *excess).where("scaled_excess > 0")
+
+
+def error_terms(decided: DataFrame, texts: DataFrame, spec: LabelSpec, k: int = 20) -> DataFrame:
+    """Per label and error type, the ``k`` terms with the most errors beyond the average rate.
+
+    All models are pooled. The few common terms are ranked first. A term's excess cannot exceed its
+    errors, so their ``k``-th best rules out the long tail of rare terms before anything is sorted.
+
+    Args:
+        texts: One clean ``comment_text`` per ``id``.
+    """
+    per_term = checkpointed(_errors_per_term(decided, texts, spec))
     risks = rows(
         {
             "label": literal(label),
@@ -153,21 +172,12 @@ def error_terms(decided: DataFrame, texts: DataFrame, spec: LabelSpec, k: int =
             ("false_negative", f"true_{label}_rows"),
         ]
     )
-    keys = ["label", "error_type"]
-    # Two rows per label, whatever the data.
+    keys, best_first = ["label", "error_type"], [F.desc("scaled_excess"), "term"]
     totals = per_term.where("term = ''").select(risks).toDF(*keys, "all_at_risk", "all_errors")
-    # The excess times all_at_risk is a whole number, so that exact ties are seen as ties.
-    scaled = (
-        "cast(error_count AS decimal(19, 0)) * all_at_risk "
-        "- cast(row_count AS decimal(19, 0)) * all_errors"
-    )
-    candidates = (
-        per_term.select("term", risks)
-        .where("error_count > 0")
-        .join(F.broadcast(totals), keys)
-        .select("*", *columns(scaled_excess=scaled))
-        .where("scaled_excess > 0")
-    )
-    excess = columns(excess_errors="double(scaled_excess) / all_at_risk")
-    top = _top(candidates, keys, [F.desc("scaled_excess"), "term"], k)
-    return top.select(*keys, "rank", "term", "row_count", "error_count", *excess)
+    # Both broadcast tables have two rows per label at most.
+    cases = per_term.select("term", "all_rows", risks).join(F.broadcast(totals), keys)
+    common = _top(_with_excess(cases.where(f"all_rows >= {_COMMON_TERM_ROWS}")), keys, best_first, k)
+    bars = common.where(f"rank = {k}").select(*keys, *columns(bar="floor(excess_errors)"))
+    contenders = cases.join(F.broadcast(bars), keys, "left").where("error_count >= greatest(bar, 1)")
+    top = _top(_with_excess(contenders), keys, best_first, k)
+    return top.select(*keys, "rank", "term", "row_count", "error_count", "excess_errors")

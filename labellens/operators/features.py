@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from labellens.functions.numeric import is_finite_vector
 from labellens.functions.sparse import SparseRows, to_matrix
 from labellens.operators.relational import join_skewed
-from labellens.operators.vocabulary import TermSettings, with_terms
+from labellens.operators.vocabulary import TermSettings, with_words
 
 
 class Features(Protocol):
@@ -42,7 +42,7 @@ class Tfidf:
     terms: pa.Array
     idf: np.ndarray
     settings: TermSettings = TermSettings()
-    column: str = "terms"
+    column: ClassVar[str] = "words"
 
     @classmethod
     def from_vocabulary(cls, vocabulary: DataFrame, settings: TermSettings = TermSettings()) -> Tfidf:
@@ -56,14 +56,24 @@ class Tfidf:
         return len(self.terms)
 
     def prepare(self, examples: DataFrame) -> DataFrame:
-        """Add the ``terms`` of ``comment_text``."""
-        return with_terms(examples, self.settings)
+        """Add the ``words`` of ``comment_text``."""
+        return with_words(examples, self.settings)
+
+    def _occurrences(self, texts: pa.Array, length: int) -> np.ndarray:
+        """``row * width + term index`` for each occurrence of a known term of that many words."""
+        words = texts.flatten()
+        rows = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+        last_rows = rows[length - 1 :]
+        shifted = [words[step:][: len(last_rows)] for step in range(length)]
+        terms = pc.binary_join_element_wise(*shifted, pa.scalar(" ", words.type))
+        indices = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
+        is_in_one_text = last_rows == rows[: len(last_rows)]
+        return (last_rows * self.width + indices)[is_in_one_text & (indices >= 0)]
 
     def vectors(self, values: pa.Array) -> SparseRows:
         """Unknown terms are ignored, and a text without a known term gives an empty row."""
-        known = pc.index_in(values.flatten(), self.terms).fill_null(-1).to_numpy()
-        documents = np.repeat(np.arange(len(values)), values.value_lengths().to_numpy())
-        cells, counts = np.unique((documents * self.width + known)[known >= 0], return_counts=True)
+        found = [self._occurrences(values, length) for length in self.settings.term_lengths]
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
         documents, indices = np.divmod(cells, self.width)
         lengths = np.bincount(documents, minlength=len(values))
         rows = SparseRows(lengths, indices, counts * self.idf[indices], self.width)
@@ -97,14 +107,14 @@ class Embedding:
 def tfidf_transform(examples: DataFrame, tfidf: Tfidf) -> DataFrame:
     """Add ``weights``: the ``(term, weight)`` entries of each row's unit-length TF-IDF vector."""
 
-    def weigh(terms: pa.Array) -> pa.Array:
-        rows = tfidf.vectors(terms)
+    def weigh(words: pa.Array) -> pa.Array:
+        rows = tfidf.vectors(words)
         fields = [tfidf.terms.take(rows.indices), pa.array(rows.values)]
         entries = pa.StructArray.from_arrays(fields, ["term", "weight"])
         return pa.ListArray.from_arrays(rows.offsets.astype(np.int32), entries)
 
     weights = F.arrow_udf(weigh, "array<struct<term: string, weight: double>>")
-    return tfidf.prepare(examples).select(*examples.columns, weights("terms").alias("weights"))
+    return tfidf.prepare(examples).select(*examples.columns, weights(Tfidf.column).alias("weights"))
 
 
 def with_entry_counts(examples: DataFrame, features: Mapping[str, Tfidf]) -> DataFrame:
@@ -113,10 +123,10 @@ def with_entry_counts(examples: DataFrame, features: Mapping[str, Tfidf]) -> Dat
     The vocabularies must split texts alike, since each text is split only once.
     """
 
-    def count(terms: pa.Array) -> pa.Array:
-        counts = [pa.array(tfidf.vectors(terms).lengths) for tfidf in features.values()]
+    def count(words: pa.Array) -> pa.Array:
+        counts = [pa.array(tfidf.vectors(words).lengths) for tfidf in features.values()]
         return pa.StructArray.from_arrays(counts, list(features))
 
     counts = F.arrow_udf(count, ", ".join(f"{name} bigint" for name in features))
     prepared = next(iter(features.values())).prepare(examples)
-    return prepared.select(*examples.columns, counts("terms").alias("entry_counts"))
+    return prepared.select(*examples.columns, counts(Tfidf.column).alias("entry_counts"))

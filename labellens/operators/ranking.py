@@ -64,6 +64,13 @@ def band_edges(cells: DataFrame) -> list[float]:
     return sorted(set(cells.agg(*sketch).first().edges or [0.0]))
 
 
+def _row_band_edges(scored: DataFrame, spec: LabelSpec, score: str = "prob") -> list[float]:
+    """``band_edges`` from one score per row, picked by hash, which places them just as evenly."""
+    scores = ", ".join(spec.per_label(score))
+    picked = f"double(array({scores})[pmod(hash({scores}), {len(spec.labels)})])"
+    return band_edges(scored.select(columns(score=picked)))
+
+
 def _above(keys: Sequence[str], order: str, prefix: str = "") -> dict[str, str]:
     """Window sums of the positives and negatives that rank strictly higher within the keys."""
     window = (
@@ -78,7 +85,7 @@ def over_group(aggregate: str, keys: Sequence[str]) -> str:
     return f"{aggregate} OVER (PARTITION BY {', '.join(f'`{key}`' for key in keys)})"
 
 
-def score_points(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _score_points(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct score. However large a tie, it leaves each task as one row."""
     return cells.groupBy(*keys, "score").agg(*columns(**_SUMS))
 
@@ -87,7 +94,7 @@ def _banded_points(
     cells: DataFrame, keys: Sequence[str], edges: Sequence[float]
 ) -> tuple[DataFrame, list[str]]:
     """One row per distinct score with its ``band``, and the columns that identify a band."""
-    points = score_points(cells, keys)
+    points = _score_points(cells, keys)
     splits = [float("-inf"), *edges, float("inf")]
     banded = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(points)
     # Sorting is quickest when the first key, which Spark keeps beside each row, tells rows apart.
@@ -96,25 +103,21 @@ def _banded_points(
 
 
 def running_counts(cells: DataFrame, keys: Sequence[str], edges: Sequence[float]) -> DataFrame:
-    """Per distinct ``score``, the cells at or above it (``tp``, ``fp``) and ``all_positives``."""
-    points, band = _banded_points(cells, keys, edges)
-    offsets = (
-        points.groupBy(*band)
-        .agg(*columns(**_SUMS))
-        .select(
-            *band,
-            *columns(
-                **_above(keys, "band", prefix="band_"),
-                all_positives=over_group("sum(positives)", keys),
-            ),
-        )
-    )
-    counts = columns(
-        tp="band_positives_above + positives_above + positives",
-        fp="band_negatives_above + negatives_above + negatives",
-    )
-    ranked = points.select("*", *columns(**_above(band, "score")))
-    return ranked.join(offsets, band).select(*keys, "score", *counts, "all_positives")
+    """The ``tp``, ``fp`` and ``fn`` of predicting from each distinct ``score`` on.
+
+    Without ``edges``, each group of ``keys`` is ranked in one window.
+    """
+    tp, fp = "positives_above + positives", "negatives_above + negatives"
+    overall = columns(group_positives=over_group("sum(positives)", keys))
+    if edges:
+        points, band = _banded_points(cells, keys, edges)
+        totals = points.groupBy(*band).agg(*columns(**_SUMS))
+        offsets = totals.select(*band, *overall, *columns(**_above(keys, "band", prefix="band_")))
+        ranked = points.select("*", *columns(**_above(band, "score"))).join(offsets, band)
+        tp, fp = f"band_positives_above + {tp}", f"band_negatives_above + {fp}"
+    else:
+        ranked = _score_points(cells, keys).select("*", *overall, *columns(**_above(keys, "score")))
+    return ranked.select(*keys, "score", *columns(tp=tp, fp=fp, fn=f"group_positives - ({tp})"))
 
 
 def _auc_of_bands(
@@ -156,7 +159,7 @@ def roc_auc(
         pooled: Add a row labelled ``micro`` that ranks the cells of all labels together.
     """
     cells = label_scores(scored, spec, by, score)
-    edges = band_edges(cells)
+    edges = _row_band_edges(scored, spec, score)
     points, band = _banded_points(
         _with_pool(cells, spec) if pooled else cells, [*by, "label_index"], edges
     )
@@ -185,8 +188,8 @@ def precision_recall_curve(
 ) -> DataFrame:
     """Precision, recall and F1 when predicting from each distinct probability on."""
     cells = label_scores(scored, spec, by)
-    counts = running_counts(cells, [*by, "label_index"], band_edges(cells))
-    figures = quality("tp", "fp", "all_positives - tp")
+    counts = running_counts(cells, [*by, "label_index"], _row_band_edges(scored, spec))
+    figures = quality("tp", "fp", "fn")
     return counts.select(*by, *columns(label=label_name(spec), threshold="score", **figures))
 
 

@@ -34,7 +34,6 @@ def join_skewed(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    key_rows: DataFrame | None = None,
     min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Shuffle-join ``facts``, whose keys may be hot, with a ``lookup`` that has few rows per key.
@@ -44,12 +43,11 @@ def join_skewed(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        key_rows: A table with the keys of ``facts`` that is cheaper to count, if there is one.
     """
     pieces = shuffle_width(facts.sparkSession) * _PIECES_PER_TASK
     hashed = ", ".join(f"string(`{key}`)" for key in keys)
     slot = f"pmod(hash({hashed}), {pieces * _SLOTS_PER_PIECE})"
-    hot = _hot_slots(facts if key_rows is None else key_rows, slot, pieces, min_hot_rows)
+    hot = _hot_slots(facts, slot, pieces, min_hot_rows)
     if not hot:
         return facts.join(lookup, list(keys), how)
     cases = " ".join(f"WHEN {number} THEN {count}" for number, count in hot.items())
@@ -67,8 +65,10 @@ def join_small(
     how: str = "inner",
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join with a narrow table that is usually small: broadcast it if it is, else shuffle."""
-    lookup = checkpointed(lookup)
+    """Join with a narrow table that is usually small: broadcast it if it is, else shuffle.
+
+    ``lookup`` is counted first, so it should come from a stored or checkpointed table.
+    """
     if lookup.count() <= max_rows:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_skewed(facts, lookup, keys, how)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from labellens.functions.expressions import columns, literal
 from labellens.functions.numeric import HASH_BITS, split_hash
 from labellens.operators.relational import first_rows
-from labellens.runtime import checkpointed
+from labellens.runtime import cached, checkpointed
 from labellens.spec import LabelSpec
 
 TRAIN, VALIDATION, INNER_TRAIN, TUNE = "train", "validation", "inner_train", "tune"
@@ -115,7 +115,8 @@ def _mark_any(rows: DataFrame, count: int, name: str) -> DataFrame:
 
 def _mark_lowest(rows: DataFrame, among: str, order: str, percent: int, name: str) -> DataFrame:
     """Flag exactly ``percent`` of the rows that meet ``among``: the lowest by hash, then by id."""
-    cut = _find_cut(rows.where(among).select("id", *columns(hash=order)), percent)
+    with cached(rows.where(among).select("id", *columns(hash=order))) as keys:
+        cut = _find_cut(keys, percent)
     if cut is None:
         return rows.withColumn(name, F.lit(False))
     last, taken = cut

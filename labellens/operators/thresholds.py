@@ -26,6 +26,9 @@ LOWEST_THRESHOLD, HIGHEST_THRESHOLD = 0.01, 0.99
 
 DEFAULT, TUNED = "default", "tuned"
 
+# A bin with more cells than this is ranked in several bands instead of one window.
+_MAX_WINDOW_ROWS = 100_000
+
 _CUTS = (LOWEST_THRESHOLD, DEFAULT_THRESHOLD, HIGHEST_THRESHOLD)
 _LOW, _HIGH = literal(LOWEST_THRESHOLD), literal(HIGHEST_THRESHOLD)
 
@@ -57,28 +60,20 @@ def _candidates(
         .select("*", *at_lowest)
         .select("*", *columns(reached=reached, ceiling=_f1_of("tp", "negatives_above")))
     )
-    kept = [*keys, "all_positives", "all_negatives", "score"]
-    floors = bins.select(*kept, "tp", "fp")
+    kept = [*keys, "all_positives", "all_negatives"]
+    floors = bins.select(*kept, "score", "tp", "fp")
     is_mixed = "lowest < highest AND positives > 0 AND negatives > 0"
     open_bins = bins.where(f"{eligible} AND {is_mixed} AND ceiling >= reached + {slack}")
-    if open_bins.isEmpty():
+    fullest = open_bins.selectExpr("max(positives + negatives)").first()[0]
+    if fullest is None:
         return floors
-    context = columns(
-        positives_overall="all_positives",
-        all_negatives="all_negatives",
-        tp_before="positives_above",
-        fp_before="negatives_above",
-    )
-    open_bins = open_bins.select(*keys, "bin", *context)
+    before = columns(tp_before="positives_above", fp_before="negatives_above")
+    open_bins = open_bins.select(*kept, "bin", *before)
     inside = join_small(binned, open_bins, [*keys, "bin"])
-    points = checkpointed(ranking.score_points(inside, open_bins.columns))
-    refined = ranking.running_counts(points, open_bins.columns, ranking.band_edges(points)).select(
-        *keys,
-        "all_negatives",
-        "score",
-        *columns(all_positives="positives_overall", tp="tp_before + tp", fp="fp_before + fp"),
-    )
-    return floors.unionByName(refined)
+    edges = ranking.band_edges(inside) if fullest > _MAX_WINDOW_ROWS else []
+    refined = ranking.running_counts(inside, open_bins.columns, edges)
+    counts = columns(tp="tp_before + tp", fp="fp_before + fp")
+    return floors.union(refined.select(*kept, "score", *counts))
 
 
 def _point_from(cut: str) -> str:
@@ -155,7 +150,7 @@ def with_thresholds(
         f"threshold_{label}": f"coalesce(selected_{label}, {literal(DEFAULT_THRESHOLD)})"
         for label in spec.labels
     }
-    joined = join_small(scored, per_group, by, "left")
+    joined = join_small(scored, checkpointed(per_group), by, "left")
     return joined.select(*scored.columns, *columns(is_tuned="tuned_labels IS NOT NULL", **applied))
 
 

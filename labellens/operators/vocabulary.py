@@ -37,13 +37,21 @@ class TermSettings:
         if not 1 <= self.ngram_range[0] <= self.ngram_range[1]:
             raise ValueError(f"Not a range of word counts: {self.ngram_range}")
 
+    @property
+    def term_lengths(self) -> range:
+        """The numbers of words that a term may have."""
+        return range(self.ngram_range[0], self.ngram_range[1] + 1)
+
+
+def with_words(examples: DataFrame, settings: TermSettings = TermSettings()) -> DataFrame:
+    """Add the ``words`` of ``comment_text``, in order."""
+    return examples.select("*", *columns(words=words("comment_text", settings.lowercase)))
+
 
 def with_terms(examples: DataFrame, settings: TermSettings = TermSettings()) -> DataFrame:
     """Add ``terms``: the words of ``comment_text`` in order, then its word pairs, and so on."""
-    shortest, longest = settings.ngram_range
-    terms = f"concat({', '.join(ngrams('_words', n) for n in range(shortest, longest + 1))})"
-    split = examples.select("*", *columns(_words=words("comment_text", settings.lowercase)))
-    return split.select(*examples.columns, *columns(terms=terms))
+    terms = f"concat({', '.join(ngrams('words', n) for n in settings.term_lengths)})"
+    return with_words(examples, settings).select(*examples.columns, *columns(terms=terms))
 
 
 def _term_counts(examples: DataFrame, subsets: Mapping[str, str], settings: TermSettings) -> DataFrame:
@@ -66,6 +74,36 @@ def _term_counts(examples: DataFrame, subsets: Mapping[str, str], settings: Term
     return occurrences.groupBy("term").agg(*columns(**counts))
 
 
+def _choose_terms(counts: DataFrame, subset: str, settings: TermSettings) -> DataFrame:
+    """The most frequent terms within the document-frequency limits.
+
+    A histogram of the counts, with a few classes per doubling, shows how frequent a term must be
+    to stand a chance. So little more than the vocabulary itself is ever ranked.
+    """
+    own = counts.select("term", *columns(df=f"df_{subset}", tf=f"tf_{subset}"))
+    frequent = own.where(f"df >= {max(settings.min_df, 1)}")
+    extent = columns(size="count_if(term != '')", tf="min(tf)", least_df="min(df)", most_df="max(df)")
+    classes = frequent.groupBy(F.expr("term = ''"), F.expr("floor(log2(tf) * 8)")).agg(*extent).collect()
+    documents = max((row.most_df for row in classes), default=0)
+    df_limit = float(settings.max_df * documents)
+    if not any(row.size and row.least_df <= df_limit for row in classes):
+        raise ValueError(f"The vocabulary of the {subset} rows is empty")
+    wanted, tf_floor = settings.max_features, 0
+    for row in sorted(classes, key=lambda row: -row.tf):
+        wanted -= row.size if row.most_df <= df_limit else 0
+        if wanted <= 0:
+            tf_floor = row.tf
+            break
+    eligible = frequent.where(f"term != '' AND df <= {literal(df_limit)} AND tf >= {tf_floor}")
+    return first_rows(eligible, [F.desc("tf"), "term"], settings.max_features).select(
+        "term",
+        (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),
+        "df",
+        "tf",
+        *columns(idf=f"ln({documents + 1} / (df + 1)) + 1"),
+    )
+
+
 def fit_vocabularies(
     examples: DataFrame, subsets: Mapping[str, str], settings: TermSettings = TermSettings()
 ) -> dict[str, DataFrame]:
@@ -79,30 +117,7 @@ def fit_vocabularies(
     """
     frequent = any_of(["term = ''", *(f"df_{name} >= {settings.min_df}" for name in subsets)])
     counts = checkpointed(_term_counts(examples, subsets, settings).where(frequent))
-    extremes = {}
-    for name in subsets:
-        extremes[f"documents_{name}"] = f"max(df_{name})"
-        extremes[f"rarest_{name}"] = (
-            f"min(df_{name}) FILTER (WHERE term != '' AND df_{name} >= {max(settings.min_df, 1)})"
-        )
-    found = counts.agg(*columns(**extremes)).first()
-    vocabularies = {}
-    for name in subsets:
-        documents, rarest = found[f"documents_{name}"], found[f"rarest_{name}"]
-        if rarest is None or rarest > settings.max_df * documents:
-            raise ValueError(f"The vocabulary of the {name} rows is empty")
-        eligible = counts.select("term", *columns(df=f"df_{name}", tf=f"tf_{name}")).where(
-            f"term != '' AND df BETWEEN {rarest} AND {literal(float(settings.max_df * documents))}"
-        )
-        kept = first_rows(eligible, [F.desc("tf"), "term"], settings.max_features)
-        vocabularies[name] = kept.select(
-            "term",
-            (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),
-            "df",
-            "tf",
-            *columns(idf=f"ln({documents + 1} / (df + 1)) + 1"),
-        )
-    return vocabularies
+    return {name: _choose_terms(counts, name, settings) for name in subsets}
 
 
 def fit_vocabulary(examples: DataFrame, settings: TermSettings = TermSettings()) -> DataFrame:

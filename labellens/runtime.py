@@ -23,6 +23,7 @@ _SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _ONE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -71,13 +72,18 @@ def checkpointed_together(*tables: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors while the block runs; lost parts are computed again."""
-    owned = not df.is_cached
+    """Keep ``df`` on the executors while the block runs; lost parts are computed again.
+
+    It is filled at once, so that actions which then start side by side do not each compute it.
+    """
+    if df.is_cached:
+        yield df
+        return
     try:
-        yield df.persist() if owned else df
+        df.persist().count()
+        yield df
     finally:
-        if owned:
-            df.unpersist()
+        df.unpersist()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

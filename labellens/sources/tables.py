@@ -49,10 +49,8 @@ def stream_parquet(
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work; leave a large one as it is.
 
-    A few small files give a few tasks, however much work their texts hold. Only scans of at most
-    one split per core are shuffled, so the cost does not grow with the data.
+    A few small files give a few tasks, however much work their texts hold. Only a scan with fewer
+    splits than there are cores is shuffled, so the cost does not grow with the data.
     """
     cores = core_count(scan.sparkSession)
-    if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores:
-        return scan.repartition(cores)
-    return scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

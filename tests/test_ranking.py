@@ -76,7 +76,9 @@ def test_the_lowest_best_threshold_wins_and_is_then_clipped(spark, truth, scores
     assert_same_rows(report, [(threshold, f1)] * 2)
 
 
-def test_the_search_is_exact_where_bins_are_crowded(spark):
+@pytest.mark.parametrize("window_rows", [100_000, 10], ids=["whole bins", "banded bins"])
+def test_the_search_is_exact_where_bins_are_crowded(spark, monkeypatch, window_rows):
+    monkeypatch.setattr("labellens.operators.thresholds._MAX_WINDOW_ROWS", window_rows)
     random = np.random.default_rng(1)
     y = (random.random((2, 6_000)) < 0.3).astype(int)
     scores = brute_force.sigmoid((y + random.normal(size=y.shape)) * [[0.1], [1]])
@@ -89,14 +91,14 @@ def test_the_search_is_exact_where_bins_are_crowded(spark):
         assert auc[label].roc_auc == pytest.approx(brute_force.auc(truth, own), abs=1e-12)
 
 
-@pytest.mark.parametrize("edges", [[-1.0], [0.0, 0.5], [0.1, 0.25, 0.3, 0.9, 1.0, 7.0]])
+@pytest.mark.parametrize("edges", [[], [-1.0], [0.0, 0.5], [0.1, 0.25, 0.3, 0.9, 1.0, 7.0]])
 def test_running_counts_do_not_depend_on_the_bands(spark, edges):
     random = np.random.default_rng(2)
     y, scores = random.integers(2, size=200), random.integers(11, size=200) / 10
     scored = frame(spark, [(a, b, a, b) for a, b in zip(y.tolist(), scores.tolist())], SCHEMA)
     found = ranking.running_counts(ranking.label_scores(scored, SPEC, ()), ["label_index"], edges)
     expected = [
-        (index, cut, int(sum(y[scores >= cut])), int(sum(1 - y[scores >= cut])), int(y.sum()))
+        (index, cut, int(sum(y[scores >= cut])), int(sum(1 - y[scores >= cut])), int(sum(y[scores < cut])))
         for index in (0, 1)
         for cut in set(scores.tolist())
     ]
