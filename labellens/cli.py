@@ -41,7 +41,7 @@ from labellens.streaming.partial_misses import start_partial_miss_tracking
 _SHOWN_ROWS = 40
 
 _PATHS = {
-    "--corpus": "labelled comments: a Parquet table, or headed CSV if the path ends in .csv",
+    "--corpus": "labelled comments: a Parquet table, a headed CSV file, or a folder of such files",
     "--comments": "a Parquet table with the id and text columns",
     "--deliveries": "a folder of CSV files, or a table of them if the path ends in .parquet",
     "--scores": "a Parquet table of score_id, model, id, true_<label> and prob_<label>",

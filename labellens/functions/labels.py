@@ -75,7 +75,7 @@ def names_where(condition: Condition, names: Sequence[str]) -> str:
 
 def cardinality_group(label_count: str) -> str:
     """``'clean'`` for no label, ``'single_label'`` for one and ``'multi_label'`` for more."""
-    return f"CASE {label_count} WHEN 0 THEN 'clean' WHEN 1 THEN 'single_label' ELSE 'multi_label' END"
+    return f"elt(least({label_count}, 2) + 1, 'clean', 'single_label', 'multi_label')"
 
 
 def weighted_sum(value: str) -> str:

@@ -26,7 +26,7 @@ def _has_logits(spec: LabelSpec) -> str:
 def from_logits(outputs: DataFrame, spec: LabelSpec) -> DataFrame:
     """Replace the ``logits`` array by ``logit_``, ``prob_`` and ``pred_<label>`` columns.
 
-    Decisions come from the logit itself, which stays exact where its probability rounds.
+    Decisions come from the logit itself, since one just below 0 still has a probability of 0.5.
     """
     unpacked = {}
     for index, label in enumerate(spec.labels):
@@ -58,8 +58,8 @@ def current_outputs(outputs: DataFrame, spec: LabelSpec) -> DataFrame:
 
 def align_predictions(outputs: DataFrame, examples: DataFrame, spec: LabelSpec) -> DataFrame:
     """Scored rows with clean texts: every example beside each model's current output for its id."""
-    paired = join_skewed(examples, current_outputs(outputs, spec), ["id"])
-    return from_logits(with_clean_text(paired), spec)
+    paired = join_skewed(with_clean_text(examples), current_outputs(outputs, spec), ["id"])
+    return from_logits(paired, spec)
 
 
 def aligned_outcomes(outputs: DataFrame, examples: DataFrame, spec: LabelSpec) -> DataFrame:

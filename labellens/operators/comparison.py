@@ -23,7 +23,8 @@ def rank_models(
 ) -> DataFrame:
     """Number a table of one row per model: the listed models first, then the others by name."""
     listed = F.expr(f"nullif(array_position(array({listing(order)}), model), 0)")
-    rank = F.row_number().over(Window.partitionBy(*within).orderBy(listed.asc_nulls_last(), "model"))
+    in_order = Window.partitionBy(*within).orderBy(listed.asc_nulls_last(), "model")
+    rank = F.row_number().over(in_order)
     figures = [name for name in table.columns if name not in (*within, "model")]
     return table.select(*within, "model", rank.alias("model_rank"), *figures)
 
@@ -90,8 +91,11 @@ def run_summary(corpus_size: DataFrame, outcomes: DataFrame, spec: LabelSpec) ->
         *columns(section="'dataset'", model=everything, label=everything),
         rows({"metric": literal(name), "value": value} for name, value in facts.items()),
     )
-    overall = basic_metrics(outcomes, spec)
-    per_label = metrics.as_metric_rows(metrics.per_label_metrics(outcomes, spec), ["model", "label"])
-    return dataset.unionByName(
-        overall.select("*", *columns(section="'overall'", label=everything))
-    ).unionByName(per_label.select("*", *columns(section="'per_label'")))
+    overall = basic_metrics(outcomes, spec).select(
+        "*", *columns(section="'overall'", label=everything)
+    )
+    scorecard = metrics.per_label_metrics(outcomes, spec)
+    per_label = metrics.as_metric_rows(scorecard, ["model", "label"]).select(
+        "*", *columns(section="'per_label'")
+    )
+    return dataset.unionByName(overall).unionByName(per_label)

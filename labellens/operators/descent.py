@@ -41,8 +41,7 @@ def dot(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class Descent:
-    """Proposes ``trial`` points and is told their evaluations. Once ``converged``, ``trial`` is
-    the solution."""
+    """Proposes ``trial`` points and is told their evaluations; the last trial is the solution."""
 
     def __init__(self, start: np.ndarray, tolerance: float):
         self._point = self.trial = start

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from labellens.functions.text import word_count
 from labellens.operators.errors import is_partial_miss, label_names
 from labellens.operators.metrics import outcome_counts, pooled_performance
 from labellens.operators.predictions import comment_texts, wrong_rows
-from labellens.operators.prepare import as_examples, complete_rows
+from labellens.operators.prepare import as_comments, complete_rows
 from labellens.operators.relational import join_skewed, join_small
 from labellens.operators.vocabulary import with_terms
-from labellens.runtime import checkpointed
+from labellens.runtime import checkpointed, checkpointed_together
 from labellens.spec import LabelSpec
 
 # The word counts at which a new length band begins.
@@ -26,8 +27,11 @@ _COMMON_TERM_ROWS = 50
 
 
 def _top(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows per key with their ``rank``. Spark trims each task's rows to ``k`` per
-    key before the shuffle, so a hot key does not gather its rows in one task."""
+    """The first ``k`` rows per key with their ``rank``.
+
+    Spark trims each task's rows to ``k`` per key before the shuffle, so a hot key does not gather
+    its rows in one task.
+    """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("rank", rank).where(f"rank <= {k}")
 
@@ -83,13 +87,18 @@ def representative_errors(decided: DataFrame, spec: LabelSpec, k: int = 3) -> Da
     )
 
 
-def with_example_texts(examples: DataFrame, corpus: DataFrame, spec: LabelSpec) -> DataFrame:
-    """Add ``comment_text`` to a few chosen rows; only their own texts are cleaned and shuffled."""
-    examples = checkpointed(examples)
-    comments = as_examples(complete_rows(corpus, spec), spec)
-    wanted = join_small(comments, examples.select("id"), ["id"], "left_semi")
-    joined = examples.join(comment_texts(wanted), "id", "left")
-    return joined.select(*examples.columns, "comment_text")
+def with_example_texts(
+    tables: Sequence[DataFrame], corpus: DataFrame, spec: LabelSpec
+) -> list[DataFrame]:
+    """Add ``comment_text`` to tables of a few chosen rows.
+
+    The corpus is scanned once, and only the chosen rows' texts are cleaned and shuffled.
+    """
+    tables = checkpointed_together(*tables)
+    chosen_ids = reduce(DataFrame.union, (table.select("id") for table in tables))
+    comments = as_comments(complete_rows(corpus, spec), spec)
+    texts = checkpointed(comment_texts(join_small(comments, chosen_ids, ["id"], "left_semi")))
+    return [t.join(texts, "id", "left").select(*t.columns, "comment_text") for t in tables]
 
 
 def length_band(words: str) -> str:
@@ -138,15 +147,16 @@ def _errors_per_term(decided: DataFrame, texts: DataFrame, spec: LabelSpec) -> D
     )
 
 
-def _with_excess(cases: DataFrame) -> DataFrame:
-    """The cases with more errors than the average rate gives. The excess is also kept multiplied
-    by ``all_at_risk``, as a whole number, so that exact ties are seen as ties."""
+def _highest_excess(cases: DataFrame, k: int) -> DataFrame:
+    """Per label and error type, the ``k`` terms whose errors most exceed the average rate's."""
+    # The excess times all_at_risk is a whole number, by which exact ties are seen as ties.
     scaled = (
         "cast(error_count AS decimal(19, 0)) * all_at_risk "
         "- cast(row_count AS decimal(19, 0)) * all_errors"
     )
     excess = columns(scaled_excess=scaled, excess_errors=f"double({scaled}) / all_at_risk")
-    return cases.select("*", *excess).where("scaled_excess > 0")
+    above_average = cases.select("*", *excess).where("scaled_excess > 0")
+    return _top(above_average, ["label", "error_type"], [F.desc("scaled_excess"), "term"], k)
 
 
 def error_terms(decided: DataFrame, texts: DataFrame, spec: LabelSpec, k: int = 20) -> DataFrame:
@@ -172,12 +182,12 @@ def error_terms(decided: DataFrame, texts: DataFrame, spec: LabelSpec, k: int =
             ("false_negative", f"true_{label}_rows"),
         ]
     )
-    keys, best_first = ["label", "error_type"], [F.desc("scaled_excess"), "term"]
+    keys = ["label", "error_type"]
     totals = per_term.where("term = ''").select(risks).toDF(*keys, "all_at_risk", "all_errors")
     # Both broadcast tables have two rows per label at most.
     cases = per_term.select("term", "all_rows", risks).join(F.broadcast(totals), keys)
-    common = _top(_with_excess(cases.where(f"all_rows >= {_COMMON_TERM_ROWS}")), keys, best_first, k)
+    common = _highest_excess(cases.where(f"all_rows >= {_COMMON_TERM_ROWS}"), k)
     bars = common.where(f"rank = {k}").select(*keys, *columns(bar="floor(excess_errors)"))
-    contenders = cases.join(F.broadcast(bars), keys, "left").where("error_count >= greatest(bar, 1)")
-    top = _top(_with_excess(contenders), keys, best_first, k)
+    barred = cases.join(F.broadcast(bars), keys, "left")
+    top = _highest_excess(barred.where("error_count >= greatest(bar, 1)"), k)
     return top.select(*keys, "rank", "term", "row_count", "error_count", "excess_errors")

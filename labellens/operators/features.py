@@ -45,7 +45,9 @@ class Tfidf:
     column: ClassVar[str] = "words"
 
     @classmethod
-    def from_vocabulary(cls, vocabulary: DataFrame, settings: TermSettings = TermSettings()) -> Tfidf:
+    def from_vocabulary(
+        cls, vocabulary: DataFrame, settings: TermSettings = TermSettings()
+    ) -> Tfidf:
         """Load a fitted vocabulary, which has ``settings.max_features`` rows at most."""
         table = vocabulary.select("term", "term_index", "idf").toArrow().sort_by("term_index")
         return cls(table["term"].combine_chunks(), table["idf"].to_numpy(), settings)

@@ -22,6 +22,7 @@ from labellens.operators.inference import PooledNetwork
 from labellens.operators.partials import Partials, sum_partials
 from labellens.operators.subwords import SubwordEncoder, with_label_vector, with_token_places
 from labellens.runtime import core_count, fresh_folder
+from labellens.sources.tables import write_table
 from labellens.spec import LabelSpec
 
 _MAX_SHARDS = 64
@@ -48,11 +49,11 @@ class FinetuneSettings:
     """
 
     epochs: int = 2
-    learning_rate: float = 0.02
-    batch_size: int = 32
+    learning_rate: float = 0.03
+    batch_size: int = 16
     weight_decay: float = 0.01
-    hidden_units: int = 24
-    local_steps: int = 250
+    hidden_units: int = 128
+    local_steps: int = 500
     seed: int = 42
 
 
@@ -97,7 +98,8 @@ class _AdamW:
             means[part] = mean = _MEAN_DECAY * means[part] + (1 - _MEAN_DECAY) * slope
             squares[part] = square = _SQUARE_DECAY * squares[part] + (1 - _SQUARE_DECAY) * slope**2
             kept = 1 - rate * self._weight_decay if weights.ndim > 1 else 1
-            weights[part] = kept * weights[part] - rate * unbias * mean / (np.sqrt(square) + _EPSILON)
+            move = rate * unbias * mean / (np.sqrt(square) + _EPSILON)
+            weights[part] = kept * weights[part] - move
 
 
 def _train_shard(
@@ -132,7 +134,8 @@ def _train_shard(
     sums = sum_partials(shard, tasks, train)
     seen, total_loss = sums[_TOTALS]
     _logger.info("Trained on %d rows at a mean loss of %.4f", seen, total_loss / seen)
-    return PooledNetwork(*((sums[key] / seen).reshape(part.shape) for key, part in enumerate(start)))
+    averages = [(sums[key] / seen).reshape(part.shape) for key, part in enumerate(start)]
+    return PooledNetwork(*averages)
 
 
 def _with_new_layers(
@@ -149,6 +152,18 @@ def _with_new_layers(
     )
 
 
+def _encoded_shards(
+    train: DataFrame, encoder: SubwordEncoder, spec: LabelSpec, shard_count: int
+) -> DataFrame:
+    """Encode the rows once and store them by ``shard``, so that each shard is read on its own.
+
+    Rows are dealt out in turn, which also parts the copies of one text.
+    """
+    encoded = with_label_vector(with_token_places(train, encoder), spec)
+    dealt = encoded.select("*", *columns(shard=f"monotonically_increasing_id() % {shard_count}"))
+    return write_table(dealt, fresh_folder(train.sparkSession, "finetune"), "shards", ["shard"])
+
+
 def finetune(
     train: DataFrame,
     encoder: SubwordEncoder,
@@ -161,22 +176,14 @@ def finetune(
     Raises:
         ValueError: If there are no training rows.
     """
-    spark = train.sparkSession
     truth = spec.per_label("true")
     count, *positives = train.selectExpr("count(*)", *(f"sum({name})" for name in truth)).first()
     if not count:
         raise ValueError("There are no training rows")
     task_rows = settings.local_steps * settings.batch_size
-    tasks = min(ceil(count / task_rows), core_count(spark))
+    tasks = min(ceil(count / task_rows), core_count(train.sparkSession))
     shard_count = min(ceil(count / (tasks * task_rows)), _MAX_SHARDS)
-
-    # Encoded once and stored by shard, so that each averaging step reads only its own rows.
-    # Shards are dealt row by row, which also parts the copies of one text.
-    path = fresh_folder(spark, "training-shards")
-    encoded = with_label_vector(with_token_places(train.select("comment_text", *truth), encoder), spec)
-    dealt = encoded.select("*", *columns(shard=f"monotonically_increasing_id() % {shard_count}"))
-    dealt.write.partitionBy("shard").parquet(path)
-    shards = spark.read.schema(dealt.schema).parquet(path)
+    shards = _encoded_shards(train.select("comment_text", *truth), encoder, spec, shard_count)
 
     random = np.random.default_rng(settings.seed)
     base_rates = (np.array(positives) + 0.5) / (count + 1)

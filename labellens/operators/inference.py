@@ -36,7 +36,8 @@ class PooledNetwork(NamedTuple):
         # Unlike a BLAS product, einsum gives a row the same bits whatever batch it is in.
         hidden = np.einsum("ri,ui->ru", pooled, self.hidden_weights) + self.hidden_bias
         hidden = np.maximum(hidden, 0)
-        return pooled, hidden, np.einsum("ri,ui->ru", hidden, self.output_weights) + self.output_bias
+        logits = np.einsum("ri,ui->ru", hidden, self.output_weights) + self.output_bias
+        return pooled, hidden, logits
 
     def predictor(self, encoder: SubwordEncoder) -> Predict:
         """This network as a function of padded ids and masks."""

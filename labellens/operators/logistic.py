@@ -151,22 +151,24 @@ def _evaluate(
     for key, point in enumerate(trials):
         (loss, mass), gradient, moments = np.split(totals[key], [2, width + 3])
         moments = moments.reshape(2, width) if len(moments) else None
-        evaluations.append(Evaluation(loss + dot(point, point) / 2, gradient + point, mass, moments))
+        penalty = dot(point, point) / 2
+        evaluations.append(Evaluation(loss + penalty, gradient + point, mass, moments))
     return evaluations
 
 
 def _minimise(
     blocks: DataFrame, tasks: int, width: int, searches: Mapping[_Problem, Descent], max_passes: int
 ) -> None:
-    for number in range(max_passes + 1):
-        active = {problem: search for problem, search in searches.items() if not search.converged}
-        _logger.info("%d of %d classifiers open after %d passes", len(active), len(searches), number)
+    active = dict(searches)
+    for number in range(1, max_passes + 1):
         if not active:
             return
-        if number < max_passes:
-            for search, found in zip(active.values(), _evaluate(blocks, tasks, width, active)):
-                search.advance(found)
-    warnings.warn(f"Some classifiers had not converged after {max_passes} passes", stacklevel=3)
+        _logger.info("Pass %d, for %d of %d classifiers", number, len(active), len(searches))
+        for search, found in zip(active.values(), _evaluate(blocks, tasks, width, active)):
+            search.advance(found)
+        active = {problem: search for problem, search in active.items() if not search.converged}
+    if active:
+        warnings.warn(f"Some classifiers had not converged after {max_passes} passes", stacklevel=3)
 
 
 def fit_classifiers(

@@ -27,6 +27,8 @@ _CONFUSION = {
 }
 _TP_FP_FN = ("true_positive", "false_positive", "false_negative")
 
+QUALITY_AND_ERRORS = ("precision", "recall", "f1", *_TP_FP_FN)
+
 
 def outcome_counts(decided: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """The ``row_count`` of each combination of truths and decisions: at most 4^L rows per group.
@@ -110,7 +112,9 @@ def _mean(value: str) -> str:
     return share(weighted_sum(value), weighted_count())
 
 
-def overall_metrics(outcomes: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def overall_metrics(
+    outcomes: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_MODEL
+) -> DataFrame:
     """One row per group: F1 averages, Hamming loss, exact match and labels predicted per row."""
     wrong_cells = cell.count_labels(lambda label: f"NOT {cell.is_right(label)}", spec.labels)
     per_row = {
@@ -144,7 +148,7 @@ def classification_report(
 
 
 def pooled_performance(outcomes: DataFrame, spec: LabelSpec, by: Sequence[str]) -> DataFrame:
-    """Per group, the confusion counts over all labels and the shares of flawless and missed rows."""
+    """Per group, the figures of all labels pooled, and the shares of flawless and missed rows."""
     per_row = dict(zip(_TP_FP_FN, cell.row_confusion(spec.labels)))
     sums = columns(
         comment_count=weighted_count(),

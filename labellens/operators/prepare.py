@@ -48,7 +48,8 @@ def validated(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
     examples = {label: f"min(if({test}, `{label}`, NULL))" for label, test in offending.items()}
     suspects = complete.where(any_of(offending.values()))
     found = suspects.agg(*columns(**examples)).first().asDict()
-    if faults := [f"{label} holds {value!r}" for label, value in found.items() if value is not None]:
+    faults = [f"{label} holds {value!r}" for label, value in found.items() if value is not None]
+    if faults:
         raise ValueError(f"Labels must be 0 or 1, but {', '.join(faults)}")
     return complete.withColumns(dict(zip(as_integer, columns(**as_integer))))
 

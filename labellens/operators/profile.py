@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from labellens.functions.expressions import columns, listing, literal, record, rows, total
 from labellens.functions.labels import weighted_count
 from labellens.functions.numeric import share
-from labellens.functions.text import digest, sizes
-from labellens.operators.prepare import as_comments, complete_rows, require_columns, with_clean_text
+from labellens.functions.text import clean_text, digest, sizes
+from labellens.operators.prepare import SPREADSHEET_ERRORS, complete_rows, require_columns
 from labellens.spec import LabelSpec
 
 QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
@@ -118,20 +118,25 @@ def label_pairs(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
     return several.select(spec.id_col, pairs).where("applies").drop("applies")
 
 
-def _clean_texts(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
-    return with_clean_text(as_comments(corpus_rows, spec))
+def text_facts(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
+    """The corpus with each text boiled down to a ``text_key`` and its size.
 
-
-def text_facts(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
-    """What the text reports need of each row: ``id``, a ``text_key`` and the text's size."""
-    facts = columns(id="string(id)", text_key=digest("comment_text"), **sizes("comment_text"))
-    return _clean_texts(corpus_rows, spec).select(facts)
+    The text column stays null where it was null and keeps spreadsheet errors, but is otherwise
+    blank. So every report here can be made from this much smaller table.
+    """
+    text = f"`{spec.text_col}`"
+    remnant = f"if(_clean IN ({listing(SPREADSHEET_ERRORS)}), {text}, left({text}, 0))"
+    facts = columns(**{spec.text_col: remnant}, text_key=digest("_clean"), **sizes("_clean"))
+    required = require_columns(corpus, spec.required).select(*spec.required)
+    cleaned = required.select("*", *columns(_clean=clean_text(text)))
+    return cleaned.select(spec.id_col, *spec.labels, *facts)
 
 
-def duplicate_summary(facts: DataFrame) -> DataFrame:
+def duplicate_summary(facts: DataFrame, spec: LabelSpec) -> DataFrame:
     """The surplus copies of ids and of clean texts. Texts are shuffled as digests."""
+    id_key = f"binary(string(`{spec.id_col}`))"
     keys = facts.select(
-        rows([{"is_id": "true", "key": "binary(id)"}, {"is_id": "false", "key": "text_key"}])
+        rows([{"is_id": "true", "key": id_key}, {"is_id": "false", "key": "text_key"}])
     )
     surplus = keys.groupBy("is_id", "key").agg(*columns(row_count="count(*) - 1"))
     counts = {DUPLICATE_ID: weighted_count("is_id"), DUPLICATE_TEXT: weighted_count("NOT is_id")}
@@ -142,12 +147,12 @@ def duplicate_summary(facts: DataFrame) -> DataFrame:
 
 def approx_duplicate_summary(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
     """Estimate ``duplicate_summary`` with HyperLogLog; only two sketches leave each task."""
-    checked = {DUPLICATE_ID: "id", DUPLICATE_TEXT: "comment_text"}
+    checked = {DUPLICATE_ID: f"`{spec.id_col}`", DUPLICATE_TEXT: clean_text(f"`{spec.text_col}`")}
     estimates = {
         check: f"hll_sketch_estimate(hll_sketch_agg(xxhash64({value}), {_SKETCH_BITS}))"
         for check, value in checked.items()
     }
-    sketched = _clean_texts(corpus_rows, spec).agg(*columns(all_rows="count(*)", **estimates))
+    sketched = corpus_rows.agg(*columns(all_rows="count(*)", **estimates))
     return sketched.select(
         rows(
             {
@@ -206,7 +211,7 @@ def text_length_stats(facts: DataFrame) -> DataFrame:
 
 
 def approx_text_length_quartiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quartiles of text sizes from one mergeable sketch, off by ``1 / accuracy`` in rank at most."""
+    """Quartiles of text sizes from a mergeable sketch, within ``1 / accuracy`` in rank."""
     sketches = {
         measure: f"percentile_approx({measure}, array({listing(QUARTILES.values())}), {accuracy})"
         for measure in LENGTH_MEASURES

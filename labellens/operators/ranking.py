@@ -32,7 +32,7 @@ _SUMS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
 def label_scores(
     scored: DataFrame, spec: LabelSpec, by: Sequence[str], score: str = "prob"
 ) -> DataFrame:
-    """One row per scored row and ``label_index``: its ``score``, counted as positive or negative."""
+    """A cell per scored row and ``label_index``: its ``score``, as a positive or a negative."""
     cells = rows(
         {
             "label_index": str(index),
@@ -233,7 +233,9 @@ def approx_roc_auc(
         .agg(*columns(**_SUMS, is_mixed="min(lowest) < max(highest)"))
         .select("*", *columns(pairs_won="positives / 2 * negatives"))
     )
-    estimates = checkpointed(_auc_of_bands(bins, spec, by, "bin", doubt="int(is_mixed) * pairs_won"))
+    estimates = checkpointed(
+        _auc_of_bands(bins, spec, by, "bin", doubt="int(is_mixed) * pairs_won")
+    )
     allowed = f"{literal(tolerance)} + {share('1', 'negative_count')}"
     unsure = estimates.where(f"doubt > {allowed}").select(*by).distinct()
     if unsure.isEmpty():

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labellens.functions.expressions import columns
-from labellens.runtime import checkpointed, core_count, shuffle_width
+from labellens.runtime import shuffle_width
 
 # The most rows of a narrow lookup table that are copied to every executor.
 MAX_BROADCAST_ROWS = 500_000
@@ -22,7 +22,7 @@ _SLOTS_PER_PIECE = 16
 
 
 def _hot_slots(rows: DataFrame, slot: str, pieces: int, min_rows: int) -> dict[int, int]:
-    """The hash slots that outweigh one of ``pieces`` even shares, and how many shares each holds."""
+    """The hash slots that outweigh one of ``pieces`` even shares, with their size in shares."""
     counts = rows.groupBy(columns(slot=slot)).count().toArrow().to_pydict()
     piece_rows = max(sum(counts["count"]) / pieces, min_rows)
     sizes = zip(counts["slot"], counts["count"])
@@ -85,5 +85,5 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows by ``order``, from one bounded heap per core instead of a sort."""
-    return df.coalesce(core_count(df.sparkSession)).orderBy(*order).limit(count)
+    """The first ``count`` rows by ``order``, from one bounded heap per task instead of a sort."""
+    return df.coalesce(shuffle_width(df.sparkSession)).orderBy(*order).limit(count)

@@ -25,7 +25,10 @@ OVERALL, PER_LABEL, GROUP, PARTIAL_MISS = KINDS = ("overall", "per_label", "grou
 
 # A study's eight result files, by name, with the source and kind of each.
 RESULT_FILES = {
-    f"{source}_{kind}": (source, kind) for source in (LINEAR_SOURCE, NEURAL_SOURCE) for kind in KINDS
+    f"{source}_{kind}": (source, kind) for source in (
+        LINEAR_SOURCE,
+        NEURAL_SOURCE,
+    ) for kind in KINDS
 }
 
 RESULT_KEY = ("study_id", "kind", "model", "item")
@@ -115,7 +118,8 @@ def final_table(current: DataFrame, kind: str, spec: LabelSpec) -> DataFrame:
     layout = layouts(spec)[kind]
     of_kind = current.where(f"kind = {literal(kind)}")
     if layout.item:
-        return of_kind.select("study_id", "model", *columns(**{layout.item: "item"}), *layout.figures)
+        item = F.col("item").alias(layout.item)
+        return of_kind.select("study_id", "model", item, *layout.figures)
     # Without an item, lines that name different ones compete for the same row.
     alike = current_of_kind(of_kind.withColumn("item", F.lit("all")), kind, spec)
     return alike.select("study_id", "model", *layout.figures)

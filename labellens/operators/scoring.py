@@ -105,7 +105,9 @@ def score_by_join(
     return joined.select(*examples.columns, *columns(**outputs))
 
 
-def term_weights(spark: SparkSession, tfidf: Tfidf, model: LinearModel, spec: LabelSpec) -> DataFrame:
+def term_weights(
+    spark: SparkSession, tfidf: Tfidf, model: LinearModel, spec: LabelSpec
+) -> DataFrame:
     """A text model's vocabulary as a table of ``(term, idf, weight_<label>)``."""
     weights = dict(zip(spec.per_label("weight"), model.coefficients))
     return spark.createDataFrame(pa.table({"term": tfidf.terms, "idf": tfidf.idf, **weights}))
@@ -117,11 +119,10 @@ def coefficient_table(
     """``(label, term, coefficient)``, with each intercept as a term; null for a constant label."""
     intercepts = np.where(np.isfinite(model.intercepts), model.intercepts, np.nan)
     values = np.column_stack([model.coefficients, intercepts])
-    wide = {
-        "term": pa.concat_arrays([tfidf.terms, pa.array([INTERCEPT_TERM], tfidf.terms.type)]),
-        **{name: pa.array(row, from_pandas=True) for name, row in zip(spec.per_label("weight"), values)},
-    }
-    return spark.createDataFrame(pa.table(wide)).select(
+    terms = pa.concat_arrays([tfidf.terms, pa.array([INTERCEPT_TERM], tfidf.terms.type)])
+    weights = [pa.array(row, from_pandas=True) for row in values]
+    wide = pa.table([terms, *weights], names=["term", *spec.per_label("weight")])
+    return spark.createDataFrame(wide).select(
         rows(
             {"label": literal(label), "term": "term", "coefficient": f"weight_{label}"}
             for label in spec.labels

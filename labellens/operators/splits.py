@@ -135,9 +135,11 @@ def debug_subset(
     sizes: Mapping[str, int] = DEBUG_SIZES,
     seed: int = SplitSettings.seed,
 ) -> DataFrame:
-    """A small repeatable sample: the first rows of each split in hash order, with a ``position``."""
+    """A small repeatable sample: each split's first rows in hash order, with a ``position``."""
     hashed = split_examples.select("*", *columns(_hash=split_hash("id", "outer", seed)))
     order = ["_hash", "id", "comment_text", *spec.per_label("true")]
-    samples = [first_rows(hashed.where(IN_SPLIT[name]), order, size) for name, size in sizes.items()]
+    samples = [
+        first_rows(hashed.where(IN_SPLIT[name]), order, size) for name, size in sizes.items()
+    ]
     position = F.row_number().over(Window.partitionBy("split").orderBy(*order))
     return reduce(DataFrame.unionByName, samples).withColumn("position", position).drop("_hash")

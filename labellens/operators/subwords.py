@@ -115,7 +115,8 @@ def encode_text(examples: DataFrame, encoder: SubwordEncoder) -> DataFrame:
         input_ids=f"concat(_ids, array_repeat({encoder.pad_id}L, {padding}))",
         attention_mask=f"concat(array_repeat(1, size(_ids)), array_repeat(0, {padding}))",
     )
-    return _replace_text(examples, encoder, encoder.token_ids, "_ids").select("*", *filled).drop("_ids")
+    unpadded = _replace_text(examples, encoder, encoder.token_ids, "_ids")
+    return unpadded.select("*", *filled).drop("_ids")
 
 
 def with_label_vector(examples: DataFrame, spec: LabelSpec) -> DataFrame:

@@ -92,7 +92,7 @@ def _choose(candidates: DataFrame, spec: LabelSpec, by: Sequence[str], eligible:
         high=_point_from(_HIGH),
         **{DEFAULT: _point_from(literal(DEFAULT_THRESHOLD))},
     )
-    clipped = f"CASE WHEN best.score < {_LOW} THEN low WHEN best.score > {_HIGH} THEN high ELSE best END"
+    clipped = f"if(best.score < {_LOW}, low, if(best.score > {_HIGH}, high, best))"
     chosen = candidates.groupBy(*by, "label_index").agg(*points)
     return chosen.select("*", *columns(label=ranking.label_name(spec), **{TUNED: clipped}))
 
@@ -171,7 +171,9 @@ def apply_thresholds(scored: DataFrame, report: DataFrame, spec: LabelSpec) -> D
 
 def threshold_variants(scored: DataFrame, report: DataFrame, spec: LabelSpec) -> DataFrame:
     """Each scored row twice, decided at 0.5 and at its model's thresholds, as ``variant`` says."""
-    variants = rows({"variant": literal(name), **_decisions(spec, name)} for name in (DEFAULT, TUNED))
+    variants = rows(
+        {"variant": literal(name), **_decisions(spec, name)} for name in (DEFAULT, TUNED)
+    )
     return with_thresholds(scored, report, spec).select("model", *spec.per_label("true"), variants)
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from labellens.functions.expressions import any_of, columns, literal
@@ -54,7 +54,9 @@ def with_terms(examples: DataFrame, settings: TermSettings = TermSettings()) ->
     return with_words(examples, settings).select(*examples.columns, *columns(terms=terms))
 
 
-def _term_counts(examples: DataFrame, subsets: Mapping[str, str], settings: TermSettings) -> DataFrame:
+def _term_counts(
+    examples: DataFrame, subsets: Mapping[str, str], settings: TermSettings
+) -> DataFrame:
     """Each term's ``df_<subset>`` and ``tf_<subset>``; the empty term counts the documents.
 
     A document's terms are sorted within its row, which marks each term's first occurrence. Both
@@ -74,26 +76,34 @@ def _term_counts(examples: DataFrame, subsets: Mapping[str, str], settings: Term
     return occurrences.groupBy("term").agg(*columns(**counts))
 
 
-def _choose_terms(counts: DataFrame, subset: str, settings: TermSettings) -> DataFrame:
-    """The most frequent terms within the document-frequency limits.
+def _frequency_classes(terms: DataFrame) -> list[Row]:
+    """A histogram of ``tf`` with eight classes per doubling; the empty term has one of its own."""
+    classes = columns(is_empty="term = ''", magnitude="floor(log2(tf) * 8)")
+    extent = columns(
+        size="count_if(term != '')", least_tf="min(tf)", least_df="min(df)", most_df="max(df)"
+    )
+    return terms.groupBy(classes).agg(*extent).collect()
 
-    A histogram of the counts, with a few classes per doubling, shows how frequent a term must be
-    to stand a chance. So little more than the vocabulary itself is ever ranked.
-    """
+
+def _lowest_useful_tf(classes: Sequence[Row], df_limit: float, wanted: int) -> int:
+    """A frequency that at least ``wanted`` eligible terms reach, so that no rarer one is kept."""
+    for row in sorted(classes, key=lambda row: -row.least_tf):
+        wanted -= row.size if row.most_df <= df_limit else 0
+        if wanted <= 0:
+            return row.least_tf
+    return 0
+
+
+def _choose_terms(counts: DataFrame, subset: str, settings: TermSettings) -> DataFrame:
+    """The most frequent terms within the limits. Little more than these is ever ranked."""
     own = counts.select("term", *columns(df=f"df_{subset}", tf=f"tf_{subset}"))
     frequent = own.where(f"df >= {max(settings.min_df, 1)}")
-    extent = columns(size="count_if(term != '')", tf="min(tf)", least_df="min(df)", most_df="max(df)")
-    classes = frequent.groupBy(F.expr("term = ''"), F.expr("floor(log2(tf) * 8)")).agg(*extent).collect()
+    classes = _frequency_classes(frequent)
     documents = max((row.most_df for row in classes), default=0)
     df_limit = float(settings.max_df * documents)
     if not any(row.size and row.least_df <= df_limit for row in classes):
         raise ValueError(f"The vocabulary of the {subset} rows is empty")
-    wanted, tf_floor = settings.max_features, 0
-    for row in sorted(classes, key=lambda row: -row.tf):
-        wanted -= row.size if row.most_df <= df_limit else 0
-        if wanted <= 0:
-            tf_floor = row.tf
-            break
+    tf_floor = _lowest_useful_tf(classes, df_limit, settings.max_features)
     eligible = frequent.where(f"term != '' AND df <= {literal(df_limit)} AND tf >= {tf_floor}")
     return first_rows(eligible, [F.desc("tf"), "term"], settings.max_features).select(
         "term",

@@ -1,4 +1,4 @@
-"""Whole jobs: each takes DataFrames and an output folder, writes its reports and returns the main one.
+"""Whole jobs: each takes DataFrames, writes its reports to a folder and returns the main one.
 
 Every output is written in place of its earlier self, so a stopped job is simply run again.
 """

@@ -38,7 +38,7 @@ def write_baseline_reports(
     }
     concurrently(
         scored.sparkSession,
-        lambda: write_error_slices(error_rows(wrong_rows(scored, spec), spec), output),
+        lambda: write_error_slices(error_rows(wrong_rows(scored, spec), spec), output, spec),
         lambda: write_reports(reports, output),
     )
 

@@ -16,6 +16,7 @@ from labellens.operators.prepare import complete_rows
 from labellens.operators.ranking import POOLED, roc_auc
 from labellens.operators.thresholds import threshold_report
 from labellens.runtime import checkpointed, concurrently
+from labellens.sources.files import exists
 from labellens.sources.reports import report_path, write_csv, write_reports
 from labellens.spec import LabelSpec
 
@@ -83,10 +84,10 @@ def run_error_analysis(
     """
     decided = decided_scores(scores, spec)
     chosen = example_reports(decided, spec)
-    outcomes, *examples = concurrently(
+    outcomes, examples = concurrently(
         scores.sparkSession,
         lambda: checkpointed(metrics.outcome_counts(decided, spec)),
-        *(partial(error_texts.with_example_texts, rows, corpus, spec) for rows in chosen.values()),
+        lambda: error_texts.with_example_texts(list(chosen.values()), corpus, spec),
     )
     reports = error_reports(outcomes, spec) | dict(zip(chosen, examples))
     write_reports(reports, output)
@@ -103,9 +104,18 @@ def export_predictions(
     return table
 
 
-def write_error_slices(error_rows: DataFrame, output: str) -> None:
-    """Write one folder per error type and label. A slice without errors gets none."""
-    write_csv(error_rows, report_path(output, "error_slices"), ["error_type", "label"])
+def write_error_slices(error_rows: DataFrame, output: str, spec: LabelSpec) -> None:
+    """Write one folder per error type and label; a slice without errors holds just the header."""
+    spark, path = error_rows.sparkSession, report_path(output, "error_slices")
+    write_csv(error_rows, path, ["error_type", "label"])
+    folders = [
+        f"{path}/error_type={kind}/label={label}"
+        for kind in ("false_positive", "false_negative")
+        for label in spec.labels
+    ]
+    header = error_rows.drop("error_type", "label").limit(0)
+    empty = [folder for folder in folders if not exists(spark, folder)]
+    concurrently(spark, *(partial(write_csv, header, folder) for folder in empty))
 
 
 def export_error_slices(
@@ -114,7 +124,7 @@ def export_error_slices(
     """Write and return all false positives and false negatives with their texts."""
     wrong = predictions.wrong_rows(decided_scores(scores, spec), spec)
     slices = predictions.error_rows(predictions.with_texts(wrong, corpus, spec), spec)
-    write_error_slices(slices, output)
+    write_error_slices(slices, output, spec)
     return slices
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from labellens.functions.expressions import columns, listing, literal
-from labellens.operators.metrics import label_quality, with_groups
+from labellens.operators.metrics import QUALITY_AND_ERRORS, label_quality, with_groups
 from labellens.operators.results import LINEAR_SOURCE
 from labellens.plans.comparison import result_files
 from labellens.plans.evaluation import tally
@@ -59,5 +59,6 @@ def run_imbalance_mitigation(
         "model",
         "label",
         *columns(threshold=_applied_threshold(trained)),
-        *("support", "precision", "recall", "f1", "true_positive", "false_positive", "false_negative"),
+        "support",
+        *QUALITY_AND_ERRORS,
     )

@@ -28,7 +28,7 @@ from labellens.operators.subwords import SubwordEncoder, encode_text, with_label
 from labellens.plans.comparison import result_files
 from labellens.plans.evaluation import tally
 from labellens.plans.training import split_examples
-from labellens.runtime import cached, concurrently
+from labellens.runtime import cached, checkpointed, concurrently
 from labellens.sources.models import save_network
 from labellens.sources.reports import write_reports
 from labellens.sources.tables import write_table
@@ -112,10 +112,8 @@ def run_neural_smoke(
     sample = debug_subset(split_examples(corpus, spec, split), spec, sizes, split.seed)
     scored = score_with_network(sample, encoder, network, SAVED_NETWORK, spec)
     outcomes, _ = _write_results(scored, output, spec, debug=True)
-    return metrics.label_quality(outcomes, spec, by=()).select(
-        *("label", "comment_count", "precision", "recall", "f1"),
-        *("true_positive", "false_positive", "false_negative"),
-    )
+    per_label = metrics.label_quality(outcomes, spec, by=())
+    return per_label.select("label", "comment_count", *metrics.QUALITY_AND_ERRORS)
 
 
 def run_neural_finetune(
@@ -137,7 +135,8 @@ def run_neural_finetune(
     """
     examples = split_examples(corpus, spec, split)
     if debug:
-        examples, settings = debug_subset(examples, spec, seed=split.seed), replace(settings, epochs=1)
+        examples = checkpointed(debug_subset(examples, spec, seed=split.seed))
+        settings = replace(settings, epochs=1)
     train = with_clean_text(examples.where(IN_SPLIT[TRAIN]))
     network = finetune(train, encoder, embeddings, spec, settings)
     folder = f"{output}/models/{f'{DEBUG}_' if debug else ''}{name}"

@@ -46,17 +46,19 @@ class CorpusProfile:
 
 
 def run_corpus_profile(corpus: DataFrame, output: str, spec: LabelSpec) -> CorpusProfile:
-    """Write the data-quality and label reports. Corrupted and repeated texts are only reported.
+    """Write the data-quality and label reports, from one scan of the corpus.
+
+    Corrupted and repeated texts are reported, never removed.
 
     Raises:
         ValueError: If a required column is absent or a label is not 0 or 1; nothing is written.
     """
-    complete = complete_rows(corpus, spec)
-    with cached(profile.text_facts(complete, spec)) as facts:
+    with cached(profile.text_facts(corpus, spec)) as facts:
+        complete = complete_rows(facts, spec)
         shapes, duplicates, lengths, corrupted = checkpointed_together(
-            profile.row_shapes(corpus, spec),
-            profile.duplicate_summary(facts),
-            profile.text_length_stats(facts),
+            profile.row_shapes(facts, spec),
+            profile.duplicate_summary(complete, spec),
+            profile.text_length_stats(complete),
             corrupted_rows(complete, spec),
         )
     label_sets = validated(shapes, spec)

@@ -76,7 +76,8 @@ def corrupted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surplus copies of ids and of clean texts."""
-    return profile.duplicate_summary(profile.text_facts(_complete_texts(spark, data_dir), SPEC))
+    facts = profile.text_facts(_complete_texts(spark, data_dir), SPEC)
+    return profile.duplicate_summary(facts, SPEC)
 
 
 def approx_duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:

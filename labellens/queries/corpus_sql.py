@@ -65,7 +65,8 @@ _DESCRIBED = ", ".join(
 
 TEXT_LENGTH_STATS = f"""
 WITH {_MEASURED}
-SELECT unnest(['count', 'mean', 'std', 'min', '25%', '50%', '75%', 'max']) AS statistic, {_DESCRIBED}
+SELECT unnest(['count', 'mean', 'std', 'min', '25%', '50%', '75%', 'max']) AS statistic,
+    {_DESCRIBED}
 FROM measured
 """
 
@@ -148,8 +149,9 @@ FROM sides
 DEBUG_SUBSET = f"""
 WITH {COMPLETE}
 SELECT split,
-    row_number() OVER (PARTITION BY split ORDER BY {id_hash("outer")}, id, comment_text, {LABELS})::INT
-        AS position,
+    row_number() OVER (
+        PARTITION BY split ORDER BY {id_hash("outer")}, id, comment_text, {LABELS}
+    )::INT AS position,
     id, clean_text AS comment_text_clean, {LABELS}
 FROM complete QUALIFY position <= if(split = 'train', 3000, 1000)
 """

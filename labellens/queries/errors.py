@@ -44,13 +44,13 @@ def label_set_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def partial_miss_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most confident partial misses per model and specific label, with their texts."""
     chosen = error_texts.partial_miss_examples(decisions(spark, data_dir), SPEC)
-    return error_texts.with_example_texts(chosen, corpus(spark, data_dir), SPEC)
+    return error_texts.with_example_texts([chosen], corpus(spark, data_dir), SPEC)[0]
 
 
 def representative_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most confident errors of each kind per model and label, with their texts."""
     chosen = error_texts.representative_errors(decisions(spark, data_dir), SPEC)
-    return error_texts.with_example_texts(chosen, corpus(spark, data_dir), SPEC)
+    return error_texts.with_example_texts([chosen], corpus(spark, data_dir), SPEC)[0]
 
 
 def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:

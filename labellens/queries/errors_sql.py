@@ -99,7 +99,9 @@ FROM ({row_outcomes("cells", "model, id")}) LEFT JOIN lengths USING (id) GROUP B
 
 ERROR_TERMS = f"""
 WITH {SCORED}, {TEXTS},
-held AS (SELECT id, unnest(list_distinct({TERMS})) AS term FROM (SELECT id, {WORDS} AS words FROM texts)),
+held AS (
+    SELECT id, unnest(list_distinct({TERMS})) AS term FROM (SELECT id, {WORDS} AS words FROM texts)
+),
 per_id AS (
     SELECT id, label, y, count(*) AS at_risk, count(*) FILTER (y != p) AS wrong
     FROM cells SEMI JOIN texts USING (id) GROUP BY ALL
@@ -110,8 +112,9 @@ per_term AS (
     FROM per_id JOIN held USING (id) GROUP BY ALL
 )
 SELECT label, {_ERROR_TYPE},
-    row_number() OVER (PARTITION BY label, y ORDER BY error_count * r - row_count * e DESC, term)::INT
-        AS rank,
+    row_number() OVER (
+        PARTITION BY label, y ORDER BY error_count * r - row_count * e DESC, term
+    )::INT AS rank,
     term, row_count, error_count, (error_count * r - row_count * e) / r AS excess_errors
 FROM per_term JOIN totals USING (label, y) WHERE error_count * r > row_count * e QUALIFY rank <= 20
 """

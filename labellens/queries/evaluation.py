@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labellens.operators import alignment, comparison, metrics, ranking
+from labellens.operators import alignment, comparison, errors, metrics, ranking
 from labellens.operators.predictions import stack_models
 from labellens.operators.prepare import as_examples, validated
 from labellens.plans import evaluation
@@ -53,6 +53,21 @@ def compare_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_overall(outcomes(spark, data_dir), auc, SPEC)
 
 
+def compare_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All models per label, in the layout of a study's per-label result file."""
+    return comparison.compare_per_label(outcomes(spark, data_dir), SPEC)
+
+
+def compare_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All models on single-label against multi-label comments."""
+    return metrics.labelled_group_performance(outcomes(spark, data_dir), SPEC)
+
+
+def compare_partial_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All models by how often they notice a toxic comment but miss its rare label."""
+    return errors.rare_partial_misses(outcomes(spark, data_dir), SPEC)
+
+
 def rare_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All models on the rare labels, whether they gave stored probabilities or raw logits."""
     examples = as_examples(validated(corpus(spark, data_dir), SPEC), SPEC)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from labellens.queries.errors_sql import GROUP_PERFORMANCE, PARTIAL_MISSES
 from labellens.queries.inputs_sql import (
     ALIGNED,
     COMPLETE,
@@ -22,7 +23,8 @@ PER_LABEL_METRICS = f"""
 WITH {SCORED}
 SELECT model, label, {quality()},
     tp AS true_positive, fp AS false_positive, fn AS false_negative, tn AS true_negative,
-    {ratio("fp", "fp + tn")} AS false_positive_rate, {ratio("fn", "fn + tp")} AS false_negative_rate,
+    {ratio("fp", "fp + tn")} AS false_positive_rate,
+    {ratio("fn", "fn + tp")} AS false_negative_rate,
     tp + fn AS positive_count_in_validation
 FROM ({confusion("cells", "model, label")})
 """
@@ -63,13 +65,28 @@ SELECT model, row_number() OVER (ORDER BY {MODEL_ORDER})::INT AS model_rank, mic
 FROM ({overall("cells")})
 """
 
+PER_LABEL_COMPARISON = f"""
+SELECT model, label, "precision", recall, f1, false_positive, false_negative
+FROM ({PER_LABEL_METRICS})
+"""
+
+GROUP_COMPARISON = f"""
+SELECT * REPLACE (replace("group", '_comments', '') AS "group")
+FROM ({GROUP_PERFORMANCE}) WHERE "group" != 'clean_comments'
+"""
+
+PARTIAL_MISS_COMPARISON = f"""
+SELECT * EXCLUDE (is_rare_label, true_pair_count) FROM ({PARTIAL_MISSES}) WHERE is_rare_label
+"""
+
 RARE_LABEL_METRICS = f"""
 WITH {SCORED}, {ALIGNED},
 both_sources AS (
     SELECT 'scores' AS source, model, label, y, p FROM cells
     UNION ALL SELECT 'logits', model, label, y, p FROM aligned_cells
 )
-SELECT source, model, label, tp + fn AS support, {quality()}, fp AS false_positive, fn AS false_negative
+SELECT source, model, label, tp + fn AS support, {quality()},
+    fp AS false_positive, fn AS false_negative
 FROM ({confusion("both_sources", "source, model, label")}) WHERE label IN {RARE_LABELS}
 """
 

@@ -42,7 +42,7 @@ def usable(table: str) -> str:
 
 
 def label_cells(source: str) -> str:
-    """One row per scored row and label, with its truth ``y``, ``prob`` and decision ``p`` at 0.5."""
+    """A row per scored row and label, with truth ``y``, ``prob`` and decision ``p`` at 0.5."""
     return per_label(
         "SELECT *, '{label}' AS label, {place} AS place, true_{label} = 1 AS y, "
         f"prob_{{label}} AS prob, prob_{{label}} >= 0.5 AS p FROM {source}",
@@ -84,7 +84,8 @@ COMPLETE = f"""complete AS (
     FROM labelled_comments WHERE COLUMNS(*) IS NOT NULL
 )"""
 
-TEXTS = f"{COMPLETE}, texts AS (SELECT id, min(clean_text) AS comment_text FROM complete GROUP BY id)"
+TEXTS = f"""{COMPLETE},
+texts AS (SELECT id, min(clean_text) AS comment_text FROM complete GROUP BY id)"""
 
 WORDS = r"regexp_extract_all(lower(comment_text), '[\p{L}\p{N}_]{2,}')"
 TERMS = "words || [pair[1] || ' ' || pair[2] FOR pair IN list_zip(words, words[2:], true)]"
@@ -102,10 +103,12 @@ latest AS (
     SELECT * FROM neural_logits WHERE id IS NOT NULL AND {WELL_FORMED}
     QUALIFY row_number() OVER (PARTITION BY model, id ORDER BY produced_at DESC, output_id DESC) = 1
 ),
-aligned AS MATERIALIZED (SELECT *, row_number() OVER () AS score_id FROM latest JOIN complete USING (id)),
+aligned AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS score_id FROM latest JOIN complete USING (id)
+),
 aligned_cells AS (
-    SELECT model, score_id, unnest([{per_label("'{label}'")}]) AS label, unnest([{LABELS}]) = 1 AS y,
-        unnest(logits) AS logit, logit >= 0 AS p
+    SELECT model, score_id, unnest([{per_label("'{label}'")}]) AS label,
+        unnest([{LABELS}]) = 1 AS y, unnest(logits) AS logit, logit >= 0 AS p
     FROM aligned
 )"""
 

@@ -26,7 +26,8 @@ term_counts AS (
 def _vocabulary(condition: str) -> str:
     size = f"(SELECT count(*) FROM documents_read WHERE {condition})"
     return f"""
-    SELECT term, count(*) AS df, sum(occurrences)::BIGINT AS tf, ln((1 + {size}) / (1 + df)) + 1 AS idf
+    SELECT term, count(*) AS df, sum(occurrences)::BIGINT AS tf,
+        ln((1 + {size}) / (1 + df)) + 1 AS idf
     FROM term_counts JOIN documents_read USING (document) WHERE {condition}
     GROUP BY term HAVING df BETWEEN 3 AND 0.95 * {size} ORDER BY tf DESC, term LIMIT 50000"""
 
@@ -43,7 +44,9 @@ SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index, df, tf,
 
 TFIDF_WEIGHTS = f"""
 WITH {_FITTED},
-products AS (SELECT document, term, occurrences * idf AS x FROM term_counts JOIN vocabulary USING (term))
+products AS (
+    SELECT document, term, occurrences * idf AS x FROM term_counts JOIN vocabulary USING (term)
+)
 SELECT id, split, term, x / sqrt(sum(x * x) OVER (PARTITION BY document)) AS weight
 FROM documents_read LEFT JOIN products USING (document)
 """
@@ -93,12 +96,15 @@ products AS (
     FROM (SELECT *, occurrences * idf AS x FROM term_counts JOIN saved_terms USING (term))
     GROUP BY document
 ),
-scored AS (SELECT *, {_SAVED_PROBABILITIES} FROM documents_read LEFT JOIN products USING (document))"""
+scored AS (
+    SELECT *, {_SAVED_PROBABILITIES} FROM documents_read LEFT JOIN products USING (document)
+)"""
 
 
 _SAVED_DECISIONS = per_label(
     """prob_{label},
-    (prob_{label} >= (SELECT threshold FROM saved_labels WHERE label = '{label}'))::INT AS pred_{label}"""
+    (prob_{label} >= (SELECT threshold FROM saved_labels WHERE label = '{label}'))::INT
+        AS pred_{label}"""
 )
 
 SAVED_MODEL_SCORES = f"""

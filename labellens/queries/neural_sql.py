@@ -45,8 +45,8 @@ SELECT model, count(*) AS received_count,
     count(*) FILTER (fate = 'superseded') AS superseded_count,
     count(*) FILTER (fate = 'unmatched') AS unmatched_count,
     count(*) FILTER (fate = 'aligned') AS aligned_count,
-    (SELECT count(*) FROM complete) - (SELECT count(*) FROM aligned WHERE aligned.model = fates.model)
-        AS unscored_count
+    (SELECT count(*) FROM complete)
+        - (SELECT count(*) FROM aligned WHERE aligned.model = fates.model) AS unscored_count
 FROM fates GROUP BY model
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labellens.operators import results
-from labellens.operators.results import GROUP, PARTIAL_MISS, PER_LABEL, RESULT_KEY
+from labellens.operators.results import GROUP, OVERALL, PARTIAL_MISS, PER_LABEL, RESULT_KEY
 from labellens.plans.comparison import run_final_comparison
 from labellens.queries.inputs import LINEAR_RESULTS, NEURAL_RESULTS, SPEC
 from labellens.runtime import fresh_folder
@@ -63,6 +63,11 @@ def final_partial_miss_comparison(spark: SparkSession, data_dir: str) -> DataFra
     return results.final_table(_current(spark, data_dir, PARTIAL_MISS), PARTIAL_MISS, SPEC)
 
 
+def f1_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data for each study: micro and macro F1 by model, in report order."""
+    return results.f1_by_model(results.final_overall(_current(spark, data_dir, OVERALL), SPEC))
+
+
 def rare_recall_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data for each study: the rare labels' recall by model."""
     return results.rare_recall_pivot(_current(spark, data_dir, PER_LABEL), SPEC)

@@ -14,7 +14,9 @@ SELECT 'neural' AS source, * EXCLUDE run_mode FROM neural_results WHERE run_mode
 def _winners(kinds: str, key: str) -> str:
     return f"""
     SELECT * FROM ({RESULT_LINES}) WHERE {kinds}
-    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY source = 'neural' DESC, result_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY {key} ORDER BY source = 'neural' DESC, result_id DESC
+    ) = 1"""
 
 
 def _of_kind(kind: str) -> str:
@@ -43,14 +45,19 @@ SELECT study_id, kind, model, item, * EXCLUDE (study_id, kind, model, item)
 FROM ({_winners("true", "study_id, kind, model, item")})
 """
 
-FINAL_OVERALL = f"""
+_RANKED_OVERALL = f"""
 SELECT study_id, model,
     row_number() OVER (PARTITION BY study_id ORDER BY {MODEL_ORDER})::INT AS model_rank,
     micro_f1, macro_f1, weighted_f1, hamming_loss, exact_match_accuracy, macro_roc_auc
 FROM ({_winners("kind = 'overall'", "study_id, model")})
-WHERE study_id IN (SELECT study_id FROM ({RESULT_FILE_CHECK}) WHERE is_complete)
 """
 
+FINAL_OVERALL = f"""
+{_RANKED_OVERALL} WHERE study_id IN (SELECT study_id FROM ({RESULT_FILE_CHECK}) WHERE is_complete)
+"""
+
+F1_BY_MODEL = f"SELECT study_id, model, model_rank, micro_f1, macro_f1 FROM ({_RANKED_OVERALL})"
+
 FINAL_PER_LABEL = f"""
 SELECT study_id, model, item AS label, item IN {RARE_LABELS} AS is_rare_label, "precision", recall,
     f1, false_positive, false_negative

@@ -42,7 +42,8 @@ def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's per-label quality by day, kept current while scores arrive."""
-    scores, output = _stream(spark, data_dir, VALIDATION_SCORES), fresh_folder(spark, "stream_daily")
+    scores = _stream(spark, data_dir, VALIDATION_SCORES)
+    output = fresh_folder(spark, "stream_daily")
     start_daily_metrics(scores, output, SPEC).awaitTermination()
     return read_table(spark, output, DAILY_METRICS)
 

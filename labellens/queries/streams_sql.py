@@ -17,7 +17,8 @@ FROM (
 DAILY_LABEL_METRICS = f"""
 WITH {SCORED},
 dated AS (
-    SELECT *, make_timestamp(epoch_us(scored_at))::DATE AS day FROM cells WHERE scored_at IS NOT NULL
+    SELECT *, make_timestamp(epoch_us(scored_at))::DATE AS day
+    FROM cells WHERE scored_at IS NOT NULL
 )
 SELECT day, model, label, tp AS true_positive, fp AS false_positive, fn AS false_negative,
     tn AS true_negative, {quality()}

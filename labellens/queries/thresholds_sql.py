@@ -27,7 +27,8 @@ curve AS (
 
 _SELECTED = f"""{_CURVE},
 selected AS (
-    SELECT model, label, least(greatest(threshold, 0.01::DOUBLE), 0.99::DOUBLE) AS selected_threshold
+    SELECT model, label,
+        least(greatest(threshold, 0.01::DOUBLE), 0.99::DOUBLE) AS selected_threshold
     FROM curve QUALIFY row_number() OVER (PARTITION BY model, label ORDER BY f1 DESC, threshold) = 1
 )"""
 
@@ -71,7 +72,8 @@ FROM ({confusion("decided", "model, variant, label, threshold")})
 TUNED_GROUP_COMPARISON = f"""
 WITH {_VARIANTS}
 SELECT model, variant, if(tp + fn = 1, 'single_label', 'multi_label') AS "group", {GROUP_FIGURES}
-FROM ({row_outcomes("decided", "model, variant")}) WHERE tp + fn > 0 GROUP BY model, variant, "group"
+FROM ({row_outcomes("decided", "model, variant")}) WHERE tp + fn > 0
+GROUP BY model, variant, "group"
 """
 
 TUNED_PARTIAL_MISS_COMPARISON = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labellens.functions.expressions import columns, listing
 from labellens.operators.prepare import require_columns
 from labellens.runtime import shuffle_width
+from labellens.sources.files import matches
 from labellens.sources.reports import LINE_END, read_csv, write_csv
 from labellens.sources.tables import spread, staged
 from labellens.spec import LabelSpec
@@ -53,11 +54,11 @@ def read_corpus_csv(
 
 
 def read_corpus(spark: SparkSession, path: str, spec: LabelSpec) -> DataFrame:
-    """Read a corpus as headed CSV if its path ends in ``.csv`` or ``.csv.gz``, else as Parquet.
+    """Read a corpus as headed CSV if it is a ``.csv`` file or a folder of them, else as Parquet.
 
     CSV with line breaks in its fields cannot be split, so it is parsed once and staged as Parquet.
     """
-    if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
+    if path.rstrip("/").lower().endswith((".csv", ".csv.gz")) or matches(spark, f"{path}/*.csv*"):
         return staged(read_corpus_csv(spark, path, spec).repartition(shuffle_width(spark)))
     return spread(spark.read.parquet(path))
 

@@ -102,7 +102,9 @@ def save_text_model(
     thresholds = np.array(model.label_thresholds())
     if model.strict:
         thresholds = np.nextafter(thresholds, np.inf)
-    labels = pa.table({"label": spec.labels, "intercept": model.intercepts, "threshold": thresholds})
+    labels = pa.table(
+        {"label": spec.labels, "intercept": model.intercepts, "threshold": thresholds}
+    )
     write_table(term_weights(spark, tfidf, model, spec).coalesce(1), folder, TERMS_TABLE)
     write_table(spark.createDataFrame(labels).coalesce(1), folder, LABELS_TABLE)
 

@@ -57,5 +57,5 @@ def merge_results(lines: DataFrame, path: str) -> None:
             earlier = spark.read.parquet(*folders, mergeSchema=True)
             lines = earlier.unionByName(lines, allowMissingColumns=True)
     version = max(_numbers(list_names(spark, path), _VERSION), default=0) + 1
-    merged = current_results(lines).select("*", *shard)
-    merged.hint("rebalance", "shard").write.partitionBy("shard").parquet(f"{path}/{_VERSION}{version}")
+    merged = current_results(lines).select("*", *shard).hint("rebalance", "shard")
+    merged.write.partitionBy("shard").parquet(f"{path}/{_VERSION}{version}")

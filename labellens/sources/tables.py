@@ -31,7 +31,7 @@ def write_table(
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """Write rows that are costly to produce to the shared folder, for a job that scans them often."""
+    """Write costly rows to the shared folder, for a job that will scan them several times."""
     return write_table(df, fresh_folder(df.sparkSession, "staged"), "rows")
 
 
@@ -49,8 +49,10 @@ def stream_parquet(
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work; leave a large one as it is.
 
-    A few small files give a few tasks, however much work their texts hold. Only a scan with fewer
-    splits than there are cores is shuffled, so the cost does not grow with the data.
+    A few row groups give a few busy tasks, however much work their texts hold. Only a scan that
+    would leave cores idle is shuffled, so the cost does not grow with the data.
     """
-    cores = core_count(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    cores, busy = core_count(scan.sparkSession), scan.rdd.getNumPartitions()
+    if cores <= busy < 2 * cores:
+        busy = scan.selectExpr("spark_partition_id()").distinct().count()
+    return scan.repartition(cores) if busy < cores else scan

@@ -21,8 +21,19 @@ from tests.support import LABELS
 MODEL_TABLES = ("saved_terms", "saved_labels", "subword_vocab", "network_layers")
 
 HOT_ID = "hot"
-IDS = [f"{number:04x}" for number in range(90)] + ["", "NA", " NA", "Hot", "\xe9", "\U0001f642", "\uffee"]
-WORDS = "lo dan ne Stair tel VI su skrux xrux zruxol a 7 42 under_score thandr\xf8untar \xe9\u0301t\xe9 \u5535\u5535".split()
+IDS = [f"{number:04x}" for number in range(90)] + [
+    "",
+    "NA",
+    " NA",
+    "Hot",
+    "\xe9",
+    "\U0001f642",
+    "\uffee",
+]
+WORDS = [
+    *"lo dan ne Stair tel VI su skrux xrux zruxol a 7 42 under_score".split(),
+    *"thandr\xf8untar \xe9\u0301t\xe9 \u5535\u5535".split(),
+]
 ODD_TEXTS = [
     "",
     " \t\n ",
@@ -60,7 +71,9 @@ def _labels(chance: random.Random) -> list[int]:
 
 
 def comments(chance: random.Random) -> list[dict]:
-    texts = [" ".join(chance.choices(WORDS, k=chance.choice([1, 15, 16, 40, 64]))) for _ in range(150)]
+    texts = [
+        " ".join(chance.choices(WORDS, k=chance.choice([1, 15, 16, 40, 64]))) for _ in range(150)
+    ]
     rows = [
         {"id": _an_id(chance), "comment_text": text, **dict(zip(LABELS, _labels(chance)))}
         for text in [*texts, *ODD_TEXTS, *ODD_TEXTS, *["The same  notice\nlo dan"] * 80]
@@ -94,10 +107,18 @@ def scores(chance: random.Random, models: list[str]) -> list[dict]:
 
 
 def outputs(chance: random.Random) -> list[dict]:
-    broken = [None, [], [1.0] * 5, [1.0] * 7, *([1.0] * 5 + [bad] for bad in (None, nan, inf, -inf))]
+    broken = [
+        None,
+        [],
+        [1.0] * 5,
+        [1.0] * 7,
+        *([1.0] * 5 + [bad] for bad in (None, nan, inf, -inf)),
+    ]
     rows = []
     for number in chance.sample(range(1_000), 400):
-        logits = [chance.choice([0.0, -0.0, -1e-30, 40.0, 800.0, -800.0, chance.gauss()]) for _ in LABELS]
+        logits = [
+            chance.choice([0.0, -0.0, -1e-30, 40.0, 800.0, -800.0, chance.gauss()]) for _ in LABELS
+        ]
         rows.append(
             {
                 "output_id": number,
@@ -139,7 +160,10 @@ def all_tables() -> dict[str, list[dict]]:
         "tuning_scores": scores(chance, [*MODELS, "never validated"]),
         "neural_logits": outputs(chance),
         "linear_results": results(chance, ["baseline", "Baseline", "threshold_tuned", "a tree"]),
-        "neural_results": [*neural, {**neural[0], "result_id": -1, "study_id": 99, "run_mode": "debug"}],
+        "neural_results": [
+            *neural,
+            {**neural[0], "result_id": -1, "study_id": 99, "run_mode": "debug"},
+        ],
     }
 
 

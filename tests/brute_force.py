@@ -142,7 +142,9 @@ def _pieces(word: str, vocabulary: Mapping[str, int]) -> list[str]:
 
 def subword_ids(text: str, vocabulary: Mapping[str, int]) -> list[int]:
     """A text's token ids without padding."""
-    visible = "".join(c for c in " ".join(text.split()) if unicodedata.category(c) not in ("Cc", "Cf"))
+    visible = "".join(
+        c for c in " ".join(text.split()) if unicodedata.category(c) not in ("Cc", "Cf")
+    )
     decomposed = unicodedata.normalize("NFD", visible.lower())
     bare = [c for c in decomposed if unicodedata.category(c) != "Mn"]
     words = "".join(f" {c} " if _stands_alone(c) else c for c in bare).split()

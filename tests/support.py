@@ -63,7 +63,9 @@ def keyed(df: DataFrame, *keys: str) -> dict[Any, Any]:
 
 def _sort_key(row: Sequence[Any]) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value:.7e}") for value in row if isinstance(value, float) and value == value]
+    return exact, [
+        float(f"{value:.7e}") for value in row if isinstance(value, float) and value == value
+    ]
 
 
 def _same(a: Any, b: Any) -> bool:
@@ -81,7 +83,9 @@ def assert_same_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[S
         assert len(a) == len(b) and all(map(_same, a, b)), f"{a} != {b}"
 
 
-def assert_reachable(row: Row, y: np.ndarray, exact: np.ndarray, threshold: float, slack: float) -> None:
+def assert_reachable(
+    row: Row, y: np.ndarray, exact: np.ndarray, threshold: float, slack: float
+) -> None:
     """The row's confusion counts can come from probabilities within ``slack`` of the exact ones."""
     surely, maybe = exact > threshold + slack, exact >= threshold - slack
     assert sum(surely[y == 1]) <= row.true_positive <= sum(maybe[y == 1]), row
@@ -112,7 +116,10 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
 def assert_report_matches_sql(folder: Path, name: str, sql: str, data_dir: str) -> None:
     """A written report holds what the SQL gives. CSV does not tell an empty text from a null."""
     expected = run_sql(sql, data_dir)
-    fields = {key: [line[key] or None for line in read_report(folder, name)] for key in expected.column_names}
+    fields = {
+        key: [line[key] or None for line in read_report(folder, name)]
+        for key in expected.column_names
+    }
     written = pa.table(fields).cast(expected.schema).to_pydict()
     blanked = [[None if v == "" else v for v in column] for column in expected.to_pydict().values()]
     assert len(expected), f"{name} is empty"
@@ -134,7 +141,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan, with nothing abbreviated."""
-    in_full = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "500"}
+    in_full = {
+        "spark.sql.maxMetadataStringLength": "10000",
+        "spark.sql.debug.maxToStringFields": "500",
+    }
     with session_settings(df.sparkSession, in_full), redirect_stdout(io.StringIO()) as plan:
         df.explain()
     return plan.getvalue()

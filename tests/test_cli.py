@@ -15,23 +15,30 @@ from tests.support import assert_same_rows, load_rows, read_report, report_names
 @pytest.fixture
 def labellens(spark, tiny_dir, tmp_path) -> Callable[[str], None]:
     def run(line: str) -> None:
-        cli.run(spark, cli.parse([word.format(data=tiny_dir, out=tmp_path) for word in line.split()]))
+        words = [word.format(data=tiny_dir, out=tmp_path) for word in line.split()]
+        cli.run(spark, cli.parse(words))
 
     return run
 
 
-def test_a_csv_corpus_with_its_own_labels_goes_through_a_whole_study(labellens, tiny_dir, tmp_path, capsys):
+def test_a_csv_corpus_with_its_own_labels_goes_through_a_whole_study(
+    labellens, tiny_dir, tmp_path, capsys
+):
     with (tmp_path / "posts.csv").open("w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file)
         writer.writerow(["rude", "post", "body", "crude"])
         for row in load_rows(tiny_dir, "labelled_comments"):
-            writer.writerow([row["toxic"], row["id"], row["comment_text"], float(row["obscene"] or 0)])
+            writer.writerow(
+                [row["toxic"], row["id"], row["comment_text"], float(row["obscene"] or 0)]
+            )
     corpus = (
         "--corpus {out}/posts.csv --id-column post --text-column body "
         "--labels rude crude --parent rude --rare crude --output {out}/study"
     )
     labellens(f"finetune {corpus} --model {{data}} --epochs 1")
-    labellens(f"study {corpus} --neural {{out}}/study --neural-model finetuned_encoder --exact-split")
+    labellens(
+        f"study {corpus} --neural {{out}}/study --neural-model finetuned_encoder --exact-split"
+    )
     assert "class_weight_balanced" in capsys.readouterr().out
     misses = read_report(tmp_path / "study", "final_partial_miss")
     assert [line["specific_label"] for line in misses] == ["crude"] * 4
@@ -40,13 +47,18 @@ def test_a_csv_corpus_with_its_own_labels_goes_through_a_whole_study(labellens,
     assert chart[-1]["model"] == "finetuned_encoder" and chart[-1]["crude"] != ""
 
 
-def test_a_folder_of_deliveries_becomes_a_model_that_flags_comments(labellens, spark, small_dir, tmp_path):
+def test_a_folder_of_deliveries_becomes_a_model_that_flags_comments(
+    labellens, spark, small_dir, tmp_path
+):
     (tmp_path / "inbox").mkdir()
     for row in load_rows(small_dir, "corpus_files"):
-        (tmp_path / "inbox" / f"desk {row['file_id']}.csv").write_bytes((row["csv_text"] or "").encode())
+        delivery = tmp_path / "inbox" / f"desk {row['file_id']}.csv"
+        delivery.write_bytes((row["csv_text"] or "").encode())
     labellens("ingest --deliveries {out}/inbox --output {out}/loaded")
     labellens("stream-ingest --deliveries {out}/inbox --output {out}/streamed")
-    loaded, streamed = (spark.read.parquet(f"{tmp_path}/{name}/corpus.parquet") for name in ("loaded", "streamed"))
+    loaded, streamed = (
+        spark.read.parquet(f"{tmp_path}/{name}/corpus.parquet") for name in ("loaded", "streamed")
+    )
     assert_same_rows(streamed.drop("batch"), loaded.collect())
 
     labellens("mitigate --corpus {out}/loaded/corpus.parquet --max-features 500 --output {out}/fit")
@@ -56,7 +68,9 @@ def test_a_folder_of_deliveries_becomes_a_model_that_flags_comments(labellens, s
     scored = spark.read.parquet(f"{tmp_path}/scored/scores.parquet").where("pred_toxic = 1")
     flagged = spark.read.parquet(f"{tmp_path}/flagged/flags.parquet").where("label = 'toxic'")
     assert not scored.isEmpty()
-    assert_same_rows(flagged.select("id", "probability"), scored.select("id", "prob_toxic").collect())
+    assert_same_rows(
+        flagged.select("id", "probability"), scored.select("id", "prob_toxic").collect()
+    )
 
 
 CORPUS = "--corpus {data}/labelled_comments.parquet"
@@ -92,7 +106,9 @@ def test_commands_write_their_outputs(labellens, tmp_path, line, written):
 
 def test_results_are_merged_into_a_store(labellens, spark, tmp_path):
     labellens(f"merge-results {RESULTS} --output {{out}}")
-    assert {row.source for row in read_results(spark, str(tmp_path)).collect()} == {"linear", "neural"}
+    assert {
+        row.source for row in read_results(spark, str(tmp_path)).collect()
+    } == {"linear", "neural"}
 
 
 def test_comparing_an_empty_folder_names_the_files(labellens, tmp_path):

@@ -151,7 +151,9 @@ def test_distinct_estimates_hold_beyond_the_exact_range_of_the_sketch(spark):
     rows = spark.range(600_000).selectExpr(
         "id AS key", "string(id % 200000) AS text", "0 AS `group`", "0 AS `order`"
     )
-    estimates = [row.distinct_estimate for row in profile.approx_duplicate_summary(rows, SPEC).collect()]
+    estimates = [
+        row.distinct_estimate for row in profile.approx_duplicate_summary(rows, SPEC).collect()
+    ]
     assert estimates == pytest.approx([600_000, 200_000], rel=0.015)
 
 
@@ -167,7 +169,13 @@ def test_csv_keeps_every_character(spark, tmp_path, partitions):
 
 def test_a_csv_corpus_is_read_by_column_name(spark, tmp_path):
     path = tmp_path / "corpus.csv"
-    lines = ["order,note,text,key,group", '1.0,x,"a, ""b""\nc\\",007,0', "", "0,,N/A,8,1", "1,,short"]
+    lines = [
+        "order,note,text,key,group",
+        '1.0,x,"a, ""b""\nc\\",007,0',
+        "",
+        "0,,N/A,8,1",
+        "1,,short",
+    ]
     path.write_bytes("\r\n".join(lines).encode())
     assert_same_rows(
         read_corpus(spark, str(path), SPEC),

@@ -1,4 +1,4 @@
-"""Delivered files against Python's csv module. All files are made up, the broken ones on purpose."""
+"""Delivered files against Python's csv module. All files are made up for the tests."""
 
 from __future__ import annotations
 
@@ -30,7 +30,9 @@ class Parsed:
 
     @property
     def non_binary(self) -> list[str]:
-        return [name for name in LABELS if any(row[name] not in ("0", "1") for row in self.complete)]
+        return [
+            name for name in LABELS if any(row[name] not in ("0", "1") for row in self.complete)
+        ]
 
     @property
     def status(self) -> str:
@@ -46,7 +48,9 @@ def label_value(field: str) -> str:
 
 def parse(text: str | None) -> Parsed:
     csv.field_size_limit(2**30)
-    header, *body = [line for line in csv.reader(io.StringIO(text or "", newline="")) if line] or [[]]
+    header, *body = [
+        line for line in csv.reader(io.StringIO(text or "", newline="")) if line
+    ] or [[]]
     records = [dict(zip(header, line)) for line in body]
     complete = [
         record | {label: label_value(record[label]) for label in LABELS}
@@ -60,7 +64,8 @@ def random_file(chance: random.Random) -> str:
     names = chance.sample([*REQUIRED, "note", "two\nlines"], k=10)
     if chance.random() < 0.15:
         names[0] = names[0].upper()
-    spellings = ["0", "1"] * 40 + ["1.0", "0.00", "-0", "+1", "1e0", "NA", "", "2", "0.5", "yes", "1d"]
+    spellings = ["0", "1"] * 40
+    spellings += ["1.0", "0.00", "-0", "+1", "1e0", "NA", "", "2", "0.5", "yes", "1d"]
     file = io.StringIO()
     writer = csv.writer(file, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
     writer.writerow(names)
@@ -75,7 +80,14 @@ def data_dir(request, small_dir, empty_dir, tmp_path_factory) -> str:
     if request.param != "awkward":
         return small_dir if request.param == "ordinary" else empty_dir
     chance = random.Random(5)
-    texts = [None, "", "\n\n", HEADER, f'\n{HEADER}\n""\n', *(random_file(chance) for _ in range(150))]
+    texts = [
+        None,
+        "",
+        "\n\n",
+        HEADER,
+        f'\n{HEADER}\n""\n',
+        *(random_file(chance) for _ in range(150)),
+    ]
     rows = [
         {"file_id": number, "file_name": f"{number}.csv", "exported_at": START, "csv_text": text}
         for number, text in enumerate([*texts, texts[-1]])
@@ -91,7 +103,12 @@ def files(data_dir) -> list[tuple[int, str, Parsed]]:
 
 def accepted(files) -> list[tuple]:
     return [
-        (key, row["id"], " ".join(row["comment_text"].split()), *(int(row[name]) for name in LABELS))
+        (
+            key,
+            row["id"],
+            " ".join(row["comment_text"].split()),
+            *(int(row[name]) for name in LABELS),
+        )
         for key, _, file in files
         if file.status == "accepted"
         for row in file.complete
@@ -116,7 +133,11 @@ def test_accepted_records(spark, data_dir, files):
 
 def test_label_domains(spark, data_dir, files):
     cells = [
-        (label, row[label], key) for key, _, file in files for row in file.complete for label in LABELS
+        (
+            label,
+            row[label],
+            key,
+        ) for key, _, file in files for row in file.complete for label in LABELS
     ]
     records, holders = (Counter(cell[:2] for cell in found) for found in (cells, set(cells)))
     expected = [(*cell, cell[1] in ("0", "1"), records[cell], holders[cell]) for cell in records]
@@ -155,7 +176,9 @@ def test_fields_arrive_unchanged(spark, field, text):
 def test_ingest_reads_a_folder_and_replaces_its_outputs(spark, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     (inbox / "desk").mkdir(parents=True)
-    (inbox / "desk" / "good.csv").write_text(f"{HEADER}\n1, two  words ,1,0,0,0,0,0\n2,NA,0,0,0,,0,0\n")
+    (inbox / "desk" / "good.csv").write_text(
+        f"{HEADER}\n1, two  words ,1,0,0,0,0,0\n2,NA,0,0,0,,0,0\n"
+    )
     (inbox / "half.csv").write_text(f"{HEADER}\n3,text,0.5,0,0,0,yes,0\n")
     (inbox / "narrow.csv").write_text("id,comment_text,toxic,obscene,threat,insult\n")
     (inbox / "empty.csv").write_text("")
@@ -173,5 +196,7 @@ def test_ingest_reads_a_folder_and_replaces_its_outputs(spark, tmp_path):
         "narrow.csv": ("severe_toxic, identity_hate", ""),
         "empty.csv": (", ".join(REQUIRED), ""),
     }
-    missing = {line["column_name"]: line["missing_count"] for line in read_report(output, "missing_values")}
+    missing = {
+        line["column_name"]: line["missing_count"] for line in read_report(output, "missing_values")
+    }
     assert missing == dict.fromkeys(REQUIRED, "0") | {"comment_text": "1", "threat": "1"}

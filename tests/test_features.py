@@ -11,7 +11,14 @@ from labellens.operators.vocabulary import TermSettings, fit_vocabulary, with_te
 from labellens.queries import linear, linear_sql
 from tests.support import assert_matches_sql, assert_same_rows, frame, keyed
 
-TEXTS = ["The red fox, a red FOX!", "the red fox", "the red a fox dog", "the dog", "the dog x", "the"]
+TEXTS = [
+    "The red fox, a red FOX!",
+    "the red fox",
+    "the red a fox dog",
+    "the dog",
+    "the dog x",
+    "the",
+]
 
 
 def documents(spark, texts=TEXTS):
@@ -76,5 +83,5 @@ def test_weights_follow_the_term_settings(spark):
     settings = TermSettings(ngram_range=(2, 3), lowercase=False, min_df=1, max_df=1.0)
     texts = documents(spark, ["Aa bb cc", "", "cc", "Aa", "bb cc Aa"]).coalesce(1)
     tfidf = Tfidf.from_vocabulary(fit_vocabulary(texts, settings), settings)
-    for row in tfidf_transform(texts, tfidf).join(with_terms(texts, settings), "comment_text").collect():
+    for row in tfidf_transform(with_terms(texts, settings), tfidf).collect():
         assert sorted(term for term, _ in row.weights) == sorted(row.terms)

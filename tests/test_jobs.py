@@ -95,7 +95,9 @@ def exact(awkward_dir) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarr
     train, held_out, tune = map(corpus.part, ("train", "validation", "tune"))
     inner = brute_force.text_probabilities(corpus.part("inner_train"), tune.inputs)
     tuned = np.array([*map(brute_force.best_threshold, tune.truth.T, inner.T)])
-    plain, weighted = (brute_force.text_probabilities(train, held_out.inputs, b) for b in (False, True))
+    plain, weighted = (
+        brute_force.text_probabilities(train, held_out.inputs, b) for b in (False, True)
+    )
     halves = np.full(len(LABELS), 0.5)
     return held_out.truth, {
         "baseline": (plain, halves),
@@ -149,7 +151,9 @@ def test_imbalance_mitigation(table, exact, tmp_path):
 
 
 def test_full_study(table, exact, awkward_dir, tmp_path):
-    overall = run_full_study(table("labelled_comments"), table("neural_results"), str(tmp_path), SPEC)
+    overall = run_full_study(
+        table("labelled_comments"), table("neural_results"), str(tmp_path), SPEC
+    )
     analyses = {*EXTENDED_REPORTS, *ERROR_REPORTS, *FINAL_REPORTS, *results.RESULT_FILES}
     assert report_names(tmp_path) == BASELINE_REPORTS | MITIGATION_REPORTS | analyses
     found, (truth, models) = keyed(overall, "model"), exact
@@ -199,10 +203,12 @@ def test_corrupted_rows_are_written_only_if_needed_and_never_left_stale(table, t
 def test_a_rerun_leaves_no_earlier_error_slices(table, tmp_path):
     scores, comments = table("validation_scores"), table("labelled_comments")
     evaluation.export_error_slices(scores, comments, str(tmp_path), SPEC)
-    assert len(slice_sizes(tmp_path)) == 12
-    fewer = evaluation.export_error_slices(scores.where("model = 'bunched'"), comments, str(tmp_path), SPEC)
+    assert len(+slice_sizes(tmp_path)) == 12
+    fewer = evaluation.export_error_slices(
+        scores.where("model = 'bunched'"), comments, str(tmp_path), SPEC
+    )
     assert slice_sizes(tmp_path) == Counter((row.error_type, row.label) for row in fewer.collect())
-    assert len(slice_sizes(tmp_path)) == 6
+    assert (len(slice_sizes(tmp_path)), len(+slice_sizes(tmp_path))) == (12, 6)
 
 
 def test_evaluation_and_error_reports(table, awkward_dir, tmp_path):
@@ -217,7 +223,9 @@ def test_evaluation_and_error_reports(table, awkward_dir, tmp_path):
 
 
 def test_final_reports_cover_the_complete_studies(table, awkward_dir, tmp_path):
-    comparison.run_final_comparison(table("linear_results"), table("neural_results"), str(tmp_path), SPEC)
+    comparison.run_final_comparison(
+        table("linear_results"), table("neural_results"), str(tmp_path), SPEC
+    )
     check = f"FROM ({results_sql.RESULT_FILE_CHECK})"
     refused = f"SELECT study_id, missing_files {check} WHERE NOT is_complete"
     assert_report_matches_sql(tmp_path, "refused_studies", refused, awkward_dir)
@@ -241,15 +249,23 @@ def test_a_study_folder_needs_all_eight_files(spark, tmp_path):
         write(f"linear_{kind}", "baseline", "distilbert", "baseline")
     write("neural_overall", "distilbert")
     write("neural_group", "distilbert")
-    with pytest.raises(FileNotFoundError, match=r"neural_per_label\.csv, .*neural_partial_miss\.csv$"):
+    with pytest.raises(
+        FileNotFoundError, match=r"neural_per_label\.csv, .*neural_partial_miss\.csv$"
+    ):
         comparison.compare_study_folder(spark, str(tmp_path), str(tmp_path), SPEC)
     write("neural_per_label", "distilbert")
     write("neural_partial_miss")
-    overall = keyed(comparison.compare_study_folder(spark, str(tmp_path), str(tmp_path), SPEC), "model")
-    assert {model: row.micro_f1 for model, row in overall.items()} == {"baseline": 2, "distilbert": 0}
+    overall = keyed(
+        comparison.compare_study_folder(spark, str(tmp_path), str(tmp_path), SPEC), "model"
+    )
+    assert {
+        model: row.micro_f1 for model, row in overall.items()
+    } == {"baseline": 2, "distilbert": 0}
 
 
-def test_merges_may_come_in_any_order_be_repeated_or_be_cut_short(spark, table, awkward_dir, tmp_path):
+def test_merges_may_come_in_any_order_be_repeated_or_be_cut_short(
+    spark, table, awkward_dir, tmp_path
+):
     linear = results.linear_lines(table("linear_results"))
     neural = results.neural_lines(table("neural_results"))
     merge_results(neural, str(tmp_path))

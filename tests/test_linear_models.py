@@ -101,7 +101,11 @@ def assert_scorecard(found, train: Corpus, held_out: Corpus, exact: np.ndarray,
     assert set(scorecard) == set(labels)
     for label, y, scores in zip(labels, held_out.truth.T, exact.T):
         row = scorecard[label]
-        assert (row.train_count, row.validation_count, row.support) == (len(train.ids), len(y), y.sum())
+        assert (
+            row.train_count,
+            row.validation_count,
+            row.support,
+        ) == (len(train.ids), len(y), y.sum())
         assert_reachable(row, y, scores, 0.5, SLACK)
         assert row.roc_auc == pytest.approx(brute_force.auc(y, scores), abs=0.002)
 
@@ -120,14 +124,17 @@ def test_head_on_frozen_vectors(spark, small_dir):
     vectors = {
         row["id"]: row["embedding"]
         for row in load_rows(small_dir, "comment_embeddings")
-        if len(row["embedding"] or []) == 32 and np.isfinite(np.array(row["embedding"], float)).all()
+        if len(row["embedding"] or []) == 32
+        and np.isfinite(np.array(row["embedding"], float)).all()
     }
     comments = load_rows(small_dir, "labelled_comments")
     joined = [{**row, "x": vectors.get(row["id"])} for row in comments if None not in row.values()]
     corpus = Corpus.of(joined, ["id", "x", *LABELS])
     train, held_out = corpus.part("train"), corpus.part("validation")
     points = [brute_force.optimum(np.array(train.inputs), y) for y in train.truth.T]
-    exact = np.column_stack([brute_force.probabilities(np.array(held_out.inputs), p) for p in points])
+    exact = np.column_stack(
+        [brute_force.probabilities(np.array(held_out.inputs), p) for p in points]
+    )
     assert_scorecard(neural.fit_encoder_head(spark, small_dir), train, held_out, exact, LABELS)
 
 
@@ -168,7 +175,9 @@ def test_constant_labels_and_empty_splits(spark, tiny_dir, tmp_path):
     assert misses["validation", "insult"][2:] == (0, 0, 0, None)
     assert misses["train", "insult"].partial_miss_rate == 0
     assert [row.validation_count for row in linear.baseline_run(spark, folder).collect()] == [0] * 6
-    assert [row.support for row in linear.imbalance_mitigation_run(spark, folder).collect()] == [0] * 18
+    assert [
+        row.support for row in linear.imbalance_mitigation_run(spark, folder).collect()
+    ] == [0] * 18
 
 
 class TestDenseRows:
@@ -180,7 +189,9 @@ class TestDenseRows:
         x = random.random((300, 8)) * (random.random((300, 8)) < 0.5) * [1, 1, 30, 0.01, 1, 1, 1, 0]
         noisy = random.random(300) < brute_force.sigmoid(4 * x[:, 0] - 3)
         y = np.column_stack([noisy, x[:, 1] > 0.5, np.zeros(300), np.ones(300)]).astype(int)
-        schema = ", ".join(["embedding array<double>", *(f"true_{n} int" for n in self.spec.labels)])
+        schema = ", ".join(
+            ["embedding array<double>", *(f"true_{n} int" for n in self.spec.labels)]
+        )
         rows = [(vector, *truth) for vector, truth in zip(x.tolist(), y.tolist())]
         return x, y, frame(spark, rows, schema).repartition(5)
 

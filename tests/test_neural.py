@@ -188,11 +188,15 @@ def test_gradients_agree_with_finite_differences():
     for weights, slopes in zip(network, found._replace(embeddings=dense)):
         for place in np.ndindex(weights.shape):
             weights[place] += 1e-7
-            assert (gradients(network, *batch)[0] - loss) / 2e-7 == pytest.approx(slopes[place], abs=1e-5)
+            assert (
+                gradients(network, *batch)[0] - loss
+            ) / 2e-7 == pytest.approx(slopes[place], abs=1e-5)
             weights[place] -= 1e-7
 
 
-@pytest.mark.parametrize("local_steps", [250, 20], ids=["few tasks", "many tasks and shards"])
+@pytest.mark.parametrize(
+    "local_steps", [FinetuneSettings.local_steps, 20], ids=["few tasks", "many tasks and shards"]
+)
 def test_finetuning_learns_and_saves_what_it_scored(spark, data_root, tmp_path, local_steps):
     data_dir = str(data_root / "sf0.1")
     comments = spread(read_table(spark, data_dir, "labelled_comments"))

@@ -57,6 +57,9 @@ STATEMENTS = {
     evaluation.per_label_metrics_extended: evaluation_sql.PER_LABEL_METRICS_EXTENDED,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.compare_overall: evaluation_sql.OVERALL_COMPARISON,
+    evaluation.compare_per_label: evaluation_sql.PER_LABEL_COMPARISON,
+    evaluation.compare_groups: evaluation_sql.GROUP_COMPARISON,
+    evaluation.compare_partial_misses: evaluation_sql.PARTIAL_MISS_COMPARISON,
     evaluation.rare_label_metrics: evaluation_sql.RARE_LABEL_METRICS,
     evaluation.extended_evaluation_run: evaluation_sql.EXTENDED_OVERALL_METRICS,
     evaluation.run_summary: evaluation_sql.RUN_SUMMARY,
@@ -85,6 +88,7 @@ STATEMENTS = {
     results.final_per_label_comparison: results_sql.FINAL_PER_LABEL,
     results.final_group_comparison: results_sql.FINAL_GROUPS,
     results.final_partial_miss_comparison: results_sql.FINAL_PARTIAL_MISSES,
+    results.f1_by_model: results_sql.F1_BY_MODEL,
     results.rare_recall_pivot: results_sql.RARE_RECALL_PIVOT,
     results.partial_miss_pivot: results_sql.PARTIAL_MISS_PIVOT,
     streams.stream_score_comments: streams_sql.COMMENT_FLAGS,

@@ -83,7 +83,9 @@ def test_the_search_is_exact_where_bins_are_crowded(spark, monkeypatch, window_r
     y = (random.random((2, 6_000)) < 0.3).astype(int)
     scores = brute_force.sigmoid((y + random.normal(size=y.shape)) * [[0.1], [1]])
     scores[1] = scores[1].round(3)
-    scored = frame(spark, zip(*(row.tolist() for row in (y[0], scores[0], y[1], scores[1]))), SCHEMA)
+    scored = frame(
+        spark, zip(*(row.tolist() for row in (y[0], scores[0], y[1], scores[1]))), SCHEMA
+    )
     report = keyed(threshold_report(scored, SPEC, by=()), "label")
     auc = keyed(ranking.roc_auc(scored, SPEC, by=()), "label")
     for label, truth, own in zip(SPEC.labels, y, scores):
@@ -98,7 +100,13 @@ def test_running_counts_do_not_depend_on_the_bands(spark, edges):
     scored = frame(spark, [(a, b, a, b) for a, b in zip(y.tolist(), scores.tolist())], SCHEMA)
     found = ranking.running_counts(ranking.label_scores(scored, SPEC, ()), ["label_index"], edges)
     expected = [
-        (index, cut, int(sum(y[scores >= cut])), int(sum(1 - y[scores >= cut])), int(sum(y[scores < cut])))
+        (
+            index,
+            cut,
+            int(sum(y[scores >= cut])),
+            int(sum(1 - y[scores >= cut])),
+            int(sum(y[scores < cut])),
+        )
         for index in (0, 1)
         for cut in set(scores.tolist())
     ]

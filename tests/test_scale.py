@@ -25,7 +25,9 @@ SHUFFLE_JOINS_ONLY = {
 
 
 def largest_share(df: DataFrame) -> float:
-    sizes = [row[1] for row in df.selectExpr("spark_partition_id() p").groupBy("p").count().collect()]
+    sizes = [
+        row[1] for row in df.selectExpr("spark_partition_id() p").groupBy("p").count().collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -69,7 +71,10 @@ def test_the_last_row_is_kept_whole(spark):
 def test_bands_stay_even_however_scores_crowd(spark):
     crowded = "0.5D + id * 1e-13"
     scored = spark.range(50_000).selectExpr(
-        "1 AS true_a", f"{crowded} AS prob_a", "0 AS true_b", f"if(id % 3 = 0, 0.5D, {crowded}) prob_b"
+        "1 AS true_a",
+        f"{crowded} AS prob_a",
+        "0 AS true_b",
+        f"if(id % 3 = 0, 0.5D, {crowded}) AS prob_b",
     )
     edges = ranking.band_edges(ranking.label_scores(scored, LabelSpec(("a", "b")), ()))
     sizes = np.bincount(np.searchsorted(edges, 0.5 + np.arange(50_000) * 1e-13))
@@ -115,7 +120,9 @@ def test_row_by_row_work_is_not_shuffled_by_key(spark, tiny_dir, query):
 def test_a_filter_on_the_verdict_does_not_parse_files_again(spark, tiny_dir):
     verdicts = corpus.corpus_file_check(spark, tiny_dir)
     filtered = verdicts.where("status = 'accepted'")
-    assert plan_of(filtered).count("regexp_extract_all") == plan_of(verdicts).count("regexp_extract_all")
+    assert plan_of(filtered).count("regexp_extract_all") == plan_of(verdicts).count(
+        "regexp_extract_all"
+    )
 
 
 def test_scans_are_pruned_and_filtered(spark, tiny_dir):

@@ -23,7 +23,10 @@ def examples(spark, ids):
 def exact_sides(ids: list[str], percent: int, seed: int) -> list[tuple]:
     def cut(keys: list[str], salt: str) -> tuple[list[str], list[str]]:
         ordered = sorted(
-            keys, key=lambda key: (hashlib.md5(f"{seed}:{salt}:{key}".encode()).hexdigest()[:8], key)
+            keys, key=lambda key: (
+                hashlib.md5(f"{seed}:{salt}:{key}".encode()).hexdigest()[:8],
+                key,
+            )
         )
         size = -(-len(keys) * percent // 100)
         return ordered[:size], ordered[size:]

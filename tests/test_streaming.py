@@ -1,4 +1,4 @@
-"""Streams give the batch result whatever the order of arrival, across stops and repeated batches."""
+"""Streams give the batch result in any order of arrival, across stops and repeated batches."""
 
 from __future__ import annotations
 
@@ -38,10 +38,13 @@ def feed(spark, tmp_path: Path, monkeypatch) -> Callable:
 
         def deliver_and_catch_up(number: int) -> None:
             pq.write_table(table.take(parts[number]), inbox / f"{number}.parquet")
-            start(stream_parquet(spark, str(inbox), max_files_per_batch=1), output).awaitTermination()
+            arrivals = stream_parquet(spark, str(inbox), max_files_per_batch=1)
+            start(arrivals, output).awaitTermination()
 
         deliver_and_catch_up(0)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             patch.setattr(module, "start", start_crashing)
             deliver_and_catch_up(1)
         deliver_and_catch_up(2)
@@ -81,7 +84,9 @@ def test_daily_metrics_use_utc_days_in_any_time_zone(spark, awkward_dir, feed):
         output = feed(
             f"{awkward_dir}/validation_scores.parquet",
             daily_metrics,
-            lambda scores, output: daily_metrics.start_daily_metrics(scores, output, TOXIC_COMMENTS),
+            lambda scores, output: daily_metrics.start_daily_metrics(
+                scores, output, TOXIC_COMMENTS
+            ),
         )
     stored = read_table(spark, output, daily_metrics.DAILY_METRICS)
     assert_matches_sql(stored, streams_sql.DAILY_LABEL_METRICS, awkward_dir)
