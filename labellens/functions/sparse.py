@@ -5,8 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-BLOCK_SCHEMA = "lengths binary, indices binary, values binary"
-
 
 class SparseRows:
     """Row ``i`` owns the next ``lengths[i]`` entries of ``indices`` and ``values``."""
@@ -42,23 +40,10 @@ class SparseRows:
             entries *= self.values
         return np.bincount(self.indices, entries, self.width)
 
-    def to_block(self) -> dict[str, bytes]:
-        """The rows as the fields of one compact ``BLOCK_SCHEMA`` record, for caching."""
-        return {
-            "lengths": self.lengths.astype(np.int32).tobytes(),
-            "indices": self.indices.astype(np.min_scalar_type(self.width)).tobytes(),
-            "values": self.values.astype(np.float32).tobytes(),
-        }
-
-    @classmethod
-    def from_block(cls, block: pa.StructScalar, width: int) -> SparseRows:
-        """Undo ``to_block``."""
-        return cls(
-            np.frombuffer(block["lengths"].as_buffer(), np.int32),
-            np.frombuffer(block["indices"].as_buffer(), np.min_scalar_type(width)),
-            np.frombuffer(block["values"].as_buffer(), np.float32),
-            width,
-        )
+    def entries(self, row: int) -> tuple[list[int], list[float]]:
+        """The indices and values of one row."""
+        span = slice(self.offsets[row], self.offsets[row + 1])
+        return self.indices[span].tolist(), self.values[span].tolist()
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

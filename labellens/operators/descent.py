@@ -1,14 +1,15 @@
 """The step rule that steers a distributed logistic regression between its passes.
 
 Each step costs a pass over the training rows, so the rule is chosen to need few: L-BFGS (Nocedal
-1980) on top of a preconditioner that centres and scales the features by their current curvature.
-On text that takes about a quarter of the passes of plain L-BFGS, and the gap widens with the data.
-A point is one label's coefficients followed by its intercept.
+1980) on top of a cheap model of the Hessian. On text that takes a half to a quarter of the passes
+of plain L-BFGS, and the gap widens with the data. A point is one label's coefficients followed by
+its intercept.
 """
 
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,19 +19,25 @@ _SUFFICIENT_DECREASE = 1e-4
 _SHORTEST_STRIDE = 1e-8
 _LOSS_RESOLUTION = 1e-13
 
+# A search that needs more steps than this has a poor model of the Hessian, which also makes it
+# underrate what is left to gain.
+_USUAL_STEPS = 30
+
 
 class Evaluation(NamedTuple):
-    """The objective at one point.
+    """The objective at one point. A row's curvature is ``weight * p * (1 - p)``.
 
     Attributes:
         loss: Its value.
         gradient: Its gradient.
-        mass: The total curvature of the rows, ``sum(weight * p * (1 - p))``.
+        repeated_masses: The total curvature of the copies of each much-repeated row.
+        mass: The total curvature of all other rows.
         moments: If asked for, each feature's first and second moment under that curvature.
     """
 
     loss: float
     gradient: np.ndarray
+    repeated_masses: np.ndarray
     mass: float
     moments: np.ndarray | None
 
@@ -40,18 +47,52 @@ def dot(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.einsum("i,i", a, b))
 
 
+def preconditioner(
+    mass: float, moments: np.ndarray, repeated: np.ndarray
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that multiplies by the inverse of a model of the Hessian.
+
+    For most rows the model is exact in the intercept and diagonal in the centred features. That
+    would badly misjudge a much-repeated text, whose features always move together, so the outer
+    product of each row of ``repeated`` is added exactly, by the Woodbury identity.
+    """
+    first, second = moments
+    centre = first / (1 + mass)
+    diagonal = 1 + np.maximum(second - first * centre, 0)
+
+    def solve_diagonal(vector: np.ndarray) -> np.ndarray:
+        scaled = (vector[:-1] - centre * vector[-1]) / diagonal
+        return np.append(scaled, vector[-1] / (1 + mass) - dot(centre, scaled))
+
+    solved = np.reshape([solve_diagonal(row) for row in repeated], repeated.shape)
+    coupling = np.eye(len(repeated)) + np.einsum("ai,bi->ab", repeated, solved)
+
+    def solve(vector: np.ndarray) -> np.ndarray:
+        shares = np.linalg.solve(coupling, np.einsum("ai,i->a", solved, vector))
+        return solve_diagonal(vector) - np.einsum("a,ai->i", shares, solved)
+
+    return solve
+
+
 class Descent:
-    """Proposes ``trial`` points and is told their evaluations; the last trial is the solution."""
+    """Proposes ``trial`` points and is told their evaluations; the last trial is the solution.
 
-    def __init__(self, start: np.ndarray, tolerance: float):
-        self._point = self.trial = start
+    Args:
+        start: The first trial.
+        repeated: The feature vectors of the much-repeated rows.
+        tolerance: It has ``converged`` once a step promises less than this share of the loss.
+    """
+
+    def __init__(self, start: np.ndarray, repeated: np.ndarray, tolerance: float):
+        self.trial = self._point = start
         self.converged = False
+        self._repeated = np.column_stack([repeated, np.ones(len(repeated))])
         self._tolerance = tolerance
         self._steps = 0
         self._stride = 1.0
         self._direction = np.zeros_like(start)
         self._current: Evaluation | None = None
-        self._moments = np.zeros((2, len(start) - 1))
+        self._mean_moments = np.zeros((2, len(start) - 1))
         self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
 
     @property
@@ -62,10 +103,10 @@ class Descent:
     def advance(self, found: Evaluation) -> None:
         """Take the trial point if it lowered the loss enough, else try a shorter stride."""
         if self._current is not None:
-            promised = self._stride * dot(self._current.gradient, self._direction)
-            gained = found.loss - self._current.loss
-            if gained > _SUFFICIENT_DECREASE * promised + _LOSS_RESOLUTION * found.loss:
-                self._stride *= np.clip(-promised / (2 * (gained - promised)), 0.1, 0.5)
+            slope = self._stride * dot(self._current.gradient, self._direction)
+            rise = found.loss - self._current.loss
+            if rise > _SUFFICIENT_DECREASE * slope + _LOSS_RESOLUTION * found.loss:
+                self._stride *= np.clip(-slope / (2 * (rise - slope)), 0.1, 0.5)
                 self.trial = self._point + self._stride * self._direction
                 self.converged = self._stride < _SHORTEST_STRIDE
                 return
@@ -73,35 +114,27 @@ class Descent:
             if (bend := dot(move, change)) > 0:
                 self._history.append((move, change, bend))
         if found.moments is not None and found.mass > 0:
-            self._moments = found.moments / found.mass
+            self._mean_moments = found.moments / found.mass
         self._point, self._current = self.trial, found
         self._steps += 1
-        self._direction, self._stride = -self._solve(found.gradient), 1.0
+        self._direction, self._stride = -self._newton_step(found), 1.0
         self.trial = self._point + self._direction
-        self.converged = self._is_close(found)
-
-    def _is_close(self, found: Evaluation) -> bool:
-        """Whether the next step is expected to gain only a negligible share of the loss."""
-        return -dot(found.gradient, self._direction) / 2 <= self._tolerance * found.loss
-
-    def _precondition(self, vector: np.ndarray) -> np.ndarray:
-        """Solve with a Hessian that is exact in the intercept and diagonal in centred features."""
-        mass = self._current.mass
-        first, second = self._moments * mass
-        centre = first / (1 + mass)
-        scaled = (vector[:-1] - centre * vector[-1]) / (1 + np.maximum(second - first * centre, 0))
-        return np.append(scaled, vector[-1] / (1 + mass) - dot(centre, scaled))
+        promised = -dot(found.gradient, self._direction) / 2
+        distrust = max(self._steps / _USUAL_STEPS, 1) ** 4
+        self.converged = promised * distrust <= self._tolerance * found.loss
 
-    def _solve(self, gradient: np.ndarray) -> np.ndarray:
+    def _newton_step(self, found: Evaluation) -> np.ndarray:
         """The two-loop recursion: the gradient times the estimated inverse Hessian."""
-        vector, shares = gradient.copy(), []
+        repeated = self._repeated * np.sqrt(found.repeated_masses)[:, None]
+        solve = preconditioner(found.mass, self._mean_moments * found.mass, repeated)
+        vector, shares = found.gradient.copy(), []
         for move, change, bend in reversed(self._history):
             shares.append(dot(move, vector) / bend)
             vector -= shares[-1] * change
-        vector = self._precondition(vector)
+        vector = solve(vector)
         if self._history:
             _, change, bend = self._history[-1]
-            vector *= bend / dot(change, self._precondition(change))
+            vector *= bend / dot(change, solve(change))
         for move, change, bend in self._history:
             vector += (shares.pop() - dot(change, vector) / bend) * move
         return vector

@@ -10,7 +10,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -102,15 +104,26 @@ class _AdamW:
             weights[part] = kept * weights[part] - move
 
 
+class _FallingRate(NamedTuple):
+    """A learning rate that falls evenly from ``first`` towards ``last`` over one shard's steps."""
+
+    first: float
+    last: float
+    steps: int
+
+    def at(self, step: int) -> float:
+        return self.first + (self.last - self.first) * min(step, self.steps - 1) / self.steps
+
+
 def _train_shard(
     shard: DataFrame,
     tasks: int,
     start: PooledNetwork,
-    rates: np.ndarray,
+    rate: _FallingRate,
     settings: FinetuneSettings,
     seed: int,
 ) -> PooledNetwork:
-    """The average of the tasks' networks, weighted by their rows. Step ``i`` uses ``rates[i]``."""
+    """The average of the tasks' networks, weighted by their rows."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Partials:
         network = PooledNetwork(*(part.copy() for part in start))
@@ -126,13 +139,15 @@ def _train_shard(
                     step["places"].value_lengths().to_numpy(),
                     to_matrix(step["labels"], len(network.output_bias)),
                 )
-                optimiser.step(held, gradient, rates[min(optimiser.steps, len(rates) - 1)])
+                optimiser.step(held, gradient, rate.at(optimiser.steps))
                 seen, total_loss = seen + len(step), total_loss + loss
         weighted = {key: seen * part.ravel() for key, part in enumerate(network)}
         return {**weighted, _TOTALS: np.array([seen, total_loss])}
 
     sums = sum_partials(shard, tasks, train)
-    seen, total_loss = sums[_TOTALS]
+    seen, total_loss = sums.get(_TOTALS, (0, 0))
+    if not seen:
+        return start
     _logger.info("Trained on %d rows at a mean loss of %.4f", seen, total_loss / seen)
     averages = [(sums[key] / seen).reshape(part.shape) for key, part in enumerate(start)]
     return PooledNetwork(*averages)
@@ -190,9 +205,9 @@ def finetune(
     network = _with_new_layers(embeddings, base_rates, settings.hidden_units, random)
     schedule = [shard for _ in range(settings.epochs) for shard in random.permutation(shard_count)]
     steps = ceil(count / (shard_count * tasks * settings.batch_size))
-    rates = np.linspace(settings.learning_rate, 0, len(schedule) * steps, endpoint=False)
-    for shard, shard_rates in zip(schedule, rates.reshape(-1, steps)):
+    rates = np.linspace(settings.learning_rate, 0, len(schedule) + 1)
+    for shard, (first, last) in zip(schedule, pairwise(rates)):
         shard_rows = shards.where(f"shard = {shard}").select("places", "labels")
-        seed = int(random.integers(2**32))
-        network = _train_shard(shard_rows, tasks, network, shard_rates, settings, seed)
+        rate, seed = _FallingRate(first, last, steps), int(random.integers(2**32))
+        network = _train_shard(shard_rows, tasks, network, rate, settings, seed)
     return network

@@ -14,6 +14,7 @@ import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, inf, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,20 @@ from pyspark.sql import DataFrame
 from labellens.functions.expressions import columns, literal, rows
 from labellens.functions.labels import is_true
 from labellens.functions.numeric import share
-from labellens.functions.sparse import BLOCK_SCHEMA, SparseRows
+from labellens.operators.blocks import (
+    Block,
+    block_totals,
+    most_repeated,
+    pack_blocks,
+    unpack_blocks,
+)
 from labellens.operators.descent import Descent, Evaluation, dot
 from labellens.operators.features import Features
 from labellens.operators.partials import Partials, sum_partials
 from labellens.operators.scoring import LinearModel
-from labellens.runtime import cached, core_count
+from labellens.runtime import cached, concurrently, core_count
 from labellens.spec import LabelSpec
 
-# Blocks of this many rows keep a pass's temporary arrays within the processor's cache.
-_BLOCK_ROWS = 2_000
-
 # Each task returns a whole gradient, which is not worth it for fewer feature entries than this.
 _MIN_TASK_ENTRIES = 400_000
 
@@ -58,12 +62,12 @@ class SolverSettings:
     tolerance: float = 1e-7
 
 
-@dataclass(frozen=True)
-class _Problem:
+class _Problem(NamedTuple):
     """One binary regression: a label, and the weights of its negative and positive rows."""
 
     label_index: int
-    class_weights: tuple[float, float]
+    negative_weight: float
+    positive_weight: float
 
 
 def balanced_weights(train: DataFrame, spec: LabelSpec) -> DataFrame:
@@ -82,93 +86,91 @@ def balanced_weights(train: DataFrame, spec: LabelSpec) -> DataFrame:
     return train.agg(*columns(all_rows="count(*)", **positives)).select(classes)
 
 
-def _blocks(train: DataFrame, features: Features, spec: LabelSpec) -> DataFrame:
-    """The training rows' vectors and labels, packed into a few bytes per feature entry."""
-    truth_columns = spec.per_label("true")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _BLOCK_ROWS):
-                part = batch.slice(start, _BLOCK_ROWS)
-                vectors = features.vectors(part[features.column])
-                truth = np.array([part[name].to_numpy() == 1 for name in truth_columns])
-                sizes = {
-                    "row_count": len(part),
-                    "entry_count": len(vectors.values),
-                    "positives": truth.sum(axis=1),
-                }
-                block = {**vectors.to_block(), "truth": truth.tobytes(), **sizes}
-                yield pa.RecordBatch.from_pylist([block])
-
-    sizes = "row_count bigint, entry_count bigint, positives array<bigint>"
-    prepared = features.prepare(train).select(features.column, *truth_columns)
-    return prepared.mapInArrow(pack, f"{BLOCK_SCHEMA}, truth binary, {sizes}")
+def _sections(sums: np.ndarray, groups: int, width: int) -> list[np.ndarray]:
+    """Views of a problem's flat sums: loss, curvature per group of rows, gradient and moments."""
+    *leading, moments = np.split(sums, np.cumsum([1, groups, width + 1]))
+    return [*leading, moments.reshape(-1, width)]
 
 
 def _accumulate(
-    sums: np.ndarray, vectors: SparseRows, truth: np.ndarray, problem: _Problem, point: np.ndarray
+    sums: list[np.ndarray], block: Block, group: np.ndarray, problem: _Problem, point: np.ndarray
 ) -> None:
-    """Add a block to ``sums``: loss, curvature mass, gradient and, if there is room, moments."""
-    sign = np.where(truth, -1.0, 1.0)
-    weights = np.take(problem.class_weights, truth.view(np.uint8))
-    losses = np.logaddexp(0, sign * (vectors.times(point[:-1]) + point[-1]))
-    wrong = -np.expm1(-losses)
-    residuals, curvature = weights * sign * wrong, weights * wrong * (1 - wrong)
-    gradient, moments = np.split(sums[2:], [len(point)])
-    sums[0] += dot(weights, losses)
-    sums[1] += curvature.sum()
-    gradient[:-1] += vectors.column_sums(residuals)
+    """Add a block to a problem's sums. ``group`` numbers the much-repeated rows from 1."""
+    loss, masses, gradient, moments = sums
+    positives = block.positives[problem.label_index]
+    positive = problem.positive_weight * positives
+    negative = problem.negative_weight * (block.copies - positives)
+    logits = block.vectors.times(point[:-1]) + point[-1]
+    loss_if_positive, loss_if_negative = np.logaddexp(0, -logits), np.logaddexp(0, logits)
+    chance_of_yes, chance_of_no = np.exp(-loss_if_positive), np.exp(-loss_if_negative)
+    residuals = negative * chance_of_yes - positive * chance_of_no
+    curvature = (negative + positive) * chance_of_yes * chance_of_no
+
+    loss += dot(positive, loss_if_positive) + dot(negative, loss_if_negative)
+    masses += np.bincount(group, curvature, len(masses))
+    gradient[:-1] += block.vectors.column_sums(residuals)
     gradient[-1] += residuals.sum()
-    for power, moment in enumerate(moments.reshape(-1, vectors.width), 1):
-        moment += vectors.column_sums(curvature, power)
-
-
-def _evaluate(
-    blocks: DataFrame, tasks: int, width: int, searches: Mapping[_Problem, Descent]
-) -> list[Evaluation]:
-    """One pass: the penalised objective of each problem at its search's trial point."""
-    problems = list(searches)
-    sizes = [3 + width * (3 if search.wants_moments else 1) for search in searches.values()]
-    trials = np.array([search.trial for search in searches.values()])
-    shared_trials = blocks.sparkSession.sparkContext.broadcast(trials)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Partials:
-        totals = [np.zeros(size) for size in sizes]
-        for batch in batches:
-            for block in batch.to_struct_array():
-                vectors = SparseRows.from_block(block, width)
-                truth = np.frombuffer(block["truth"].as_buffer(), bool)
-                truth = truth.reshape(-1, len(vectors.lengths))
-                for sums, problem, point in zip(totals, problems, shared_trials.value):
-                    _accumulate(sums, vectors, truth[problem.label_index], problem, point)
-        return dict(enumerate(totals))
-
-    try:
-        totals = sum_partials(blocks, tasks, scan)
-    finally:
-        shared_trials.destroy()
-    evaluations = []
-    for key, point in enumerate(trials):
-        (loss, mass), gradient, moments = np.split(totals[key], [2, width + 3])
-        moments = moments.reshape(2, width) if len(moments) else None
-        penalty = dot(point, point) / 2
-        evaluations.append(Evaluation(loss + penalty, gradient + point, mass, moments))
-    return evaluations
-
-
-def _minimise(
-    blocks: DataFrame, tasks: int, width: int, searches: Mapping[_Problem, Descent], max_passes: int
-) -> None:
-    active = dict(searches)
-    for number in range(1, max_passes + 1):
-        if not active:
-            return
-        _logger.info("Pass %d, for %d of %d classifiers", number, len(active), len(searches))
-        for search, found in zip(active.values(), _evaluate(blocks, tasks, width, active)):
-            search.advance(found)
-        active = {problem: search for problem, search in active.items() if not search.converged}
-    if active:
-        warnings.warn(f"Some classifiers had not converged after {max_passes} passes", stacklevel=3)
+    for power, moment in enumerate(moments, 1):
+        moment += block.vectors.column_sums(curvature * (group == 0), power)
+
+
+class _TrainingSet:
+    """Cached blocks of training rows, and the passes over them."""
+
+    def __init__(self, blocks: DataFrame, width: int, spec: LabelSpec):
+        self._blocks, self._width = blocks, width
+        self.totals, self.repeated = concurrently(
+            blocks.sparkSession,
+            lambda: block_totals(blocks, spec),
+            lambda: most_repeated(blocks, width),
+        )
+        worthwhile = ceil((self.totals.entry_count + 1) / _MIN_TASK_ENTRIES)
+        self._tasks = min(worthwhile, core_count(blocks.sparkSession))
+
+    def evaluate(self, searches: Mapping[_Problem, Descent]) -> Iterator[Evaluation]:
+        """One pass: the penalised objective of each problem at its search's trial point."""
+        problems, width, repeated_keys = list(searches), self._width, self.repeated.keys
+        groups = 1 + len(repeated_keys)
+        sizes = [2 + groups + width * (3 if s.wants_moments else 1) for s in searches.values()]
+        trials = np.array([search.trial for search in searches.values()])
+        shared_trials = self._blocks.sparkSession.sparkContext.broadcast(trials)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Partials:
+            sums = [np.zeros(size) for size in sizes]
+            views = [_sections(flat, groups, width) for flat in sums]
+            for block in unpack_blocks(batches, width):
+                group = np.zeros(len(block.keys), int)
+                for number, key in enumerate(repeated_keys, 1):
+                    group[block.keys == key] = number
+                for sections, problem, point in zip(views, problems, shared_trials.value):
+                    _accumulate(sections, block, group, problem, point)
+            return dict(enumerate(sums))
+
+        try:
+            totals = sum_partials(self._blocks, self._tasks, scan)
+        finally:
+            shared_trials.destroy()
+        for place, point in enumerate(trials):
+            (loss,), masses, gradient, moments = _sections(totals[place], groups, width)
+            yield Evaluation(
+                loss=loss + dot(point, point) / 2,
+                gradient=gradient + point,
+                repeated_masses=masses[1:],
+                mass=masses[0],
+                moments=moments if len(moments) else None,
+            )
+
+    def minimise(self, searches: Mapping[_Problem, Descent], max_passes: int) -> None:
+        """Advance the searches together, dropping each from the passes once it has converged."""
+        active, passes = dict(searches), 0
+        while active and passes < max_passes:
+            passes += 1
+            _logger.info("Pass %d, for %d of %d classifiers", passes, len(active), len(searches))
+            for search, found in zip(active.values(), list(self.evaluate(active))):
+                search.advance(found)
+            active = {problem: search for problem, search in active.items() if not search.converged}
+        if active:
+            warnings.warn(f"Some classifiers had not converged after {passes} passes", stacklevel=3)
 
 
 def fit_classifiers(
@@ -186,28 +188,25 @@ def fit_classifiers(
     Raises:
         ValueError: If there are no training rows.
     """
-    label_indices = range(len(spec.labels))
     points = np.zeros((len(balanced), len(spec.labels), features.width + 1))
-    with cached(_blocks(train, features, spec)) as blocks:
-        sums = ["row_count", "entry_count", *(f"positives[{index}]" for index in label_indices)]
-        count, entries, *positives = blocks.selectExpr([f"sum({name})" for name in sums]).first()
+    with cached(pack_blocks(train, features, spec)) as blocks:
+        training_set = _TrainingSet(blocks, features.width, spec)
+        _, count, positives = training_set.totals
         if not count:
             raise ValueError("There are no training rows")
         tolerance = settings.tolerance * min(count / _FEW_ROWS, 1) ** 2
         problems, searches = {}, {}
         for variant, index in np.ndindex(points.shape[:2]):
-            class_counts = (count - positives[index], positives[index])
-            if 0 in class_counts:
-                points[variant, index, -1] = inf if positives[index] else -inf
+            start, sizes = points[variant, index], (count - positives[index], positives[index])
+            if 0 in sizes:
+                start[-1] = inf if positives[index] else -inf
                 continue
-            weights = [count / (2 * size) if balanced[variant] else 1 for size in class_counts]
-            problem = _Problem(index, tuple(settings.c * weight for weight in weights))
-            start = points[variant, index].copy()
-            start[-1] = log(weights[1] * class_counts[1] / (weights[0] * class_counts[0]))
+            weights = [count / (2 * size) if balanced[variant] else 1 for size in sizes]
+            start[-1] = log(weights[1] * sizes[1] / (weights[0] * sizes[0]))
+            problem = _Problem(index, *(settings.c * weight for weight in weights))
             problems[variant, index] = problem
-            searches[problem] = Descent(start, tolerance)
-        tasks = min(ceil((entries + 1) / _MIN_TASK_ENTRIES), core_count(train.sparkSession))
-        _minimise(blocks, tasks, features.width, searches, settings.max_passes)
+            searches[problem] = Descent(start.copy(), training_set.repeated.vectors, tolerance)
+        training_set.minimise(searches, settings.max_passes)
     for place, problem in problems.items():
         points[place] = searches[problem].trial
     return [LinearModel(fitted[:, :-1], fitted[:, -1]) for fitted in points]

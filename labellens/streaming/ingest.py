@@ -11,18 +11,18 @@ from labellens.runtime import cached
 from labellens.sources import deliveries
 from labellens.sources.tables import spread, write_table
 from labellens.spec import LabelSpec
-from labellens.streaming.batches import append_batch, read_appended, start
+from labellens.streaming.batches import add_to_totals, append_batch, start
 
 CORPUS, REFUSED_FILES, LABEL_DISTRIBUTION = "corpus", "refused_files", "label_distribution"
 
-_LABEL_COUNTS = "label_counts"
+_TOTALS = "totals_by_batch"
 
 
 def _label_counts(records: DataFrame, spec: LabelSpec) -> DataFrame:
     positives = {f"positives_{label}": f"count_if(`{label}` = 1)" for label in spec.labels}
     return records.agg(*columns(records="count(*)", **positives)).select(
         rows(
-            {"label": literal(label), "records": "records", "positives": count}
+            {"label": literal(label), "record_count": "records", "positive_count": count}
             for label, count in zip(spec.labels, positives)
         )
     )
@@ -39,16 +39,11 @@ def start_corpus_ingest(
 
     def ingest(batch: DataFrame, number: int) -> None:
         with cached(deliveries.check_deliveries(spread(batch), spec)) as checked:
-            records = deliveries.accepted_records(checked, spec)
-            append_batch(records, output, CORPUS, number)
+            accepted = deliveries.accepted_records(checked, spec)
+            records = append_batch(accepted, output, CORPUS, number)
             append_batch(deliveries.refused_files(checked), output, REFUSED_FILES, number)
-            append_batch(_label_counts(records, spec), output, _LABEL_COUNTS, number)
-        totals = columns(
-            record_count="sum(records)",
-            positive_count="sum(positives)",
-            positive_rate=share("sum(positives)", "sum(records)"),
-        )
-        counts = read_appended(batch.sparkSession, output, _LABEL_COUNTS)
-        write_table(counts.groupBy("label").agg(*totals), output, LABEL_DISTRIBUTION)
+        totals = add_to_totals(_label_counts(records, spec), ["label"], output, _TOTALS, number)
+        rate = columns(positive_rate=share("positive_count", "record_count"))
+        write_table(totals.select("*", *rate), output, LABEL_DISTRIBUTION)
 
     return start(files, output, ingest, interval)

@@ -17,14 +17,14 @@ from labellens.functions.numeric import share
 from labellens.operators.alignment import RECENCY, current_outputs, from_logits
 from labellens.operators.prepare import as_examples, validated
 from labellens.operators.relational import join_small, keep_last
-from labellens.runtime import checkpointed
+from labellens.runtime import cached, checkpointed
 from labellens.sources.tables import write_table
 from labellens.spec import LabelSpec
-from labellens.streaming.batches import BATCH, append_batch, read_appended, start
+from labellens.streaming.batches import BATCH, add_to_totals, append_batch, read_appended, start
 
 PARTIAL_MISSES = "partial_misses"
 
-_CONTRIBUTIONS, _CHANGES = "contributions", "changes"
+_CONTRIBUTIONS, _TOTALS = "contributions", "totals_by_batch"
 _KEY = ("model", "id")
 
 
@@ -41,7 +41,12 @@ def _true_pairs(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
     return as_examples(validated(corpus, spec), spec).groupBy("id").agg(*columns(**pairs))
 
 
-def _contributions(outputs: DataFrame, pairs: DataFrame, spec: LabelSpec) -> DataFrame:
+def _decisions(outputs: DataFrame, spec: LabelSpec) -> DataFrame:
+    decided = from_logits(current_outputs(outputs, spec), spec)
+    return decided.select(*_KEY, *RECENCY, *spec.per_label("pred"))
+
+
+def _contributions(decisions: DataFrame, pairs: DataFrame, spec: LabelSpec) -> DataFrame:
     """What each of a batch's current outputs adds to the counts.
 
     Outputs that can add nothing share a null id, which only notes that their model has a match.
@@ -51,24 +56,22 @@ def _contributions(outputs: DataFrame, pairs: DataFrame, spec: LabelSpec) -> Dat
         counts[f"caught_{label}"] = f"pairs_{label} * pred_{spec.parent}"
         counts[f"missed_{label}"] = f"pairs_{label} * pred_{spec.parent} * (1 - pred_{label})"
     matters = any_of(f"pairs_{label} > 0" for label in spec.rare)
-    matched = from_logits(current_outputs(outputs, spec), spec).join(pairs, "id")
+    matched = join_small(pairs, decisions, ["id"])
     added = matched.select("model", *RECENCY, *columns(id=f"if({matters}, id, NULL)", **counts))
     return keep_last(added, _KEY, RECENCY)
 
 
-def _changes(log: DataFrame, number: int, spec: LabelSpec) -> DataFrame:
+def _changes(arrived: DataFrame, log: DataFrame, number: int, spec: LabelSpec) -> DataFrame:
     """Per model, how batch ``number`` changes the counts: new winners in, replaced ones out."""
-    arrived = log.where(f"{BATCH} = {number}")
     earlier = join_small(log.where(f"{BATCH} < {number}"), arrived.select(*_KEY), _KEY, "left_semi")
     winner = f"max_by(struct({', '.join(_counters(spec))}), struct({', '.join(RECENCY)}))"
     winners = columns(after=winner, before=f"{winner} FILTER (WHERE {BATCH} < {number})")
     gains = {name: f"sum(after.{name} - coalesce(before.{name}, 0))" for name in _counters(spec)}
-    per_key = arrived.unionByName(earlier).groupBy(*_KEY).agg(*winners)
-    return per_key.groupBy("model").agg(*columns(**gains))
+    rivals = arrived.unionByName(earlier, allowMissingColumns=True)
+    return rivals.groupBy(*_KEY).agg(*winners).groupBy("model").agg(*columns(**gains))
 
 
-def _totals(changes: DataFrame, spec: LabelSpec) -> DataFrame:
-    sums = {name: f"sum({name})" for name in _counters(spec)}
+def _report(totals: DataFrame, spec: LabelSpec) -> DataFrame:
     per_label = rows(
         {
             "specific_label": literal(label),
@@ -78,7 +81,7 @@ def _totals(changes: DataFrame, spec: LabelSpec) -> DataFrame:
         }
         for label in spec.rare
     )
-    return changes.groupBy("model").agg(*columns(**sums)).select("model", per_label)
+    return totals.select("model", per_label)
 
 
 def start_partial_miss_tracking(
@@ -94,10 +97,12 @@ def start_partial_miss_tracking(
     pairs = checkpointed(_true_pairs(corpus, spec))
 
     def update(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        append_batch(_contributions(batch, pairs, spec), output, _CONTRIBUTIONS, number)
-        log = read_appended(spark, output, _CONTRIBUTIONS)
-        append_batch(_changes(log, number, spec), output, _CHANGES, number)
-        write_table(_totals(read_appended(spark, output, _CHANGES), spec), output, PARTIAL_MISSES)
+        with cached(_decisions(batch, spec)) as decisions:
+            added = _contributions(decisions, pairs, spec)
+            arrived = append_batch(added, output, _CONTRIBUTIONS, number)
+        log = read_appended(batch.sparkSession, output, _CONTRIBUTIONS)
+        changes = _changes(arrived, log, number, spec)
+        totals = add_to_totals(changes, ["model"], output, _TOTALS, number)
+        write_table(_report(totals, spec), output, PARTIAL_MISSES)
 
     return start(outputs, output, update, interval)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pytest
 
 from labellens import TOXIC_COMMENTS, LabelSpec
 from labellens.operators.features import Embedding
 from labellens.operators.logistic import SolverSettings, fit_classifiers
+from labellens.operators.partials import sum_partials
 from labellens.operators.scoring import LinearModel, score
 from labellens.plans import training
 from labellens.queries import linear, neural
@@ -180,6 +183,22 @@ def test_constant_labels_and_empty_splits(spark, tiny_dir, tmp_path):
     ] == [0] * 18
 
 
+def test_a_much_repeated_text_costs_neither_passes_nor_accuracy(spark, tiny_dir, tmp_path):
+    rows = load_rows(tiny_dir, "labelled_comments")
+    copies = [{**row, "comment_text": rows[0]["comment_text"]} for row in rows * 4]
+    folder = write_tables(tmp_path, tiny_dir, {"labelled_comments": rows + copies})
+    comments = read_table(spark, folder, "labelled_comments").repartition(3)
+    settings = training.TrainingSettings(solver=SolverSettings(max_passes=15))
+    examples = training.split_examples(comments, TOXIC_COMMENTS)
+    with warnings.catch_warnings(action="error", category=UserWarning):
+        trained = training.train_models(examples, TOXIC_COMMENTS, settings=settings)
+    scored = trained.score_validation().collect()
+    texts = [row.comment_text for row in scored]
+    exact = brute_force.text_probabilities(corpus_of(folder).part("train"), texts)
+    found = [[row[f"prob_{label}"] for label in LABELS] for row in scored]
+    assert np.abs(found - exact).max() < SLACK
+
+
 class TestDenseRows:
     spec = LabelSpec(("noisy", "separable", "never", "always"))
 
@@ -209,6 +228,21 @@ class TestDenseRows:
         constants = scored.select("prob_never", "pred_never", "prob_always", "pred_always")
         assert_same_rows(constants.distinct(), [(0.0, 0, 1.0, 1)])
 
+    def test_losing_the_cache_before_every_pass_changes_nothing(self, spark, data, monkeypatch):
+        def lose_cache_first(*arguments):
+            context = spark.sparkContext._jsc
+            assert len(context.sc().getRDDStorageInfo()) == 1
+            for blocks in context.getPersistentRDDs().values():
+                level = blocks.getStorageLevel()
+                blocks.unpersist(True).persist(level)
+            assert len(context.sc().getRDDStorageInfo()) == 0
+            return sum_partials(*arguments)
+
+        (undisturbed,) = fit_classifiers(data[2], Embedding(8), self.spec)
+        monkeypatch.setattr("labellens.operators.logistic.sum_partials", lose_cache_first)
+        (disturbed,) = fit_classifiers(data[2], Embedding(8), self.spec)
+        np.testing.assert_allclose(disturbed.coefficients, undisturbed.coefficients, atol=1e-9)
+
     def test_too_few_passes_give_a_warning(self, data):
         with pytest.warns(UserWarning, match="not converged after 2 passes"):
             fit_classifiers(data[2], Embedding(8), self.spec, settings=SolverSettings(max_passes=2))
