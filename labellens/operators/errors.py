@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labellens.functions.expressions import columns, literal, rows
+from labellens.functions.expressions import columns, literal, record, rows
 from labellens.functions.labels import (
     false_negative,
     is_predicted,
@@ -18,6 +18,7 @@ from labellens.functions.labels import (
 )
 from labellens.functions.numeric import share
 from labellens.operators.metrics import BY_MODEL
+from labellens.operators.relational import with_label_pairs
 from labellens.spec import LabelSpec
 
 
@@ -65,28 +66,28 @@ def cooccurrence_errors(
     outcomes: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_MODEL
 ) -> DataFrame:
     """For each two labels that are true together, how often both, not both or neither is found."""
-    pairs = rows(
-        {
-            "place": str(place),
-            "label_a": literal(a),
-            "label_b": literal(b),
-            "applies": f"{is_true(a)} AND {is_true(b)}",
-            "found": f"int({is_predicted(a)}) + int({is_predicted(b)})",
-        }
-        for place, (a, b) in enumerate(spec.pairs)
+    true_labels = []
+    for place, label in enumerate(spec.labels):
+        entry = record({"place": str(place), "label": literal(label), "found": is_predicted(label)})
+        true_labels.append(f"if({is_true(label)}, {entry}, NULL)")
+    pair = columns(
+        place=f"earlier.place * {len(spec.labels)} + later.place",
+        label_a="earlier.label",
+        label_b="later.label",
     )
-    both_found = share(weighted_count("found = 2"), weighted_count())
+    pair_count = weighted_count()
+    both_found = share(weighted_count("earlier.found AND later.found"), pair_count)
+    neither_found = share(weighted_count("NOT earlier.found AND NOT later.found"), pair_count)
     figures = columns(
-        true_cooccurrence_count=weighted_count(),
+        true_cooccurrence_count=pair_count,
         both_labels_detected_rate=both_found,
         at_least_one_label_missed_rate=f"1D - {both_found}",
-        both_labels_missed_rate=share(weighted_count("found = 0"), weighted_count()),
+        both_labels_missed_rate=neither_found,
     )
     commonest_first = Window.partitionBy(*by).orderBy(F.desc("true_cooccurrence_count"), "place")
     return (
-        outcomes.select(*by, "row_count", pairs)
-        .where("applies")
-        .groupBy(*by, "place", "label_a", "label_b")
+        with_label_pairs(outcomes, true_labels)
+        .groupBy(*by, *pair)
         .agg(*figures)
         .withColumn("rank", F.row_number().over(commonest_first))
         .drop("place")

@@ -88,7 +88,10 @@ def prediction_table(decided: DataFrame, spec: LabelSpec) -> DataFrame:
 
 def wrong_rows(decided: DataFrame, spec: LabelSpec) -> DataFrame:
     """The rows with at least one wrong decision."""
-    return decided.where(f"NOT {is_exact_match(spec.labels)}")
+    # Tested behind a generator: from a plain filter on all decisions, the optimiser would derive a
+    # variant for every subset of the labels.
+    verdict = rows([{"_is_right": is_exact_match(spec.labels)}])
+    return decided.select("*", verdict).where("NOT _is_right").drop("_is_right")
 
 
 def error_rows(decided: DataFrame, spec: LabelSpec) -> DataFrame:

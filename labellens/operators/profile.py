@@ -15,6 +15,7 @@ from labellens.functions.labels import weighted_count
 from labellens.functions.numeric import share
 from labellens.functions.text import clean_text, digest, sizes
 from labellens.operators.prepare import SPREADSHEET_ERRORS, complete_rows, require_columns
+from labellens.operators.relational import with_label_pairs
 from labellens.spec import LabelSpec
 
 QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
@@ -50,7 +51,7 @@ def missing_values(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
     )
 
 
-def _tally(shapes: DataFrame, spec: LabelSpec, conditions: Mapping[str, str]) -> DataFrame:
+def _ranked_counts(shapes: DataFrame, spec: LabelSpec, conditions: Mapping[str, str]) -> DataFrame:
     """``(name, count, share, rank)`` of the complete rows that meet each named condition.
 
     Ranks go by count, largest first, and then by the order of ``conditions``.
@@ -81,21 +82,30 @@ def _both(first: str, second: str) -> str:
 
 def label_distribution(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
     """Each label's positive count and rate, ranked from the commonest."""
-    tally = _tally(shapes, spec, {label: f"`{label}` = 1" for label in spec.labels})
-    return tally.toDF("label", "positive_count", "positive_rate", "rank")
+    ranked = _ranked_counts(shapes, spec, {label: f"`{label}` = 1" for label in spec.labels})
+    return ranked.toDF("label", "positive_count", "positive_rate", "rank")
 
 
 def label_count_summary(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
     """How many comments have no label, any label, one label and several."""
     label_count = total(f"`{label}`" for label in spec.labels)
-    conditions = {name: f"{label_count} {test}" for name, test in LABEL_COUNT_CATEGORIES.items()}
-    return _tally(shapes, spec, conditions).drop("rank").toDF("category", "count", "percentage")
+    counts = {
+        category: weighted_count(f"{label_count} {test}")
+        for category, test in LABEL_COUNT_CATEGORIES.items()
+    }
+    counted = complete_rows(shapes, spec).agg(*columns(all_rows=weighted_count(), **counts))
+    return counted.select(
+        rows(
+            {"category": literal(name), "count": name, "percentage": share(name, "all_rows")}
+            for name in counts
+        )
+    )
 
 
 def pairwise_cooccurrence(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
     """All label pairs, ranked by how often both apply; pairs that never meet stay in."""
-    tally = _tally(shapes, spec, {f"{a} + {b}": _both(a, b) for a, b in spec.pairs})
-    return tally.drop("share").toDF("label_pair", "cooccurrence_count", "rank")
+    ranked = _ranked_counts(shapes, spec, {f"{a} + {b}": _both(a, b) for a, b in spec.pairs})
+    return ranked.drop("share").toDF("label_pair", "cooccurrence_count", "rank")
 
 
 def cooccurrence_matrix(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
@@ -110,12 +120,10 @@ def cooccurrence_matrix(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
 
 def label_pairs(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
     """Each two labels that apply in the same row, made within the row."""
-    pairs = rows(
-        {"label_a": literal(a), "label_b": literal(b), "applies": _both(a, b)}
-        for a, b in spec.pairs
-    )
+    applying = [f"if(`{label}` = 1, {literal(label)}, NULL)" for label in spec.labels]
     several = corpus_rows.where(f"{total(f'`{label}`' for label in spec.labels)} >= 2")
-    return several.select(spec.id_col, pairs).where("applies").drop("applies")
+    pairs = with_label_pairs(several, applying)
+    return pairs.select(spec.id_col, *columns(label_a="earlier", label_b="later"))
 
 
 def text_facts(corpus: DataFrame, spec: LabelSpec) -> DataFrame:

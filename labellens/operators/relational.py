@@ -84,6 +84,20 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return df.groupBy(*keys).agg(*winner).select(*keys, "winner.*")
 
 
+def with_label_pairs(df: DataFrame, entries: Sequence[str]) -> DataFrame:
+    """A row for each two of a row's own non-null ``entries``, as ``earlier`` and ``later``.
+
+    There is one entry per label, so a row gives a bounded number of pairs and nothing is shuffled.
+    """
+    present = columns(_present=f"array_compact(array({', '.join(entries)}))")
+    return (
+        df.select("*", *present)
+        .selectExpr("*", "posexplode(_present) AS (_place, earlier)")
+        .selectExpr("*", "explode(slice(_present, _place + 2, size(_present))) AS later")
+        .drop("_present", "_place")
+    )
+
+
 def first_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows by ``order``, from one bounded heap per task instead of a sort."""
     return df.coalesce(shuffle_width(df.sparkSession)).orderBy(*order).limit(count)

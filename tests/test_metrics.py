@@ -126,3 +126,19 @@ def test_listed_models_rank_before_the_others(spark):
     names = ["baseline", "distilbert", "Baseline", "a"]
     ranked = comparison.rank_models(frame(spark, [(name,) for name in names[::-1]], "model string"))
     assert_same_rows(ranked, zip(names, range(1, 5)))
+
+
+def test_dozens_of_labels(spark):
+    spec = LabelSpec(tuple(f"label{number}" for number in range(36)))
+    cells = [
+        cell
+        for place, label in enumerate(spec.labels)
+        for cell in (f"int(id > {place}) AS true_{label}", f"id * 0D AS prob_{label}")
+    ]
+    decided = decide(spark.range(37).selectExpr("id", "'silent' AS model", *cells), spec)
+    assert error_texts.representative_errors(decided, spec, k=1).count() == 36
+    pairs = errors.cooccurrence_errors(metrics.outcome_counts(decided, spec), spec)
+    assert_same_rows(
+        pairs.select("label_a", "label_b", "true_cooccurrence_count", "both_labels_missed_rate"),
+        [(a, b, 36 - spec.labels.index(b), 1.0) for a, b in spec.pairs],
+    )
