@@ -27,6 +27,11 @@ def listing(values: Iterable[str | bool | int | float]) -> str:
     return ", ".join(map(literal, values))
 
 
+def quoted(names: Iterable[str]) -> str:
+    """Comma-separated column names, safe even if one is a keyword."""
+    return ", ".join(f"`{name}`" for name in names)
+
+
 def total(terms: Iterable[str]) -> str:
     """The sum of the expressions."""
     return f"({' + '.join(terms)})"

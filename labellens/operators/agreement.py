@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from labellens.functions.expressions import columns, literal, rows
+from labellens.functions.expressions import columns, literal
 from labellens.functions.labels import false_negative, false_positive, is_right
-from labellens.operators.relational import keep_last
+from labellens.operators.relational import aggregated_rows, keep_last
 from labellens.spec import BASELINE, LabelSpec
 
 
@@ -26,18 +26,18 @@ def errors_against_baseline(
     pairs = _latest(decided.where(f"NOT {is_baseline}"), **ours).join(
         _latest(decided.where(is_baseline), **theirs).select("id", *theirs), "id"
     )
-    verdicts = rows(
-        {"label": literal(label), "own": f"own_{label}", "base": f"base_{label}"}
-        for label in spec.labels
-    )
-    counts = columns(
-        shared_count="count(*)",
-        both_right_count="count_if(own AND base)",
-        both_wrong_count="count_if(NOT own AND NOT base)",
-        repaired_count="count_if(own AND NOT base)",
-        broken_count="count_if(NOT own AND base)",
-    )
-    return pairs.select("model", verdicts).groupBy("model", "label").agg(*counts)
+    lines = [
+        {
+            "label": literal(label),
+            "shared_count": "count(*)",
+            "both_right_count": f"count_if({own} AND {base})",
+            "both_wrong_count": f"count_if(NOT {own} AND NOT {base})",
+            "repaired_count": f"count_if({own} AND NOT {base})",
+            "broken_count": f"count_if(NOT {own} AND {base})",
+        }
+        for label, own, base in zip(spec.labels, ours, theirs)
+    ]
+    return aggregated_rows(pairs, lines, ["model"])
 
 
 def shared_errors(decided: DataFrame, spec: LabelSpec) -> DataFrame:
@@ -46,26 +46,16 @@ def shared_errors(decided: DataFrame, spec: LabelSpec) -> DataFrame:
     These are the hard cases, or the mislabelled ones.
     """
     kept = {name: name for name in spec.per_label("true", "pred", "prob")}
-    sums = {"model_count": "count(*)"}
-    for label in spec.labels:
-        sums[f"flagged_{label}"] = f"count_if({false_positive(label)})"
-        sums[f"missed_{label}"] = f"count_if({false_negative(label)})"
-        sums[f"mean_{label}"] = f"avg(prob_{label})"
-    per_label = rows(
+    lines = [
         {
             "label": literal(label),
-            "model_count": "model_count",
-            "false_positive_count": f"flagged_{label}",
-            "false_negative_count": f"missed_{label}",
-            "mean_probability": f"mean_{label}",
+            "model_count": "count(*)",
+            "false_positive_count": f"count_if({false_positive(label)})",
+            "false_negative_count": f"count_if({false_negative(label)})",
+            "mean_probability": f"avg(prob_{label})",
         }
         for label in spec.labels
-    )
-    return (
-        _latest(decided, **kept)
-        .groupBy("id")
-        .agg(*columns(**sums))
-        .where("model_count >= 2")
-        .select("id", per_label)
-        .where("2 * (false_positive_count + false_negative_count) > model_count")
-    )
+    ]
+    most_are_wrong = "2 * (false_positive_count + false_negative_count) > model_count"
+    verdicts = aggregated_rows(_latest(decided, **kept), lines, ["id"])
+    return verdicts.where(f"model_count >= 2 AND {most_are_wrong}")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labellens.functions.expressions import columns, literal, record, rows
+from labellens.functions.expressions import columns, literal, record
 from labellens.functions.labels import (
     false_negative,
     is_predicted,
@@ -18,7 +18,7 @@ from labellens.functions.labels import (
 )
 from labellens.functions.numeric import share
 from labellens.operators.metrics import BY_MODEL
-from labellens.operators.relational import with_label_pairs
+from labellens.operators.relational import aggregated_rows, with_label_pairs
 from labellens.spec import LabelSpec
 
 
@@ -33,25 +33,20 @@ def partial_misses(outcomes: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_
     For each specific label this counts the rows where both are true, those of them with the parent
     predicted, and those of these with the label missed. The rate is null if none was caught.
     """
-    funnel = rows(
-        {
+    lines = []
+    for label in spec.specific:
+        caught = weighted_count(f"{true_positive(spec.parent)} AND {is_true(label)}")
+        missed = weighted_count(is_partial_miss(label, spec))
+        line = {
             "specific_label": literal(label),
             "is_rare_label": literal(label in spec.rare),
-            "is_pair": f"{is_true(spec.parent)} AND {is_true(label)}",
-            "is_caught": f"{true_positive(spec.parent)} AND {is_true(label)}",
-            "is_missed": is_partial_miss(label, spec),
+            "true_pair_count": weighted_count(f"{is_true(spec.parent)} AND {is_true(label)}"),
+            spec.caught_col: caught,
+            "partial_miss_count": missed,
+            "partial_miss_rate": share(missed, caught),
         }
-        for label in spec.specific
-    )
-    caught, missed = weighted_count("is_caught"), weighted_count("is_missed")
-    counts = columns(
-        true_pair_count=weighted_count("is_pair"),
-        **{spec.caught_col: caught},
-        partial_miss_count=missed,
-        partial_miss_rate=share(missed, caught),
-    )
-    steps = outcomes.select(*by, "row_count", funnel)
-    return steps.groupBy(*by, "specific_label", "is_rare_label").agg(*counts)
+        lines.append(line)
+    return aggregated_rows(outcomes, lines, by)
 
 
 def rare_partial_misses(

@@ -20,8 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from labellens.functions.expressions import columns, literal, rows
-from labellens.functions.labels import is_true
+from labellens.functions.expressions import literal
 from labellens.functions.numeric import share
 from labellens.operators.blocks import (
     Block,
@@ -33,6 +32,7 @@ from labellens.operators.blocks import (
 from labellens.operators.descent import Descent, Evaluation, dot
 from labellens.operators.features import Features
 from labellens.operators.partials import Partials, sum_partials
+from labellens.operators.relational import aggregated_rows
 from labellens.operators.scoring import LinearModel
 from labellens.runtime import cached, concurrently, core_count
 from labellens.spec import LabelSpec
@@ -72,18 +72,17 @@ class _Problem(NamedTuple):
 
 def balanced_weights(train: DataFrame, spec: LabelSpec) -> DataFrame:
     """Per label and class ``y``, the row weight that gives both classes half of the total."""
-    positives = {f"positives_{label}": f"count_if({is_true(label)})" for label in spec.labels}
-    classes = rows(
+    lines = [
         {
             "label": literal(label),
             "y": str(y),
-            "class_count": count,
-            "weight": share("all_rows", f"2 * ({count})"),
+            "class_count": f"count_if(true_{label} = {y})",
+            "weight": share("count(*)", f"2 * count_if(true_{label} = {y})"),
         }
         for label in spec.labels
-        for y, count in enumerate([f"all_rows - positives_{label}", f"positives_{label}"])
-    )
-    return train.agg(*columns(all_rows="count(*)", **positives)).select(classes)
+        for y in (0, 1)
+    ]
+    return aggregated_rows(train, lines)
 
 
 def _sections(sums: np.ndarray, groups: int, width: int) -> list[np.ndarray]:

@@ -15,6 +15,7 @@ from labellens.functions import labels as cell
 from labellens.functions.expressions import columns, literal, rows, total
 from labellens.functions.labels import weighted_count, weighted_sum
 from labellens.functions.numeric import f1, quality, share, share_or_zero
+from labellens.operators.relational import aggregated_rows
 from labellens.spec import LabelSpec
 
 BY_MODEL = ("model",)
@@ -50,16 +51,14 @@ def confusion_counts(
     outcomes: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_MODEL
 ) -> DataFrame:
     """True and false positives and negatives per label."""
-    sums = {
-        f"{name}_{label}": weighted_count(condition(label))
+    lines = [
+        {
+            "label": literal(label),
+            **{name: weighted_count(condition(label)) for name, condition in _CONFUSION.items()},
+        }
         for label in spec.labels
-        for name, condition in _CONFUSION.items()
-    }
-    per_label = rows(
-        {"label": literal(label), **{name: f"{name}_{label}" for name in _CONFUSION}}
-        for label in spec.labels
-    )
-    return outcomes.groupBy(*by).agg(*columns(**sums)).select(*by, per_label)
+    ]
+    return aggregated_rows(outcomes, lines, by)
 
 
 def label_quality(outcomes: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_MODEL) -> DataFrame:

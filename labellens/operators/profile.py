@@ -15,7 +15,7 @@ from labellens.functions.labels import weighted_count
 from labellens.functions.numeric import share
 from labellens.functions.text import clean_text, digest, sizes
 from labellens.operators.prepare import SPREADSHEET_ERRORS, complete_rows, require_columns
-from labellens.operators.relational import with_label_pairs
+from labellens.operators.relational import aggregated_rows, with_label_pairs
 from labellens.spec import LabelSpec
 
 QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
@@ -34,6 +34,7 @@ DUPLICATE_TEXT = "duplicate_comment_text_clean"
 
 # 2^16 registers give distinct counts a standard error of 0.4%.
 _SKETCH_BITS = 16
+_SKETCH_MERGERS = 1_000
 
 
 def row_shapes(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
@@ -45,10 +46,11 @@ def row_shapes(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
 
 def missing_values(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
     """The number of nulls in each required column."""
-    counts = {name: weighted_count(f"`{name}` IS NULL") for name in spec.required}
-    return shapes.agg(*columns(**counts)).select(
-        rows({"column_name": literal(name), "missing_count": f"`{name}`"} for name in counts)
-    )
+    lines = [
+        {"column_name": literal(name), "missing_count": weighted_count(f"`{name}` IS NULL")}
+        for name in spec.required
+    ]
+    return aggregated_rows(shapes, lines)
 
 
 def _ranked_counts(shapes: DataFrame, spec: LabelSpec, conditions: Mapping[str, str]) -> DataFrame:
@@ -89,17 +91,12 @@ def label_distribution(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
 def label_count_summary(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
     """How many comments have no label, any label, one label and several."""
     label_count = total(f"`{label}`" for label in spec.labels)
-    counts = {
-        category: weighted_count(f"{label_count} {test}")
-        for category, test in LABEL_COUNT_CATEGORIES.items()
-    }
-    counted = complete_rows(shapes, spec).agg(*columns(all_rows=weighted_count(), **counts))
-    return counted.select(
-        rows(
-            {"category": literal(name), "count": name, "percentage": share(name, "all_rows")}
-            for name in counts
-        )
-    )
+    lines = []
+    for category, test in LABEL_COUNT_CATEGORIES.items():
+        count = weighted_count(f"{label_count} {test}")
+        percentage = share(count, weighted_count())
+        lines.append({"category": literal(category), "count": count, "percentage": percentage})
+    return aggregated_rows(complete_rows(shapes, spec), lines)
 
 
 def pairwise_cooccurrence(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
@@ -110,12 +107,11 @@ def pairwise_cooccurrence(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
 
 def cooccurrence_matrix(shapes: DataFrame, spec: LabelSpec) -> DataFrame:
     """Label by label, the rows where both apply; the diagonal holds the positive counts."""
-    lines = ", ".join(
-        record({"label": literal(a), **{b: weighted_count(_both(a, b)) for b in spec.labels}})
+    lines = [
+        {"label": literal(a), **{b: weighted_count(_both(a, b)) for b in spec.labels}}
         for a in spec.labels
-    )
-    matrix = complete_rows(shapes, spec).agg(*columns(matrix=f"array({lines})"))
-    return matrix.select(F.inline("matrix"))
+    ]
+    return aggregated_rows(complete_rows(shapes, spec), lines)
 
 
 def label_pairs(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
@@ -147,20 +143,29 @@ def duplicate_summary(facts: DataFrame, spec: LabelSpec) -> DataFrame:
         rows([{"is_id": "true", "key": id_key}, {"is_id": "false", "key": "text_key"}])
     )
     surplus = keys.groupBy("is_id", "key").agg(*columns(row_count="count(*) - 1"))
-    counts = {DUPLICATE_ID: weighted_count("is_id"), DUPLICATE_TEXT: weighted_count("NOT is_id")}
-    return surplus.agg(*columns(**counts)).select(
-        rows({"check": literal(check), "count": check} for check in counts)
-    )
+    lines = [
+        {"check": literal(DUPLICATE_ID), "count": weighted_count("is_id")},
+        {"check": literal(DUPLICATE_TEXT), "count": weighted_count("NOT is_id")},
+    ]
+    return aggregated_rows(surplus, lines)
 
 
 def approx_duplicate_summary(corpus_rows: DataFrame, spec: LabelSpec) -> DataFrame:
-    """Estimate ``duplicate_summary`` with HyperLogLog; only two sketches leave each task."""
+    """Estimate ``duplicate_summary`` with HyperLogLog.
+
+    Only two sketches leave each task, and they are merged in two steps rather than in one place.
+    """
     checked = {DUPLICATE_ID: f"`{spec.id_col}`", DUPLICATE_TEXT: clean_text(f"`{spec.text_col}`")}
-    estimates = {
-        check: f"hll_sketch_estimate(hll_sketch_agg(xxhash64({value}), {_SKETCH_BITS}))"
+    sketches = {
+        check: f"hll_sketch_agg(xxhash64({value}), {_SKETCH_BITS})"
         for check, value in checked.items()
     }
-    sketched = corpus_rows.agg(*columns(all_rows="count(*)", **estimates))
+    estimates = {check: f"hll_sketch_estimate(hll_union_agg({check}))" for check in checked}
+    sketched = (
+        corpus_rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(*columns(row_count="count(*)", **sketches))
+        .agg(*columns(all_rows=weighted_count(), **estimates))
+    )
     return sketched.select(
         rows(
             {
@@ -218,21 +223,22 @@ def text_length_stats(facts: DataFrame) -> DataFrame:
     )
 
 
-def approx_text_length_quartiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quartiles of text sizes from a mergeable sketch, within ``1 / accuracy`` in rank."""
-    sketches = {
-        measure: f"percentile_approx({measure}, array({listing(QUARTILES.values())}), {accuracy})"
-        for measure in LENGTH_MEASURES
-    }
-    return facts.agg(*columns(all_rows="count(*)", **sketches)).select(
-        rows(
-            {
+def approx_text_length_quartiles(facts: DataFrame) -> DataFrame:
+    """Quartiles of text sizes without interpolation: the least size that covers each share."""
+    covered, quartiles = {}, []
+    for measure in LENGTH_MEASURES:
+        own_rows = f"PARTITION BY {measure} IS NULL"
+        covered[f"{measure}_covers"] = (
+            f"sum(row_count) OVER ({own_rows} ORDER BY {measure}) "
+            f"/ sum(row_count) OVER ({own_rows})"
+        )
+        for name, fraction in QUARTILES.items():
+            line = {
                 "measure": literal(measure),
                 "statistic": literal(name),
-                "row_count": "all_rows",
-                "value": f"{measure}[{place}]",
+                "row_count": weighted_count(f"{measure} IS NOT NULL"),
+                "value": f"min({measure}) FILTER (WHERE {measure}_covers >= {fraction})",
             }
-            for measure in LENGTH_MEASURES
-            for place, name in enumerate(QUARTILES)
-        )
-    )
+            quartiles.append(line)
+    histogram = _length_histogram(facts).select("*", *columns(**covered))
+    return aggregated_rows(histogram, quartiles)

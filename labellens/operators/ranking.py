@@ -1,131 +1,27 @@
-"""Metrics that rank scores: ROC AUC and precision-recall curves.
-
-Ranking needs running counts in score order, and a window per model and label would put all of a
-large model's rows in six tasks. Instead, tied scores are merged map-side, and the rest are cut
-into bands at quantiles of the scores. Each band is ranked alone and shifted by the totals of the
-bands above it. The result is exact wherever the cuts fall; they only balance the work.
-"""
+"""Metrics that rank scores: ROC AUC and precision-recall curves."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from labellens.functions.expressions import columns, listing, literal, rows, total
-from labellens.functions.labels import is_true
+from labellens.functions.expressions import columns, literal
 from labellens.functions.numeric import quality, share
+from labellens.operators import score_counts
 from labellens.operators.metrics import BY_MODEL
 from labellens.operators.relational import join_small
-from labellens.runtime import checkpointed, shuffle_width
+from labellens.operators.score_counts import CLASS_SUMS, POOLED, counts_above, label_name
+from labellens.runtime import checkpointed
 from labellens.spec import LabelSpec
 
-# The label of the row that pools the cells of all labels.
-POOLED = "micro"
-
-_BANDS_PER_TASK = 4
-_BINS_PER_LOGIT = 32
-_SUMS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
-
-
-def label_scores(
-    scored: DataFrame, spec: LabelSpec, by: Sequence[str], score: str = "prob"
-) -> DataFrame:
-    """A cell per scored row and ``label_index``: its ``score``, as a positive or a negative."""
-    cells = rows(
-        {
-            "label_index": str(index),
-            "score": f"double({score}_{label})",
-            "positives": f"int({is_true(label)})",
-            "negatives": f"int(NOT {is_true(label)})",
-        }
-        for index, label in enumerate(spec.labels)
-    )
-    return scored.select(*by, cells)
-
-
-def label_name(spec: LabelSpec) -> str:
-    """SQL for the name behind ``label_index``; the index after the last label is the pool."""
-    return f"array({listing([*spec.labels, POOLED])})[label_index]"
-
-
-def _with_pool(counted: DataFrame, spec: LabelSpec) -> DataFrame:
-    """Repeat each row under the pool's ``label_index``."""
-    both = columns(label_index=f"explode(array(label_index, {len(spec.labels)}))")
-    return counted.select(*(name for name in counted.columns if name != "label_index"), *both)
-
-
-def band_edges(cells: DataFrame) -> list[float]:
-    """Scores that cut the cells into a few equally full bands per task."""
-    bands = shuffle_width(cells.sparkSession) * _BANDS_PER_TASK
-    fractions = listing(step / bands for step in range(1, bands))
-    sketch = columns(edges=f"percentile_approx(score, array({fractions}), {4 * bands})")
-    return sorted(set(cells.agg(*sketch).first().edges or [0.0]))
-
-
-def _row_band_edges(scored: DataFrame, spec: LabelSpec, score: str = "prob") -> list[float]:
-    """``band_edges`` from one score per row, picked by hash, which places them just as evenly."""
-    scores = ", ".join(spec.per_label(score))
-    picked = f"double(array({scores})[pmod(hash({scores}), {len(spec.labels)})])"
-    return band_edges(scored.select(columns(score=picked)))
-
-
-def _above(keys: Sequence[str], order: str, prefix: str = "") -> dict[str, str]:
-    """Window sums of the positives and negatives that rank strictly higher within the keys."""
-    window = (
-        f"OVER (PARTITION BY {', '.join(f'`{key}`' for key in keys)} "
-        f"ORDER BY {order} DESC ROWS UNBOUNDED PRECEDING)"
-    )
-    return {f"{prefix}{name}_above": f"sum({name}) {window} - {name}" for name in _SUMS}
-
-
-def over_group(aggregate: str, keys: Sequence[str]) -> str:
-    """SQL for an aggregate over all rows that share the keys, as a window."""
-    return f"{aggregate} OVER (PARTITION BY {', '.join(f'`{key}`' for key in keys)})"
-
-
-def _score_points(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct score. However large a tie, it leaves each task as one row."""
-    return cells.groupBy(*keys, "score").agg(*columns(**_SUMS))
-
-
-def _banded_points(
-    cells: DataFrame, keys: Sequence[str], edges: Sequence[float]
-) -> tuple[DataFrame, list[str]]:
-    """One row per distinct score with its ``band``, and the columns that identify a band."""
-    points = _score_points(cells, keys)
-    splits = [float("-inf"), *edges, float("inf")]
-    banded = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(points)
-    # Sorting is quickest when the first key, which Spark keeps beside each row, tells rows apart.
-    lead = columns(band_hash=f"xxhash64(band, {', '.join(f'`{key}`' for key in keys)})")
-    return banded.select("*", *lead), ["band_hash", "band", *keys]
-
 
-def running_counts(cells: DataFrame, keys: Sequence[str], edges: Sequence[float]) -> DataFrame:
-    """The ``tp``, ``fp`` and ``fn`` of predicting from each distinct ``score`` on.
-
-    Without ``edges``, each group of ``keys`` is ranked in one window.
-    """
-    tp, fp = "positives_above + positives", "negatives_above + negatives"
-    overall = columns(group_positives=over_group("sum(positives)", keys))
-    if edges:
-        points, band = _banded_points(cells, keys, edges)
-        totals = points.groupBy(*band).agg(*columns(**_SUMS))
-        offsets = totals.select(*band, *overall, *columns(**_above(keys, "band", prefix="band_")))
-        ranked = points.select("*", *columns(**_above(band, "score"))).join(offsets, band)
-        tp, fp = f"band_positives_above + {tp}", f"band_negatives_above + {fp}"
-    else:
-        ranked = _score_points(cells, keys).select("*", *overall, *columns(**_above(keys, "score")))
-    return ranked.select(*keys, "score", *columns(tp=tp, fp=fp, fn=f"group_positives - ({tp})"))
-
-
-def _auc_of_bands(
-    bands: DataFrame, spec: LabelSpec, by: Sequence[str], order: str, **extra: str
+def _auc_of_ranges(
+    ranges: DataFrame, spec: LabelSpec, by: Sequence[str], order: str, **extra: str
 ) -> DataFrame:
-    """Add the pairs that positives win across bands to those in ``pairs_won`` within each band.
+    """AUC from score ranges: the pairs that positives win across them, plus their ``pairs_won``.
 
-    ``extra`` names further per-band pair counts to report as a share of all pairs.
+    ``extra`` names further pair counts of a range to report as a share of all pairs.
     """
     keys = [*by, "label_index"]
     all_pairs = "double(sum(positives)) * sum(negatives)"
@@ -136,7 +32,7 @@ def _auc_of_bands(
         **{name: share(f"sum({pairs})", all_pairs) for name, pairs in pair_counts.items()},
     }
     return (
-        bands.select("*", *columns(**_above(keys, order)))
+        ranges.select("*", *columns(**counts_above(keys, order)))
         .groupBy(*keys)
         .agg(*columns(**figures))
         .select(*by, *columns(label=label_name(spec)), *figures)
@@ -158,87 +54,64 @@ def roc_auc(
         score: The prefix of the columns to rank.
         pooled: Add a row labelled ``micro`` that ranks the cells of all labels together.
     """
-    cells = label_scores(scored, spec, by, score)
-    edges = _row_band_edges(scored, spec, score)
-    points, band = _banded_points(
-        _with_pool(cells, spec) if pooled else cells, [*by, "label_index"], edges
-    )
+    cells = score_counts.label_scores(scored, spec, by, score)
+    if pooled:
+        cells = score_counts.with_pool(cells, spec)
+    edges = score_counts.row_band_edges(scored, spec, score)
+    points, band = score_counts.banded_points(cells, [*by, "label_index"], edges)
+    pairs_won = "sum(negatives * (positives_above + positives / 2))"
     bands = (
-        points.select("*", *columns(**_above(band, "score")))
+        points.select("*", *columns(**counts_above(band, "score")))
         .groupBy(*band)
-        .agg(*columns(**_SUMS, pairs_won="sum(negatives * (positives_above + positives / 2))"))
+        .agg(*columns(**CLASS_SUMS, pairs_won=pairs_won))
     )
-    return _auc_of_bands(bands, spec, by, "band")
-
+    return _auc_of_ranges(bands, spec, by, "band")
 
-def auc_averages(auc: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """Pooled AUC, if it was computed, and the mean over labels, which is null if any label's is."""
-    of_labels = f"FILTER (WHERE label != {literal(POOLED)})"
-    return auc.groupBy(*by).agg(
-        *columns(
-            micro_roc_auc=f"max(roc_auc) FILTER (WHERE label = {literal(POOLED)})",
-            macro_roc_auc=f"if(bool_and(roc_auc IS NOT NULL) {of_labels}, "
-            f"avg(roc_auc) {of_labels}, NULL)",
-        )
-    )
 
+def approx_roc_auc(scored: DataFrame, spec: LabelSpec, tolerance: float = 0.005) -> DataFrame:
+    """Each model's per-label and pooled AUC within ``tolerance + 1 / negative_count``.
 
-def precision_recall_curve(
-    scored: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_MODEL
-) -> DataFrame:
-    """Precision, recall and F1 when predicting from each distinct probability on."""
-    cells = label_scores(scored, spec, by)
-    counts = running_counts(cells, [*by, "label_index"], _row_band_edges(scored, spec))
-    figures = quality("tp", "fp", "fn")
-    return counts.select(*by, *columns(label=label_name(spec), threshold="score", **figures))
-
-
-def probability_bin(cuts: Sequence[float] = ()) -> str:
-    """SQL for a bin number that never falls as ``score`` rises, and that changes at each cut.
-
-    Bins are even in log odds, so they stay narrow where probabilities crowd near 0 or 1. All
-    doubles in [0, 1] fill about 25,000 of them, and a usual model a few hundred.
+    It is read from a histogram. Only pairs that share a bin of several scores are in doubt, and
+    counting them as ties errs by half their share at most. A model whose scores are too bunched to
+    meet the bound that way is ranked exactly instead.
     """
-    log_odds = "CASE score WHEN 0D THEN -800D WHEN 1D THEN 800D ELSE ln(score / (1D - score)) END"
-    passed = [f"int(score >= {literal(cut)})" for cut in cuts]
-    return total([f"floor({log_odds} * {_BINS_PER_LOGIT})", *passed])
-
-
-def score_histogram(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``bin``, the counts and the ``lowest`` and ``highest`` score. No cell is shuffled."""
-    extent = {"lowest": "min(score)", "highest": "max(score)"}
-    return binned.groupBy(*keys, "bin").agg(*columns(**_SUMS, **extent))
-
-
-def with_bins_above(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the counts of the higher bins, and ``all_positives`` and ``all_negatives``."""
-    overall = {f"all_{name}": over_group(sql, keys) for name, sql in _SUMS.items()}
-    return histogram.select("*", *columns(**_above(keys, "bin"), **overall))
-
-
-def approx_roc_auc(
-    scored: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_MODEL, tolerance: float = 0.005
-) -> DataFrame:
-    """Per-label and pooled AUC within ``tolerance + 1 / negative_count``, from a histogram.
-
-    Only pairs that share a bin of several scores are in doubt, and counting them as ties errs by
-    half their share at most. A group whose scores are too bunched to meet the bound that way is
-    ranked exactly instead.
-    """
-    keys = [*by, "label_index"]
-    binned = label_scores(scored, spec, by).select("*", *columns(bin=probability_bin()))
+    keys = ["model", "label_index"]
+    cells = score_counts.label_scores(scored, spec, BY_MODEL)
+    binned = cells.select("*", *columns(bin=score_counts.probability_bin()))
     bins = (
-        _with_pool(score_histogram(binned, keys), spec)
+        score_counts.with_pool(score_counts.score_histogram(binned, keys), spec)
         .groupBy(*keys, "bin")
-        .agg(*columns(**_SUMS, is_mixed="min(lowest) < max(highest)"))
+        .agg(*columns(**CLASS_SUMS, is_mixed="min(lowest) < max(highest)"))
         .select("*", *columns(pairs_won="positives / 2 * negatives"))
     )
     estimates = checkpointed(
-        _auc_of_bands(bins, spec, by, "bin", doubt="int(is_mixed) * pairs_won")
+        _auc_of_ranges(bins, spec, BY_MODEL, "bin", doubt="int(is_mixed) * pairs_won")
     )
     allowed = f"{literal(tolerance)} + {share('1', 'negative_count')}"
-    unsure = estimates.where(f"doubt > {allowed}").select(*by).distinct()
+    unsure = estimates.where(f"doubt > {allowed}").select("model").distinct()
     if unsure.isEmpty():
         return estimates.drop("doubt")
-    exact = roc_auc(join_small(scored, unsure, by, "left_semi"), spec, by, pooled=True)
-    return estimates.join(unsure, list(by), "left_anti").drop("doubt").unionByName(exact)
+    exact = roc_auc(join_small(scored, unsure, BY_MODEL, "left_semi"), spec, pooled=True)
+    return estimates.join(unsure, "model", "left_anti").drop("doubt").unionByName(exact)
+
+
+def auc_averages(auc: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """Pooled AUC, if it was computed, and the mean over labels, which is null if any label's is."""
+    is_pool = f"label = {literal(POOLED)}"
+    all_defined = f"bool_and({is_pool} OR roc_auc IS NOT NULL)"
+    averages = columns(
+        micro_roc_auc=f"max(roc_auc) FILTER (WHERE {is_pool})",
+        macro_roc_auc=f"if({all_defined}, avg(roc_auc) FILTER (WHERE NOT {is_pool}), NULL)",
+    )
+    return auc.groupBy(*by).agg(*averages)
+
+
+def precision_recall_curve(
+    scored: DataFrame, spec: LabelSpec, by: Sequence[str] = BY_MODEL
+) -> DataFrame:
+    """Precision, recall and F1 when predicting from each distinct probability on."""
+    cells = score_counts.label_scores(scored, spec, by)
+    edges = score_counts.row_band_edges(scored, spec)
+    counts = score_counts.running_counts(cells, [*by, "label_index"], edges)
+    figures = quality("tp", "fp", "fn")
+    return counts.select(*by, *columns(label=label_name(spec), threshold="score", **figures))

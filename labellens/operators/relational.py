@@ -1,14 +1,14 @@
-"""Joins and row selections that stay balanced when one key holds much of the data."""
+"""Joins, aggregations and row selections that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labellens.functions.expressions import columns
+from labellens.functions.expressions import columns, quoted, record
 from labellens.runtime import shuffle_width
 
 # The most rows of a narrow lookup table that are copied to every executor.
@@ -44,10 +44,11 @@ def join_skewed(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    pieces = shuffle_width(facts.sparkSession) * _PIECES_PER_TASK
+    tasks = shuffle_width(facts.sparkSession)
+    pieces = tasks * _PIECES_PER_TASK
     hashed = ", ".join(f"string(`{key}`)" for key in keys)
     slot = f"pmod(hash({hashed}), {pieces * _SLOTS_PER_PIECE})"
-    hot = _hot_slots(facts, slot, pieces, min_hot_rows)
+    hot = _hot_slots(facts.coalesce(tasks), slot, pieces, min_hot_rows)
     if not hot:
         return facts.join(lookup, list(keys), how)
     cases = " ".join(f"WHEN {number} THEN {count}" for number, count in hot.items())
@@ -79,11 +80,22 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
     Each task picks its own winners before the shuffle, so a hot key sends one row per task.
     """
-    others = ", ".join(f"`{name}`" for name in df.columns if name not in keys)
+    others = quoted(name for name in df.columns if name not in keys)
     winner = columns(winner=f"max_by(struct({others}), struct({', '.join(order)}))")
     return df.groupBy(*keys).agg(*winner).select(*keys, "winner.*")
 
 
+def aggregated_rows(
+    df: DataFrame, lines: Iterable[Mapping[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, one row for each line of named aggregates, all from a single aggregation.
+
+    Without ``by`` the lines appear even if ``df`` is empty.
+    """
+    table = columns(lines=f"array({', '.join(map(record, lines))})")
+    return df.groupBy(*by).agg(*table).select(*by, F.inline_outer("lines"))
+
+
 def with_label_pairs(df: DataFrame, entries: Sequence[str]) -> DataFrame:
     """A row for each two of a row's own non-null ``entries``, as ``earlier`` and ``later``.
 

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labellens.functions.expressions import all_of, columns, literal, rows
+from labellens.functions.expressions import all_of, columns, literal
 from labellens.functions.labels import count_labels, names_where
 from labellens.operators.comparison import OVERALL_FIGURES, PER_LABEL_FIGURES, rank_models
-from labellens.operators.relational import keep_last
+from labellens.operators.relational import aggregated_rows, keep_last
 from labellens.spec import MODEL_ORDER, LabelSpec
 
 LINEAR_SOURCE, NEURAL_SOURCE = "linear", "neural"
@@ -151,21 +151,16 @@ def _rare_label_pivot(
     """A row per study and listed model, with the figure of each rare label in its own column."""
     rare = sorted(spec.rare)
     relevant = current.where(f"kind = {literal(kind)}").where(F.col("item").isin(rare))
-    cells = {
-        f"{label}_{rank}": f"max(if(model = {literal(model)} AND item = '{label}', {figure}, NULL))"
-        for rank, model in enumerate(order, 1)
-        for label in rare
-    }
-    by_model = rows(
-        {
-            "model": literal(model),
-            "model_rank": str(rank),
-            **{label: f"{label}_{rank}" for label in rare},
-        }
+
+    def cell(model: str, label: str) -> str:
+        return f"max({figure}) FILTER (WHERE model = {literal(model)} AND item = {literal(label)})"
+
+    lines = [
+        {"model": literal(model), "model_rank": str(rank)}
+        | {label: cell(model, label) for label in rare}
         for rank, model in enumerate(order, 1)
-    )
-    per_study = relevant.groupBy("study_id").agg(*columns(line_count="count(*)", **cells))
-    return per_study.select("study_id", by_model)
+    ]
+    return aggregated_rows(relevant, lines, ["study_id"])
 
 
 def rare_recall_pivot(

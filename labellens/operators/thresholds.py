@@ -12,12 +12,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from labellens.functions.expressions import columns, literal, record, rows
+from labellens.functions.expressions import columns, literal, rows
 from labellens.functions.labels import is_true
 from labellens.functions.numeric import f1, quality, share
-from labellens.operators import ranking
+from labellens.operators import score_counts
 from labellens.operators.metrics import BY_MODEL
-from labellens.operators.relational import join_small
+from labellens.operators.relational import aggregated_rows, join_small
 from labellens.runtime import checkpointed
 from labellens.spec import DEFAULT_THRESHOLD, LabelSpec
 
@@ -49,14 +49,14 @@ def _candidates(
         slack: How much F1 may be given up to leave a bin unexamined.
     """
     keys = [*by, "label_index"]
-    cells = ranking.label_scores(scored, spec, by)
-    binned = cells.select("*", *columns(bin=ranking.probability_bin(_CUTS)))
+    cells = score_counts.label_scores(scored, spec, by)
+    binned = cells.select("*", *columns(bin=score_counts.probability_bin(_CUTS)))
     at_lowest = columns(
         score="lowest", tp="positives_above + positives", fp="negatives_above + negatives"
     )
-    reached = ranking.over_group(f"max(if({eligible}, {_f1_of('tp', 'fp')}, 0D))", keys)
+    reached = score_counts.over_group(f"max(if({eligible}, {_f1_of('tp', 'fp')}, 0D))", keys)
     bins = checkpointed(
-        ranking.with_bins_above(ranking.score_histogram(binned, keys), keys)
+        score_counts.with_bins_above(score_counts.score_histogram(binned, keys), keys)
         .select("*", *at_lowest)
         .select("*", *columns(reached=reached, ceiling=_f1_of("tp", "negatives_above")))
     )
@@ -70,8 +70,8 @@ def _candidates(
     before = columns(tp_before="positives_above", fp_before="negatives_above")
     open_bins = open_bins.select(*kept, "bin", *before)
     inside = join_small(binned, open_bins, [*keys, "bin"])
-    edges = ranking.band_edges(inside) if fullest > _MAX_WINDOW_ROWS else []
-    refined = ranking.running_counts(inside, open_bins.columns, edges)
+    edges = score_counts.band_edges(inside) if fullest > _MAX_WINDOW_ROWS else []
+    refined = score_counts.running_counts(inside, open_bins.columns, edges)
     counts = columns(tp="tp_before + tp", fp="fp_before + fp")
     return floors.union(refined.select(*kept, "score", *counts))
 
@@ -94,7 +94,7 @@ def _choose(candidates: DataFrame, spec: LabelSpec, by: Sequence[str], eligible:
     )
     clipped = f"if(best.score < {_LOW}, low, if(best.score > {_HIGH}, high, best))"
     chosen = candidates.groupBy(*by, "label_index").agg(*points)
-    return chosen.select("*", *columns(label=ranking.label_name(spec), **{TUNED: clipped}))
+    return chosen.select("*", *columns(label=score_counts.label_name(spec), **{TUNED: clipped}))
 
 
 def _quality_at(point: str) -> dict[str, str]:
@@ -203,6 +203,5 @@ def compare_thresholds(
                 "false_negative": f"count_if({truth} AND NOT {predicted})",
                 "true_negative": f"count_if(NOT {truth} AND NOT {predicted})",
             }
-            lines.append(record(line))
-    counted = scored.agg(*columns(lines=f"array({', '.join(lines)})")).selectExpr("inline(lines)")
-    return counted.select("*", *columns(**quality()))
+            lines.append(line)
+    return aggregated_rows(scored, lines).select("*", *columns(**quality()))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from labellens.functions.expressions import columns, literal
 from labellens.operators import comparison, error_texts, errors, metrics, predictions
 from labellens.operators.prepare import complete_rows
-from labellens.operators.ranking import POOLED, roc_auc
+from labellens.operators.ranking import roc_auc
+from labellens.operators.score_counts import POOLED
 from labellens.operators.thresholds import threshold_report
 from labellens.runtime import checkpointed, concurrently
 from labellens.sources.files import exists

@@ -8,13 +8,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from labellens.functions.expressions import columns, literal, rows
+from labellens.functions.expressions import columns, literal
 from labellens.operators.comparison import with_auc
 from labellens.operators.features import Embedding, Tfidf, with_entry_counts
 from labellens.operators.logistic import SolverSettings, fit_classifiers
 from labellens.operators.metrics import label_quality, outcome_counts
 from labellens.operators.prepare import as_examples, validated, with_clean_text
 from labellens.operators.ranking import roc_auc
+from labellens.operators.relational import aggregated_rows
 from labellens.operators.scoring import LinearModel, score
 from labellens.operators.splits import (
     IN_SPLIT,
@@ -92,20 +93,16 @@ def dataset_shape(examples: DataFrame, settings: TermSettings = TermSettings())
     """The rows, columns and non-zero entries of each split's feature matrix."""
     features = fit_features(examples, [TRAIN, INNER_TRAIN], settings)
     fitted_on = {TRAIN: TRAIN, VALIDATION: TRAIN, INNER_TRAIN: INNER_TRAIN, TUNE: INNER_TRAIN}
-    sums = {}
-    for split, source in fitted_on.items():
-        sums[f"rows_{split}"] = f"count_if({IN_SPLIT[split]})"
-        sums[f"nonzero_{split}"] = f"sum(if({IN_SPLIT[split]}, entry_counts.{source}, 0))"
-    shapes = rows(
+    lines = [
         {
             "split": literal(split),
-            "n_rows": f"rows_{split}",
+            "n_rows": f"count_if({IN_SPLIT[split]})",
             "n_columns": f"{features[source].width}L",
-            "n_nonzero": f"nonzero_{split}",
+            "n_nonzero": f"sum(if({IN_SPLIT[split]}, entry_counts.{source}, 0))",
         }
         for split, source in fitted_on.items()
-    )
-    return with_entry_counts(examples, features).agg(*columns(**sums)).select(shapes)
+    ]
+    return aggregated_rows(with_entry_counts(examples, features), lines)
 
 
 def tune_thresholds(
@@ -125,12 +122,12 @@ def tune_thresholds(
         report = checkpointed(found.drop("model"))
     if not report.isEmpty():
         return report
-    nothing = {name: f"cast(0 AS {dtype})" for name, dtype in report.dtypes}
-    untuned = rows(
-        {**nothing, "label": literal(label), "selected_threshold": literal(DEFAULT_THRESHOLD)}
+    zeros = {name: f"cast(count(*) AS {dtype})" for name, dtype in report.dtypes}
+    untuned = [
+        {**zeros, "label": literal(label), "selected_threshold": literal(DEFAULT_THRESHOLD)}
         for label in spec.labels
-    )
-    return report.groupBy().count().select(untuned)
+    ]
+    return aggregated_rows(report, untuned)
 
 
 def _selected_thresholds(report: DataFrame, spec: LabelSpec) -> list[float]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from labellens.functions.expressions import columns, literal, rows
+from labellens.functions.expressions import columns, literal
 from labellens.functions.numeric import share
+from labellens.operators.relational import aggregated_rows
 from labellens.runtime import cached
 from labellens.sources import deliveries
 from labellens.sources.tables import spread, write_table
@@ -19,13 +20,15 @@ _TOTALS = "totals_by_batch"
 
 
 def _label_counts(records: DataFrame, spec: LabelSpec) -> DataFrame:
-    positives = {f"positives_{label}": f"count_if(`{label}` = 1)" for label in spec.labels}
-    return records.agg(*columns(records="count(*)", **positives)).select(
-        rows(
-            {"label": literal(label), "record_count": "records", "positive_count": count}
-            for label, count in zip(spec.labels, positives)
-        )
-    )
+    lines = [
+        {
+            "label": literal(label),
+            "record_count": "count(*)",
+            "positive_count": f"count_if(`{label}` = 1)",
+        }
+        for label in spec.labels
+    ]
+    return aggregated_rows(records, lines)
 
 
 def start_corpus_ingest(

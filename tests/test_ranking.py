@@ -7,6 +7,7 @@ import pytest
 
 from labellens import LabelSpec
 from labellens.operators import ranking
+from labellens.operators.score_counts import label_scores, running_counts
 from labellens.operators.thresholds import threshold_report
 from labellens.queries import evaluation, thresholds
 from tests import brute_force
@@ -98,7 +99,7 @@ def test_running_counts_do_not_depend_on_the_bands(spark, edges):
     random = np.random.default_rng(2)
     y, scores = random.integers(2, size=200), random.integers(11, size=200) / 10
     scored = frame(spark, [(a, b, a, b) for a, b in zip(y.tolist(), scores.tolist())], SCHEMA)
-    found = ranking.running_counts(ranking.label_scores(scored, SPEC, ()), ["label_index"], edges)
+    found = running_counts(label_scores(scored, SPEC, ()), ["label_index"], edges)
     expected = [
         (
             index,

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from labellens import LabelSpec, runtime
-from labellens.operators import ranking
 from labellens.operators.partials import sum_partials
 from labellens.operators.relational import join_skewed, join_small, keep_last
-from labellens.queries import corpus, errors, evaluation, linear, neural, results
+from labellens.operators.score_counts import row_band_edges
+from labellens.queries import corpus, errors, evaluation, linear, neural, results, thresholds
 from labellens.sources.tables import spread
 from tests.support import assert_same_rows, frame, plan_of, session_settings
 
@@ -76,7 +76,7 @@ def test_bands_stay_even_however_scores_crowd(spark):
         "0 AS true_b",
         f"if(id % 3 = 0, 0.5D, {crowded}) AS prob_b",
     )
-    edges = ranking.band_edges(ranking.label_scores(scored, LabelSpec(("a", "b")), ()))
+    edges = row_band_edges(scored, LabelSpec(("a", "b")))
     sizes = np.bincount(np.searchsorted(edges, 0.5 + np.arange(50_000) * 1e-13))
     assert sizes.max() < 50_000 / runtime.shuffle_width(spark)
 
@@ -140,6 +140,12 @@ def test_scores_are_never_windowed_by_model_alone(spark, tiny_dir):
     assert "Window" not in plan_of(errors.shared_errors(spark, tiny_dir))
 
 
+def test_a_curve_and_its_offsets_share_one_shuffle_of_the_scores(spark, tiny_dir):
+    with session_settings(spark, SHUFFLE_JOINS_ONLY):
+        plan = plan_of(thresholds.precision_recall_curve(spark, tiny_dir))
+    assert "ReusedExchange" in plan and plan.count("FileScan") == 1
+
+
 def fake_session(master: str, folder: str | None):
     chosen = []
     context = SimpleNamespace(
