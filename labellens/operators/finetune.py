@@ -17,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from labellens.functions.expressions import columns
 from labellens.functions.sparse import to_matrix
 from labellens.operators.inference import PooledNetwork
 from labellens.operators.partials import Partials, sum_partials
 from labellens.operators.subwords import SubwordEncoder, with_label_vector, with_token_places
-from labellens.runtime import core_count, fresh_folder
+from labellens.runtime import core_count, fresh_folder, shuffle_width
 from labellens.sources.tables import write_table
 from labellens.spec import LabelSpec
 
@@ -167,16 +168,16 @@ def _with_new_layers(
     )
 
 
-def _encoded_shards(
-    train: DataFrame, encoder: SubwordEncoder, spec: LabelSpec, shard_count: int
-) -> DataFrame:
-    """Encode the rows once and store them by ``shard``, so that each shard is read on its own.
+def _shuffled_shards(encoded: DataFrame, shard_count: int, seed: int) -> DataFrame:
+    """Store the rows by ``shard`` in random order, so that each shard is read on its own.
 
-    Rows are dealt out in turn, which also parts the copies of one text.
+    Every task then sees a fair mix of rows, even if the corpus is sorted by label or by source.
     """
-    encoded = with_label_vector(with_token_places(train, encoder), spec)
-    dealt = encoded.select("*", *columns(shard=f"monotonically_increasing_id() % {shard_count}"))
-    return write_table(dealt, fresh_folder(train.sparkSession, "finetune"), "shards", ["shard"])
+    spark = encoded.sparkSession
+    drawn = encoded.repartition(shuffle_width(spark)).withColumn("draw", F.rand(seed))
+    dealt = drawn.select("*", *columns(shard=f"int(draw * {shard_count})"))
+    ordered = dealt.sortWithinPartitions("shard", "draw")
+    return write_table(ordered, fresh_folder(spark, "finetune"), "shards", ["shard"])
 
 
 def finetune(
@@ -198,7 +199,8 @@ def finetune(
     task_rows = settings.local_steps * settings.batch_size
     tasks = min(ceil(count / task_rows), core_count(train.sparkSession))
     shard_count = min(ceil(count / (tasks * task_rows)), _MAX_SHARDS)
-    shards = _encoded_shards(train.select("comment_text", *truth), encoder, spec, shard_count)
+    encoded = with_token_places(train.select("comment_text", *truth), encoder)
+    shards = _shuffled_shards(with_label_vector(encoded, spec), shard_count, settings.seed)
 
     random = np.random.default_rng(settings.seed)
     base_rates = (np.array(positives) + 0.5) / (count + 1)

@@ -16,6 +16,7 @@ from labellens.functions.expressions import all_of, columns, literal, record, ro
 from labellens.functions.labels import names_where
 from labellens.functions.text import clean_text
 from labellens.sources.corpus import null_if_missing
+from labellens.sources.tables import MAX_FILES_PER_BATCH
 from labellens.spec import LabelSpec
 
 ACCEPTED = "accepted"
@@ -49,7 +50,8 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty ``.csv`` files below a folder as a stream. They must be moved in whole."""
-    return _with_file_id(_csv_files(spark.readStream, folder))
+    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    return _with_file_id(_csv_files(reader, folder))
 
 
 def _fields(line: str) -> str:

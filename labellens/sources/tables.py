@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from labellens.runtime import core_count, fresh_folder
 from labellens.sources.files import is_folder
 
+# A backlog is worked off in batches of this many files, so that a stop repeats little work.
+MAX_FILES_PER_BATCH = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies; it may be one file or a folder of them."""
@@ -36,12 +39,11 @@ def staged(df: DataFrame) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, max_files_per_batch: int | None = None
+    spark: SparkSession, path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Read a Parquet file, or a folder that files keep arriving in, as a stream."""
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # The file source takes only folders and patterns, so a single file is named by a pattern.
     return reader.parquet(path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 

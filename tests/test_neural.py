@@ -215,3 +215,10 @@ def test_finetuning_learns_and_saves_what_it_scored(spark, data_root, tmp_path,
     written = [[float(line[f"prob_{label}"]) for label in LABELS] for line in lines]
     logits = saved_logits(saved, [line["comment_text"] for line in lines])
     np.testing.assert_allclose(written, brute_force.sigmoid(logits), atol=1e-9)
+
+
+def test_finetuning_does_not_depend_on_the_order_of_the_corpus(spark, small_dir, tmp_path):
+    toxic_first = read_table(spark, small_dir, "labelled_comments").sort("toxic", ascending=False)
+    pretrained = load_encoder(spark, small_dir)
+    overall = jobs.run_neural_finetune(toxic_first, *pretrained, str(tmp_path), TOXIC_COMMENTS)
+    assert overall.first().micro_f1 > 0.6
