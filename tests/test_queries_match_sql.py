@@ -1,7 +1,9 @@
-"""Every query that SQL can state gives that SQL's result, on ordinary and on awkward tables."""
+"""Every query that SQL can state gives that SQL's result, on ordinary, awkward and empty tables."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from labellens.queries import (
@@ -22,6 +24,7 @@ from labellens.queries import (
     thresholds,
     thresholds_sql,
 )
+from labellens.runtime import concurrently
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -98,23 +101,14 @@ STATEMENTS = {
 
 NEED_A_VOCABULARY = (linear.fit_vocabulary, linear.tfidf_transform, linear.dataset_shape)
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
-
-@each_query
-def test_on_ordinary_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), STATEMENTS[query], small_dir)
-
-
-@each_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query(spark, small_dir, awkward_dir, empty_dir, query):
+    def check(data_dir: str) -> None:
+        if data_dir == empty_dir and query in NEED_A_VOCABULARY:
+            with pytest.raises(ValueError, match="vocabulary"):
+                query(spark, data_dir)
+        else:
+            assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    if query in NEED_A_VOCABULARY:
-        with pytest.raises(ValueError, match="vocabulary"):
-            query(spark, empty_dir)
-    else:
-        assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+    concurrently(spark, *(partial(check, folder) for folder in (small_dir, awkward_dir, empty_dir)))
