@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from labellens.functions.expressions import columns, literal
+from labellens.functions.expressions import columns, literal, quoted
 from labellens.functions.numeric import quality, share
 from labellens.operators import score_counts
 from labellens.operators.metrics import BY_MODEL
@@ -54,16 +54,19 @@ def roc_auc(
         score: The prefix of the columns to rank.
         pooled: Add a row labelled ``micro`` that ranks the cells of all labels together.
     """
-    cells = score_counts.label_scores(scored, spec, by, score)
+    keys = [*by, "label_index"]
+    points = score_counts.score_points(score_counts.label_scores(scored, spec, by, score), keys)
     if pooled:
-        cells = score_counts.with_pool(cells, spec)
+        points = score_counts.with_pool(points, spec)
     edges = score_counts.row_band_edges(scored, spec, score)
-    points, band = score_counts.banded_points(cells, [*by, "label_index"], edges)
-    pairs_won = "sum(negatives * (positives_above + positives / 2))"
+    banded, band = score_counts.with_bands(points, keys, edges)
+    # Range frames take in equal scores, which the pool may hold once per label.
+    in_band = f"sum(positives) OVER (PARTITION BY {quoted(band)} ORDER BY score DESC RANGE"
+    beaten_by = f"{in_band} UNBOUNDED PRECEDING) - {in_band} CURRENT ROW) / 2"
     bands = (
-        points.select("*", *columns(**counts_above(band, "score")))
+        banded.select("*", *columns(beaten_by=beaten_by))
         .groupBy(*band)
-        .agg(*columns(**CLASS_SUMS, pairs_won=pairs_won))
+        .agg(*columns(**CLASS_SUMS, pairs_won="sum(negatives * beaten_by)"))
     )
     return _auc_of_ranges(bands, spec, by, "band")
 

@@ -86,21 +86,21 @@ def row_band_edges(scored: DataFrame, spec: LabelSpec, score: str = "prob") -> l
     return band_edges(scored.select(columns(score=picked)))
 
 
-def _points(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def score_points(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct score. However large a tie, it leaves each task as one row."""
     return cells.groupBy(*keys, "score").agg(*columns(**CLASS_SUMS))
 
 
-def banded_points(
-    cells: DataFrame, keys: Sequence[str], edges: Sequence[float]
+def with_bands(
+    points: DataFrame, keys: Sequence[str], edges: Sequence[float]
 ) -> tuple[DataFrame, list[str]]:
-    """One row per distinct score with its ``band``, and the columns that identify a band."""
+    """The points with their ``band``, and the columns that identify a band."""
     bucketizer = Bucketizer(splits=[-inf, *edges, inf], inputCol="score", outputCol="bucket")
     # A band that cannot be null needs no null filter, so all uses of the points share one shuffle.
     band = "coalesce(int(bucket), 0)"
     # Sorting is quickest when the first key, which Spark keeps beside each row, tells rows apart.
     identity = columns(band_hash=f"xxhash64({band}, {quoted(keys)})", band=band)
-    banded = bucketizer.transform(_points(cells, keys)).select("*", *identity)
+    banded = bucketizer.transform(points).select("*", *identity)
     return banded, ["band_hash", "band", *keys]
 
 
@@ -112,14 +112,14 @@ def running_counts(cells: DataFrame, keys: Sequence[str], edges: Sequence[float]
     tp, fp = "positives_above + positives", "negatives_above + negatives"
     overall = {"group_positives": over_group("sum(positives)", keys)}
     if edges:
-        points, band = banded_points(cells, keys, edges)
+        points, band = with_bands(score_points(cells, keys), keys, edges)
         totals = points.groupBy(*band).agg(*columns(**CLASS_SUMS))
         offsets = totals.select(*band, *columns(**overall, **counts_above(keys, "band", "band_")))
         ranked = points.select("*", *columns(**counts_above(band, "score"))).join(offsets, band)
         tp, fp = f"band_positives_above + {tp}", f"band_negatives_above + {fp}"
     else:
         windows = columns(**overall, **counts_above(keys, "score"))
-        ranked = _points(cells, keys).select("*", *windows)
+        ranked = score_points(cells, keys).select("*", *windows)
     return ranked.select(*keys, "score", *columns(tp=tp, fp=fp, fn=f"group_positives - ({tp})"))
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, models
 
 from labellens.functions.expressions import columns
 from labellens.spec import LabelSpec
@@ -19,7 +19,12 @@ from labellens.spec import LabelSpec
 PAD, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 
 MAX_LENGTH = 128
-MAX_WORD_CHARACTERS = 100
+MAX_WORD_LENGTH = 100
+
+# Characters that are a word of their own: punctuation, ASCII symbols and CJK ideographs.
+_STANDS_ALONE = (
+    r"[\p{P}[:punct:]\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,24 +53,22 @@ class SubwordEncoder:
     def load(self) -> Callable[[pa.Array], pa.ListArray]:
         """Build the tokenizer, once per task. It maps clean texts to unpadded places in ``tokens``.
 
-        No piece spans a space, so each different space-separated chunk of a batch is cut up only
-        once. Word frequencies being what they are, that spares most of the work.
+        No word spans a space, so each different chunk between spaces is split into words only once
+        per batch, and each different word into pieces only once. That spares most of the work.
         """
         places = {token: place for place, token in enumerate(self.tokens)}
-        pieces = models.WordPiece(
-            places, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_CHARACTERS
+        tokenizer = Tokenizer(
+            models.WordPiece(places, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_LENGTH)
         )
-        tokenizer = Tokenizer(pieces)
-        tokenizer.normalizer = normalizers.BertNormalizer(lowercase=True)
-        tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+
+        def pieces(words: pa.Array) -> pa.ListArray:
+            cut = tokenizer.encode(words.to_pylist(), is_pretokenized=True)
+            bounds = np.searchsorted(cut.word_ids, np.arange(len(words) + 1))
+            return _lists(bounds, np.array(cut.ids, np.int32))
 
         def encode(texts: pa.Array) -> pa.ListArray:
             chunks = pc.split_pattern(texts, " ")
-            distinct = chunks.flatten().dictionary_encode()
-            cut = tokenizer.encode(distinct.dictionary.to_pylist(), is_pretokenized=True)
-            bounds = np.searchsorted(cut.word_ids, np.arange(len(distinct.dictionary) + 1))
-            per_chunk = _lists(bounds, np.array(cut.ids, np.int32)).take(distinct.indices)
-            per_text = _lists(per_chunk.offsets.to_numpy()[chunks.offsets], per_chunk.values)
+            per_text = _flat_map(chunks, lambda distinct: _flat_map(_words(distinct), pieces))
             kept = pc.list_slice(per_text, 0, self.max_length - 2)
             return _enclose(kept, places[START], places[END])
 
@@ -83,6 +86,21 @@ def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Lower-case words without control characters or accents; some may be empty."""
+    visible = pc.replace_substring_regex(texts, r"[\p{Cc}\p{Cf}]", "")
+    decomposed = pc.utf8_normalize(pc.utf8_lower(visible), "NFD")
+    bare = pc.replace_substring_regex(decomposed, r"\p{Mn}", "")
+    return pc.split_pattern(pc.replace_substring_regex(bare, _STANDS_ALONE, r" \0 "), " ")
+
+
+def _flat_map(lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Replace each element by its expansion, which is computed once per distinct element."""
+    distinct = lists.flatten().dictionary_encode()
+    expanded = expand(distinct.dictionary).take(distinct.indices)
+    return _lists(expanded.offsets.to_numpy()[lists.offsets], expanded.values)
+
+
 def _enclose(sequences: pa.ListArray, first: int, last: int) -> pa.ListArray:
     """Put one value before and one after each list."""
     offsets = sequences.offsets.to_numpy()

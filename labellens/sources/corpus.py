@@ -8,7 +8,7 @@ from labellens.functions.expressions import columns, listing
 from labellens.operators.prepare import require_columns
 from labellens.runtime import shuffle_width
 from labellens.sources.files import matches
-from labellens.sources.reports import LINE_END, read_csv, write_csv
+from labellens.sources.reports import LINE_END, read_csv, report_path, write_csv
 from labellens.sources.tables import spread, staged
 from labellens.spec import LabelSpec
 
@@ -63,9 +63,10 @@ def read_corpus(spark: SparkSession, path: str, spec: LabelSpec) -> DataFrame:
     return spread(spark.read.parquet(path))
 
 
-def export_corpus(corpus: DataFrame, path: str, spec: LabelSpec) -> DataFrame:
-    """Write every corpus row as CSV and return what the files hold, in the corpus's own types."""
+def export_corpus(corpus: DataFrame, output: str, spec: LabelSpec) -> DataFrame:
+    """Write every row to ``corpus.csv`` and return what its files hold, in the corpus's types."""
     corpus = require_columns(corpus, spec.required).select(*spec.required)
+    path = report_path(output, "corpus")
     write_csv(corpus, path)
     typed = {name: f"cast(`{name}` AS {dtype})" for name, dtype in corpus.dtypes}
     return read_corpus_csv(corpus.sparkSession, path, spec, LINE_END).select(columns(**typed))

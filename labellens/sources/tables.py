@@ -52,9 +52,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work; leave a large one as it is.
 
     A few row groups give a few busy tasks, however much work their texts hold. Only a scan that
-    would leave cores idle is shuffled, so the cost does not grow with the data.
+    would leave a quarter of the cores idle is shuffled, so the cost does not grow with the data.
     """
     cores, busy = core_count(scan.sparkSession), scan.rdd.getNumPartitions()
     if cores <= busy < 2 * cores:
         busy = scan.selectExpr("spark_partition_id()").distinct().count()
-    return scan.repartition(cores) if busy < cores else scan
+    return scan.repartition(cores) if busy <= 0.75 * cores else scan

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+from unicodedata import category
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from labellens import TOXIC_COMMENTS
@@ -222,3 +226,12 @@ def test_finetuning_does_not_depend_on_the_order_of_the_corpus(spark, small_dir,
     pretrained = load_encoder(spark, small_dir)
     overall = jobs.run_neural_finetune(toxic_first, *pretrained, str(tmp_path), TOXIC_COMMENTS)
     assert overall.first().micro_f1 > 0.6
+
+
+def test_every_assigned_character_is_dropped_kept_or_split_off_by_its_category():
+    unusable = ("Cn", "Cs", "Co")
+    characters = map(chr, range(sys.maxunicode + 1))
+    texts = [f"a{c}a" for c in characters if not (c.isspace() or category(c) in unusable)]
+    input_ids, mask = ENCODER.padded(ENCODER.load()(pa.array(texts)))
+    for text, ids, length in zip(texts, input_ids.tolist(), mask.sum(axis=1)):
+        assert ids[:length] == brute_force.subword_ids(text, TOKENS), ascii(text)

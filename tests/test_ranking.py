@@ -120,3 +120,28 @@ def test_auc_survives_a_rising_change_of_scores(spark):
     scored = frame(spark, [(a, float(b), a, 2.0**b) for a, b in zip(y, scores)], SCHEMA)
     first, second = ranking.roc_auc(scored.repartition(7), SPEC, by=()).collect()
     assert first.roc_auc == second.roc_auc
+
+
+def test_hundreds_of_small_models_with_scores_at_every_edge(spark):
+    random = np.random.default_rng(4)
+    marks = np.array([0.0, 0.005, 0.01, 0.3, 0.5, 0.99, 0.995, 1.0])
+    values = np.clip(marks[:, None] + [-1e-5, -1e-16, 0, 1e-16, 1e-5], 0, 1).ravel()
+    models = {}
+    for number in range(400):
+        size, own_values = random.integers(1, 25), random.choice(values, random.integers(1, 12))
+        models[str(number)] = random.integers(2, size=size), random.choice(own_values, size)
+    rows = [
+        (model, truth, score, 1 - truth, score)
+        for model, (y, scores) in models.items()
+        for truth, score in zip(y.tolist(), scores.tolist())
+    ]
+    scored = frame(spark, rows, f"model string, {SCHEMA}")
+    report = keyed(threshold_report(scored, SPEC), "model", "label")
+    auc = keyed(ranking.roc_auc(scored, SPEC, pooled=True), "model", "label")
+    for model, (y, scores) in models.items():
+        row, best = report[model, "a"], brute_force.best_threshold(y, scores)
+        assert row.selected_threshold == best
+        assert row.tuned_f1 == brute_force.f1(y, scores >= best)
+        assert row.default_f1 == brute_force.f1(y, scores >= 0.5)
+        assert auc[model, "a"].roc_auc == pytest.approx(brute_force.auc(y, scores))
+        assert auc[model, "micro"].roc_auc == 0.5
