@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labellens.llm import main_text, pieces, repeats
+from labellens.llm import (
+    decontamination,
+    jaccard,
+    lattice,
+    main_text,
+    pieces,
+    quality,
+    repeats,
+    suffix_tree,
+    toxicity,
+)
 from labellens.sources.tables import read_table, spread
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -17,11 +27,51 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
 def default_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
     """The 32,000 pieces in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return pieces.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it is kept."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    return quality.classify_quality(_documents(spark, data_dir), trusted)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other names and figures."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contamination(_documents(spark, data_dir), benchmark)
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.98, and its group of near copies."""
+    return lattice.near_copies(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. A quarter of the labels is held out for evaluation."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(4))
+    return toxicity.score_toxicity(_documents(spark, data_dir), labels).select(
+        "doc_id",
+        _held_out(4).alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.3D) AS predicted"),
+        "toxic_log_likelihood",
+        "ordinary_log_likelihood",
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: 85% of the 4-word shingles in common make a link."""
+    settings = jaccard.JaccardSettings(width=4, threshold=0.85)
+    return jaccard.similar_groups(_documents(spark, data_dir), settings)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated windows of 35, and a digest of the others."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
@@ -34,6 +84,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of six sevenths of the corpus."""
+    scores = suffix_tree.score_texts(_documents(spark, data_dir), ~_held_out(7))
+    return scores.select("doc_id", _held_out(7).alias("held_out"), *scores.columns[1:])
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
     vocabulary = default_vocabulary()
