@@ -37,7 +37,7 @@ LAYOUT = "#layout"
 # The share of tokens assumed to be content before any page is seen, and how many tokens that is worth.
 _PRIOR_BY_ZONE = {INSIDE: 0.999, OUTSIDE: 0.001}
 _PRIOR_BY_KIND = {
-    **dict.fromkeys(INLINE_TAGS | PROSE_TAGS, 0.9),
+    **dict.fromkeys(INLINE_TAGS | PROSE_TAGS, 0.95),
     **{TEXT: 0.9, LINK_TEXT: 0.2, "a": 0.7, FURNITURE: 0.3, LAYOUT: 0.3},
 }
 _PRIOR_TOKENS = 20
