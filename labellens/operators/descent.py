@@ -24,6 +24,10 @@ _LOSS_RESOLUTION = 1e-13
 _USUAL_STEPS = 30
 
 
+class ConvergenceError(RuntimeError):
+    """A fit ended before it had reached its tolerance."""
+
+
 class Evaluation(NamedTuple):
     """The objective at one point. A row's curvature is ``weight * p * (1 - p)``.
 
@@ -107,8 +111,9 @@ class Descent:
             rise = found.loss - self._current.loss
             if rise > _SUFFICIENT_DECREASE * slope + _LOSS_RESOLUTION * found.loss:
                 self._stride *= np.clip(-slope / (2 * (rise - slope)), 0.1, 0.5)
+                if self._stride < _SHORTEST_STRIDE:
+                    raise ConvergenceError("No step along the search direction lowers the loss")
                 self.trial = self._point + self._stride * self._direction
-                self.converged = self._stride < _SHORTEST_STRIDE
                 return
             move, change = self.trial - self._point, found.gradient - self._current.gradient
             if (bend := dot(move, change)) > 0:

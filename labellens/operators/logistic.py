@@ -10,7 +10,6 @@ variant that has not yet converged.
 from __future__ import annotations
 
 import logging
-import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, inf, log
@@ -29,21 +28,17 @@ from labellens.operators.blocks import (
     pack_blocks,
     unpack_blocks,
 )
-from labellens.operators.descent import Descent, Evaluation, dot
+from labellens.operators.descent import ConvergenceError, Descent, Evaluation, dot
 from labellens.operators.features import Features
 from labellens.operators.partials import Partials, sum_partials
 from labellens.operators.relational import aggregated_rows
 from labellens.operators.scoring import LinearModel
-from labellens.runtime import cached, concurrently, core_count
+from labellens.runtime import cached, concurrently, shuffle_width
 from labellens.spec import LabelSpec
 
 # Each task returns a whole gradient, which is not worth it for fewer feature entries than this.
 _MIN_TASK_ENTRIES = 400_000
 
-# With fewer rows than this, two nearly equal scores changing places would show in the AUC. Their
-# passes are cheap, so the tolerance tightens with the square of the shortfall.
-_FEW_ROWS = 10_000
-
 _logger = logging.getLogger(__name__)
 
 
@@ -53,13 +48,14 @@ class SolverSettings:
 
     Attributes:
         c: The weight of the data against the penalty; lower values regularise more.
-        max_passes: Stop after this many passes, with a warning.
+        max_passes: Fail if this many passes do not suffice.
         tolerance: Stop once the objective is estimated to be within this share of its minimum.
+            The rule is the same for any number of rows.
     """
 
     c: float = 1.0
     max_passes: int = 1_000
-    tolerance: float = 1e-7
+    tolerance: float = 1e-9
 
 
 class _Problem(NamedTuple):
@@ -124,7 +120,7 @@ class _TrainingSet:
             lambda: most_repeated(blocks, width),
         )
         worthwhile = ceil((self.totals.entry_count + 1) / _MIN_TASK_ENTRIES)
-        self._tasks = min(worthwhile, core_count(blocks.sparkSession))
+        self._tasks = min(worthwhile, shuffle_width(blocks.sparkSession))
 
     def evaluate(self, searches: Mapping[_Problem, Descent]) -> Iterator[Evaluation]:
         """One pass: the penalised objective of each problem at its search's trial point."""
@@ -169,7 +165,7 @@ class _TrainingSet:
                 search.advance(found)
             active = {problem: search for problem, search in active.items() if not search.converged}
         if active:
-            warnings.warn(f"Some classifiers had not converged after {passes} passes", stacklevel=3)
+            raise ConvergenceError(f"Some classifiers had not converged after {passes} passes")
 
 
 def fit_classifiers(
@@ -186,6 +182,7 @@ def fit_classifiers(
 
     Raises:
         ValueError: If there are no training rows.
+        ConvergenceError: If a classifier does not reach the tolerance.
     """
     points = np.zeros((len(balanced), len(spec.labels), features.width + 1))
     with cached(pack_blocks(train, features, spec)) as blocks:
@@ -193,8 +190,7 @@ def fit_classifiers(
         _, count, positives = training_set.totals
         if not count:
             raise ValueError("There are no training rows")
-        tolerance = settings.tolerance * min(count / _FEW_ROWS, 1) ** 2
-        problems, searches = {}, {}
+        problems, searches, repeated = {}, {}, training_set.repeated.vectors
         for variant, index in np.ndindex(points.shape[:2]):
             start, sizes = points[variant, index], (count - positives[index], positives[index])
             if 0 in sizes:
@@ -204,7 +200,7 @@ def fit_classifiers(
             start[-1] = log(weights[1] * sizes[1] / (weights[0] * sizes[0]))
             problem = _Problem(index, *(settings.c * weight for weight in weights))
             problems[variant, index] = problem
-            searches[problem] = Descent(start.copy(), training_set.repeated.vectors, tolerance)
+            searches[problem] = Descent(start.copy(), repeated, settings.tolerance)
         training_set.minimise(searches, settings.max_passes)
     for place, problem in problems.items():
         points[place] = searches[problem].trial

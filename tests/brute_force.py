@@ -79,6 +79,20 @@ def optimum(x: np.ndarray, y: np.ndarray, balanced: bool = False, c: float = 1.0
     raise AssertionError("Newton's method did not converge")
 
 
+def optimum_of_many_rows(x: np.ndarray, y: np.ndarray, balanced: bool) -> np.ndarray:
+    """The same by Newton's method on the coefficients, which suits more rows than features."""
+    rows, weights = np.column_stack([x, np.ones(len(x))]), row_weights(y, balanced)
+    point = np.zeros(rows.shape[1])
+    for _ in range(60):
+        p = sigmoid(rows @ point)
+        hessian = np.eye(len(point)) + rows.T * (weights * p * (1 - p)) @ rows
+        step = np.linalg.solve(hessian, point + rows.T @ (weights * (p - y)))
+        point -= step
+        if np.abs(step).max() < 1e-7:
+            return point
+    raise AssertionError("Newton's method did not converge")
+
+
 def auc(y: np.ndarray, scores: np.ndarray) -> float | None:
     """Compare every true row with every other row."""
     gaps = scores[y == 1][:, None] - scores[y != 1][None, :]

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import warnings
-
 import numpy as np
 import pytest
 
 from labellens import TOXIC_COMMENTS, LabelSpec
+from labellens.operators.descent import ConvergenceError, Descent, Evaluation
 from labellens.operators.features import Embedding
 from labellens.operators.logistic import SolverSettings, fit_classifiers
 from labellens.operators.partials import sum_partials
 from labellens.operators.scoring import LinearModel, score
+from labellens.operators.vocabulary import TermSettings
 from labellens.plans import training
 from labellens.queries import linear, neural
+from labellens.queries.inputs import text_corpus
 from labellens.sources.models import load_text_model
 from labellens.sources.tables import read_table
 from tests import brute_force
@@ -190,8 +191,7 @@ def test_a_much_repeated_text_costs_neither_passes_nor_accuracy(spark, tiny_dir,
     comments = read_table(spark, folder, "labelled_comments").repartition(3)
     settings = training.TrainingSettings(solver=SolverSettings(max_passes=15))
     examples = training.split_examples(comments, TOXIC_COMMENTS)
-    with warnings.catch_warnings(action="error", category=UserWarning):
-        trained = training.train_models(examples, TOXIC_COMMENTS, settings=settings)
+    trained = training.train_models(examples, TOXIC_COMMENTS, settings=settings)
     scored = trained.score_validation().collect()
     texts = [row.comment_text for row in scored]
     exact = brute_force.text_probabilities(corpus_of(folder).part("train"), texts)
@@ -199,6 +199,29 @@ def test_a_much_repeated_text_costs_neither_passes_nor_accuracy(spark, tiny_dir,
     assert np.abs(found - exact).max() < SLACK
 
 
+@pytest.mark.parametrize("balanced", [False, True])
+def test_the_default_stopping_rule_holds_on_many_rows(spark, data_root, balanced):
+    data_dir, terms = str(data_root / "sf0.1"), TermSettings(max_features=400)
+    train = corpus_of(data_dir).part("train")
+    assert len(train.ids) > 15_000
+    x = brute_force.tfidf_matrix(train.inputs, brute_force.fit_idf(train.inputs, 400))
+    examples = training.split_examples(text_corpus(spark, data_dir), TOXIC_COMMENTS)
+    name = "class_weight_balanced" if balanced else "baseline"
+    settings = training.TrainingSettings(terms=terms)
+    model = training.train_models(examples, TOXIC_COMMENTS, [name], settings).models[name]
+    for y, weights, intercept in zip(train.truth.T, model.coefficients, model.intercepts):
+        exact = brute_force.probabilities(x, brute_force.optimum_of_many_rows(x, y, balanced))
+        assert np.abs(brute_force.sigmoid(x @ weights + intercept) - exact).max() < SLACK
+
+
+def test_a_search_that_cannot_lower_the_loss_is_an_error():
+    search, uphill = Descent(np.zeros(2), np.zeros((0, 1)), 1e-9), np.ones(2)
+    search.advance(Evaluation(1.0, uphill, np.zeros(0), 1.0, None))
+    with pytest.raises(ConvergenceError, match="lowers the loss"):
+        for _ in range(50):
+            search.advance(Evaluation(2.0, uphill, np.zeros(0), 1.0, None))
+
+
 class TestDenseRows:
     spec = LabelSpec(("noisy", "separable", "never", "always"))
 
@@ -243,8 +266,8 @@ class TestDenseRows:
         (disturbed,) = fit_classifiers(data[2], Embedding(8), self.spec)
         np.testing.assert_allclose(disturbed.coefficients, undisturbed.coefficients, atol=1e-9)
 
-    def test_too_few_passes_give_a_warning(self, data):
-        with pytest.warns(UserWarning, match="not converged after 2 passes"):
+    def test_too_few_passes_are_an_error(self, data):
+        with pytest.raises(ConvergenceError, match="not converged after 2 passes"):
             fit_classifiers(data[2], Embedding(8), self.spec, settings=SolverSettings(max_passes=2))
 
     def test_no_rows_is_an_error(self, data):
