@@ -1,8 +1,10 @@
 """Fine-tune a pretrained subword encoder, with one independent output per label.
 
 Training is data-parallel local SGD (McDonald et al. 2010; Stich 2019). The encoded rows are dealt
-into shards. For each shard, every task takes AdamW steps on its own rows from the same weights,
-and the tasks' weights are averaged. A lost task simply repeats its steps.
+into shards. For each shard, every worker takes AdamW steps on its own rows from the same weights,
+and the workers' weights are averaged. A row's shard, worker and turn follow from a hash of the seed
+and its content, so the result depends on the settings and the rows alone, and a lost task simply
+repeats its steps.
 """
 
 from __future__ import annotations
@@ -24,11 +26,11 @@ from labellens.functions.sparse import to_matrix
 from labellens.operators.inference import PooledNetwork
 from labellens.operators.partials import Partials, sum_partials
 from labellens.operators.subwords import SubwordEncoder, with_label_vector, with_token_places
-from labellens.runtime import core_count, fresh_folder, shuffle_width
-from labellens.sources.tables import write_table
+from labellens.runtime import shuffle_width
+from labellens.sources.workspace import workspace
 from labellens.spec import LabelSpec
 
-_MAX_SHARDS = 64
+_COPIES_PER_RUN = 10_000
 _TOTALS = -1
 
 # Adam's decay rates for the mean and the square of the gradient, and its guard against zero.
@@ -44,19 +46,22 @@ class FinetuneSettings:
     Attributes:
         epochs: Passes over the training rows.
         learning_rate: The step size at the start; it falls evenly to zero.
-        batch_size: Rows per step in each task.
+        batch_size: Rows per step in each worker.
         weight_decay: AdamW's decoupled decay; biases are exempt.
         hidden_units: The width of the new layer between encoder and outputs.
-        local_steps: About how many steps a task takes before the weights are averaged.
+        workers: The tasks that train side by side. Each takes that share of the steps, so raise it
+            with the corpus: a worker gets through some thousands of rows per second.
+        averagings: How often per epoch the workers' weights are averaged.
         seed: Fixes the new layers' first weights and the order of the rows.
     """
 
     epochs: int = 2
     learning_rate: float = 0.03
-    batch_size: int = 16
+    batch_size: int = 8
     weight_decay: float = 0.01
     hidden_units: int = 128
-    local_steps: int = 500
+    workers: int = 4
+    averagings: int = 2
     seed: int = 42
 
 
@@ -116,36 +121,40 @@ class _FallingRate(NamedTuple):
         return self.first + (self.last - self.first) * min(step, self.steps - 1) / self.steps
 
 
+def _steps(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in groups of ``size``, wherever the batches happen to end."""
+    left: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*left, batch])
+        *full, last = (rows.slice(first, size) for first in range(0, len(rows), size))
+        yield from full
+        left = [last]
+    yield from left
+
+
 def _train_shard(
-    shard: DataFrame,
-    tasks: int,
-    start: PooledNetwork,
-    rate: _FallingRate,
-    settings: FinetuneSettings,
-    seed: int,
+    shard: DataFrame, start: PooledNetwork, rate: _FallingRate, settings: FinetuneSettings, seed: int
 ) -> PooledNetwork:
-    """The average of the tasks' networks, weighted by their rows."""
+    """The average of the workers' networks, weighted by their rows."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Partials:
         network = PooledNetwork(*(part.copy() for part in start))
-        optimiser = _AdamW(network, settings.weight_decay)
-        random, seen, total_loss = np.random.default_rng(seed), 0, 0.0
-        for batch in batches:
-            shuffled = batch.take(random.permutation(len(batch)))
-            for first in range(0, len(batch), settings.batch_size):
-                step = shuffled.slice(first, settings.batch_size)
-                loss, held, gradient = gradients(
-                    network,
-                    step["places"].flatten().to_numpy(),
-                    step["places"].value_lengths().to_numpy(),
-                    to_matrix(step["labels"], len(network.output_bias)),
-                )
-                optimiser.step(held, gradient, rate.at(optimiser.steps))
-                seen, total_loss = seen + len(step), total_loss + loss
+        optimiser, seen, total_loss = _AdamW(network, settings.weight_decay), 0, 0.0
+        for step in _steps(batches, settings.batch_size):
+            loss, held, gradient = gradients(
+                network,
+                step["places"].flatten().to_numpy(),
+                step["places"].value_lengths().to_numpy(),
+                to_matrix(step["labels"], len(network.output_bias)),
+            )
+            optimiser.step(held, gradient, rate.at(optimiser.steps))
+            seen, total_loss = seen + len(step), total_loss + loss
         weighted = {key: seen * part.ravel() for key, part in enumerate(network)}
         return {**weighted, _TOTALS: np.array([seen, total_loss])}
 
-    sums = sum_partials(shard, tasks, train)
+    turn = F.xxhash64("draw", F.lit(seed))
+    dealt = shard.repartitionById(settings.workers, F.pmod(turn, settings.workers).cast("int"))
+    sums = sum_partials(dealt.sortWithinPartitions(turn), settings.workers, train)
     seen, total_loss = sums.get(_TOTALS, (0, 0))
     if not seen:
         return start
@@ -168,16 +177,20 @@ def _with_new_layers(
     )
 
 
-def _shuffled_shards(encoded: DataFrame, shard_count: int, seed: int) -> DataFrame:
-    """Store the rows by ``shard`` in random order, so that each shard is read on its own.
+def _with_shards(encoded: DataFrame, settings: FinetuneSettings) -> DataFrame:
+    """Give each row a ``draw`` that looks random but depends only on the rows, and its ``shard``.
 
-    Every task then sees a fair mix of rows, even if the corpus is sorted by label or by source.
+    Equal rows are counted and then numbered in runs, so they get different draws without ever
+    meeting in one task.
     """
-    spark = encoded.sparkSession
-    drawn = encoded.repartition(shuffle_width(spark)).withColumn("draw", F.rand(seed))
-    dealt = drawn.select("*", *columns(shard=f"int(draw * {shard_count})"))
-    ordered = dealt.sortWithinPartitions("shard", "draw")
-    return write_table(ordered, fresh_folder(spark, "finetune"), "shards", ["shard"])
+    counted = encoded.groupBy("places", "labels").count()
+    runs = counted.select("*", *columns(first=f"explode(sequence(1, count, {_COPIES_PER_RUN}))"))
+    runs = runs.repartition(shuffle_width(encoded.sparkSession), "places", "labels", "first")
+    last = f"least(first + {_COPIES_PER_RUN - 1}, count)"
+    copies = runs.select("*", *columns(copy=f"explode(sequence(first, {last}))"))
+    draw = f"xxhash64({settings.seed}L, places, labels, copy)"
+    marks = columns(draw=draw, shard=f"pmod({draw}, {settings.averagings})")
+    return copies.select("places", "labels", *marks)
 
 
 def finetune(
@@ -196,20 +209,17 @@ def finetune(
     count, *positives = train.selectExpr("count(*)", *(f"sum({name})" for name in truth)).first()
     if not count:
         raise ValueError("There are no training rows")
-    task_rows = settings.local_steps * settings.batch_size
-    tasks = min(ceil(count / task_rows), core_count(train.sparkSession))
-    shard_count = min(ceil(count / (tasks * task_rows)), _MAX_SHARDS)
-    encoded = with_token_places(train.select("comment_text", *truth), encoder)
-    shards = _shuffled_shards(with_label_vector(encoded, spec), shard_count, settings.seed)
-
     random = np.random.default_rng(settings.seed)
     base_rates = (np.array(positives) + 0.5) / (count + 1)
     network = _with_new_layers(embeddings, base_rates, settings.hidden_units, random)
-    schedule = [shard for _ in range(settings.epochs) for shard in random.permutation(shard_count)]
-    steps = ceil(count / (shard_count * tasks * settings.batch_size))
+    schedule = [n for _ in range(settings.epochs) for n in random.permutation(settings.averagings)]
+    steps = ceil(count / (settings.averagings * settings.workers * settings.batch_size))
     rates = np.linspace(settings.learning_rate, 0, len(schedule) + 1)
-    for shard, (first, last) in zip(schedule, pairwise(rates)):
-        shard_rows = shards.where(f"shard = {shard}").select("places", "labels")
-        rate, seed = _FallingRate(first, last, steps), int(random.integers(2**32))
-        network = _train_shard(shard_rows, tasks, network, rate, settings, seed)
+
+    encoded = with_label_vector(with_token_places(train.select("comment_text", *truth), encoder), spec)
+    with workspace(train.sparkSession) as work:
+        shards = work.store(_with_shards(encoded, settings), partition_by=["shard"])
+        for shard, (first, last) in zip(schedule, pairwise(rates)):
+            rate, seed = _FallingRate(first, last, steps), int(random.integers(2**31))
+            network = _train_shard(shards.where(f"shard = {shard}"), network, rate, settings, seed)
     return network

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +20,13 @@ class Workspace:
     def __init__(self, folder: str) -> None:
         self._folder = folder
 
-    def new_path(self) -> str:
-        """An unused path inside the workspace."""
-        return f"{self._folder}/{uuid.uuid4().hex}"
-
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``df`` once, free the shuffle files that this took, and return it as stored."""
-        spark, path = df.sparkSession, self.new_path()
+        spark, path = df.sparkSession, f"{self._folder}/{uuid.uuid4().hex}"
         setting = spark.conf.get(_FREE_SHUFFLES)
         spark.conf.set(_FREE_SHUFFLES, "true")
         try:
-            df.write.parquet(path)
+            df.write.parquet(path, partitionBy=list(partition_by) or None)
         finally:
             spark.conf.set(_FREE_SHUFFLES, setting)
         return spark.read.schema(df.schema).parquet(path)

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 
 from labellens import TOXIC_COMMENTS
-from labellens.operators.finetune import FinetuneSettings, gradients
+from labellens.operators.finetune import FinetuneSettings, finetune, gradients
 from labellens.operators.inference import PooledNetwork, batch_infer
 from labellens.operators.subwords import SubwordEncoder, encode_text
 from labellens.plans import neural as jobs
 from labellens.queries import corpus_sql, neural
+from labellens.queries.inputs import text_examples
 from labellens.sources.models import load_encoder, load_network
 from labellens.sources.tables import read_table, spread
 from tests import brute_force
@@ -28,6 +29,7 @@ from tests.support import (
     read_report,
     report_names,
     run_sql,
+    session_settings,
 )
 
 RESULT_NAMES = {
@@ -199,13 +201,12 @@ def test_gradients_agree_with_finite_differences():
 
 
 @pytest.mark.parametrize(
-    "local_steps", [FinetuneSettings.local_steps, 20], ids=["few tasks", "many tasks and shards"]
+    "settings", [FinetuneSettings(), FinetuneSettings(workers=12, averagings=5)], ids=["few", "many"]
 )
-def test_finetuning_learns_and_saves_what_it_scored(spark, data_root, tmp_path, local_steps):
+def test_finetuning_learns_and_saves_what_it_scored(spark, data_root, tmp_path, settings):
     data_dir = str(data_root / "sf0.1")
     comments = spread(read_table(spark, data_dir, "labelled_comments"))
     encoder, pretrained = load_encoder(spark, data_dir)
-    settings = FinetuneSettings(local_steps=local_steps)
     overall = jobs.run_neural_finetune(
         comments, encoder, pretrained, str(tmp_path), TOXIC_COMMENTS, settings
     ).first()
@@ -221,7 +222,21 @@ def test_finetuning_learns_and_saves_what_it_scored(spark, data_root, tmp_path,
     np.testing.assert_allclose(written, brute_force.sigmoid(logits), atol=1e-9)
 
 
-def test_finetuning_does_not_depend_on_the_order_of_the_corpus(spark, small_dir, tmp_path):
+def test_finetuned_weights_do_not_depend_on_layout_or_cores(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("labellens.operators.finetune._COPIES_PER_RUN", 4)
+    train, pretrained = text_examples(spark, tiny_dir), load_encoder(spark, tiny_dir)
+    usual = finetune(train, *pretrained, TOXIC_COMMENTS)
+    layout = {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    with session_settings(spark, layout):
+        other = finetune(train.sort("toxic", "id").coalesce(2), *pretrained, TOXIC_COMMENTS)
+    for ours, theirs in zip(usual, other):
+        np.testing.assert_allclose(ours, theirs, rtol=0, atol=1e-12)
+    reseeded = finetune(train, *pretrained, TOXIC_COMMENTS, FinetuneSettings(seed=1))
+    assert not np.allclose(usual.embeddings, reseeded.embeddings)
+
+
+def test_finetuning_learns_from_a_small_corpus_sorted_by_label(spark, small_dir, tmp_path):
     toxic_first = read_table(spark, small_dir, "labelled_comments").sort("toxic", ascending=False)
     pretrained = load_encoder(spark, small_dir)
     overall = jobs.run_neural_finetune(toxic_first, *pretrained, str(tmp_path), TOXIC_COMMENTS)
