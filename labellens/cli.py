@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labellens.operators import results
 from labellens.operators.alignment import from_logits
+from labellens.operators.descent import ConvergenceError
 from labellens.operators.features import Embedding
 from labellens.operators.finetune import FinetuneSettings
 from labellens.operators.inference import batch_infer
@@ -20,7 +21,7 @@ from labellens.operators.splits import SplitSettings
 from labellens.operators.vocabulary import TermSettings
 from labellens.plans import comparison, evaluation, neural
 from labellens.plans.baseline import run_baseline
-from labellens.plans.ingest import run_corpus_ingest
+from labellens.plans.ingest import run_corpus_ingest, run_folder_ingest
 from labellens.plans.mitigation import run_imbalance_mitigation
 from labellens.plans.profile import run_corpus_profile
 from labellens.plans.study import run_full_study
@@ -28,10 +29,11 @@ from labellens.plans.training import TrainingSettings, run_encoder_head
 from labellens.runtime import build_session
 from labellens.sources import models, result_store
 from labellens.sources.corpus import read_corpus
-from labellens.sources.deliveries import read_delivery_folder, stream_delivery_folder
+from labellens.sources.deliveries import stream_delivery_folder
 from labellens.sources.reports import write_reports
 from labellens.sources.result_files import read_result_files
 from labellens.sources.tables import spread, stream_parquet, write_table
+from labellens.sources.workspace import Workspace, workspace
 from labellens.spec import LINEAR_MODELS, NEURAL, TOXIC_COMMENTS, LabelSpec
 from labellens.streaming.daily_metrics import start_daily_metrics
 from labellens.streaming.flags import start_flagging
@@ -72,11 +74,12 @@ _TRAINING = (*_SPLIT, "--max-features", "--min-df", "--c")
 
 @dataclass(frozen=True)
 class Call:
-    """One invocation: the session, the label set and the parsed options."""
+    """One invocation: the session, the label set, the parsed options and a place to work."""
 
     spark: SparkSession
     spec: LabelSpec
     options: argparse.Namespace
+    work: Workspace
 
     @property
     def output(self) -> str:
@@ -89,7 +92,7 @@ class Call:
 
     def corpus(self) -> DataFrame:
         """The labelled comments."""
-        return read_corpus(self.spark, self.options.corpus, self.spec)
+        return read_corpus(self.spark, self.options.corpus, self.spec, self.work)
 
     def comments(self) -> DataFrame:
         """The comments to score."""
@@ -123,8 +126,10 @@ def _is_parquet(path: str) -> bool:
 def ingest(call: Call) -> None:
     """Validate delivered CSV files and load the accepted ones into a corpus table."""
     path = call.options.deliveries
-    files = call.table(path) if _is_parquet(path) else read_delivery_folder(call.spark, path)
-    run_corpus_ingest(spread(files), call.output, call.spec)
+    if _is_parquet(path):
+        run_corpus_ingest(spread(call.table(path)), call.output, call.spec)
+    else:
+        run_folder_ingest(call.spark, path, call.output, call.spec)
 
 
 def profile(call: Call) -> DataFrame:
@@ -320,9 +325,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         parent=options.parent or known.parent,
         rare=tuple(options.rare or known.rare),
     )
-    result = options.command(Call(spark, spec, options))
-    if result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+    with workspace(spark) as work:
+        result = options.command(Call(spark, spec, options, work))
+        if result is not None:
+            result.show(_SHOWN_ROWS, truncate=False)
 
 
 def main() -> None:
@@ -333,5 +339,5 @@ def main() -> None:
     with build_session() as spark:
         try:
             run(spark, options)
-        except (ValueError, FileNotFoundError) as problem:
+        except (ValueError, FileNotFoundError, ConvergenceError) as problem:
             raise SystemExit(f"labellens: {problem}") from problem

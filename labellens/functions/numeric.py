@@ -6,6 +6,8 @@ from labellens.functions.expressions import all_of, literal
 
 HASH_BITS = 32
 
+_DECIMAL = r"\A\s*([+-]?)(\d+(?:\.\d*)?|\.\d+)(?:[eE]([+-]?\d+))?\s*\z"
+
 
 def share(part: str, whole: str) -> str:
     """``part / whole``, null where the whole is zero."""
@@ -53,6 +55,21 @@ def is_finite_vector(vector: str, size: int) -> str:
     return f"coalesce({all_of(checks)}, false)"
 
 
+def zero_or_one(text: str) -> str:
+    """0 or 1 for a decimal number that is exactly that, such as ``-0`` or ``0.10e1``; else null.
+
+    The digits are compared, since a double would take 0.99999999999999999 for 1 and 1e-400 for 0.
+    """
+    sign, mantissa, exponent = (f"regexp_extract({text}, {literal(_DECIMAL)}, {n})" for n in (1, 2, 3))
+    digits = f"replace({mantissa}, '.')"
+    shortfall = f"instr({digits}, '1') + 1 - instr({mantissa} || '.', '.')"
+    is_one = f"{sign} != '-' AND {shortfall} = if({exponent} = '', 0, try_cast({exponent} AS bigint))"
+    return (
+        f"CASE WHEN {text} IN ('0', '1') THEN int({text}) WHEN {text} RLIKE {literal(_DECIMAL)} THEN "
+        f"CASE replace({digits}, '0') WHEN '' THEN 0 WHEN '1' THEN if({is_one}, 1, NULL) END END"
+    )
+
+
 def split_hash(key: str, salt: str, seed: int) -> str:
     """A uniform 32-bit number that depends only on the key, and that any engine can recompute."""
     salted = f"concat({literal(f'{seed}:{salt}:')}, string({key}))"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DecimalType, IntegralType, StringType
 
 from labellens.functions.expressions import all_of, any_of, columns, listing, total
 from labellens.functions.labels import cardinality_group
+from labellens.functions.numeric import zero_or_one
 from labellens.functions.text import clean_text, sizes
 from labellens.spec import LabelSpec
 
@@ -38,11 +39,13 @@ def validated(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
     complete = complete_rows(corpus, spec)
     offending, as_integer = {}, {}
     for label in spec.labels:
-        if isinstance(corpus.schema[label].dataType, IntegralType):
+        kind = corpus.schema[label].dataType
+        if isinstance(kind, IntegralType):
             offending[label] = f"`{label}` < 0 OR `{label}` > 1"
             as_integer[label] = f"int(`{label}`)"
         else:
-            number = f"try_cast(`{label}` AS double)"
+            is_decimal = isinstance(kind, StringType | DecimalType)
+            number = zero_or_one(f"string(`{label}`)") if is_decimal else f"try_cast(`{label}` AS double)"
             offending[label] = f"NOT ({number} <=> 0D OR {number} <=> 1D)"
             as_integer[label] = f"int({number})"
     examples = {label: f"min(if({test}, `{label}`, NULL))" for label, test in offending.items()}

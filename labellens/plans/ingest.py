@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from labellens.operators.profile import missing_values, row_shapes
 from labellens.runtime import cached, concurrently
@@ -12,21 +12,30 @@ from labellens.sources.tables import write_table
 from labellens.spec import LabelSpec
 
 
+def _load(delivered: deliveries.Deliveries, output: str, spec: LabelSpec) -> DataFrame:
+    reports = {
+        "refused_files": deliveries.refused_files(delivered),
+        "missing_values": missing_values(row_shapes(delivered.records, spec), spec),
+    }
+    corpus, _ = concurrently(
+        delivered.records.sparkSession,
+        lambda: write_table(deliveries.accepted_records(delivered, spec), output, "corpus"),
+        lambda: write_reports(reports, output),
+    )
+    return corpus
+
+
 def run_corpus_ingest(files: DataFrame, output: str, spec: LabelSpec) -> DataFrame:
     """Write and return the ``corpus`` table of the accepted files' complete records.
 
     Also reports the ``refused_files`` with their reasons, and the ``missing_values`` of the files
     that have all columns, counted before incomplete records are dropped.
     """
-    with cached(deliveries.check_deliveries(files, spec)) as checked:
-        shapes = row_shapes(deliveries.delivered_records(checked), spec)
-        reports = {
-            "refused_files": deliveries.refused_files(checked),
-            "missing_values": missing_values(shapes, spec),
-        }
-        corpus, _ = concurrently(
-            files.sparkSession,
-            lambda: write_table(deliveries.accepted_records(checked, spec), output, "corpus"),
-            lambda: write_reports(reports, output),
-        )
-    return corpus
+    with deliveries.delivered_rows(files, spec) as delivered:
+        return _load(delivered, output, spec)
+
+
+def run_folder_ingest(spark: SparkSession, folder: str, output: str, spec: LabelSpec) -> DataFrame:
+    """`run_corpus_ingest` for the ``.csv`` files below a folder, which may be of any size."""
+    with deliveries.delivered_files(spark, [folder], spec) as delivered:
+        return _load(delivered, output, spec)

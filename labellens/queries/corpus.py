@@ -39,7 +39,7 @@ def corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's verdict: absent columns, incomplete records and non-binary labels."""
-    return deliveries.verdicts(deliveries.check_deliveries(_deliveries(spark, data_dir), SPEC))
+    return deliveries.check_deliveries(_deliveries(spark, data_dir), SPEC).verdicts
 
 
 def label_domains(spark: SparkSession, data_dir: str) -> DataFrame:

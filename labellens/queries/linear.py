@@ -19,7 +19,8 @@ from labellens.queries.inputs import NEURAL_RESULTS, SPEC, corpus, text_corpus,
 from labellens.runtime import fresh_folder
 from labellens.sources.models import load_text_model
 from labellens.sources.reports import write_reports
-from labellens.sources.tables import read_table, spread, staged
+from labellens.sources.tables import read_table, spread
+from labellens.sources.workspace import workspace
 from labellens.spec import BALANCED, BASELINE, DEFAULT_THRESHOLD, LabelSpec
 
 RATED_DOCUMENTS = LabelSpec(labels=("quality", "toxic"), id_col="doc_id", text_col="text")
@@ -119,10 +120,11 @@ def other_corpus_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline job on rated documents, which have an integer id and two labels of their own."""
     documents = read_table(spark, data_dir, "documents")
     rated = documents.join(read_table(spark, data_dir, "labels"), RATED_DOCUMENTS.id_col)
-    joined = spread(staged(rated.select(*RATED_DOCUMENTS.required)))
-    trained = run_baseline(joined, fresh_folder(spark, "baseline"), RATED_DOCUMENTS).trained
-    train = trained.examples.where(IN_SPLIT[TRAIN])
-    return training.holdout_scorecard(trained.score_validation(), train, RATED_DOCUMENTS)
+    with workspace(spark) as work:
+        joined = spread(work.store(rated.select(*RATED_DOCUMENTS.required)))
+        trained = run_baseline(joined, fresh_folder(spark, "baseline"), RATED_DOCUMENTS).trained
+        train = trained.examples.where(IN_SPLIT[TRAIN])
+        return training.holdout_scorecard(trained.score_validation(), train, RATED_DOCUMENTS)
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

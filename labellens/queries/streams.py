@@ -14,12 +14,13 @@ from labellens.queries.inputs import (
 )
 from labellens.runtime import fresh_folder
 from labellens.sources.models import load_text_model
-from labellens.sources.tables import read_table, stream_parquet, table_path
+from labellens.sources.tables import stream_parquet, table_path
 from labellens.streaming.batches import BATCH, read_appended
 from labellens.streaming.daily_metrics import DAILY_METRICS, start_daily_metrics
 from labellens.streaming.flags import FLAGS, start_flagging
 from labellens.streaming.ingest import LABEL_DISTRIBUTION, start_corpus_ingest
 from labellens.streaming.partial_misses import PARTIAL_MISSES, start_partial_miss_tracking
+from labellens.streaming.snapshots import read_latest
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +31,7 @@ def stream_corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files as they arrive; returns the corpus's label distribution."""
     output = fresh_folder(spark, "stream_ingest")
     start_corpus_ingest(_stream(spark, data_dir, DELIVERIES), output, SPEC).awaitTermination()
-    return read_table(spark, output, LABEL_DISTRIBUTION)
+    return read_latest(spark, output, LABEL_DISTRIBUTION)
 
 
 def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +46,11 @@ def stream_daily_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = _stream(spark, data_dir, VALIDATION_SCORES)
     output = fresh_folder(spark, "stream_daily")
     start_daily_metrics(scores, output, SPEC).awaitTermination()
-    return read_table(spark, output, DAILY_METRICS)
+    return read_latest(spark, output, DAILY_METRICS)
 
 
 def stream_neural_partial_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rare labels' partial-miss rates, kept current while outputs and reruns arrive."""
     outputs, output = _stream(spark, data_dir, NEURAL_OUTPUTS), fresh_folder(spark, "stream_misses")
     start_partial_miss_tracking(outputs, corpus(spark, data_dir), output, SPEC).awaitTermination()
-    return read_table(spark, output, PARTIAL_MISSES)
+    return read_latest(spark, output, PARTIAL_MISSES)

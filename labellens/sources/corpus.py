@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labellens.functions.expressions import columns, listing
 from labellens.operators.prepare import require_columns
 from labellens.runtime import shuffle_width
+from labellens.sources.csv_files import without_line_ends
 from labellens.sources.files import matches
 from labellens.sources.reports import LINE_END, read_csv, report_path, write_csv
-from labellens.sources.tables import spread, staged
+from labellens.sources.tables import spread
+from labellens.sources.workspace import Workspace
 from labellens.spec import LabelSpec
 
 # Whole fields that spreadsheets and data-frame tools write for a missing value.
@@ -41,25 +44,30 @@ def null_if_missing(field: str) -> str:
     return f"if({field} IN ({listing(MISSING_MARKERS)}), NULL, {field})"
 
 
-def read_corpus_csv(
-    spark: SparkSession, path: str, spec: LabelSpec, line_end: str | None = None
-) -> DataFrame:
+def _required_values(fields: DataFrame, spec: LabelSpec) -> DataFrame:
+    values = {name: null_if_missing(f"`{name}`") for name in spec.required}
+    return require_columns(fields, spec.required).select(columns(**values))
+
+
+def read_corpus_csv(spark: SparkSession, path: str, spec: LabelSpec) -> DataFrame:
     """Read the required columns, by name, from a CSV file or a folder of like-headed ones.
 
     Everything stays text, so ids keep their leading zeros and validation sees a label such as
-    ``0.5`` or ``yes`` as it was written.
+    ``0.5`` or ``yes`` as it was written. Records end in LF or CRLF; quoted line breaks stay as they are.
     """
-    fields = require_columns(read_csv(spark, path, line_end=line_end), spec.required)
-    return fields.select(columns(**{name: null_if_missing(f"`{name}`") for name in spec.required}))
+    lines = read_csv(spark, path, LINE_END)
+    names = [name.removesuffix("\r") for name in lines.columns]
+    fields = [F.col("fields")[place].alias(name) for place, name in enumerate(names)]
+    return _required_values(without_line_ends(lines).select(fields), spec)
 
 
-def read_corpus(spark: SparkSession, path: str, spec: LabelSpec) -> DataFrame:
+def read_corpus(spark: SparkSession, path: str, spec: LabelSpec, work: Workspace) -> DataFrame:
     """Read a corpus as headed CSV if it is a ``.csv`` file or a folder of them, else as Parquet.
 
-    CSV with line breaks in its fields cannot be split, so it is parsed once and staged as Parquet.
+    CSV with line breaks in its fields cannot be split, so it is parsed once and stored in ``work``.
     """
     if path.rstrip("/").lower().endswith((".csv", ".csv.gz")) or matches(spark, f"{path}/*.csv*"):
-        return staged(read_corpus_csv(spark, path, spec).repartition(shuffle_width(spark)))
+        return work.store(read_corpus_csv(spark, path, spec).repartition(shuffle_width(spark)))
     return spread(spark.read.parquet(path))
 
 
@@ -69,4 +77,5 @@ def export_corpus(corpus: DataFrame, output: str, spec: LabelSpec) -> DataFrame:
     path = report_path(output, "corpus")
     write_csv(corpus, path)
     typed = {name: f"cast(`{name}` AS {dtype})" for name, dtype in corpus.dtypes}
-    return read_corpus_csv(corpus.sparkSession, path, spec, LINE_END).select(columns(**typed))
+    written = read_csv(corpus.sparkSession, path, LINE_END)
+    return _required_values(written, spec).select(columns(**typed))

@@ -1,22 +1,30 @@
 """Delivered CSV files, each accepted or refused as a whole.
 
-Deliveries differ in which columns they have and in what order, which Spark's CSV reader cannot
-follow from file to file. So a delivery is one row, ``(file_id, file_name, csv_text)``, and is cut
-into records within that row. Judging a file then needs no shuffle, in batch or in a stream.
+A delivery is either a row ``(file_id, file_name, csv_text)`` of a table, which is cut into records
+within that row and judged without a shuffle, or a file of any size, which Spark's CSV reader
+streams through. Both end as the same verdicts and records.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from labellens.functions.expressions import all_of, columns, literal, record, rows
-from labellens.functions.labels import names_where
+from labellens.functions.labels import Condition, names_where
+from labellens.functions.numeric import zero_or_one
 from labellens.functions.text import clean_text
+from labellens.operators.relational import join_small
+from labellens.runtime import cached
 from labellens.sources.corpus import null_if_missing
-from labellens.sources.tables import MAX_FILES_PER_BATCH
+from labellens.sources.csv_files import ALL_CSV_FILES, read_csv_files
+from labellens.sources.tables import MAX_FILES_PER_BATCH, spread
+from labellens.sources.workspace import workspace
 from labellens.spec import LabelSpec
 
 ACCEPTED = "accepted"
@@ -24,34 +32,22 @@ ACCEPTED = "accepted"
 # A field is quoted runs, then plain text up to a comma, LF or CRLF.
 _FIELD = r'(?:"[^"]*")*+(?:[^,\r\n]+|\r(?!\n))*+'
 _LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_DECIMAL = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _csv_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    return files.select(columns(file_name="input_file_name()", csv_text="string(content)"))
-
-
-def _with_file_id(files: DataFrame) -> DataFrame:
-    return files.select(*columns(file_id="xxhash64(file_name)"), "*")
-
-
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``.csv`` file below a folder as one delivery, with a ``file_id`` made from its path."""
-    files = _csv_files(spark.read, folder)
-    # Spark lists files of no bytes but does not scan them. They are deliveries too, to be refused.
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(files.inputFiles(), "string")}))
-    blank = listed.join(files.select("file_name"), "file_name", "left_anti")
-    return _with_file_id(files.unionByName(blank, allowMissingColumns=True))
+class Deliveries(NamedTuple):
+    """Judged files.
 
+    Attributes:
+        verdicts: One row per file. ``status`` is ``missing_columns``, ``non_binary`` or ``accepted``.
+            Of a file that lacks a column, the records are counted and the other findings are null.
+        records: ``file_id``, ``status`` and the required fields, for the files that have them all.
+    """
 
-def stream_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty ``.csv`` files below a folder as a stream. They must be moved in whole."""
-    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-    return _with_file_id(_csv_files(reader, folder))
+    verdicts: DataFrame
+    records: DataFrame
 
 
 def _fields(line: str) -> str:
@@ -63,90 +59,127 @@ def _fields(line: str) -> str:
     return f"transform({raw}, field -> {unquoted})"
 
 
-def _label_value(field: str) -> str:
-    """``'0'`` or ``'1'`` for any spelling of those numbers; any other value as it was written."""
-    return (
-        f"CASE WHEN {field} IN ('0', '1') THEN {field} "
-        f"WHEN {field} RLIKE {literal(_DECIMAL)} AND try_cast({field} AS double) IN (0D, -0D, 1D) "
-        f"THEN string(int(double({field}))) ELSE {null_if_missing(field)} END"
-    )
+def _value(name: str, field: str, spec: LabelSpec) -> str:
+    """A field as it was written, null if missing, but any spelling of a label's 0 or 1 as that digit."""
+    value = null_if_missing(field)
+    return f"coalesce(string({zero_or_one(field)}), {value})" if name in spec.labels else value
+
 
+def _is_complete(spec: LabelSpec, prefix: str = "") -> str:
+    return all_of(f"{prefix}`{name}` IS NOT NULL" for name in spec.required)
 
-def _with_records(files: DataFrame, spec: LabelSpec) -> DataFrame:
-    """Each file's ``missing_columns``, and its ``records`` cut down to the required fields."""
+
+def _offends(label: str, spec: LabelSpec, prefix: str = "") -> str:
+    return f"{prefix}`{label}` NOT IN ('0', '1') AND {_is_complete(spec, prefix)}"
+
+
+def _findings(count: str, incomplete: str, offends: Condition, spec: LabelSpec) -> dict[str, str]:
+    return {
+        "missing_columns": names_where(lambda name: f"place_{name} IS NULL", spec.required),
+        "record_count": f"bigint({count})",
+        "incomplete_count": f"bigint({incomplete})",
+        "non_binary_labels": names_where(offends, spec.labels),
+    }
+
+
+# A file's verdict, from its findings.
+_VERDICT = {
+    "status": "CASE WHEN missing_columns != '' THEN 'missing_columns' "
+    f"WHEN non_binary_labels != '' THEN 'non_binary' ELSE {literal(ACCEPTED)} END",
+    "missing_columns": "missing_columns",
+    "record_count": "record_count",
+    "incomplete_count": "if(missing_columns = '', incomplete_count, NULL)",
+    "non_binary_labels": "if(missing_columns = '', non_binary_labels, NULL)",
+}
+
+
+def _check_rows(files: DataFrame, spec: LabelSpec) -> DataFrame:
+    """Each row's verdict, and its ``records`` cut down to the required fields."""
     content = f"trim(LEADING {literal(_BYTE_ORDER_MARK)} FROM coalesce(csv_text, ''))"
     lines = f"array_remove(regexp_extract_all({content}, {literal(_LINE)}, 1), '')"
     places = {
-        f"place_{name}": f"int(array_position(header, {literal(name)})) - 1"
-        for name in spec.required
-    }
-    values = {
-        name: (_label_value if name in spec.labels else null_if_missing)(f"get(cut, place_{name})")
+        f"place_{name}": f"int(nullif(array_position(header, {literal(name)}), 0))"
         for name in spec.required
     }
+    values = {name: _value(name, f"try_element_at(cut, place_{name})", spec) for name in spec.required}
     body = f"transform(slice(lines, 2, size(lines)), line -> {_fields('line')})"
+    findings = _findings(
+        "size(records)",
+        f"size(filter(records, entry -> NOT {_is_complete(spec, 'entry.')}))",
+        lambda label: f"exists(records, entry -> {_offends(label, spec, 'entry.')})",
+        spec,
+    )
+    # Filters stop at a generator. Pushed further down, each would cut up the file all over again.
     return (
         files.select("file_id", "file_name", *columns(lines=lines))
         .select("*", *columns(header=_fields("coalesce(get(lines, 0), '')")))
         .select("*", *columns(**places))
-        .select(
-            "file_id",
-            "file_name",
-            *columns(
-                missing_columns=names_where(lambda name: f"place_{name} < 0", spec.required),
-                records=f"transform({body}, cut -> {record(values)})",
-            ),
-        )
+        .select("*", *columns(records=f"transform({body}, cut -> {record(values)})"))
+        .select("file_id", "file_name", "records", *columns(**findings))
+        .select("file_id", "file_name", rows([{**_VERDICT, "records": "records"}]))
     )
 
 
-def check_deliveries(files: DataFrame, spec: LabelSpec) -> DataFrame:
-    """One row per file with its verdict, its ``records`` and, of those, the ``complete`` ones.
+def _unpacked(checked: DataFrame) -> Deliveries:
+    readable = checked.where("missing_columns = ''")
+    return Deliveries(checked.drop("records"), readable.select("file_id", "status", F.inline("records")))
 
-    ``status`` is ``missing_columns``, ``non_binary`` or ``accepted``. A file that lacks a column
-    is not looked into further: its records are counted, and the other findings are null.
-    """
-    is_complete = all_of(f"entry.`{name}` IS NOT NULL" for name in spec.required)
-    readable = "missing_columns = ''"
-    non_binary = names_where(
-        lambda label: f"exists(complete, entry -> entry.`{label}` NOT IN ('0', '1'))", spec.labels
-    )
-    verdict = {
-        "status": f"CASE WHEN NOT {readable} THEN 'missing_columns' "
-        f"WHEN non_binary_labels != '' THEN 'non_binary' ELSE {literal(ACCEPTED)} END",
-        "missing_columns": "missing_columns",
-        "record_count": "bigint(size(records))",
-        "incomplete_count": f"if({readable}, bigint(size(records) - size(complete)), NULL)",
-        "non_binary_labels": "non_binary_labels",
-        "records": f"if({readable}, records, NULL)",
-        "complete": "complete",
-    }
-    complete = f"if({readable}, filter(records, entry -> {is_complete}), NULL)"
-    # Filters stop at a generator. Pushed further down, each would cut up the file all over again.
-    return (
-        _with_records(files, spec)
-        .select("*", *columns(complete=complete))
-        .select("*", *columns(non_binary_labels=f"if({readable}, {non_binary}, NULL)"))
-        .select("file_id", "file_name", rows([verdict]))
-    )
+
+def check_deliveries(files: DataFrame, spec: LabelSpec) -> Deliveries:
+    """Judge a table of deliveries lazily, for a single use of either the verdicts or the records."""
+    return _unpacked(_check_rows(files, spec))
 
 
-def verdicts(checked: DataFrame) -> DataFrame:
-    """The findings of ``check_deliveries`` without the records."""
-    return checked.drop("records", "complete")
+@contextmanager
+def delivered_rows(files: DataFrame, spec: LabelSpec) -> Iterator[Deliveries]:
+    """Judge a table of deliveries once, for any number of uses within the block."""
+    with cached(_check_rows(files, spec)) as checked:
+        yield _unpacked(checked)
 
 
-def refused_files(checked: DataFrame) -> DataFrame:
+@contextmanager
+def delivered_files(spark: SparkSession, paths: Sequence[str], spec: LabelSpec) -> Iterator[Deliveries]:
+    """Judge each ``.csv`` file at or below the paths, under a ``file_id`` made from its own path."""
+    with workspace(spark) as work:
+        files, lines = read_csv_files(spark, paths, spec.required, work)
+        values = {name: _value(name, f"`{name}`", spec) for name in spec.required}
+        records = lines.select("file_name", *columns(**values))
+        counts = {f"offends_{label}": f"bool_or({_offends(label, spec)})" for label in spec.labels}
+        counts |= {"size": "count(*)", "incomplete": f"count_if(NOT {_is_complete(spec)})"}
+        tallied = files.join(records.groupBy("file_name").agg(*columns(**counts)), "file_name", "left")
+        findings = _findings("coalesce(size, 0)", "coalesce(incomplete, 0)", "offends_{}".format, spec)
+        found = tallied.select(columns(file_id="xxhash64(file_name)", file_name="file_name", **findings))
+        verdicts = work.store(found.select("file_id", "file_name", *columns(**_VERDICT)))
+        readable = verdicts.where("missing_columns = ''").select("file_name", "file_id", "status")
+        judged = join_small(records, readable, ["file_name"])
+        yield Deliveries(verdicts, judged.select("file_id", "status", *spec.required))
+
+
+def stream_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each non-empty ``.csv`` file that arrives below a folder. Move files in whole."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.load(folder, **ALL_CSV_FILES, maxFilesPerTrigger=MAX_FILES_PER_BATCH).select("path")
+
+
+def delivered_batch(batch: DataFrame, spec: LabelSpec) -> AbstractContextManager[Deliveries]:
+    """Judge one batch of a streamed table of deliveries, or of `stream_delivery_folder`."""
+    if "csv_text" in batch.columns:
+        return delivered_rows(spread(batch), spec)
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in batch.collect()]
+    return delivered_files(batch.sparkSession, paths, spec)
+
+
+def refused_files(deliveries: Deliveries) -> DataFrame:
     """The refused files, with their absent columns or offending labels."""
-    return verdicts(checked).where(f"status != {literal(ACCEPTED)}")
+    return deliveries.verdicts.where(f"status != {literal(ACCEPTED)}")
 
 
-def accepted_records(checked: DataFrame, spec: LabelSpec) -> DataFrame:
+def accepted_records(deliveries: Deliveries, spec: LabelSpec) -> DataFrame:
     """The complete records of accepted files, with original text, clean text and integer labels.
 
     The original text keeps the corpus's column name, so the result is itself a valid corpus.
     """
-    records = checked.where(f"status = {literal(ACCEPTED)}").select("file_id", F.inline("complete"))
+    records = deliveries.records.where(f"status = {literal(ACCEPTED)} AND {_is_complete(spec)}")
     return records.select(
         "file_id",
         spec.id_col,
@@ -156,14 +189,9 @@ def accepted_records(checked: DataFrame, spec: LabelSpec) -> DataFrame:
     )
 
 
-def delivered_records(checked: DataFrame) -> DataFrame:
-    """All records of the files that have the required columns, before any is dropped."""
-    return checked.select(F.inline("records"))
-
-
-def label_domains(checked: DataFrame, spec: LabelSpec) -> DataFrame:
+def label_domains(deliveries: Deliveries, spec: LabelSpec) -> DataFrame:
     """Every value that each label takes in a complete record, and how widespread it is."""
-    values = checked.select("file_id", F.inline("complete")).select(
+    values = deliveries.records.where(_is_complete(spec)).select(
         "file_id", rows({"label": literal(label), "value": f"`{label}`"} for label in spec.labels)
     )
     return values.groupBy("label", "value", *columns(is_binary="value IN ('0', '1')")).agg(

@@ -12,7 +12,7 @@ from labellens.runtime import concurrently
 LINE_END = "\n"
 
 # Quotes are doubled and backslashes are ordinary characters, as in RFC 4180.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -28,20 +28,16 @@ def report_path(folder: str, name: str) -> str:
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of headed CSV files in place of any earlier one, old partitions included."""
-    writer = df.write.mode("overwrite").options(**_DIALECT, partitionOverwriteMode="static")
+    writer = df.write.mode("overwrite").options(**DIALECT, partitionOverwriteMode="static")
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(path, lineSep=LINE_END)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, line_end: str | None = None
-) -> DataFrame:
-    """Read headed CSV, as strings unless a schema is given. Line ends are detected unless given.
+def read_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Read headed CSV as strings. Line ends are detected unless given.
 
-    A file whose header disagrees with the schema or with the other files fails instead of being
-    misread, and so does a value that is not of its column's type.
+    A file whose header disagrees with those of the other files fails instead of being misread.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(path, schema, mode="FAILFAST" if schema else "PERMISSIVE", lineSep=line_end)
+    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path, lineSep=line_end)
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:

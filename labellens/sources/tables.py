@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labellens.runtime import core_count, fresh_folder
+from labellens.runtime import core_count
 from labellens.sources.files import is_folder
 
 # A backlog is worked off in batches of this many files, so that a stop repeats little work.
@@ -33,11 +33,6 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """Write costly rows to the shared folder, for a job that will scan them several times."""
-    return write_table(df, fresh_folder(df.sparkSession, "staged"), "rows")
-
-
 def stream_parquet(
     spark: SparkSession, path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:

@@ -7,12 +7,11 @@ counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from labellens.functions.expressions import columns
 from labellens.sources.tables import table_path
 
 BATCH = "batch"
@@ -31,29 +30,18 @@ def start(
     return writer.option("checkpointLocation", f"{output}/_progress").start()
 
 
-def _batch_path(output: str, name: str, number: int) -> str:
+def batch_path(output: str, name: str, number: int) -> str:
+    """The folder of a table that one batch writes."""
     return f"{table_path(output, name)}/{BATCH}={number}"
 
 
 def append_batch(df: DataFrame, output: str, name: str, number: int) -> DataFrame:
     """Add a batch's rows to a table, in place of any earlier attempt, and return them."""
-    path = _batch_path(output, name, number)
+    path = batch_path(output, name, number)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def add_to_totals(
-    counts: DataFrame, keys: Sequence[str], output: str, name: str, number: int
-) -> DataFrame:
-    """Store and return the totals up to this batch: its ``counts`` plus the last batch's totals."""
-    if number > 0:
-        reader = counts.sparkSession.read.schema(counts.schema)
-        both = counts.union(reader.parquet(_batch_path(output, name, number - 1)))
-        sums = {column: f"sum({column})" for column in counts.columns if column not in keys}
-        counts = both.groupBy(*keys).agg(*columns(**sums))
-    return append_batch(counts, output, name, number)
-
-
 def read_appended(spark: SparkSession, output: str, name: str) -> DataFrame:
     """All rows that ``append_batch`` has added to a table, with their ``batch`` number."""
     return spark.read.parquet(table_path(output, name))

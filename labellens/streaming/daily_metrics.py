@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from labellens.functions.expressions import columns
 from labellens.operators.metrics import label_quality
 from labellens.operators.predictions import decide, usable_scores
-from labellens.sources.tables import write_table
+from labellens.runtime import cached
 from labellens.spec import LabelSpec
 from labellens.streaming.batches import start
+from labellens.streaming.snapshots import Snapshots
 
 DAILY_METRICS = "daily_label_metrics"
 
@@ -28,13 +29,16 @@ def daily_label_metrics(scores: DataFrame, spec: LabelSpec) -> DataFrame:
 def start_daily_metrics(
     scores: DataFrame, output: str, spec: LabelSpec, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``daily_label_metrics`` current.
+    """Keep the snapshots of ``daily_label_metrics`` current.
 
     A late row counts in its own day, so there is no watermark. The state is one row of counters
     per day and model, however many scores arrive.
     """
+    snapshots = Snapshots(output, DAILY_METRICS)
 
-    def store(metrics: DataFrame, _: int) -> None:
-        write_table(metrics, output, DAILY_METRICS)
+    def store(metrics: DataFrame, number: int) -> None:
+        # Only computing a batch updates the state, so that is done even if its snapshot exists.
+        with cached(metrics):
+            snapshots.publish(metrics, number)
 
     return start(daily_label_metrics(scores, spec), output, store, interval, output_mode="complete")

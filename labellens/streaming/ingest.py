@@ -8,16 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from labellens.functions.expressions import columns, literal
 from labellens.functions.numeric import share
 from labellens.operators.relational import aggregated_rows
-from labellens.runtime import cached
 from labellens.sources import deliveries
-from labellens.sources.tables import spread, write_table
 from labellens.spec import LabelSpec
-from labellens.streaming.batches import add_to_totals, append_batch, start
+from labellens.streaming.batches import append_batch, start
+from labellens.streaming.snapshots import Snapshots
 
 CORPUS, REFUSED_FILES, LABEL_DISTRIBUTION = "corpus", "refused_files", "label_distribution"
 
-_TOTALS = "totals_by_batch"
-
 
 def _label_counts(records: DataFrame, spec: LabelSpec) -> DataFrame:
     lines = [
@@ -39,14 +36,15 @@ def start_corpus_ingest(
     ``label_distribution`` is kept current from each batch's counts, never by reading the corpus
     again. There is no watermark, since a file counts however late it comes.
     """
+    distribution = Snapshots(output, LABEL_DISTRIBUTION)
 
     def ingest(batch: DataFrame, number: int) -> None:
-        with cached(deliveries.check_deliveries(spread(batch), spec)) as checked:
-            accepted = deliveries.accepted_records(checked, spec)
+        with deliveries.delivered_batch(batch, spec) as delivered:
+            accepted = deliveries.accepted_records(delivered, spec)
             records = append_batch(accepted, output, CORPUS, number)
-            append_batch(deliveries.refused_files(checked), output, REFUSED_FILES, number)
-        totals = add_to_totals(_label_counts(records, spec), ["label"], output, _TOTALS, number)
+            append_batch(deliveries.refused_files(delivered), output, REFUSED_FILES, number)
+        totals = distribution.added_up(_label_counts(records, spec), ["label"], number)
         rate = columns(positive_rate=share("positive_count", "record_count"))
-        write_table(totals.select("*", *rate), output, LABEL_DISTRIBUTION)
+        distribution.publish(totals.select("*", *rate), number)
 
     return start(files, output, ingest, interval)

@@ -1,9 +1,8 @@
 """Follow the rare labels' partial misses while neural outputs arrive and replace each other.
 
-A rerun may come weeks late and must take back what the output that it replaces had added. So each
-batch logs what its outputs contribute, looks up the logged outputs of the same model and comment,
-and records the difference. Only comments with the parent and a rare label can contribute, which
-keeps the log to a few percent of the outputs.
+A rerun may come weeks late and must take back what the output that it replaces had added. So the
+stream keeps the current output of each model and comment. Only comments with the parent and a rare
+label can count, which keeps that table to a few percent of the corpus however many batches pass.
 """
 
 from __future__ import annotations
@@ -18,13 +17,13 @@ from labellens.operators.alignment import RECENCY, current_outputs, from_logits
 from labellens.operators.prepare import as_examples, validated
 from labellens.operators.relational import join_small, keep_last
 from labellens.runtime import cached, checkpointed
-from labellens.sources.tables import write_table
 from labellens.spec import LabelSpec
-from labellens.streaming.batches import BATCH, add_to_totals, append_batch, read_appended, start
+from labellens.streaming.batches import start
+from labellens.streaming.snapshots import Snapshots
 
 PARTIAL_MISSES = "partial_misses"
 
-_CONTRIBUTIONS, _TOTALS = "contributions", "totals_by_batch"
+_CONTRIBUTIONS = "contributions"
 _KEY = ("model", "id")
 
 
@@ -46,32 +45,24 @@ def _decisions(outputs: DataFrame, spec: LabelSpec) -> DataFrame:
     return decided.select(*_KEY, *RECENCY, *spec.per_label("pred"))
 
 
+def _can_count(spec: LabelSpec) -> str:
+    return any_of(f"pairs_{label} > 0" for label in spec.rare)
+
+
 def _contributions(decisions: DataFrame, pairs: DataFrame, spec: LabelSpec) -> DataFrame:
     """What each of a batch's current outputs adds to the counts.
 
     Outputs that can add nothing share a null id, which only notes that their model has a match.
     """
-    counts = {}
+    counts = {"id": f"if({_can_count(spec)}, id, NULL)"}
     for label in spec.rare:
         counts[f"caught_{label}"] = f"pairs_{label} * pred_{spec.parent}"
         counts[f"missed_{label}"] = f"pairs_{label} * pred_{spec.parent} * (1 - pred_{label})"
-    matters = any_of(f"pairs_{label} > 0" for label in spec.rare)
-    matched = join_small(pairs, decisions, ["id"])
-    added = matched.select("model", *RECENCY, *columns(id=f"if({matters}, id, NULL)", **counts))
-    return keep_last(added, _KEY, RECENCY)
-
-
-def _changes(arrived: DataFrame, log: DataFrame, number: int, spec: LabelSpec) -> DataFrame:
-    """Per model, how batch ``number`` changes the counts: new winners in, replaced ones out."""
-    earlier = join_small(log.where(f"{BATCH} < {number}"), arrived.select(*_KEY), _KEY, "left_semi")
-    winner = f"max_by(struct({', '.join(_counters(spec))}), struct({', '.join(RECENCY)}))"
-    winners = columns(after=winner, before=f"{winner} FILTER (WHERE {BATCH} < {number})")
-    gains = {name: f"sum(after.{name} - coalesce(before.{name}, 0))" for name in _counters(spec)}
-    rivals = arrived.unionByName(earlier, allowMissingColumns=True)
-    return rivals.groupBy(*_KEY).agg(*winners).groupBy("model").agg(*columns(**gains))
+    return join_small(pairs, decisions, ["id"]).select("model", *RECENCY, *columns(**counts))
 
 
-def _report(totals: DataFrame, spec: LabelSpec) -> DataFrame:
+def _report(contributions: DataFrame, spec: LabelSpec) -> DataFrame:
+    sums = columns(**{name: f"sum({name})" for name in _counters(spec)})
     per_label = rows(
         {
             "specific_label": literal(label),
@@ -81,28 +72,31 @@ def _report(totals: DataFrame, spec: LabelSpec) -> DataFrame:
         }
         for label in spec.rare
     )
-    return totals.select("model", per_label)
+    return contributions.groupBy("model").agg(*sums).select("model", per_label)
 
 
 def start_partial_miss_tracking(
     outputs: DataFrame, corpus: DataFrame, output: str, spec: LabelSpec, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``partial_misses`` current. The corpus must stay the same across restarts.
+    """Keep the snapshots of ``partial_misses`` current. The corpus must stay the same across restarts.
 
     Raises:
         ValueError: If the corpus is invalid, or the labels have no parent or no rare ones.
     """
     if spec.parent is None or not spec.rare:
         raise ValueError("Tracking partial misses needs a parent label and rare labels")
-    pairs = checkpointed(_true_pairs(corpus, spec))
+    all_ids = checkpointed(_true_pairs(corpus, spec))
+    counting_ids = checkpointed(all_ids.where(_can_count(spec)))
+    contributions, report = Snapshots(output, _CONTRIBUTIONS), Snapshots(output, PARTIAL_MISSES)
 
     def update(batch: DataFrame, number: int) -> None:
+        known = contributions.before(batch.sparkSession, number)
         with cached(_decisions(batch, spec)) as decisions:
-            added = _contributions(decisions, pairs, spec)
-            arrived = append_batch(added, output, _CONTRIBUTIONS, number)
-        log = read_appended(batch.sparkSession, output, _CONTRIBUTIONS)
-        changes = _changes(arrived, log, number, spec)
-        totals = add_to_totals(changes, ["model"], output, _TOTALS, number)
-        write_table(_report(totals, spec), output, PARTIAL_MISSES)
+            # The other ids matter only to a model that has not had a match yet.
+            is_news = known is None or not decisions.select("model").subtract(known.select("model").distinct()).isEmpty()
+            rivals = _contributions(decisions, all_ids if is_news else counting_ids, spec)
+            rivals = rivals if known is None else rivals.unionByName(known)
+            contributions.publish(keep_last(rivals, _KEY, RECENCY), number)
+        report.publish(_report(contributions.before(batch.sparkSession, number + 1), spec), number)
 
     return start(outputs, output, update, interval)

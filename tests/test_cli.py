@@ -52,7 +52,7 @@ def test_a_folder_of_deliveries_becomes_a_model_that_flags_comments(
 ):
     (tmp_path / "inbox").mkdir()
     for row in load_rows(small_dir, "corpus_files"):
-        delivery = tmp_path / "inbox" / f"desk {row['file_id']}.csv"
+        delivery = tmp_path / "inbox" / f"desk [{row['file_id']}] 100%.csv"
         delivery.write_bytes((row["csv_text"] or "").encode())
     labellens("ingest --deliveries {out}/inbox --output {out}/loaded")
     labellens("stream-ingest --deliveries {out}/inbox --output {out}/streamed")
@@ -94,8 +94,8 @@ VECTORS = "--embeddings {data}/comment_embeddings.parquet --width 32"
         ("infer --comments {data}/labelled_comments.parquet --model {data}", "scores.parquet"),
         (f"evaluate-neural {LOGITS} {CORPUS}", "neural_overall.csv"),
         (f"compare-studies {RESULTS}", "final_overall.csv"),
-        (f"stream-metrics {SCORES}", "daily_label_metrics.parquet"),
-        (f"stream-misses {LOGITS} {CORPUS}", "partial_misses.parquet"),
+        (f"stream-metrics {SCORES}", "daily_label_metrics.parquet/batch=0"),
+        (f"stream-misses {LOGITS} {CORPUS}", "partial_misses.parquet/batch=0"),
     ],
     ids=lambda value: value.split()[0],
 )

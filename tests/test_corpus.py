@@ -11,6 +11,7 @@ from labellens import TOXIC_COMMENTS, LabelSpec
 from labellens.operators import prepare, profile
 from labellens.queries import corpus, corpus_sql, evaluation, linear, neural, streams
 from labellens.sources.corpus import export_corpus, read_corpus
+from labellens.sources.workspace import workspace
 from tests import awkward
 from tests.support import assert_same_rows, frame, keyed, run_sql
 
@@ -171,15 +172,14 @@ def test_a_csv_corpus_is_read_by_column_name(spark, tmp_path):
     path = tmp_path / "corpus.csv"
     lines = [
         "order,note,text,key,group",
-        '1.0,x,"a, ""b""\nc\\",007,0',
+        '1.0,x,"a, ""b""\n\r\nc\\",007,0',
         "",
         "0,,N/A,8,1",
         "1,,short",
     ]
     path.write_bytes("\r\n".join(lines).encode())
-    assert_same_rows(
-        read_corpus(spark, str(path), SPEC),
-        [("007", 'a, "b"\nc\\', "0", "1.0"), ("8", None, "1", "0"), (None, "short", None, "1")],
-    )
-    with pytest.raises(ValueError, match="absent: id, comment_text, toxic"):
-        read_corpus(spark, str(path), TOXIC_COMMENTS)
+    expected = [("007", 'a, "b"\n\r\nc\\', "0", "1.0"), ("8", None, "1", "0"), (None, "short", None, "1")]
+    with workspace(spark) as work:
+        assert_same_rows(read_corpus(spark, str(path), SPEC, work), expected)
+        with pytest.raises(ValueError, match="absent: id, comment_text, toxic"):
+            read_corpus(spark, str(path), TOXIC_COMMENTS, work)

@@ -7,11 +7,12 @@ import io
 import random
 from collections import Counter
 from dataclasses import dataclass
+from decimal import Decimal, InvalidOperation
 
 import pytest
 
 from labellens import TOXIC_COMMENTS
-from labellens.plans.ingest import run_corpus_ingest
+from labellens.plans.ingest import run_folder_ingest
 from labellens.queries import corpus, streams
 from labellens.sources import deliveries
 from labellens.sources.corpus import MISSING_MARKERS
@@ -41,8 +42,8 @@ class Parsed:
 
 def label_value(field: str) -> str:
     try:
-        return {0.0: "0", 1.0: "1"}.get(float(field), field)
-    except ValueError:
+        return {0: "0", 1: "1"}.get(Decimal(field), field)
+    except InvalidOperation:
         return field
 
 
@@ -66,6 +67,7 @@ def random_file(chance: random.Random) -> str:
         names[0] = names[0].upper()
     spellings = ["0", "1"] * 40
     spellings += ["1.0", "0.00", "-0", "+1", "1e0", "NA", "", "2", "0.5", "yes", "1d"]
+    spellings += ["0.99999999999999999", "1.00000000000000001", "1e-400", "-1", "10", ".10e1", "100E-2"]
     file = io.StringIO()
     writer = csv.writer(file, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
     writer.writerow(names)
@@ -131,6 +133,17 @@ def test_accepted_records(spark, data_dir, files):
     assert_same_rows(corpus.corpus_ingest(spark, data_dir), accepted(files))
 
 
+def test_files_are_judged_like_rows(spark, data_dir, files, tmp_path):
+    for row in load_rows(data_dir, "corpus_files"):
+        (tmp_path / f"{row['file_id']}.csv").write_bytes((row["csv_text"] or "").encode())
+    expected = corpus.corpus_file_check(spark, data_dir).drop("file_name").collect()
+    with deliveries.delivered_files(spark, [str(tmp_path)], TOXIC_COMMENTS) as delivered:
+        number = "bigint(regexp_extract(file_name, '([0-9]+).csv'))"
+        assert_same_rows(delivered.verdicts.selectExpr(number, "* EXCEPT (file_id, file_name)"), expected)
+        records = deliveries.accepted_records(delivered, TOXIC_COMMENTS).drop("file_id", "comment_text")
+        assert_same_rows(records, [record[1:] for record in accepted(files)])
+
+
 def test_label_domains(spark, data_dir, files):
     cells = [
         (
@@ -165,12 +178,21 @@ def test_streamed_label_distribution(spark, data_dir, files):
     ],
     ids=["lone return", "inner quote", "backslash", "doubled quotes", "very long"],
 )
-def test_fields_arrive_unchanged(spark, field, text):
+def test_fields_arrive_unchanged(spark, tmp_path, field, text):
     content = f"\N{ZERO WIDTH NO-BREAK SPACE}{HEADER}\n007,{field},0,0,0,0,0,1\n8,next,1,0,0,0,0,0"
     files = frame(spark, [(1, "a", content)], "file_id bigint, file_name string, csv_text string")
-    checked = deliveries.check_deliveries(files, TOXIC_COMMENTS)
-    records = deliveries.accepted_records(checked, TOXIC_COMMENTS).select("id", "comment_text")
-    assert_same_rows(records, [("007", text), ("8", "next")])
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    with deliveries.delivered_files(spark, [str(tmp_path)], TOXIC_COMMENTS) as from_folder:
+        for delivered in (from_folder, deliveries.check_deliveries(files, TOXIC_COMMENTS)):
+            records = deliveries.accepted_records(delivered, TOXIC_COMMENTS)
+            assert_same_rows(records.select("id", "comment_text"), [("007", text), ("8", "next")])
+
+
+def test_columns_are_found_at_the_end_of_a_very_wide_file(spark, tmp_path):
+    padding = ",".join(f"extra{number}" for number in range(200))
+    (tmp_path / "wide.csv").write_text(f"{padding},{HEADER}\n{padding},7,text,0,0,0,0,0,1\n")
+    table = run_folder_ingest(spark, str(tmp_path / "wide.csv"), str(tmp_path), TOXIC_COMMENTS)
+    assert_same_rows(table.select("id", "identity_hate"), [("7", 1)])
 
 
 def test_ingest_reads_a_folder_and_replaces_its_outputs(spark, tmp_path):
@@ -184,8 +206,7 @@ def test_ingest_reads_a_folder_and_replaces_its_outputs(spark, tmp_path):
     (inbox / "empty.csv").write_text("")
     (inbox / "notes.txt").write_text("not a delivery")
     for _ in range(2):
-        files = deliveries.read_delivery_folder(spark, str(inbox))
-        table = run_corpus_ingest(files, str(output), TOXIC_COMMENTS)
+        table = run_folder_ingest(spark, str(inbox), str(output), TOXIC_COMMENTS)
     assert_same_rows(table.drop("file_id"), [("1", " two  words ", "two words", 1, 0, 0, 0, 0, 0)])
     refused = {
         line["file_name"].rsplit("/", 1)[1]: (line["missing_columns"], line["non_binary_labels"])

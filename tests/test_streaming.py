@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from labellens import TOXIC_COMMENTS
 from labellens.queries import corpus, streams, streams_sql
@@ -16,6 +16,7 @@ from labellens.sources.models import MAX_MODEL_ROWS, load_text_model
 from labellens.sources.tables import read_table, stream_parquet
 from labellens.streaming import batches, daily_metrics, flags, ingest, partial_misses
 from labellens.streaming.batches import read_appended
+from labellens.streaming.snapshots import KEPT_SNAPSHOTS, Snapshots, read_latest
 from tests.support import assert_matches_sql, assert_same_rows, session_settings
 
 
@@ -64,7 +65,7 @@ def test_corpus_ingest(spark, small_dir, feed):
     refused = corpus.corpus_file_check(spark, small_dir).where("status != 'accepted'").collect()
     assert_same_rows(read_appended(spark, output, ingest.REFUSED_FILES).drop("batch"), refused)
     at_once = streams.stream_corpus_ingest(spark, small_dir).collect()
-    assert_same_rows(read_table(spark, output, ingest.LABEL_DISTRIBUTION), at_once)
+    assert_same_rows(read_latest(spark, output, ingest.LABEL_DISTRIBUTION), at_once)
 
 
 @pytest.mark.parametrize("max_rows", [MAX_MODEL_ROWS, 10], ids=["loaded model", "joined model"])
@@ -88,7 +89,7 @@ def test_daily_metrics_use_utc_days_in_any_time_zone(spark, awkward_dir, feed):
                 scores, output, TOXIC_COMMENTS
             ),
         )
-    stored = read_table(spark, output, daily_metrics.DAILY_METRICS)
+    stored = read_latest(spark, output, daily_metrics.DAILY_METRICS)
     assert_matches_sql(stored, streams_sql.DAILY_LABEL_METRICS, awkward_dir)
 
 
@@ -101,5 +102,31 @@ def test_reruns_take_back_what_they_replace(spark, awkward_dir, feed):
             outputs, comments, output, TOXIC_COMMENTS
         ),
     )
-    stored = read_table(spark, output, partial_misses.PARTIAL_MISSES)
+    stored = read_latest(spark, output, partial_misses.PARTIAL_MISSES)
     assert_matches_sql(stored, streams_sql.NEURAL_PARTIAL_MISSES, awkward_dir)
+
+
+def test_the_state_does_not_grow_with_the_number_of_batches(spark, awkward_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    for number in range(KEPT_SNAPSHOTS + 1):
+        pq.write_table(pq.read_table(f"{awkward_dir}/neural_logits.parquet"), inbox / f"{number}.parquet")
+    arrivals = stream_parquet(spark, str(inbox), max_files_per_batch=1)
+    comments = read_table(spark, awkward_dir, "labelled_comments")
+    partial_misses.start_partial_miss_tracking(arrivals, comments, str(output), TOXIC_COMMENTS).awaitTermination()
+    sizes = [len(pq.read_table(folder)) for folder in output.glob("contributions.parquet/batch=*")]
+    assert sizes == sizes[:1] * KEPT_SNAPSHOTS
+    stored = read_latest(spark, str(output), partial_misses.PARTIAL_MISSES)
+    assert_matches_sql(stored, streams_sql.NEURAL_PARTIAL_MISSES, awkward_dir)
+
+
+def test_a_crash_in_mid_write_leaves_the_last_table_readable(spark, tmp_path):
+    snapshots = Snapshots(str(tmp_path), "table")
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, str(tmp_path), "table")
+    snapshots.publish(spark.range(1), 9)
+    with pytest.raises(PySparkException, match="stopped"):
+        snapshots.publish(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"), 10)
+    assert read_latest(spark, str(tmp_path), "table").count() == 1
+    snapshots.publish(spark.range(2), 10)
+    assert read_latest(spark, str(tmp_path), "table").count() == 2
