@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,7 @@ from labellens.sources.reports import write_reports
 from labellens.sources.result_files import read_result_files
 from labellens.sources.tables import spread, stream_parquet, write_table
 from labellens.sources.workspace import Workspace, workspace
-from labellens.spec import LINEAR_MODELS, NEURAL, TOXIC_COMMENTS, LabelSpec
+from labellens.spec import DEFAULT_THRESHOLD, LINEAR_MODELS, NEURAL, TOXIC_COMMENTS, LabelSpec
 from labellens.streaming.daily_metrics import start_daily_metrics
 from labellens.streaming.flags import start_flagging
 from labellens.streaming.ingest import start_corpus_ingest
@@ -54,6 +54,15 @@ _PATHS = {
     "--linear": "a Parquet table of linear result lines",
     "--neural": "neural result lines: a table ending in .parquet, or a folder of the four files",
 }
+
+
+def probability(text: str) -> float:
+    """A number strictly between 0 and 1."""
+    if not 0 < float(text) < 1:
+        raise ValueError(text)
+    return float(text)
+
+
 _OPTIONS = {
     **{name: {"required": True, "metavar": "PATH", "help": text} for name, text in _PATHS.items()},
     "--holdout-percent": {"type": int, "default": SplitSettings.percent},
@@ -61,15 +70,30 @@ _OPTIONS = {
     "--exact-split": {"action": "store_true", "help": "hold out exactly that share of the rows"},
     "--max-features": {"type": int, "default": TermSettings.max_features},
     "--min-df": {"type": int, "default": TermSettings.min_df},
+    "--max-df": {"type": float, "default": TermSettings.max_df, "help": "a share of the documents"},
+    "--ngram-range": {"type": int, "nargs": 2, "default": TermSettings.ngram_range},
+    "--keep-case": {"action": "store_true", "help": "tell terms apart by their case"},
+    "--max-passes": {"type": int, "default": SolverSettings.max_passes},
     "--c": {"type": float, "default": SolverSettings.c, "help": "lower values regularise more"},
     "--width": {"type": int, "required": True, "help": "the number of values in an embedding"},
     "--epochs": {"type": int, "default": FinetuneSettings.epochs},
+    "--learning-rate": {"type": float, "default": FinetuneSettings.learning_rate},
+    "--batch-size": {"type": int, "default": FinetuneSettings.batch_size},
+    "--workers": {"type": int, "default": FinetuneSettings.workers},
+    "--averagings": {"type": int, "default": FinetuneSettings.averagings, "help": "per epoch"},
+    "--max-length": {"type": int, "help": "tokens per text; by default as the model was saved"},
+    "--max-model-bytes": {"type": int, "default": models.MAX_MODEL_BYTES},
+    "--threshold": {"type": probability, "default": DEFAULT_THRESHOLD},
     "--debug": {"action": "store_true", "help": "one epoch on a small sample"},
     "--neural-model": {"default": NEURAL, "help": "the neural model to compare with"},
     "--interval": {"help": "keep running and look for new files this often, e.g. '1 minute'"},
 }
 _SPLIT = ("--holdout-percent", "--seed", "--exact-split")
-_TRAINING = (*_SPLIT, "--max-features", "--min-df", "--c")
+_TERMS = ("--ngram-range", "--keep-case", "--min-df", "--max-df", "--max-features")
+_SOLVER = ("--c", "--max-passes")
+_TRAINING = (*_SPLIT, *_TERMS, *_SOLVER)
+_NETWORK = ("--model", "--max-length", "--max-model-bytes")
+_FINETUNING = ("--epochs", "--learning-rate", "--batch-size", "--workers", "--averagings")
 
 
 @dataclass(frozen=True)
@@ -115,8 +139,24 @@ class Call:
 
     def training(self) -> TrainingSettings:
         """How to train the linear models."""
-        terms = TermSettings(max_features=self.options.max_features, min_df=self.options.min_df)
-        return TrainingSettings(self.split(), terms, SolverSettings(c=self.options.c))
+        words = {"ngram_range": tuple(self.options.ngram_range), "lowercase": not self.options.keep_case}
+        terms = replace(self.settings(TermSettings), **words)
+        return TrainingSettings(self.split(), terms, self.settings(SolverSettings))
+
+    def settings[T](self, kind: type[T]) -> T:
+        """Settings with the values of the options that are named like their fields."""
+        given = vars(self.options)
+        return kind(**{field.name: given[field.name] for field in fields(kind) if field.name in given})
+
+    def text_model(self) -> models.SavedTextModel:
+        """The saved linear model."""
+        options = self.options
+        return models.load_text_model(self.spark, options.model, self.spec, options.max_model_bytes)
+
+    def network[T](self, load: Callable[[SparkSession, str, int | None, int], T]) -> T:
+        """The saved neural model, or the part of it that ``load`` reads."""
+        options = self.options
+        return load(self.spark, options.model, options.max_length, options.max_model_bytes)
 
 
 def _is_parquet(path: str) -> bool:
@@ -156,7 +196,7 @@ def study(call: Call) -> DataFrame:
 
 def score(call: Call) -> None:
     """Score comments with a saved linear model."""
-    model = models.load_text_model(call.spark, call.options.model, call.spec)
+    model = call.text_model()
     write_table(model.score(call.comments()).drop("comment_text"), call.output, "scores")
 
 
@@ -180,24 +220,22 @@ def tune(call: Call) -> DataFrame:
 
 def encode(call: Call) -> None:
     """Write subword-encoded training and validation datasets for a neural trainer."""
-    encoder, _ = models.load_encoder(call.spark, call.options.model)
+    encoder, _ = call.network(models.load_encoder)
     neural.export_datasets(call.corpus(), encoder, call.output, call.spec, call.split())
 
 
 def finetune(call: Call) -> DataFrame:
     """Fine-tune a pretrained encoder, and write the model and its results."""
-    options = call.options
-    pretrained = models.load_encoder(call.spark, options.model)
-    settings = FinetuneSettings(epochs=options.epochs, seed=options.seed), call.split()
-    return neural.run_neural_finetune(
-        call.corpus(), *pretrained, call.output, call.spec, *settings, debug=options.debug
-    )
+    inputs = call.corpus(), *call.network(models.load_encoder)
+    settings = call.settings(FinetuneSettings), call.split()
+    choices = {"debug": call.options.debug, "threshold": call.options.threshold}
+    return neural.run_neural_finetune(*inputs, call.output, call.spec, *settings, **choices)
 
 
 def fit_head(call: Call) -> DataFrame:
     """Train and evaluate one output per label on frozen encoder vectors."""
     store, embedding = call.table(call.options.embeddings), Embedding(call.options.width)
-    settings = TrainingSettings(call.split(), solver=SolverSettings(c=call.options.c))
+    settings = TrainingSettings(call.split(), solver=call.settings(SolverSettings))
     scorecard = run_encoder_head(call.corpus(), store, embedding, call.spec, settings)
     write_reports({"encoder_head_scorecard": scorecard}, call.output)
     return scorecard
@@ -205,22 +243,23 @@ def fit_head(call: Call) -> DataFrame:
 
 def smoke(call: Call) -> DataFrame:
     """Try a saved network on a small sample of the validation rows."""
-    network = models.load_network(call.spark, call.options.model)
-    return neural.run_neural_smoke(call.corpus(), *network, call.output, call.spec, call.split())
+    inputs, threshold = (call.corpus(), *call.network(models.load_network)), call.options.threshold
+    return neural.run_neural_smoke(*inputs, call.output, call.spec, call.split(), threshold)
 
 
 def infer(call: Call) -> None:
     """Score comments with a saved network."""
-    encoder, network = models.load_network(call.spark, call.options.model)
+    encoder, network = call.network(models.load_network)
     texts = with_clean_text(call.comments().where("comment_text IS NOT NULL"))
-    scored = from_logits(batch_infer(texts, encoder, network.predictor), call.spec)
+    outputs = batch_infer(texts, encoder, network.predictor)
+    scored = from_logits(outputs, call.spec, call.options.threshold)
     write_table(scored.drop("comment_text"), call.output, "scores")
 
 
 def evaluate_neural(call: Call) -> DataFrame:
     """Evaluate the raw outputs of neural models that ran elsewhere."""
-    outputs = call.table(call.options.logits)
-    return neural.run_neural_evaluation(outputs, call.corpus(), call.output, call.spec)
+    inputs = call.table(call.options.logits), call.corpus()
+    return neural.run_neural_evaluation(*inputs, call.output, call.spec, call.options.threshold)
 
 
 def compare(call: Call) -> DataFrame:
@@ -250,7 +289,7 @@ def stream_ingest(call: Call) -> None:
 
 def stream_flags(call: Call) -> None:
     """Flag arriving comments with a saved linear model."""
-    model = models.load_text_model(call.spark, call.options.model, call.spec)
+    model = call.text_model()
     comments = as_comments(stream_parquet(call.spark, call.options.comments), call.spec)
     start_flagging(comments, model, call.output, call.options.interval).awaitTermination()
 
@@ -275,21 +314,21 @@ COMMANDS: dict[Callable[[Call], DataFrame | None], tuple[str, ...]] = {
     baseline: ("--corpus", *_TRAINING),
     mitigate: ("--corpus", *_TRAINING),
     study: ("--corpus", "--neural", "--neural-model", *_TRAINING),
-    score: ("--comments", "--model"),
+    score: ("--comments", "--model", "--max-model-bytes"),
     evaluate: ("--scores",),
     analyse: ("--scores", "--corpus"),
     tune: ("--scores",),
-    encode: ("--corpus", "--model", *_SPLIT),
-    finetune: ("--corpus", "--model", "--epochs", "--debug", *_SPLIT),
-    fit_head: ("--corpus", "--embeddings", "--width", "--c", *_SPLIT),
-    smoke: ("--corpus", "--model", *_SPLIT),
-    infer: ("--comments", "--model"),
-    evaluate_neural: ("--logits", "--corpus"),
+    encode: ("--corpus", *_NETWORK, *_SPLIT),
+    finetune: ("--corpus", *_NETWORK, *_FINETUNING, "--threshold", "--debug", *_SPLIT),
+    fit_head: ("--corpus", "--embeddings", "--width", *_SOLVER, *_SPLIT),
+    smoke: ("--corpus", *_NETWORK, "--threshold", *_SPLIT),
+    infer: ("--comments", *_NETWORK, "--threshold"),
+    evaluate_neural: ("--logits", "--corpus", "--threshold"),
     compare: ("--study", "--neural-model"),
     compare_studies: ("--linear", "--neural", "--neural-model"),
     merge_results: ("--linear", "--neural"),
     stream_ingest: ("--deliveries", "--interval"),
-    stream_flags: ("--comments", "--model", "--interval"),
+    stream_flags: ("--comments", "--model", "--max-model-bytes", "--interval"),
     stream_metrics: ("--scores", "--interval"),
     stream_misses: ("--logits", "--corpus", "--interval"),
 }

@@ -6,6 +6,8 @@ malformed, or be replaced by a rerun, and none of that may depend on the order o
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import DataFrame
 
 from labellens.functions.expressions import columns, literal, rows
@@ -13,7 +15,7 @@ from labellens.functions.numeric import is_finite_vector, sigmoid
 from labellens.operators.metrics import outcome_counts
 from labellens.operators.prepare import with_clean_text
 from labellens.operators.relational import join_skewed, keep_last
-from labellens.spec import LabelSpec
+from labellens.spec import DEFAULT_THRESHOLD, LabelSpec
 
 # Of a model's outputs for one comment, the greatest by these columns counts.
 RECENCY = ("produced_at", "output_id")
@@ -23,27 +25,34 @@ def _has_logits(spec: LabelSpec) -> str:
     return is_finite_vector("logits", len(spec.labels))
 
 
-def from_logits(outputs: DataFrame, spec: LabelSpec) -> DataFrame:
+def _reaches(logit: str, threshold: float) -> str:
+    if not 0 < threshold < 1:
+        raise ValueError(f"A threshold must lie between 0 and 1, not {threshold}")
+    return f"int({logit} >= {literal(log(threshold / (1 - threshold)))})"
+
+
+def from_logits(outputs: DataFrame, spec: LabelSpec, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Replace the ``logits`` array by ``logit_``, ``prob_`` and ``pred_<label>`` columns.
 
-    Decisions come from the logit itself, since one just below 0 still has a probability of 0.5.
+    A label is predicted from the probability ``threshold`` on. That is decided on the logit itself,
+    since one just below 0 still has a probability of 0.5.
     """
     unpacked = {}
     for index, label in enumerate(spec.labels):
         logit = f"logits[{index}]"
         unpacked[f"logit_{label}"] = logit
         unpacked[f"prob_{label}"] = sigmoid(logit)
-        unpacked[f"pred_{label}"] = f"int({logit} >= 0)"
+        unpacked[f"pred_{label}"] = _reaches(logit, threshold)
     return outputs.select("*", *columns(**unpacked)).drop("logits")
 
 
-def logits_to_scored(outputs: DataFrame, spec: LabelSpec) -> DataFrame:
+def logits_to_scored(outputs: DataFrame, spec: LabelSpec, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """A probability and a decision per well-formed output and label; redeliveries count once."""
     # Fixed-width columns let Spark drop the copies by hashing, where an array would need a sort.
     logits = {f"logit_{label}": f"logits[{index}]" for index, label in enumerate(spec.labels)}
     once = outputs.where(_has_logits(spec)).select("output_id", "model", "id", *columns(**logits))
     cells = rows(
-        {"label": literal(label), "prob": sigmoid(logit), "pred": f"int({logit} >= 0)"}
+        {"label": literal(label), "prob": sigmoid(logit), "pred": _reaches(logit, threshold)}
         for label, logit in zip(spec.labels, logits)
     )
     scored = once.distinct().select("output_id", "model", "id", cells)
@@ -56,10 +65,12 @@ def current_outputs(outputs: DataFrame, spec: LabelSpec) -> DataFrame:
     return keep_last(usable.select("id", "model", *RECENCY, "logits"), ["id", "model"], RECENCY)
 
 
-def align_predictions(outputs: DataFrame, examples: DataFrame, spec: LabelSpec) -> DataFrame:
+def align_predictions(
+    outputs: DataFrame, examples: DataFrame, spec: LabelSpec, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Scored rows with clean texts: every example beside each model's current output for its id."""
     paired = join_skewed(with_clean_text(examples), current_outputs(outputs, spec), ["id"])
-    return from_logits(paired, spec)
+    return from_logits(paired, spec, threshold)
 
 
 def aligned_outcomes(outputs: DataFrame, examples: DataFrame, spec: LabelSpec) -> DataFrame:

@@ -45,6 +45,7 @@ def run_imbalance_mitigation(
 
     Returns one row per model and label, with the threshold that was applied.
     """
+    spec.require_parent()
     trained = train_with_remedies(split_examples(corpus, spec, settings.split), spec, settings)
 
     def evaluate() -> DataFrame:

@@ -32,7 +32,7 @@ from labellens.runtime import cached, checkpointed, concurrently
 from labellens.sources.models import save_network
 from labellens.sources.reports import write_reports
 from labellens.sources.tables import write_table
-from labellens.spec import LabelSpec
+from labellens.spec import DEFAULT_THRESHOLD, LabelSpec
 
 SAVED_NETWORK, FINETUNED_NETWORK = "saved_network", "finetuned_encoder"
 
@@ -54,11 +54,16 @@ def export_datasets(
 
 
 def score_with_network(
-    examples: DataFrame, encoder: SubwordEncoder, network: PooledNetwork, name: str, spec: LabelSpec
+    examples: DataFrame,
+    encoder: SubwordEncoder,
+    network: PooledNetwork,
+    name: str,
+    spec: LabelSpec,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Scored rows of one neural model, with clean texts."""
     outputs = batch_infer(with_clean_text(examples), encoder, network.predictor)
-    return from_logits(outputs, spec).select(*columns(model=literal(name)), "*")
+    return from_logits(outputs, spec, threshold).select(*columns(model=literal(name)), "*")
 
 
 def _write_results(
@@ -92,10 +97,16 @@ def _overall(outcomes: DataFrame, auc: DataFrame, spec: LabelSpec) -> DataFrame:
 
 
 def run_neural_evaluation(
-    outputs: DataFrame, corpus: DataFrame, output: str, spec: LabelSpec
+    outputs: DataFrame,
+    corpus: DataFrame,
+    output: str,
+    spec: LabelSpec,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Evaluate raw outputs against the corpus, write the results and return the overall ones."""
-    aligned = align_predictions(outputs, as_examples(validated(corpus, spec), spec), spec)
+    spec.require_parent()
+    examples = as_examples(validated(corpus, spec), spec)
+    aligned = align_predictions(outputs, examples, spec, threshold)
     return _overall(*_write_results(aligned, output, spec, debug=False), spec)
 
 
@@ -106,11 +117,13 @@ def run_neural_smoke(
     output: str,
     spec: LabelSpec,
     split: SplitSettings = SplitSettings(),
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Try a saved network on the small validation sample; return its per-label metrics."""
+    spec.require_parent()
     sizes = {VALIDATION: DEBUG_SIZES[VALIDATION]}
     sample = debug_subset(split_examples(corpus, spec, split), spec, sizes, split.seed)
-    scored = score_with_network(sample, encoder, network, SAVED_NETWORK, spec)
+    scored = score_with_network(sample, encoder, network, SAVED_NETWORK, spec, threshold)
     outcomes, _ = _write_results(scored, output, spec, debug=True)
     per_label = metrics.label_quality(outcomes, spec, by=())
     return per_label.select("label", "comment_count", *metrics.QUALITY_AND_ERRORS)
@@ -126,13 +139,16 @@ def run_neural_finetune(
     split: SplitSettings = SplitSettings(),
     name: str = FINETUNED_NETWORK,
     debug: bool = False,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Fine-tune a pretrained encoder, save it, and write and return its validation results.
 
     Args:
         name: What the model is called in the results.
         debug: Train for one epoch on the small sample, to try the job out.
+        threshold: The probability from which a label is predicted.
     """
+    spec.require_parent()
     examples = split_examples(corpus, spec, split)
     if debug:
         examples = checkpointed(debug_subset(examples, spec, seed=split.seed))
@@ -140,7 +156,8 @@ def run_neural_finetune(
     train = with_clean_text(examples.where(IN_SPLIT[TRAIN]))
     network = finetune(train, encoder, embeddings, spec, settings)
     folder = f"{output}/models/{f'{DEBUG}_' if debug else ''}{name}"
-    scored = score_with_network(examples.where(IN_SPLIT[VALIDATION]), encoder, network, name, spec)
+    held_out = examples.where(IN_SPLIT[VALIDATION])
+    scored = score_with_network(held_out, encoder, network, name, spec, threshold)
     tallies, _ = concurrently(
         corpus.sparkSession,
         lambda: _write_results(scored, output, spec, debug),

@@ -50,9 +50,10 @@ def run_full_study(
         neural_model: The model among them to compare with.
 
     Raises:
-        ValueError: If the corpus is invalid.
+        ValueError: If the corpus is invalid or the labels have no parent.
         FileNotFoundError: If a kind of neural result is absent. Both are found before training.
     """
+    spec.require_parent()
     spark = corpus.sparkSession
     examples = split_examples(corpus, spec, settings.split)
     neural_files = _neural_files(neural_results, neural_model, spec)

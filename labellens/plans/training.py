@@ -56,6 +56,7 @@ class TextModels:
     spec: LabelSpec
     tfidf: Tfidf
     models: dict[str, LinearModel]
+    solver: SolverSettings
     threshold_report: DataFrame | None = None
 
     def score(self, examples: DataFrame) -> DataFrame:
@@ -70,8 +71,8 @@ class TextModels:
     def save(self, output: str) -> None:
         """Write each model to ``models/<name>``, from where it can score new comments."""
         for name, model in self.models.items():
-            folder = f"{output}/models/{name}"
-            save_text_model(self.examples.sparkSession, self.tfidf, model, folder, self.spec)
+            spark, folder = self.examples.sparkSession, f"{output}/models/{name}"
+            save_text_model(spark, self.tfidf, model, self.solver, folder, self.spec)
 
 
 def split_examples(
@@ -156,7 +157,8 @@ def train_models(
     if unknown := [name for name in names if name not in (BASELINE, BALANCED)]:
         raise ValueError(f"Cannot train {unknown}")
     tfidf = fit_features(examples, [TRAIN], settings.terms)[TRAIN]
-    return TextModels(examples, spec, tfidf, _fit(examples, tfidf, spec, names, settings.solver))
+    models = _fit(examples, tfidf, spec, names, settings.solver)
+    return TextModels(examples, spec, tfidf, models, settings.solver)
 
 
 def train_with_remedies(
@@ -174,7 +176,7 @@ def train_with_remedies(
     )
     tuned = replace(fitted[BASELINE], thresholds=_selected_thresholds(report, spec), strict=False)
     models = {BASELINE: fitted[BASELINE], THRESHOLD_TUNED: tuned, BALANCED: fitted[BALANCED]}
-    return TextModels(examples, spec, features[TRAIN], models, report)
+    return TextModels(examples, spec, features[TRAIN], models, settings.solver, report)
 
 
 def holdout_scorecard(scored: DataFrame, train: DataFrame, spec: LabelSpec) -> DataFrame:

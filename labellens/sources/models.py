@@ -2,47 +2,72 @@
 
 A linear text model is ``saved_terms (term, idf, weight_<label>)`` and ``saved_labels (label,
 intercept, threshold)``. A neural one is ``subword_vocab (token_id, token, embedding)`` and
-``network_layers (layer, unit, weights, bias)``. A table is loaded into memory only after its size
-has been checked.
+``network_layers (layer, unit, weights, bias)``. The one row of ``saved_settings`` or
+``network_settings`` says how texts were prepared; without it the defaults hold. A table is loaded
+into memory only after its size has been checked.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import starmap
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from labellens.functions.expressions import total
 from labellens.functions.sparse import to_lists, to_matrix
 from labellens.operators.features import Tfidf
 from labellens.operators.inference import PooledNetwork
+from labellens.operators.logistic import SolverSettings
 from labellens.operators.scoring import LinearModel, score, score_by_join, term_weights
 from labellens.operators.subwords import MAX_LENGTH, SubwordEncoder
 from labellens.operators.vocabulary import TermSettings
-from labellens.sources.tables import read_table, write_table
+from labellens.runtime import concurrently
+from labellens.sources.files import exists
+from labellens.sources.tables import read_table, table_path, write_table
 from labellens.spec import LabelSpec
 
-# The most rows of a model table that are loaded and sent to the executors.
-MAX_MODEL_ROWS = 1_000_000
+# By default, the most bytes of a model table that are loaded and sent to the executors.
+MAX_MODEL_BYTES = 100_000_000
 
-TERMS_TABLE, LABELS_TABLE = "saved_terms", "saved_labels"
+TERMS_TABLE, LABELS_TABLE, SETTINGS_TABLE = "saved_terms", "saved_labels", "saved_settings"
 VOCABULARY_TABLE, LAYERS_TABLE = "subword_vocab", "network_layers"
+NETWORK_SETTINGS_TABLE = "network_settings"
 
 
-def _load_within(table: DataFrame, max_rows: int) -> pa.Table | None:
-    """The whole table, or ``None`` if it has more than ``max_rows`` rows."""
-    return table.toArrow().combine_chunks() if table.count() <= max_rows else None
+def _load_within(table: DataFrame, max_bytes: int) -> pa.Table | None:
+    """The whole table, or ``None`` if its texts and numbers take more than ``max_bytes``."""
 
+    def size(name: str, kind: str) -> str:
+        if kind.startswith("array"):
+            return f"8L * greatest(array_size(`{name}`), 1)"
+        return f"greatest(octet_length(`{name}`), 8L)" if kind == "string" else "8L"
 
-def _load(spark: SparkSession, folder: str, name: str) -> pa.Table:
-    loaded = _load_within(read_table(spark, folder, name), MAX_MODEL_ROWS)
+    (used,) = table.selectExpr(f"sum({total(starmap(size, table.dtypes))})").first()
+    return table.toArrow().combine_chunks() if (used or 0) <= max_bytes else None
+
+
+def _load(spark: SparkSession, folder: str, name: str, max_bytes: int = MAX_MODEL_BYTES) -> pa.Table:
+    loaded = _load_within(read_table(spark, folder, name), max_bytes)
     if loaded is None:
-        raise ValueError(f"{name} has more than {MAX_MODEL_ROWS:,} rows, too many for a model")
+        raise ValueError(f"{name} is larger than the limit of {max_bytes:,} bytes")
     return loaded
 
 
+def _load_settings(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
+    return _load(spark, folder, name).to_pylist()[0] if exists(spark, table_path(folder, name)) else {}
+
+
+def _save(spark: SparkSession, folder: str, **tables: pa.Table | DataFrame) -> None:
+    frames = {n: t if isinstance(t, DataFrame) else spark.createDataFrame(t) for n, t in tables.items()}
+    concurrently(spark, *(partial(write_table, df.coalesce(1), folder, name) for name, df in frames.items()))
+
+
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return to_matrix(lists.combine_chunks(), len(lists[0])).astype(np.float64)
 
@@ -72,19 +97,17 @@ class SavedTextModel:
 
 
 def load_text_model(
-    spark: SparkSession,
-    folder: str,
-    spec: LabelSpec,
-    settings: TermSettings = TermSettings(),
-    max_rows: int = MAX_MODEL_ROWS,
+    spark: SparkSession, folder: str, spec: LabelSpec, max_bytes: int = MAX_MODEL_BYTES
 ) -> SavedTextModel:
-    """Read a linear text model. ``settings`` must split texts as they were split in training."""
+    """Read a linear text model. One with more than ``max_bytes`` of terms is joined, not loaded."""
+    stored = _load_settings(spark, folder, SETTINGS_TABLE).get("terms", asdict(TermSettings()))
+    settings = TermSettings(**stored | {"ngram_range": tuple(stored["ngram_range"])})
     saved = {row["label"]: row for row in _load(spark, folder, LABELS_TABLE).to_pylist()}
     if absent := [label for label in spec.labels if label not in saved]:
         raise ValueError(f"The saved model lacks the labels {', '.join(absent)}")
     terms = read_table(spark, folder, TERMS_TABLE).select("term", "idf", *spec.per_label("weight"))
     tfidf, coefficients = None, np.empty((len(spec.labels), 0))
-    if (loaded := _load_within(terms, max_rows)) is not None:
+    if (loaded := _load_within(terms, max_bytes)) is not None:
         tfidf = Tfidf(loaded["term"].combine_chunks(), loaded["idf"].to_numpy(), settings)
         coefficients = np.array([loaded[name].to_numpy() for name in spec.per_label("weight")])
     linear = LinearModel(
@@ -96,32 +119,47 @@ def load_text_model(
 
 
 def save_text_model(
-    spark: SparkSession, tfidf: Tfidf, model: LinearModel, folder: str, spec: LabelSpec
+    spark: SparkSession,
+    tfidf: Tfidf,
+    model: LinearModel,
+    solver: SolverSettings,
+    folder: str,
+    spec: LabelSpec,
 ) -> None:
-    """Write a linear text model in the form that ``load_text_model`` reads."""
+    """Write a linear text model, and the settings that it was trained with, for ``load_text_model``."""
+    settings = pa.Table.from_pylist([{"terms": asdict(tfidf.settings), "solver": asdict(solver)}])
     thresholds = np.array(model.label_thresholds())
     if model.strict:
         thresholds = np.nextafter(thresholds, np.inf)
     labels = pa.table(
         {"label": spec.labels, "intercept": model.intercepts, "threshold": thresholds}
     )
-    write_table(term_weights(spark, tfidf, model, spec).coalesce(1), folder, TERMS_TABLE)
-    write_table(spark.createDataFrame(labels).coalesce(1), folder, LABELS_TABLE)
+    terms = term_weights(spark, tfidf, model, spec)
+    _save(spark, folder, **{TERMS_TABLE: terms, LABELS_TABLE: labels, SETTINGS_TABLE: settings})
 
 
 def load_encoder(
-    spark: SparkSession, folder: str, max_length: int = MAX_LENGTH
+    spark: SparkSession, folder: str, max_length: int | None = None, max_bytes: int = MAX_MODEL_BYTES
 ) -> tuple[SubwordEncoder, np.ndarray]:
-    """Read a subword vocabulary and its pretrained embeddings."""
-    table = _load(spark, folder, VOCABULARY_TABLE).sort_by("token_id")
+    """Read a subword vocabulary and its pretrained embeddings.
+
+    Args:
+        max_length: The length of encoded texts; by default the one that the model was saved with.
+        max_bytes: Every task holds a copy, so a larger table is refused with a ``ValueError``.
+    """
+    stored = _load_settings(spark, folder, NETWORK_SETTINGS_TABLE)
+    max_length = max_length or stored.get("max_length", MAX_LENGTH)
+    table = _load(spark, folder, VOCABULARY_TABLE, max_bytes).sort_by("token_id")
     encoder = SubwordEncoder(table["token"].to_pylist(), table["token_id"].to_numpy(), max_length)
     return encoder, _matrix(table["embedding"])
 
 
-def load_network(spark: SparkSession, folder: str) -> tuple[SubwordEncoder, PooledNetwork]:
-    """Read a whole neural model."""
-    encoder, embeddings = load_encoder(spark, folder)
-    units = _load(spark, folder, LAYERS_TABLE).sort_by("unit")
+def load_network(
+    spark: SparkSession, folder: str, max_length: int | None = None, max_bytes: int = MAX_MODEL_BYTES
+) -> tuple[SubwordEncoder, PooledNetwork]:
+    """Read a whole neural model; see ``load_encoder`` for the arguments."""
+    encoder, embeddings = load_encoder(spark, folder, max_length, max_bytes)
+    units = _load(spark, folder, LAYERS_TABLE, max_bytes).sort_by("unit")
     parts = [embeddings]
     for number in (1, 2):
         layer = units.filter(pc.field("layer") == number)
@@ -155,5 +193,5 @@ def save_network(
         )
         for number, (weights, bias) in enumerate(dense, 1)
     )
-    write_table(spark.createDataFrame(vocabulary).coalesce(1), folder, VOCABULARY_TABLE)
-    write_table(spark.createDataFrame(layers).coalesce(1), folder, LAYERS_TABLE)
+    settings = pa.table({"max_length": [encoder.max_length]})
+    _save(spark, folder, **{VOCABULARY_TABLE: vocabulary, LAYERS_TABLE: layers, NETWORK_SETTINGS_TABLE: settings})

@@ -53,11 +53,15 @@ class LabelSpec:
         """The columns that a corpus must have."""
         return (self.id_col, self.text_col, *self.labels)
 
+    def require_parent(self) -> None:
+        """Raise ``ValueError`` unless there is a parent label. Jobs ask before they do any work."""
+        if self.parent is None:
+            raise ValueError("Partial misses need a parent label")
+
     @property
     def specific(self) -> tuple[str, ...]:
         """The labels that refine the parent."""
-        if self.parent is None:
-            raise ValueError("Partial misses need a parent label")
+        self.require_parent()
         return tuple(label for label in self.labels if label != self.parent)
 
     @property

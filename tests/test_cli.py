@@ -8,8 +8,9 @@ from collections.abc import Callable
 import pytest
 
 from labellens import cli
+from labellens.sources.models import load_encoder
 from labellens.sources.result_store import read_results
-from tests.support import assert_same_rows, load_rows, read_report, report_names
+from tests.support import LABELS, assert_same_rows, load_rows, read_report, report_names
 
 
 @pytest.fixture
@@ -115,3 +116,43 @@ def test_comparing_an_empty_folder_names_the_files(labellens, tmp_path):
     with pytest.raises(FileNotFoundError, match="linear_overall.csv"):
         labellens("compare --study {out} --output {out}")
     assert not report_names(tmp_path)
+
+
+def test_term_and_solver_options_reach_the_saved_model(labellens, tmp_path):
+    options = "--ngram-range 1 3 --keep-case --max-df 0.5 --max-passes 99 --c 2"
+    labellens(f"baseline {CORPUS} {options} --output {{out}}")
+    (saved,) = load_rows(f"{tmp_path}/models/baseline", "saved_settings")
+    terms = {"ngram_range": [1, 3], "lowercase": False, "min_df": 3, "max_df": 0.5}
+    assert saved["terms"] == {**terms, "max_features": 50_000}
+    assert (saved["solver"]["c"], saved["solver"]["max_passes"]) == (2, 99)
+
+
+def test_neural_options_reach_the_model_and_its_decisions(labellens, spark, tiny_dir, tmp_path):
+    options = "--max-length 16 --learning-rate 0 --batch-size 64 --workers 2 --threshold 0.1"
+    labellens(f"finetune {CORPUS} --model {{data}} {options} --output {{out}}")
+    encoder, embeddings = load_encoder(spark, f"{tmp_path}/models/finetuned_encoder")
+    assert encoder.max_length == 16
+    assert embeddings == pytest.approx(load_encoder(spark, tiny_dir)[1])
+    lines = read_report(tmp_path, "neural_predictions")
+    cells = [(float(line[f"prob_{name}"]), line[f"pred_{name}"]) for line in lines for name in LABELS]
+    assert any(0.1 < chance < 0.5 for chance, _ in cells)
+    assert all((chance >= 0.1) == (decision == "1") for chance, decision in cells)
+    with pytest.raises(ValueError, match="limit of 1,000 bytes"):
+        labellens(f"smoke {CORPUS} --model {{data}} --max-model-bytes 1000 --output {{out}}")
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "mitigate",
+        "study --neural {data}/neural_results.parquet",
+        "finetune --model {data}",
+        "smoke --model {data}",
+        f"evaluate-neural {LOGITS}",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_missing_parent_label_is_found_before_the_corpus_is_even_checked(labellens, tmp_path, line):
+    with pytest.raises(ValueError, match="need a parent label"):
+        labellens(f"{line} {CORPUS} --labels absent columns --output {{out}}")
+    assert not list(tmp_path.iterdir())

@@ -285,6 +285,17 @@ class TestDenseRows:
 def test_a_model_too_large_to_load_scores_alike(spark, awkward_dir):
     comments = read_table(spark, awkward_dir, "labelled_comments")
     loaded = load_text_model(spark, awkward_dir, TOXIC_COMMENTS)
-    joined = load_text_model(spark, awkward_dir, TOXIC_COMMENTS, max_rows=100)
+    joined = load_text_model(spark, awkward_dir, TOXIC_COMMENTS, max_bytes=100)
     assert loaded.tfidf is not None and joined.tfidf is None
     assert_same_rows(joined.score(comments), loaded.score(comments).collect())
+
+
+@pytest.mark.parametrize("max_bytes", [10**8, 100], ids=["loaded", "joined"])
+def test_a_saved_model_remembers_how_it_splits_texts(spark, tiny_dir, tmp_path, max_bytes):
+    settings = training.TrainingSettings(terms=TermSettings((1, 3), lowercase=False, min_df=2))
+    examples = training.split_examples(text_corpus(spark, tiny_dir), TOXIC_COMMENTS)
+    trained = training.train_models(examples, TOXIC_COMMENTS, settings=settings)
+    trained.save(str(tmp_path))
+    saved = load_text_model(spark, f"{tmp_path}/models/baseline", TOXIC_COMMENTS, max_bytes)
+    assert saved.settings == settings.terms
+    assert_same_rows(saved.score(examples), trained.score(examples).drop("model").collect())

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from labellens import TOXIC_COMMENTS
 from labellens.queries import corpus, streams, streams_sql
-from labellens.sources.models import MAX_MODEL_ROWS, load_text_model
+from labellens.sources.models import MAX_MODEL_BYTES, load_text_model
 from labellens.sources.tables import read_table, stream_parquet
 from labellens.streaming import batches, daily_metrics, flags, ingest, partial_misses
 from labellens.streaming.batches import read_appended
@@ -68,9 +68,9 @@ def test_corpus_ingest(spark, small_dir, feed):
     assert_same_rows(read_latest(spark, output, ingest.LABEL_DISTRIBUTION), at_once)
 
 
-@pytest.mark.parametrize("max_rows", [MAX_MODEL_ROWS, 10], ids=["loaded model", "joined model"])
-def test_flags(spark, tiny_dir, feed, max_rows):
-    model = load_text_model(spark, tiny_dir, TOXIC_COMMENTS, max_rows=max_rows)
+@pytest.mark.parametrize("max_bytes", [MAX_MODEL_BYTES, 10], ids=["loaded model", "joined model"])
+def test_flags(spark, tiny_dir, feed, max_bytes):
+    model = load_text_model(spark, tiny_dir, TOXIC_COMMENTS, max_bytes=max_bytes)
     output = feed(
         f"{tiny_dir}/labelled_comments.parquet",
         flags,
