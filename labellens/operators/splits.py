@@ -6,17 +6,16 @@ partitioning, and a task that runs again decides the same way.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from labellens.functions.expressions import columns, literal
 from labellens.functions.numeric import HASH_BITS, split_hash
-from labellens.operators.relational import first_rows
-from labellens.runtime import cached, checkpointed
+from labellens.runtime import cached, checkpointed, concurrently
 from labellens.spec import LabelSpec
 
 TRAIN, VALIDATION, INNER_TRAIN, TUNE = "train", "validation", "inner_train", "tune"
@@ -84,8 +83,8 @@ def _locate(groups: Sequence[Row], rank: int) -> tuple[Row, int]:
     raise RuntimeError("The rows changed while they were being split")
 
 
-def _find_cut(hashed: DataFrame, percent: int) -> tuple[Row, int] | None:
-    """The id at which the lowest ``percent`` of the rows end, and how many of its rows they take.
+def _find_cut(hashed: DataFrame, wanted: Callable[[int], int]) -> tuple[Row, int] | None:
+    """The id at which the lowest ``wanted(row count)`` rows end, and how many of its rows they take.
 
     Instead of sorting, each step counts the rows by the next bits of their hash and keeps to the
     one range that holds the cut, until few enough ids are left to list.
@@ -97,7 +96,7 @@ def _find_cut(hashed: DataFrame, percent: int) -> tuple[Row, int] | None:
         ranges = sorted(hashed.groupBy(columns(prefix=prefix)).count().collect())
         if not ranges:
             return None
-        rank = rank or -(-sum(group["count"] for group in ranges) * percent // 100)
+        rank = rank or wanted(sum(group["count"] for group in ranges))
         holder, rank = _locate(ranges, rank)
         hashed = hashed.where(f"{prefix} = {holder.prefix}")
         if shift == 0 or holder["count"] <= _FEW_ROWS:
@@ -105,7 +104,7 @@ def _find_cut(hashed: DataFrame, percent: int) -> tuple[Row, int] | None:
 
 
 def _mark_any(rows: DataFrame, count: int, name: str) -> DataFrame:
-    """Set the flag ``name`` on exactly ``count`` of the rows, leaving each in its partition."""
+    """Set the flag ``name`` on the first ``count`` of the rows, leaving each in its partition."""
     numbering = columns(_part="spark_partition_id()", _number="monotonically_increasing_id()")
     numbered = checkpointed(rows.select("*", *numbering))
     parts = numbered.groupBy("_part").agg(*columns(first="min(_number)", count="count(*)"))
@@ -116,7 +115,7 @@ def _mark_any(rows: DataFrame, count: int, name: str) -> DataFrame:
 def _mark_lowest(rows: DataFrame, among: str, order: str, percent: int, name: str) -> DataFrame:
     """Flag exactly ``percent`` of the rows that meet ``among``: the lowest by hash, then by id."""
     with cached(rows.where(among).select("id", *columns(hash=order))) as keys:
-        cut = _find_cut(keys, percent)
+        cut = _find_cut(keys, lambda count: -(-count * percent // 100))
     if cut is None:
         return rows.withColumn(name, F.lit(False))
     last, taken = cut
@@ -129,6 +128,24 @@ def _mark_lowest(rows: DataFrame, among: str, order: str, percent: int, name: st
     return others.unionByName(_mark_any(rows.where(on_cut), taken, name))
 
 
+def _lowest_rows(hashed: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Distinct rows with their ``copies``: at most ``2 * size``, among which are the first ``size``.
+
+    Should the last id have more different rows than that, a distributed sort picks its first ones.
+    """
+    distinct = hashed.groupBy(*hashed.columns).agg(*columns(copies="count(*)"))
+    cut = _find_cut(hashed, partial(min, size))
+    if cut is None:
+        return distinct.limit(0)
+    last, taken = cut
+    within = (F.col("hash") < last.hash) | ((F.col("hash") == last.hash) & (F.col("id") <= last.id))
+    on_cut = F.col("id") == last.id
+    if last["count"] <= size or distinct.where(on_cut).count() <= size:
+        return distinct.where(within)
+    marked = _mark_any(distinct.where(on_cut).sort(*order), taken, "_taken")
+    return distinct.where(within & ~on_cut).union(marked.where("_taken").drop("_taken"))
+
+
 def debug_subset(
     split_examples: DataFrame,
     spec: LabelSpec,
@@ -136,10 +153,15 @@ def debug_subset(
     seed: int = SplitSettings.seed,
 ) -> DataFrame:
     """A small repeatable sample: each split's first rows in hash order, with a ``position``."""
-    hashed = split_examples.select("*", *columns(_hash=split_hash("id", "outer", seed)))
-    order = ["_hash", "id", "comment_text", *spec.per_label("true")]
-    samples = [
-        first_rows(hashed.where(IN_SPLIT[name]), order, size) for name, size in sizes.items()
-    ]
-    position = F.row_number().over(Window.partitionBy("split").orderBy(*order))
-    return reduce(DataFrame.unionByName, samples).withColumn("position", position).drop("_hash")
+    hashed = split_examples.select("*", *columns(hash=split_hash("id", "outer", seed)))
+    order = ["hash", "id", "comment_text", *spec.per_label("true")]
+    so_far = Window.partitionBy("split").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def sample(name: str, size: int) -> DataFrame:
+        lowest = _lowest_rows(hashed.where(IN_SPLIT[name]), order, size)
+        ranked = lowest.withColumn("last", F.sum("copies").over(so_far)).where(f"last - copies < {size}")
+        positions = f"explode(sequence(int(last - copies) + 1, int(least(last, {size}))))"
+        return ranked.select(*split_examples.columns, *columns(position=positions))
+
+    draws = [partial(sample, name, size) for name, size in sizes.items()]
+    return reduce(DataFrame.unionByName, concurrently(split_examples.sparkSession, *draws))

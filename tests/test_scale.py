@@ -9,8 +9,11 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from labellens import LabelSpec, runtime
+from labellens.functions.numeric import split_hash
+from labellens.operators import splits
 from labellens.operators.partials import sum_partials
 from labellens.operators.relational import join_skewed, join_small, keep_last
 from labellens.operators.score_counts import row_band_edges
@@ -167,3 +170,18 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_jobs_leave_nothing_cached(spark, tiny_dir):
     linear.baseline_run(spark, tiny_dir)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+@pytest.mark.parametrize("texts", [7, 30_000])
+def test_little_more_than_the_debug_sample_is_ranked_in_one_task(spark, monkeypatch, texts):
+    # A third of the rows share the id that ranks 150th, with few or with all different texts.
+    hot = spark.range(30_000).sort(F.expr(split_hash("id", "outer", 42))).take(150)[-1].id
+    examples = spark.range(0, 30_000, 1, 200).selectExpr(
+        f"if(id % 3 = 0, {hot}, id) AS id", f"string(id % {texts}) AS comment_text", "0 true_a", "1 true_b", "'train' split"
+    )
+    lowest_rows, ranked = splits._lowest_rows, []
+    monkeypatch.setattr(splits, "_lowest_rows", lambda *given: ranked.append(lowest_rows(*given)) or ranked[0])
+    sample = splits.debug_subset(examples, LabelSpec(("a", "b")), {"train": 300})
+    expected = examples.sort(F.expr(split_hash("id", "outer", 42)), "id", "comment_text").take(300)
+    assert_same_rows(sample, [(*row, position) for position, row in enumerate(expected, 1)])
+    assert ranked[0].count() <= 300 and "TakeOrdered" not in plan_of(sample)
