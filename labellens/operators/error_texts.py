@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from labellens.functions.expressions import any_of, columns, literal, rows
 from labellens.functions.labels import error_type, false_negative, false_positive, is_true
-from labellens.functions.text import word_count
 from labellens.operators.errors import is_partial_miss, label_names
 from labellens.operators.metrics import outcome_counts, pooled_performance
 from labellens.operators.predictions import comment_texts, wrong_rows
@@ -108,13 +107,12 @@ def length_band(words: str) -> str:
     return f"CASE WHEN {words} IS NULL THEN 'unknown' {cases} ELSE '{LENGTH_BAND_STARTS[-1]}+' END"
 
 
-def errors_by_text_length(decided: DataFrame, texts: DataFrame, spec: LabelSpec) -> DataFrame:
+def errors_by_text_length(decided: DataFrame, lengths: DataFrame, spec: LabelSpec) -> DataFrame:
     """Each model's performance by the number of words in the comment.
 
     Args:
-        texts: One clean ``comment_text`` per ``id``.
+        lengths: The number of ``words`` per ``id``.
     """
-    lengths = texts.select("id", *columns(words=word_count("comment_text")))
     narrow = decided.select("model", "id", *spec.per_label("true", "pred"))
     banded = join_skewed(narrow, lengths, ["id"], "left").select(
         "*", *columns(length_band=length_band("words"))

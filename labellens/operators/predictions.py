@@ -15,8 +15,10 @@ from labellens.functions.labels import (
     is_predicted,
     is_true,
 )
-from labellens.operators.prepare import as_examples, complete_rows, with_clean_text
-from labellens.operators.relational import join_skewed
+from labellens.functions.text import word_count
+from labellens.operators.prepare import as_comments, complete_rows, with_clean_text
+from labellens.operators.relational import join_skewed, probably_among
+from labellens.runtime import checkpointed
 from labellens.spec import DEFAULT_THRESHOLD, LabelSpec
 
 
@@ -54,14 +56,30 @@ def comment_texts(examples: DataFrame) -> DataFrame:
     return cleaned.groupBy("id").agg(*columns(comment_text="min(comment_text)"))
 
 
-def corpus_texts(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
-    """``comment_texts`` of a corpus's complete rows."""
-    return comment_texts(as_examples(complete_rows(corpus, spec), spec))
+def corpus_texts(corpus: DataFrame, spec: LabelSpec, wanted: DataFrame | None = None) -> DataFrame:
+    """``comment_texts`` of a corpus's complete rows.
+
+    Args:
+        wanted: Rows with the ids that are needed. Hardly any other text is then cleaned or shuffled.
+    """
+    comments = as_comments(complete_rows(corpus, spec), spec)
+    return comment_texts(comments if wanted is None else probably_among(comments, wanted, "id"))
+
+
+def word_counts(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
+    """The ``words`` in each id's text. Texts are compared only for ids whose rows differ in that."""
+    words = word_count("comment_text")
+    comments = with_clean_text(as_comments(complete_rows(corpus, spec), spec))
+    extremes = columns(fewest="min(words)", most="max(words)")
+    by_id = checkpointed(comments.select("id", *columns(words=words)).groupBy("id").agg(*extremes))
+    unsure = by_id.where("fewest < most")
+    settled = corpus_texts(corpus, spec, unsure).select("id", *columns(words=words))
+    return settled.join(unsure, "id", "left_semi").union(by_id.where("fewest = most").drop("most"))
 
 
 def with_texts(scored: DataFrame, corpus: DataFrame, spec: LabelSpec) -> DataFrame:
     """Add each row's ``comment_text`` from the corpus; null for an id that it lacks."""
-    return join_skewed(scored, corpus_texts(corpus, spec), ["id"], "left")
+    return join_skewed(scored, corpus_texts(corpus, spec, scored), ["id"], "left")
 
 
 def side_by_side(decided: DataFrame, spec: LabelSpec) -> DataFrame:

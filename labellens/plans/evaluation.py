@@ -19,6 +19,7 @@ from labellens.operators.thresholds import threshold_report
 from labellens.runtime import checkpointed, concurrently
 from labellens.sources.files import exists
 from labellens.sources.reports import report_path, write_csv, write_reports
+from labellens.sources.tables import write_table
 from labellens.spec import LabelSpec
 
 
@@ -98,11 +99,12 @@ def run_error_analysis(
 def export_predictions(
     scores: DataFrame, corpus: DataFrame, output: str, spec: LabelSpec
 ) -> DataFrame:
-    """Write and return every prediction with its text, decisions and label counts."""
+    """Write every prediction with its text, decisions and label counts as Parquet and as CSV."""
     with_texts = predictions.with_texts(predictions.usable_scores(scores, spec), corpus, spec)
     table = predictions.prediction_table(predictions.decide(with_texts, spec), spec)
-    write_csv(table, report_path(output, "predictions"))
-    return table
+    stored = write_table(table, output, "predictions")
+    write_csv(stored, report_path(output, "predictions"))
+    return stored
 
 
 def write_error_slices(error_rows: DataFrame, output: str, spec: LabelSpec) -> None:
@@ -122,11 +124,12 @@ def write_error_slices(error_rows: DataFrame, output: str, spec: LabelSpec) -> N
 def export_error_slices(
     scores: DataFrame, corpus: DataFrame, output: str, spec: LabelSpec
 ) -> DataFrame:
-    """Write and return all false positives and false negatives with their texts."""
+    """Write all false positives and false negatives with their texts as Parquet and as CSV."""
     wrong = predictions.wrong_rows(decided_scores(scores, spec), spec)
     slices = predictions.error_rows(predictions.with_texts(wrong, corpus, spec), spec)
-    write_error_slices(slices, output, spec)
-    return slices
+    stored = write_table(slices, output, "error_slices")
+    write_error_slices(stored, output, spec)
+    return stored
 
 
 def write_run_summary(

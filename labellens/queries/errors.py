@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labellens.operators import agreement, error_texts, errors, metrics
-from labellens.operators.predictions import corpus_texts
+from labellens.operators.predictions import corpus_texts, word_counts
 from labellens.plans import evaluation
 from labellens.queries.inputs import (
     SPEC,
@@ -62,8 +62,8 @@ def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model does worse on short or on long comments."""
-    texts = corpus_texts(text_corpus(spark, data_dir), SPEC)
-    return error_texts.errors_by_text_length(decisions(spark, data_dir), texts, SPEC)
+    lengths = word_counts(text_corpus(spark, data_dir), SPEC)
+    return error_texts.errors_by_text_length(decisions(spark, data_dir), lengths, SPEC)
 
 
 def error_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from labellens import LabelSpec, runtime
 from labellens.functions.numeric import split_hash
-from labellens.operators import splits
+from labellens.operators import predictions, splits
 from labellens.operators.partials import sum_partials
-from labellens.operators.relational import join_skewed, join_small, keep_last
+from labellens.operators.relational import join_skewed, join_small, keep_last, probably_among
 from labellens.operators.score_counts import row_band_edges
 from labellens.queries import corpus, errors, evaluation, linear, neural, results, thresholds
 from labellens.sources.tables import spread
@@ -185,3 +185,21 @@ def test_little_more_than_the_debug_sample_is_ranked_in_one_task(spark, monkeypa
     expected = examples.sort(F.expr(split_hash("id", "outer", 42)), "id", "comment_text").take(300)
     assert_same_rows(sample, [(*row, position) for position, row in enumerate(expected, 1)])
     assert ranked[0].count() <= 300 and "TakeOrdered" not in plan_of(sample)
+
+
+def test_the_filter_of_wanted_keys_loses_none_and_adds_few(spark):
+    wanted = spark.range(0, 400_000, 4)
+    passed = probably_among(spark.range(400_000), wanted, "id")
+    assert passed.where("id % 4 = 0").count() == 100_000 > 0.99 * passed.count()
+
+
+def test_exports_move_only_the_texts_they_need_and_join_once(spark, small_dir, monkeypatch):
+    comment_texts, moved = predictions.comment_texts, []
+    monkeypatch.setattr(predictions, "comment_texts", lambda rows: moved.append(rows) or comment_texts(rows))
+    slices = errors.error_slices(spark, small_dir)
+    assert moved.pop().join(slices, "id", "left_anti").count() < 5
+    for export in (slices, evaluation.prediction_table(spark, small_dir)):
+        assert "Join" not in plan_of(export)
+
+    errors.errors_by_text_length(spark, small_dir)
+    assert moved.pop().groupBy("id").count().where("count = 1").count() < 5
