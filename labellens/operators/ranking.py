@@ -55,20 +55,23 @@ def roc_auc(
         pooled: Add a row labelled ``micro`` that ranks the cells of all labels together.
     """
     keys = [*by, "label_index"]
-    points = score_counts.score_points(score_counts.label_scores(scored, spec, by, score), keys)
+    cells = score_counts.label_scores(scored, spec, by, score)
     if pooled:
-        points = score_counts.with_pool(points, spec)
-    edges = score_counts.row_band_edges(scored, spec, score)
-    banded, band = score_counts.with_bands(points, keys, edges)
-    # Range frames take in equal scores, which the pool may hold once per label.
+        cells = score_counts.with_pool(cells, spec)
+    edges = score_counts.with_own_bands(score_counts.row_band_edges(scored, spec, score))
+    banded, band = score_counts.with_bands(cells, keys, edges)
+    # A band of one score needs no ranking, so the large ties are counted where they lie.
+    ties = banded.where("band % 2 = 1").groupBy(*band)
+    ties = ties.agg(*columns(**CLASS_SUMS, pairs_won="sum(positives) / 2 * sum(negatives)"))
     in_band = f"sum(positives) OVER (PARTITION BY {quoted(band)} ORDER BY score DESC RANGE"
     beaten_by = f"{in_band} UNBOUNDED PRECEDING) - {in_band} CURRENT ROW) / 2"
-    bands = (
-        banded.select("*", *columns(beaten_by=beaten_by))
+    ranked = (
+        banded.where("band % 2 = 0")
+        .select("*", *columns(beaten_by=beaten_by))
         .groupBy(*band)
         .agg(*columns(**CLASS_SUMS, pairs_won="sum(negatives * beaten_by)"))
     )
-    return _auc_of_ranges(bands, spec, by, "band")
+    return _auc_of_ranges(ranked.union(ties), spec, by, "band")
 
 
 def approx_roc_auc(scored: DataFrame, spec: LabelSpec, tolerance: float = 0.005) -> DataFrame:

@@ -3,7 +3,7 @@
 A window per model and label would put all of a large model's rows in a handful of tasks. There are
 two ways around that here:
 
-* *Bands* give exact running counts. Tied scores merge map-side, and the rest are cut at quantiles.
+* *Bands* give exact running counts. Large ties merge map-side, and the rest are cut at quantiles.
   Each band is ranked alone and shifted by the totals of the bands above it, so the result is the
   same wherever the cuts fall.
 * *Bins* give a histogram of bounded size, for which no cell is shuffled at all.
@@ -12,14 +12,14 @@ two ways around that here:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import inf
+from math import inf, nextafter
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from labellens.functions.expressions import columns, listing, literal, quoted, rows, total
 from labellens.functions.labels import is_true
-from labellens.runtime import shuffle_width
 from labellens.spec import LabelSpec
 
 # The label under which the cells of all labels are pooled.
@@ -27,7 +27,9 @@ POOLED = "micro"
 
 CLASS_SUMS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
 
-_BANDS_PER_TASK = 4
+# The number of bands follows the data within fixed limits. It changes no result.
+_ROWS_PER_BAND, _FEWEST_BANDS, _MOST_BANDS = 10_000, 32, 4_096
+_DRAWS_PER_BAND = 16
 _BINS_PER_LOGIT = 32
 
 
@@ -70,19 +72,20 @@ def counts_above(keys: Sequence[str], order: str, prefix: str = "") -> dict[str,
 
 
 def band_edges(cells: DataFrame) -> list[float]:
-    """Scores that cut the cells into a few about equally full bands per task."""
-    tasks = shuffle_width(cells.sparkSession)
-    bands = tasks * _BANDS_PER_TASK
-    fractions = [step / bands for step in range(1, bands)]
-    # Unlike percentile_approx, approxQuantile merges the tasks' sketches in a tree.
-    edges = cells.coalesce(tasks).approxQuantile("score", fractions, relativeError=0.5 / bands)
-    return sorted(set(edges or [0.0]))
+    """Scores that cut the cells into about equally full bands, taken from a sample of bounded size.
+
+    A score that fills more than a band by itself is among them.
+    """
+    count = cells.count()
+    draws = min(max(count // _ROWS_PER_BAND, _FEWEST_BANDS), _MOST_BANDS) * _DRAWS_PER_BAND
+    sample = cells.select("score").sample(draws / max(count, draws), seed=0).toArrow()["score"]
+    return np.unique(np.sort(sample)[::_DRAWS_PER_BAND]).tolist() or [0.0]
 
 
 def row_band_edges(scored: DataFrame, spec: LabelSpec, score: str = "prob") -> list[float]:
-    """``band_edges`` from one score per row, picked by hash, which places them just as evenly."""
+    """``band_edges`` from one score per row, label after label, which places them as evenly."""
     scores = quoted(spec.per_label(score))
-    picked = f"double(array({scores})[pmod(hash({scores}), {len(spec.labels)})])"
+    picked = f"double(array({scores})[int(monotonically_increasing_id() % {len(spec.labels)})])"
     return band_edges(scored.select(columns(score=picked)))
 
 
@@ -104,6 +107,15 @@ def with_bands(
     return banded, ["band_hash", "band", *keys]
 
 
+def with_own_bands(edges: Sequence[float]) -> list[float]:
+    """Edges at which each of the given scores has an odd-numbered band to itself."""
+    cuts: list[float] = []
+    for score in edges:
+        if not cuts or score > cuts[-1]:
+            cuts += [score or -0.0, nextafter(score, inf)]
+    return cuts
+
+
 def running_counts(cells: DataFrame, keys: Sequence[str], edges: Sequence[float]) -> DataFrame:
     """The ``tp``, ``fp`` and ``fn`` of predicting from each distinct ``score`` on.
 
