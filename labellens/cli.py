@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labellens.operators import results
 from labellens.operators.alignment import from_logits
+from labellens.operators.attention import AttentionEncoder
 from labellens.operators.descent import ConvergenceError
 from labellens.operators.features import Embedding
 from labellens.operators.finetune import FinetuneSettings
@@ -24,6 +25,7 @@ from labellens.plans.baseline import run_baseline
 from labellens.plans.ingest import run_corpus_ingest, run_folder_ingest
 from labellens.plans.mitigation import run_imbalance_mitigation
 from labellens.plans.profile import run_corpus_profile
+from labellens.plans.selection import USUAL_CANDIDATES, Candidate, run_model_selection
 from labellens.plans.study import run_full_study
 from labellens.plans.training import TrainingSettings, run_encoder_head
 from labellens.runtime import build_session
@@ -51,6 +53,7 @@ _PATHS = {
     "--embeddings": "a Parquet table of id and embedding",
     "--model": "the folder of a saved model's tables",
     "--study": "the folder of one study's eight result files",
+    "--studies": "a folder with one such folder per study",
     "--linear": "a Parquet table of linear result lines",
     "--neural": "neural result lines: a table ending in .parquet, or a folder of the four files",
 }
@@ -63,6 +66,27 @@ def probability(text: str) -> float:
     return float(text)
 
 
+def candidate(text: str) -> Candidate:
+    """A name, followed by term and solver options."""
+    parser = argparse.ArgumentParser(prog="--candidate")
+    parser.add_argument("name")
+    for option in (*_TERMS, *_SOLVER):
+        parser.add_argument(option, **_OPTIONS[option])
+    options = parser.parse_args(text.split())
+    return Candidate(options.name, _term_settings(options), _settings(SolverSettings, options))
+
+
+def _settings[T](kind: type[T], options: argparse.Namespace) -> T:
+    """Settings with the values of the options that are named like their fields."""
+    given = vars(options)
+    return kind(**{field.name: given[field.name] for field in fields(kind) if field.name in given})
+
+
+def _term_settings(options: argparse.Namespace) -> TermSettings:
+    words = {"ngram_range": tuple(options.ngram_range), "lowercase": not options.keep_case}
+    return replace(_settings(TermSettings, options), **words)
+
+
 _OPTIONS = {
     **{name: {"required": True, "metavar": "PATH", "help": text} for name, text in _PATHS.items()},
     "--holdout-percent": {"type": int, "default": SplitSettings.percent},
@@ -75,6 +99,12 @@ _OPTIONS = {
     "--keep-case": {"action": "store_true", "help": "tell terms apart by their case"},
     "--max-passes": {"type": int, "default": SolverSettings.max_passes},
     "--c": {"type": float, "default": SolverSettings.c, "help": "lower values regularise more"},
+    "--candidate": {
+        "type": candidate,
+        "action": "append",
+        "help": "a name and then term and solver options, e.g. 'words --ngram-range 1 1 --c 4'",
+    },
+    "--heads": {"type": int, "default": AttentionEncoder.heads},
     "--width": {"type": int, "required": True, "help": "the number of values in an embedding"},
     "--epochs": {"type": int, "default": FinetuneSettings.epochs},
     "--learning-rate": {"type": float, "default": FinetuneSettings.learning_rate},
@@ -139,14 +169,8 @@ class Call:
 
     def training(self) -> TrainingSettings:
         """How to train the linear models."""
-        words = {"ngram_range": tuple(self.options.ngram_range), "lowercase": not self.options.keep_case}
-        terms = replace(self.settings(TermSettings), **words)
-        return TrainingSettings(self.split(), terms, self.settings(SolverSettings))
-
-    def settings[T](self, kind: type[T]) -> T:
-        """Settings with the values of the options that are named like their fields."""
-        given = vars(self.options)
-        return kind(**{field.name: given[field.name] for field in fields(kind) if field.name in given})
+        solver = _settings(SolverSettings, self.options)
+        return TrainingSettings(self.split(), _term_settings(self.options), solver)
 
     def text_model(self) -> models.SavedTextModel:
         """The saved linear model."""
@@ -187,6 +211,12 @@ def mitigate(call: Call) -> DataFrame:
     return run_imbalance_mitigation(call.corpus(), call.output, call.spec, call.training())
 
 
+def select(call: Call) -> DataFrame:
+    """Train a linear model under several settings, and choose one on the tuning rows."""
+    candidates = call.options.candidate or USUAL_CANDIDATES
+    return run_model_selection(call.corpus(), candidates, call.output, call.spec, call.split())
+
+
 def study(call: Call) -> DataFrame:
     """Run the whole study and compare its models with an earlier neural run."""
     inputs = call.corpus(), call.neural_results()
@@ -227,15 +257,22 @@ def encode(call: Call) -> None:
 def finetune(call: Call) -> DataFrame:
     """Fine-tune a pretrained encoder, and write the model and its results."""
     inputs = call.corpus(), *call.network(models.load_encoder)
-    settings = call.settings(FinetuneSettings), call.split()
+    settings = _settings(FinetuneSettings, call.options), call.split()
     choices = {"debug": call.options.debug, "threshold": call.options.threshold}
     return neural.run_neural_finetune(*inputs, call.output, call.spec, *settings, **choices)
 
 
+def embed(call: Call) -> None:
+    """Write the vector that a pretrained attention encoder gives each comment."""
+    encoder, model = call.network(models.load_attention_encoder)
+    model = replace(model, heads=call.options.heads)
+    neural.export_embeddings(call.corpus(), encoder, model, call.output, call.spec)
+
+
 def fit_head(call: Call) -> DataFrame:
     """Train and evaluate one output per label on frozen encoder vectors."""
     store, embedding = call.table(call.options.embeddings), Embedding(call.options.width)
-    settings = TrainingSettings(call.split(), solver=call.settings(SolverSettings))
+    settings = TrainingSettings(call.split(), solver=_settings(SolverSettings, call.options))
     scorecard = run_encoder_head(call.corpus(), store, embedding, call.spec, settings)
     write_reports({"encoder_head_scorecard": scorecard}, call.output)
     return scorecard
@@ -274,6 +311,12 @@ def compare_studies(call: Call) -> DataFrame:
     return comparison.run_final_comparison(*lines, call.output, call.spec, call.model_order())
 
 
+def summarise_studies(call: Call) -> DataFrame:
+    """Show across many studies how much and how often each model beats the baseline."""
+    folders = call.options.studies, call.output
+    return comparison.summarise_study_folders(call.spark, *folders, call.spec)
+
+
 def merge_results(call: Call) -> None:
     """Merge result lines into the table of current results that lies in the output folder."""
     lines = results.union_results(call.table(call.options.linear), call.neural_results())
@@ -313,6 +356,7 @@ COMMANDS: dict[Callable[[Call], DataFrame | None], tuple[str, ...]] = {
     profile: ("--corpus",),
     baseline: ("--corpus", *_TRAINING),
     mitigate: ("--corpus", *_TRAINING),
+    select: ("--corpus", "--candidate", *_SPLIT),
     study: ("--corpus", "--neural", "--neural-model", *_TRAINING),
     score: ("--comments", "--model", "--max-model-bytes"),
     evaluate: ("--scores",),
@@ -320,12 +364,14 @@ COMMANDS: dict[Callable[[Call], DataFrame | None], tuple[str, ...]] = {
     tune: ("--scores",),
     encode: ("--corpus", *_NETWORK, *_SPLIT),
     finetune: ("--corpus", *_NETWORK, *_FINETUNING, "--threshold", "--debug", *_SPLIT),
+    embed: ("--corpus", *_NETWORK, "--heads"),
     fit_head: ("--corpus", "--embeddings", "--width", *_SOLVER, *_SPLIT),
     smoke: ("--corpus", *_NETWORK, "--threshold", *_SPLIT),
     infer: ("--comments", *_NETWORK, "--threshold"),
     evaluate_neural: ("--logits", "--corpus", "--threshold"),
     compare: ("--study", "--neural-model"),
     compare_studies: ("--linear", "--neural", "--neural-model"),
+    summarise_studies: ("--studies",),
     merge_results: ("--linear", "--neural"),
     stream_ingest: ("--deliveries", "--interval"),
     stream_flags: ("--comments", "--model", "--max-model-bytes", "--interval"),

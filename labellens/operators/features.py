@@ -91,9 +91,12 @@ class Embedding:
     column: str = "embedding"
 
     def attach(self, examples: DataFrame, store: DataFrame) -> DataFrame:
-        """The examples whose id has a finite vector of the right size in ``store``, with it."""
-        usable = store.where(is_finite_vector(self.column, self.width))
-        return join_skewed(examples, usable.select("id", self.column), ["id"])
+        """The examples whose id has a finite vector of the right size in ``store``, with it.
+
+        Of several vectors for one id the least is taken, so repeated ids multiply no rows.
+        """
+        usable = store.where(is_finite_vector(self.column, self.width)).groupBy("id")
+        return join_skewed(examples, usable.agg(F.min(self.column).alias(self.column)), ["id"])
 
     def prepare(self, examples: DataFrame) -> DataFrame:
         """The vectors are already there."""

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labellens.functions.expressions import all_of, columns, literal
+from labellens.functions.expressions import all_of, columns, literal, rows
 from labellens.functions.labels import count_labels, names_where
 from labellens.operators.comparison import OVERALL_FIGURES, PER_LABEL_FIGURES, rank_models
 from labellens.operators.relational import aggregated_rows, keep_last
-from labellens.spec import MODEL_ORDER, LabelSpec
+from labellens.spec import BASELINE, MODEL_ORDER, LabelSpec
 
 LINEAR_SOURCE, NEURAL_SOURCE = "linear", "neural"
 FINAL, DEBUG = "final", "debug"
@@ -25,14 +25,21 @@ OVERALL, PER_LABEL, GROUP, PARTIAL_MISS = KINDS = ("overall", "per_label", "grou
 
 # A study's eight result files, by name, with the source and kind of each.
 RESULT_FILES = {
-    f"{source}_{kind}": (source, kind) for source in (
-        LINEAR_SOURCE,
-        NEURAL_SOURCE,
-    ) for kind in KINDS
+    f"{source}_{kind}": (source, kind)
+    for source in (LINEAR_SOURCE, NEURAL_SOURCE)
+    for kind in KINDS
 }
 
 RESULT_KEY = ("study_id", "kind", "model", "item")
 
+# The figures that the charts show, with the kind of file that holds each and the sign of a gain.
+CHARTED_FIGURES = {
+    "micro_f1": (OVERALL, 1),
+    "macro_f1": (OVERALL, 1),
+    "recall": (PER_LABEL, 1),
+    "partial_miss_rate": (PARTIAL_MISS, -1),
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -175,3 +182,28 @@ def partial_miss_pivot(
 ) -> DataFrame:
     """Chart data: the rare labels' partial-miss rate by model."""
     return _rare_label_pivot(current, PARTIAL_MISS, "partial_miss_rate", spec, order)
+
+
+def gains_over_baseline(current: DataFrame) -> DataFrame:
+    """Per model, item and charted metric: by how much, and in how many studies, it beats the baseline.
+
+    Each study in which both models have a finite value counts once.
+    """
+    figures = rows(
+        {"metric": literal(name), "sign": str(sign), "value": f"if(kind = {literal(kind)}, {name}, NULL)"}
+        for name, (kind, sign) in CHARTED_FIGURES.items()
+    )
+    values = current.select("study_id", "model", "item", figures).where("abs(value) < double('Infinity')")
+    is_baseline, keys = f"model = {literal(BASELINE)}", ["study_id", "item", "metric"]
+    baselines = values.where(is_baseline).select(*keys, *columns(baseline="value"))
+    summary = columns(
+        study_count="count(*)",
+        mean_value="avg(value)",
+        mean_baseline="avg(baseline)",
+        mean_difference="avg(value - baseline)",
+        std_difference="stddev_samp(value - baseline)",
+        better_count="count_if(sign * value > sign * baseline)",
+        worse_count="count_if(sign * value < sign * baseline)",
+    )
+    pairs = values.where(f"NOT {is_baseline}").join(baselines, keys)
+    return pairs.groupBy("model", "item", "metric").agg(*summary)

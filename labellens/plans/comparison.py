@@ -18,7 +18,8 @@ from labellens.operators.results import (
 )
 from labellens.runtime import checkpointed
 from labellens.sources.reports import write_reports
-from labellens.sources.result_files import read_result_files, require_result_files
+from labellens.sources.result_files import read_result_files, read_study_folders, require_result_files
+from labellens.sources.workspace import workspace
 from labellens.spec import MODEL_ORDER, LabelSpec
 
 
@@ -56,6 +57,14 @@ def final_reports(
     }
 
 
+def _complete_studies(linear: DataFrame, neural: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current lines of the studies that have all eight files, and what each other study lacks."""
+    current = results.current_results(results.union_results(linear, neural))
+    check = checkpointed(results.result_file_check(linear, neural))
+    complete = checkpointed(current.join(check.where("is_complete"), "study_id", "left_semi"))
+    return complete, check.where("NOT is_complete").select("study_id", "missing_files")
+
+
 def run_final_comparison(
     linear: DataFrame,
     neural: DataFrame,
@@ -67,15 +76,29 @@ def run_final_comparison(
 
     A study that lacks one of its eight files is left out and listed in ``refused_studies``.
     """
-    check = checkpointed(results.result_file_check(linear, neural))
-    current = results.current_results(results.union_results(linear, neural))
-    complete = checkpointed(current.join(check.where("is_complete"), "study_id", "left_semi"))
+    complete, refused = _complete_studies(linear, neural)
     reports = final_reports(complete, spec, order)
-    refused = check.where("NOT is_complete").select("study_id", "missing_files")
     write_reports({**reports, "refused_studies": refused}, output)
     return reports["final_overall"]
 
 
+def run_cross_study_summary(linear: DataFrame, neural: DataFrame, output: str) -> DataFrame:
+    """Write and return how much, and how often, each model beats the baseline of its own study.
+
+    A study that lacks one of its eight files is left out and listed in ``refused_studies``.
+    """
+    complete, refused = _complete_studies(linear, neural)
+    summary = checkpointed(results.gains_over_baseline(complete))
+    write_reports({"cross_study_summary": summary, "refused_studies": refused}, output)
+    return summary
+
+
+def summarise_study_folders(spark: SparkSession, root: str, output: str, spec: LabelSpec) -> DataFrame:
+    """``run_cross_study_summary`` of the folders of result files below ``root``."""
+    with workspace(spark) as work:
+        return run_cross_study_summary(*read_study_folders(spark, root, spec, work), output)
+
+
 def compare_study_folder(
     spark: SparkSession,
     folder: str,

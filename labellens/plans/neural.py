@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame
 from labellens.functions.expressions import columns, literal
 from labellens.operators import comparison, metrics
 from labellens.operators.alignment import align_predictions, from_logits
+from labellens.operators.attention import AttentionEncoder
 from labellens.operators.finetune import FinetuneSettings, finetune
 from labellens.operators.inference import PooledNetwork, batch_infer
 from labellens.operators.predictions import side_by_side
-from labellens.operators.prepare import as_examples, complete_rows, validated, with_clean_text
+from labellens.operators.prepare import (
+    as_comments,
+    as_examples,
+    complete_rows,
+    validated,
+    with_clean_text,
+)
 from labellens.operators.results import DEBUG, NEURAL_SOURCE
 from labellens.operators.splits import (
     DEBUG_SIZES,
@@ -36,6 +43,9 @@ from labellens.spec import DEFAULT_THRESHOLD, LabelSpec
 
 SAVED_NETWORK, FINETUNED_NETWORK = "saved_network", "finetuned_encoder"
 
+# Texts of equal length are embedded together, so a batch should hold many of each length.
+_EMBEDDED_AT_ONCE = 4096
+
 
 def export_datasets(
     corpus: DataFrame,
@@ -53,6 +63,16 @@ def export_datasets(
     return write_table(with_label_vector(encoded, spec), output, "datasets", ["split"])
 
 
+def export_embeddings(
+    corpus: DataFrame, encoder: SubwordEncoder, model: AttentionEncoder, output: str, spec: LabelSpec
+) -> DataFrame:
+    """Write and return the table ``embeddings``: the id and frozen vector of each complete row."""
+    comments = with_clean_text(as_comments(complete_rows(corpus, spec), spec))
+    outputs = batch_infer(comments, encoder, model.predictor, _EMBEDDED_AT_ONCE)
+    vectors = outputs.select("id", *columns(embedding="cast(logits AS array<float>)"))
+    return write_table(vectors, output, "embeddings")
+
+
 def score_with_network(
     examples: DataFrame,
     encoder: SubwordEncoder,

@@ -14,6 +14,7 @@ from labellens.operators.thresholds import DEFAULT, compare_thresholds
 from labellens.plans import training
 from labellens.plans.baseline import run_baseline
 from labellens.plans.mitigation import run_imbalance_mitigation
+from labellens.plans.selection import USUAL_CANDIDATES, run_model_selection
 from labellens.plans.study import run_full_study
 from labellens.queries.inputs import NEURAL_RESULTS, SPEC, corpus, text_corpus, text_examples
 from labellens.runtime import fresh_folder
@@ -110,6 +111,12 @@ def imbalance_mitigation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_imbalance_mitigation(text_corpus(spark, data_dir), output, SPEC)
 
 
+def model_selection_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four settings of terms and penalty compared, with the one that the tuning rows favour marked."""
+    output = fresh_folder(spark, "model_selection")
+    return run_model_selection(text_corpus(spark, data_dir), USUAL_CANDIDATES, output, SPEC)
+
+
 def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study; returns the overall comparison of its four models."""
     neural = read_table(spark, data_dir, NEURAL_RESULTS)

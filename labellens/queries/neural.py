@@ -19,7 +19,7 @@ from labellens.queries.inputs import (
     text_examples,
 )
 from labellens.runtime import fresh_folder
-from labellens.sources.models import load_encoder, load_network
+from labellens.sources.models import load_attention_encoder, load_encoder, load_network
 from labellens.sources.tables import read_table
 
 STORED_EMBEDDING = Embedding(width=32)
@@ -48,6 +48,12 @@ def batch_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", *SPEC.per_label("prob"))
 
 
+def embed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the vector that the pretrained attention encoder gives each comment."""
+    pretrained, output = load_attention_encoder(spark, data_dir), fresh_folder(spark, "embedded")
+    return neural.export_embeddings(text_corpus(spark, data_dir), *pretrained, output, SPEC)
+
+
 def neural_smoke_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the saved network on the small validation sample before paying for a full run."""
     encoder, network = load_network(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labellens.operators import results
 from labellens.operators.results import GROUP, OVERALL, PARTIAL_MISS, PER_LABEL, RESULT_KEY
-from labellens.plans.comparison import run_final_comparison
+from labellens.plans.comparison import run_cross_study_summary, run_final_comparison
 from labellens.queries.inputs import LINEAR_RESULTS, NEURAL_RESULTS, SPEC
 from labellens.runtime import fresh_folder
 from labellens.sources.result_store import merge_results, read_results
@@ -48,6 +48,11 @@ def final_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_final_comparison(*_sources(spark, data_dir), output, SPEC)
 
 
+def cross_study_summary_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return by how much, and in how many complete studies, each model beats the baseline."""
+    return run_cross_study_summary(*_sources(spark, data_dir), fresh_folder(spark, "cross_study"))
+
+
 def final_per_label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's models per label, with the rare labels marked."""
     return results.final_per_label(_current(spark, data_dir, PER_LABEL), SPEC)

@@ -94,3 +94,26 @@ FROM grid LEFT JOIN rare USING (study_id, model) GROUP BY study_id, model, model
 RARE_RECALL_PIVOT = _rare_label_pivot("per_label", "recall")
 
 PARTIAL_MISS_PIVOT = _rare_label_pivot("partial_miss", "partial_miss_rate")
+
+GAINS_OVER_BASELINE = f"""
+WITH complete AS (
+    SELECT * FROM ({CURRENT_RESULTS})
+    WHERE study_id IN (SELECT study_id FROM ({RESULT_FILE_CHECK}) WHERE is_complete)
+),
+figures AS (
+    SELECT * FROM (UNPIVOT complete ON micro_f1, macro_f1, recall, partial_miss_rate)
+    WHERE isfinite(value) AND kind = CASE name
+        WHEN 'recall' THEN 'per_label' WHEN 'partial_miss_rate' THEN 'partial_miss' ELSE 'overall' END
+),
+pairs AS (
+    SELECT own.model, item, name, own.value, base.value AS baseline, own.value - base.value AS gap
+    FROM figures own JOIN figures base USING (study_id, item, name)
+    WHERE own.model != 'baseline' AND base.model = 'baseline'
+)
+SELECT model, item, name AS metric, count(*) AS study_count,
+    avg(value) AS mean_value, avg(baseline) AS mean_baseline,
+    avg(gap) AS mean_difference, stddev_samp(gap) AS std_difference,
+    count(*) FILTER (if(name = 'partial_miss_rate', gap < 0, gap > 0)) AS better_count,
+    count(*) FILTER (if(name = 'partial_miss_rate', gap > 0, gap < 0)) AS worse_count
+FROM pairs GROUP BY model, item, name
+"""

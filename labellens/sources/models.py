@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labellens.functions.expressions import total
 from labellens.functions.sparse import to_lists, to_matrix
+from labellens.operators.attention import AttentionEncoder
 from labellens.operators.features import Tfidf
 from labellens.operators.inference import PooledNetwork
 from labellens.operators.logistic import SolverSettings
@@ -37,7 +38,7 @@ MAX_MODEL_BYTES = 100_000_000
 
 TERMS_TABLE, LABELS_TABLE, SETTINGS_TABLE = "saved_terms", "saved_labels", "saved_settings"
 VOCABULARY_TABLE, LAYERS_TABLE = "subword_vocab", "network_layers"
-NETWORK_SETTINGS_TABLE = "network_settings"
+NETWORK_SETTINGS_TABLE, ATTENTION_TABLE = "network_settings", "encoder_layers"
 
 
 def _load_within(table: DataFrame, max_bytes: int) -> pa.Table | None:
@@ -167,6 +168,21 @@ def load_network(
     return encoder, PooledNetwork(*parts)
 
 
+def load_attention_encoder(
+    spark: SparkSession, folder: str, max_length: int | None = None, max_bytes: int = MAX_MODEL_BYTES
+) -> tuple[SubwordEncoder, AttentionEncoder]:
+    """Read a vocabulary and ``encoder_layers (block, layer, unit, weights, bias)``; see ``load_encoder``."""
+    encoder, embeddings = load_encoder(spark, folder, max_length, max_bytes)
+    units = _load(spark, folder, ATTENTION_TABLE, max_bytes).sort_by("unit").to_pandas()
+    layers = {
+        key: (np.stack(layer.weights).astype(np.float64), layer.bias.to_numpy(np.float64))
+        for key, layer in units.groupby(["block", "layer"])
+    }
+    if (positions := len(layers[0, "position"][0])) < encoder.max_length:
+        raise ValueError(f"The encoder knows only {positions} positions")
+    return encoder, AttentionEncoder(embeddings, layers)
+
+
 def save_network(
     spark: SparkSession, encoder: SubwordEncoder, network: PooledNetwork, folder: str
 ) -> None:

@@ -1,4 +1,4 @@
-"""Read the result files of one study back as result lines."""
+"""Read the result files of studies back as result lines. Columns are found by their names."""
 
 from __future__ import annotations
 
@@ -6,21 +6,49 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labellens.functions.expressions import columns, literal
-from labellens.operators.results import FINAL, NEURAL_SOURCE, RESULT_FILES, layouts
+from labellens.functions.expressions import any_of, columns, literal
+from labellens.operators.prepare import require_columns
+from labellens.operators.results import FINAL, LINEAR_SOURCE, NEURAL_SOURCE, RESULT_FILES, layouts
+from labellens.sources.csv_files import read_csv_files
 from labellens.sources.files import exists
 from labellens.sources.reports import read_csv, report_path
+from labellens.sources.workspace import Workspace
 from labellens.spec import LabelSpec
 
 _NAMES = ("model", "label", "group", "specific_label")
 _ERROR_COUNTS = ("false_positive", "false_negative")
 
 
-def _column_type(name: str) -> str:
+def _typed(name: str) -> str:
+    """SQL that gives a column its type, and fails on a value that is not of it."""
     if name in _NAMES:
-        return "string"
-    return "bigint" if name in _ERROR_COUNTS or name.endswith("_count") else "double"
+        return f"`{name}`"
+    kind = "bigint" if name in _ERROR_COUNTS or name.endswith("_count") else "double"
+    fault = f"raise_error('A result file has the {name} ' || `{name}`)"
+    return f"if(`{name}` IS NULL, NULL, coalesce(try_cast(`{name}` AS {kind}), {fault}))"
+
+
+def _as_lines(fields: DataFrame, file: str, spec: LabelSpec) -> DataFrame:
+    """The result lines of one kind of file, given its fields as text and ``result_id`` and ``study_id``."""
+    source, kind = RESULT_FILES[file]
+    layout = layouts(spec)[kind]
+    keys = {"kind": literal(kind), "item": f"`{layout.item}`" if layout.item else literal("all")}
+    if source == NEURAL_SOURCE:
+        stated = "run_mode" if "run_mode" in fields.columns else "NULL"
+        keys["run_mode"] = f"coalesce({stated}, {literal(FINAL)})"
+    figures = {name: _typed(name) for name in layout.file_columns(source) if name != layout.item}
+    require_columns(fields, layout.file_columns(source))
+    return fields.select("result_id", "study_id", *columns(**keys, **figures))
+
+
+def _files_of(source: str) -> list[str]:
+    return [file for file, (origin, _) in RESULT_FILES.items() if origin == source]
+
+
+def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def require_result_files(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
@@ -37,21 +65,33 @@ def read_result_files(
 
     Raises:
         FileNotFoundError: If a file is absent.
+        ValueError: If a file lacks a column.
     """
-    kinds = {name: kind for name, (origin, kind) in RESULT_FILES.items() if origin == source}
-    require_result_files(spark, folder, kinds)
-    parts = []
-    for name, kind in kinds.items():
-        layout = layouts(spec)[kind]
-        header = layout.file_columns(source)
-        schema = ", ".join(f"`{column}` {_column_type(column)}" for column in header)
-        keys = columns(
-            result_id="monotonically_increasing_id()",
-            study_id=f"{study_id}L",
-            kind=literal(kind),
-            item=f"`{layout.item}`" if layout.item else literal("all"),
-            **({"run_mode": literal(FINAL)} if source == NEURAL_SOURCE else {}),
-        )
-        lines = read_csv(spark, report_path(folder, name), schema)
-        parts.append(lines.select(*keys, *(column for column in header if column != layout.item)))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    require_result_files(spark, folder, _files_of(source))
+    ids = {"result_id": F.monotonically_increasing_id(), "study_id": F.lit(study_id).cast("long")}
+    read = {file: read_csv(spark, report_path(folder, file)) for file in _files_of(source)}
+    return _stacked(_as_lines(fields.withColumns(ids), file, spec) for file, fields in read.items())
+
+
+def read_study_folders(
+    spark: SparkSession, root: str, spec: LabelSpec, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The linear and the neural result lines of all studies below ``root``, read in one pass.
+
+    A study is a folder with result files, and its path is its ``study_id``. A file that lacks a column
+    gives no lines. Each study also has one line without a ``kind``, so that none goes unnoticed.
+    """
+    headers = {file: layouts(spec)[kind].file_columns(source) for file, (source, kind) in RESULT_FILES.items()}
+    files, records = read_csv_files(spark, [root], sorted({"run_mode"}.union(*headers.values())), work)
+    pattern = literal(rf"^(.*)/({'|'.join(RESULT_FILES)})\.csv(/[^/]*)?$")
+    study, file = (f"regexp_extract(file_name, {pattern}, {group})" for group in (1, 2))
+    files = files.select("*", *columns(study_id=study, file=file)).where("file != ''")
+
+    def lines(file: str) -> DataFrame:
+        lacking = any_of(f"place_{name} IS NULL" for name in headers[file])
+        sound = files.where(f"file = {literal(file)} AND NOT {lacking}").select("file_name", "study_id")
+        own = records.where(f"contains(file_name, {literal(f'/{file}.csv')})").join(sound, "file_name")
+        return _as_lines(own.withColumnRenamed("line_id", "result_id"), file, spec)
+
+    linear = _stacked([*map(lines, _files_of(LINEAR_SOURCE)), files.select("study_id").distinct()])
+    return work.store(linear), work.store(_stacked(map(lines, _files_of(NEURAL_SOURCE))))

@@ -7,7 +7,7 @@ import re
 import string
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,25 +22,27 @@ def split_of(key: object) -> tuple[str, str | None]:
     return "train", "tune" if is_low("inner") else "inner_train"
 
 
-def terms_of(text: str) -> list[str]:
-    words = re.findall(r"\w{2,}", text.lower())
-    return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
+def terms_of(text: str, longest: int = 2, lower: bool = True) -> list[str]:
+    words = re.findall(r"\w{2,}", text.lower() if lower else text)
+    return [" ".join(words[at : at + n]) for n in range(1, longest + 1) for at in range(len(words) - n + 1)]
 
 
-def fit_idf(texts: Sequence[str], max_features: int = 50_000) -> dict[str, float]:
-    documents = [terms_of(text) for text in texts]
+def fit_idf(
+    texts: Sequence[str], max_features: int = 50_000, max_df: float = 0.95, split: Callable = terms_of
+) -> dict[str, float]:
+    documents = [split(text) for text in texts]
     tf = Counter(term for terms in documents for term in terms)
     df = Counter(term for terms in documents for term in set(terms))
-    allowed = [term for term in df if 3 <= df[term] <= 0.95 * len(texts)]
+    allowed = [term for term in df if 3 <= df[term] <= max_df * len(texts)]
     kept = sorted(allowed, key=lambda term: (-tf[term], term))[:max_features]
     return {term: np.log((1 + len(texts)) / (1 + df[term])) + 1 for term in sorted(kept)}
 
 
-def tfidf_matrix(texts: Sequence[str], idf: Mapping[str, float]) -> np.ndarray:
+def tfidf_matrix(texts: Sequence[str], idf: Mapping[str, float], split: Callable = terms_of) -> np.ndarray:
     places = {term: place for place, term in enumerate(idf)}
     matrix = np.zeros((len(texts), len(idf)))
     for row, text in zip(matrix, texts):
-        for term in terms_of(text):
+        for term in split(text):
             if term in places:
                 row[places[term]] += idf[term]
         row /= np.linalg.norm(row) or 1

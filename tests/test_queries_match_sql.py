@@ -88,6 +88,7 @@ STATEMENTS = {
     results.union_results: results_sql.RESULT_LINES,
     results.results_upsert: results_sql.CURRENT_RESULTS,
     results.final_comparison_run: results_sql.FINAL_OVERALL,
+    results.cross_study_summary_run: results_sql.GAINS_OVER_BASELINE,
     results.final_per_label_comparison: results_sql.FINAL_PER_LABEL,
     results.final_group_comparison: results_sql.FINAL_GROUPS,
     results.final_partial_miss_comparison: results_sql.FINAL_PARTIAL_MISSES,
