@@ -75,17 +75,20 @@ def join_small(
     return join_skewed(facts, lookup, keys, how)
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, and a few others. ``rows`` is not shuffled.
 
     The keys are folded into a Bloom filter of at most ``MAX_BROADCAST_ROWS`` cells. Beyond some
     millions of keys it lets more and more other rows through, but it never loses a wanted one.
+
+    Args:
+        how: ``left_anti`` gives exactly the other rows.
     """
     hashed = f"xxhash64(string(`{key}`))"
     cell = f"pmod({hashed}, {MAX_BROADCAST_ROWS})"
     bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (52, 58))
     cells = wanted.groupBy(*columns(_cell=cell)).agg(*columns(_bits=f"bit_or({bits})"))
-    return rows.join(F.broadcast(cells), F.expr(f"_cell = {cell} AND _bits | {bits} = _bits"), "left_semi")
+    return rows.join(F.broadcast(cells), F.expr(f"_cell = {cell} AND _bits | {bits} = _bits"), how)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

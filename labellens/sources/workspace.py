@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,27 @@ from labellens.sources.files import locate
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session that is storing tables: how many at once, and its own value of that setting.
+_storing: dict[SparkSession, tuple[int, str]] = {}
+_STORING_LOCK = Lock()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, instead of at some later collection."""
+    with _STORING_LOCK:
+        writers, setting = _storing.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _storing[spark] = writers + 1, setting
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _STORING_LOCK:
+            if others := _storing.pop(spark)[0] - 1:
+                _storing[spark] = others, setting
+            else:
+                spark.conf.set(_FREE_SHUFFLES, setting)
+
 
 class Workspace:
     """A folder of tables that outlive any executor. Get one from `workspace`."""
@@ -23,12 +45,8 @@ class Workspace:
     def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``df`` once, free the shuffle files that this took, and return it as stored."""
         spark, path = df.sparkSession, f"{self._folder}/{uuid.uuid4().hex}"
-        setting = spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        with _freeing_shuffles(spark):
             df.write.parquet(path, partitionBy=list(partition_by) or None)
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, setting)
         return spark.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,6 +20,7 @@ from labellens.operators.relational import join_skewed, join_small, keep_last, p
 from labellens.operators.score_counts import row_band_edges
 from labellens.queries import corpus, errors, evaluation, linear, neural, results, thresholds
 from labellens.sources.tables import spread
+from labellens.sources.workspace import workspace
 from tests.support import assert_same_rows, frame, plan_of, session_settings
 
 SHUFFLE_JOINS_ONLY = {
@@ -203,3 +205,15 @@ def test_exports_move_only_the_texts_they_need_and_join_once(spark, small_dir, m
 
     errors.errors_by_text_length(spark, small_dir)
     assert moved.pop().groupBy("id").count().where("count = 1").count() < 5
+
+
+def test_a_workspace_is_deleted_even_if_its_job_fails(spark):
+    settings = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    with pytest.raises(ZeroDivisionError), workspace(spark) as work:
+        tables = runtime.concurrently(spark, *[lambda: work.store(spark.range(9).distinct())] * 4)
+        assert [table.count() for table in tables] == [9] * 4
+        stored = Path(tables[0].inputFiles()[0].removeprefix("file:"))
+        assert stored.exists()
+        raise ZeroDivisionError
+    assert not stored.parents[1].exists() and stored.parents[2].exists()
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == settings
