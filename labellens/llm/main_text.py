@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ UNDECLARED, INSIDE, OUTSIDE = "undeclared", "inside", "outside"
 # Tags that neither format words nor hold prose share one weight, which bounds the model.
 LAYOUT = "#layout"
 
-# The share of tokens assumed to be content before any page is seen, and how many tokens that is worth.
+# The share of tokens assumed to be content before any page is seen, and its worth in tokens.
 _PRIOR_BY_ZONE = {INSIDE: 0.999, OUTSIDE: 0.001}
 _PRIOR_BY_KIND = {
     **dict.fromkeys(INLINE_TAGS | PROSE_TAGS, 0.95),
@@ -43,35 +44,45 @@ _PRIOR_BY_KIND = {
 _PRIOR_TOKENS = 20
 
 
+class Feature(NamedTuple):
+    """What a token's weight depends on. ``by_prose`` tells a list or link in a text from a menu."""
+
+    zone: str
+    kind: str
+    by_prose: bool
+
+
 @dataclass(frozen=True)
 class TokenWeights:
     """What tokens score. With no counts, the priors alone decide.
 
     Attributes:
-        counts: for a zone and a kind of token, how many were content and how many were seen.
+        counts: for each feature, how many such tokens were content and how many were seen.
         tag_cost: how many words of content outweigh a tag that never lies in content.
     """
 
-    counts: dict[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    counts: dict[Feature, tuple[int, int]] = field(default_factory=dict)
     tag_cost: float = 6.0
 
-    def weight(self, zone: str, kind: str) -> float:
+    def weight(self, feature: Feature) -> float:
         """The score of one word, which is positive, or of one tag, which is negative."""
-        content, seen = self.counts.get((zone, kind), (0, 0))
-        prior = _PRIOR_BY_ZONE.get(zone) or _PRIOR_BY_KIND[kind]
+        content, seen = self.counts.get(feature, (0, 0))
+        prior = _PRIOR_BY_ZONE.get(feature.zone) or _PRIOR_BY_KIND[feature.kind]
         share = (content + prior * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS)
-        return share if kind in (TEXT, LINK_TEXT) else self.tag_cost * (share - 1)
+        return share if feature.kind in (TEXT, LINK_TEXT) else self.tag_cost * (share - 1)
 
 
-def _features(page: Page) -> Iterator[tuple[Token, str, str, int]]:
-    """Each token with its zone, its kind and how many words or tags it stands for."""
-    for token in page.tokens:
-        if page.declared is None:
+def _features(tokens: list[Token], declared: range | None) -> Iterator[tuple[int, Feature, int]]:
+    """For all but blank tokens: the index, the feature, and how many words or tags it stands for."""
+    solid = [(index, token) for index, token in enumerate(tokens) if token.words or not token.text]
+    is_prose = [False, False, *(token.kind == TEXT for _, token in solid)]
+    for place, (index, token) in enumerate(solid, 2):
+        if declared is None:
             zone = UNDECLARED
         else:
-            zone = INSIDE if token.position in page.declared else OUTSIDE
+            zone = INSIDE if token.position in declared else OUTSIDE
         kind = token.kind if token.kind in _PRIOR_BY_KIND else LAYOUT
-        yield token, zone, kind, token.words if token.text else 1
+        yield index, Feature(zone, kind, any(is_prose[place - 2 : place + 3])), token.words or 1
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -89,8 +100,9 @@ def best_run(scores: Iterable[float]) -> slice:
 def main_text(html: str | None, weights: TokenWeights) -> str:
     """The text of one page's best-scoring region."""
     page = read_page(html or "")
-    scores = (size * weights.weight(zone, kind) for _, zone, kind, size in _features(page))
-    return plain_text(page.tokens[best_run(scores)])
+    features = list(_features(page.tokens, page.declared))
+    best = features[best_run(size * weights.weight(feature) for _, feature, size in features)]
+    return plain_text(page.tokens[best[0][0] : best[-1][0] + 1]) if best else ""
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 10_000) -> DataFrame:
@@ -117,25 +129,28 @@ def label_by_markup(pages: DataFrame, max_pages: int = 10_000) -> DataFrame:
 def fit_weights(labelled: DataFrame) -> TokenWeights:
     """Learn weights from ``html`` whose content lies from ``content_start`` up to ``content_end``.
 
-    Both count characters from 0. Every page also teaches the weights for pages that declare no
-    article. Rows with a null are ignored.
+    Both count characters from 0. Every page, furniture included, also teaches the weights for pages
+    that declare nothing. Rows with a null are ignored.
     """
 
     def tally(block: pa.RecordBatch) -> Batches:
-        seen: Counter[tuple[str, str]] = Counter()
-        content: Counter[tuple[str, str]] = Counter()
+        seen: Counter[Feature] = Counter()
+        content: Counter[Feature] = Counter()
         for html, start, end in zip(*block.to_pydict().values()):
-            for token, zone, kind, size in _features(read_page(html)):
-                for feature in {(zone, kind), (UNDECLARED, kind)}:
+            page = read_page(html)
+            for declared in {page.declared, None}:
+                for index, feature, size in _features(page.tokens, declared):
                     seen[feature] += size
-                    content[feature] += size * (start <= token.position < end)
+                    content[feature] += size * (start <= page.tokens[index].position < end)
+            for _, feature, size in _features(page.furniture, None):
+                seen[feature] += size
         rows = [(*feature, content[feature], count) for feature, count in seen.items()]
-        yield pa.record_batch(list(zip(*rows)), ["zone", "kind", "content", "seen"])
+        yield pa.record_batch(list(zip(*rows)), [*Feature._fields, "content", "seen"])
 
     complete = labelled.select("html", "content_start", "content_end").dropna()
-    tallies = map_blocks(complete, tally, "zone string, kind string, content long, seen long", "html")
-    counts = tallies.groupBy("zone", "kind").sum("content", "seen").collect()
-    return TokenWeights({(zone, kind): (content, seen) for zone, kind, content, seen in counts})
+    schema = "zone string, kind string, by_prose boolean, content long, seen long"
+    counts = map_blocks(complete, tally, schema, "html").groupBy(*Feature._fields).sum().collect()
+    return TokenWeights({Feature(*feature): (content, seen) for *feature, content, seen in counts})
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:

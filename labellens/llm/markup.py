@@ -57,9 +57,16 @@ class Token(NamedTuple):
 
 @dataclass(frozen=True)
 class Page:
-    """A page's tokens, and the characters inside the element that it declares as its article."""
+    """A page as it was read.
+
+    Attributes:
+        tokens: all that could be content.
+        furniture: the tokens of the menus, adverts and the like that the page itself points out.
+        declared: the characters inside the element that it declares as its article, if any.
+    """
 
     tokens: list[Token]
+    furniture: list[Token]
     declared: range | None
 
 
@@ -149,7 +156,7 @@ def read_page(html: str) -> Page:
     tokens = reader.tokens
     words = [0, *accumulate(token.words for token in tokens)]
     headlines = [0, *accumulate(token.kind in ("h1", "main") for token in tokens)]
-    kept, articles, done = [], [], 0
+    kept, furniture, articles, done = [], [], [], 0
     for element in reader.elements:
         first, end = element.first, element.last + 1
         size = words[end] - words[first]
@@ -161,9 +168,10 @@ def read_page(html: str) -> Page:
         elif headlines[end] == headlines[first] or 2 * size <= words[-1] or element.name == "header":
             kind = "span" if element.name in INLINE_TAGS else FURNITURE
             kept += [*tokens[done:first], Token(kind, tokens[first].position)]
+            furniture += tokens[first:end]
             done = end
     declared = max(articles, key=lambda article: article[:2])[2] if articles else None
-    return Page(kept + tokens[done:], declared)
+    return Page(kept + tokens[done:], furniture, declared)
 
 
 def plain_text(tokens: list[Token]) -> str:
