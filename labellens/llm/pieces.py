@@ -5,10 +5,9 @@ Both steps are narrow: the vocabulary travels with the tasks and no text is shuf
 
 from __future__ import annotations
 
-import re
 import struct
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from math import inf, log
@@ -16,21 +15,21 @@ from math import inf, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from labellens.llm.arrays import list_array, offsets_of
+from labellens.llm.arrays import BLOCK_BYTES, blocks, list_array, offsets_of, record_batch, slices
+from labellens.llm.exchange import Batches
 
 SPACE_MARK = "▁"
 
 # A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_WORDS = 2**18
-_REMEMBERED_STEPS = 2**18
-_DECODED_ROWS = 256
-_SPACES_AND_WORD = re.compile(" *+[^ ]+| +")
+# What a task remembers of earlier searches takes about 100 MB at most.
+_REMEMBERED_WORDS = 2**19
+_LONGEST_REMEMBERED = 32
+_REMEMBERED_STEPS = 2**16
 
 # A path is a list of these: its score, its length in characters, its last piece's packed ids and
 # the path before that piece.
@@ -158,34 +157,44 @@ class StreamingViterbi:
         yield _commit(window[-1])
 
 
-def encoded(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The ids of a text: null for null, and none for the empty text."""
-    # If no piece reaches from a word into the next, paths meet at every word and words can be cached.
-    by_word = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
-    prefix = " " * vocabulary.leading_space
-
-    @F.arrow_udf("array<int>")
-    def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        viterbi = StreamingViterbi(vocabulary)
-        word_ids = lru_cache(_REMEMBERED_WORDS)(lambda word: b"".join(viterbi.stream(word)))
-
-        def ids_of(whole: str) -> bytes:
-            if by_word:
-                return b"".join(map(word_ids, _SPACES_AND_WORD.findall(whole)))
-            return b"".join(viterbi.stream(whole))
-
-        for texts in batches:
-            wholes = (cell.as_py() for cell in texts)
-            packed = [ids_of(prefix + whole) if whole else b"" for whole in wholes]
-            offsets = pa.array(offsets_of([len(ids) // 4 for ids in packed]), pa.int32())
-            flat = np.frombuffer(b"".join(packed), np.int32)
-            yield pa.ListArray.from_arrays(offsets, flat, mask=texts.is_null())
+class _BlockEncoder:
+    """Encodes blocks of texts, and searches each distinct word only once while it remembers it."""
 
-    return encode_pieces(text)
-
-
-def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text of a list of ids: null for null, U+FFFD for unknown ids and for broken UTF-8."""
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._viterbi = StreamingViterbi(vocabulary)
+        self._prefix = " " * vocabulary.leading_space
+        # If no piece reaches from one word into the next, all paths meet at the start of each word.
+        self._by_word = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
+        self._remembered: dict[str, bytes] = {}
+
+    def _search(self, word: str) -> bytes:
+        ids = b"".join(self._viterbi.stream(word))
+        if len(self._remembered) == _REMEMBERED_WORDS:
+            self._remembered.clear()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self._remembered[word] = ids
+        return ids
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        spaced = pc.replace_substring_regex(texts, "(?s)^.", rf"{self._prefix}\0", max_replacements=1)
+        _, offsets, data = spaced.buffers()
+        cuts = bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+        if self._by_word:
+            is_space = np.frombuffer(data, np.uint8, bounds[-1]) == ord(" ")
+            is_cut = np.zeros(len(is_space) + 1, bool)
+            is_cut[1:-1] = is_space[1:] > is_space[:-1]
+            is_cut[bounds] = True
+            cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+        recall = self._remembered.get
+        packed = [recall(word) or self._search(word) for word in words.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, packed), np.int64) // 4
+        ids = list_array(offsets_of(sizes), np.frombuffer(b"".join(packed), np.int32)).take(words.indices)
+        by_text = ids.offsets.take(np.searchsorted(cuts, bounds))
+        return pa.ListArray.from_arrays(by_text, ids.values, mask=texts.is_null())
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     spellings, unknown = pa.array(vocabulary.spellings, pa.binary()), vocabulary.unknown_id
     prefix = " " * vocabulary.leading_space
 
@@ -197,25 +206,46 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
         texts = [data.decode(errors="replace").removeprefix(prefix) for data in joined]
         return pa.array(texts, pa.string(), mask=lists.is_null())
 
-    @F.arrow_udf("string")
-    def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            firsts = range(0, len(lists), _DECODED_ROWS)
-            yield pa.concat_arrays([texts_of(lists.slice(n, _DECODED_ROWS)) for n in firsts])
-
-    return decode_pieces(ids)
+    return texts_of
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_ids`` of each whole text.
 
     Every row gives one row, also if it repeats or has no id. A null text has null ids and an empty
     one has none; ``n_ids`` is 0 for both. Other columns are ignored.
+
+    Args:
+        verify: also decode the ids, and add ``round_trip``: whether that gave the text back.
     """
-    rows = docs.select("doc_id", encoded("text", vocabulary).alias("ids"))
-    return rows.withColumn("n_ids", F.expr("bigint(coalesce(array_size(ids), 0))"))
+
+    def encode_blocks(batches: Batches) -> Batches:
+        encoder, texts_of = _BlockEncoder(vocabulary), _decoder(vocabulary)
+        for block in blocks(batches):
+            ids = encoder.ids(block["text"])
+            n_ids = ids.value_lengths().fill_null(0).cast(pa.int64())
+            rows = record_batch(doc_id=block["doc_id"], ids=ids, n_ids=n_ids)
+            if verify:
+                same = pc.equal(texts_of(ids), block["text"]).fill_null(True)
+                rows = rows.append_column("round_trip", same)
+            yield rows
+
+    schema = "doc_id long, ids array<int>, n_ids long" + (", round_trip boolean" if verify else "")
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(encode_blocks, schema)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and ``text`` of each row of `encode`. With byte fallback every text comes back."""
-    return rows.select("doc_id", decoded("ids", vocabulary).alias("text"))
+    """``doc_id`` and ``text`` of each row of `encode`. With byte fallback every text comes back.
+
+    Null ids give a null text, control ids vanish, and unknown ids and broken UTF-8 become U+FFFD.
+    """
+    texts_of = _decoder(vocabulary)
+
+    def decode_blocks(batches: Batches) -> Batches:
+        for batch in batches:
+            sizes = 4 * batch["ids"].value_lengths().fill_null(0).to_numpy()
+            for block in slices(batch, sizes, BLOCK_BYTES):
+                yield record_batch(doc_id=block["doc_id"], text=texts_of(block["ids"]))
+
+    narrow = rows.selectExpr("bigint(doc_id) AS doc_id", "ids")
+    return narrow.mapInArrow(decode_blocks, "doc_id long, text string")

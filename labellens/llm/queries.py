@@ -92,14 +92,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
-    vocabulary = default_vocabulary()
-    rows = _documents(spark, data_dir).withColumn("ids", pieces.encoded("text", vocabulary))
-    return rows.select(
-        "doc_id",
-        "ids",
-        F.expr("bigint(coalesce(array_size(ids), 0)) AS n_ids"),
-        pieces.decoded("ids", vocabulary).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    return pieces.encode(_documents(spark, data_dir), default_vocabulary(), verify=True)
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
