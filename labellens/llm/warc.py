@@ -6,7 +6,9 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -37,6 +39,7 @@ _RECORD = pa.schema(
     }
 )
 
+_RECORD_GAP = "\r\n\r\nWARC/1."
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
@@ -68,9 +71,25 @@ def _read_record(stream: BinaryIO) -> dict[str, Any]:
     return {column: fields.get(name) for column, name in _FIELDS.items()} | _http_message(block)
 
 
-def _records(archive: bytes) -> Iterator[dict[str, Any]]:
-    stream: Any = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+class _Joined(io.RawIOBase):
+    """Chunks of bytes, read as one stream."""
+
+    def __init__(self, chunks: Iterable[bytes]) -> None:
+        self._chunks, self._left = filter(None, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        left = self._left or memoryview(next(self._chunks, b""))
+        size = min(len(target), len(left))
+        target[:size], self._left = left[:size], left[size:]
+        return size
+
+
+def _records(chunks: Iterable[bytes]) -> Iterator[dict[str, Any]]:
+    stream: Any = io.BufferedReader(_Joined(chunks))
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in stream:
@@ -82,19 +101,14 @@ def _records(archive: bytes) -> Iterator[dict[str, Any]]:
         yield {"warc_type": DAMAGED, "headers": [], "payload": b""}
 
 
-def parse_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of each archive in the binary ``content`` column, plain or gzipped.
-
-    The columns are ``record_id``, ``warc_type``, ``url``, ``fetched_at``, ``profile``, ``truncated``
-    and, of the HTTP response inside, ``status``, ``headers`` (names in lower case, in their order) and
-    ``payload`` as it was sent. What is absent or unreadable is null. A null or empty archive has no
-    records, and one that breaks off ends in a row of the type ``damaged``.
-    """
+def _parse(chunks: DataFrame) -> DataFrame:
+    """The records of ``(archive, content)`` rows; neighbours of one archive continue each other."""
 
     def parse(batches: Batches) -> Batches:
         rows, size = [], 0
-        for archive in (cell.as_py() for batch in batches for cell in batch["content"]):
-            for record in _records(archive or b""):
+        cells = (pair for batch in batches for pair in zip(batch[0].to_pylist(), batch[1]))
+        for _, archive in groupby(cells, itemgetter(0)):
+            for record in _records(content.as_py() for _, content in archive):
                 rows.append(record)
                 size += len(record["payload"]) + 1000
                 if size > _BYTES_PER_BATCH:
@@ -102,10 +116,30 @@ def parse_archives(archives: DataFrame) -> DataFrame:
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    records = archives.select("content").mapInArrow(parse, from_arrow_schema(_RECORD))
+    records = chunks.mapInArrow(parse, from_arrow_schema(_RECORD))
     return records.withColumn("fetched_at", F.col("fetched_at").try_cast("timestamp"))
 
 
+def parse_archives(archives: DataFrame) -> DataFrame:
+    """One row per record of each archive in the binary ``content`` column, plain or gzipped.
+
+    The columns are ``record_id``, ``warc_type``, ``url``, ``fetched_at``, ``profile``, ``truncated``
+    and, of the HTTP response inside, ``status``, ``headers`` (names in lower case, in their order) and
+    ``payload`` as it was sent. What is absent or unreadable is null. A null or empty archive has no
+    records, and one that breaks off ends in a row of the type ``damaged``.
+    """
+    return _parse(archives.select(F.monotonically_increasing_id(), "content"))
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """`parse_archives` of the files at a path. A task must have room for one file as it is stored."""
-    return parse_archives(spark.read.format("binaryFile").load(path))
+    """`parse_archives` of the ``.warc`` and ``.warc.gz`` files at a path, which may be of any size.
+
+    Spark's text reader cuts the files wherever a record seems to begin, and tasks read through the
+    pieces by the records' stated lengths. It also splits a large plain file among tasks, which misreads
+    a body that is itself a WARC file if a split falls into it. Gzipped files are never split.
+    """
+    pieces = spark.read.text(path, lineSep=_RECORD_GAP)
+    whole = F.when(F.col("value").startswith("WARC/"), F.col("value"))
+    whole = whole.otherwise(F.concat(F.lit(_RECORD_GAP), "value"))
+    split = F.expr("xxhash64(_metadata.file_path, _metadata.file_block_start)")
+    return _parse(pieces.select(split, whole.cast("binary")).toDF("archive", "content"))
