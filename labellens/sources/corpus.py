@@ -57,7 +57,7 @@ def read_corpus_csv(spark: SparkSession, path: str, spec: LabelSpec) -> DataFram
     """
     lines = read_csv(spark, path, LINE_END)
     names = [name.removesuffix("\r") for name in lines.columns]
-    fields = [F.col("fields")[place].alias(name) for place, name in enumerate(names)]
+    fields = [F.get("fields", place).alias(name) for place, name in enumerate(names)]
     return _required_values(without_line_ends(lines).select(fields), spec)
 
 

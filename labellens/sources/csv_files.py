@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labellens.functions.expressions import columns, literal
+from labellens.functions.expressions import columns, literal, quoted
 from labellens.operators.relational import join_small
 from labellens.sources.reports import DIALECT, LINE_END
 from labellens.sources.workspace import Workspace
@@ -37,17 +37,16 @@ class CsvFiles(NamedTuple):
 
 
 def without_line_ends(lines: DataFrame) -> DataFrame:
-    """Given CSV fields that were split at LF, drop the CR of each CRLF and the lines it leaves empty.
+    """The ``fields`` of CSV lines that were split at LF, without the CR of a CRLF or empty lines.
 
     Letting the reader detect CRLF instead would also rewrite it within quoted text.
     """
     names = [f"field_{place}" for place in range(len(lines.columns))]
-    arrayed = lines.toDF(*names).select(F.array(*names).alias("fields"))
-    last = "array_max(transform(fields, (field, place) -> if(field IS NULL, 0, place)))"
-    is_ended = "place = last AND endswith(field, '\\r')"
-    cut = f"transform(fields, (field, place) -> if({is_ended}, left(field, length(field) - 1), field))"
-    marked = arrayed.where("NOT (fields[0] <=> '\\r' AND get(fields, 1) IS NULL)")
-    return marked.select("*", *columns(last=last)).select(columns(fields=cut, last="last"))
+    cases = [f"WHEN {name} IS NOT NULL THEN {place}" for place, name in enumerate(names)]
+    parts = columns(fields=f"array({quoted(names)})", last=f"CASE {' '.join(cases[::-1])} ELSE 0 END")
+    ending = "if(endswith(fields[last], '\\r'), left(fields[last], length(fields[last]) - 1), fields[last])"
+    filled = lines.toDF(*names).select(parts).where("NOT (fields[0] <=> '\\r' AND last = 0)")
+    return filled.select(columns(fields=f"array_append(slice(fields, 1, last), {ending})"))
 
 
 def _listed_files(scan: DataFrame) -> DataFrame:
@@ -69,11 +68,12 @@ def read_csv_files(
         schema = ", ".join(f"field_{place} string" for place in range(width))
         scan = reader.csv(list(paths), schema, lineSep=LINE_END)
         origin = columns(file_name="input_file_name()", line_id="monotonically_increasing_id()")
-        lines = work.store(without_line_ends(scan).select(*origin, "fields", "last"))
-        first = columns(header="min_by(struct(line_id, fields, last), line_id)")
+        lines = work.store(without_line_ends(scan).select(*origin, "fields"))
+        first = columns(header="min_by(struct(line_id, fields), line_id)")
         headers = lines.groupBy("file_name").agg(*first)
-        headers = work.store(headers.select("file_name", "header.line_id", "header.last", *columns(**places)))
-        if headers.where(f"last >= {width * 3 // 4}").isEmpty():
+        found = columns(size="size(header.fields)", **places)
+        headers = work.store(headers.select("file_name", "header.line_id", *found))
+        if headers.where(f"size > {width * 3 // 4}").isEmpty():
             break
         width *= 4
     headed = join_small(lines, headers.withColumnRenamed("line_id", "header_id"), ["file_name"])

@@ -16,6 +16,8 @@ from labellens.plans.ingest import run_folder_ingest
 from labellens.queries import corpus, streams
 from labellens.sources import deliveries
 from labellens.sources.corpus import MISSING_MARKERS
+from labellens.streaming.ingest import LABEL_DISTRIBUTION, start_corpus_ingest
+from labellens.streaming.snapshots import read_latest
 from tests.awkward import ODD_TEXTS, START, write_tables
 from tests.support import LABELS, assert_same_rows, frame, load_rows, read_report
 
@@ -221,3 +223,13 @@ def test_ingest_reads_a_folder_and_replaces_its_outputs(spark, tmp_path):
         line["column_name"]: line["missing_count"] for line in read_report(output, "missing_values")
     }
     assert missing == dict.fromkeys(REQUIRED, "0") | {"comment_text": "1", "threat": "1"}
+
+
+def test_a_stream_survives_a_batch_of_nothing_but_an_empty_file(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
+    inbox.mkdir()
+    for name, text, count in [("empty", "", 0), ("full", f"{HEADER}\r\n1,text,1,0,0,0,0,0\r\n", 1)]:
+        (inbox / f"{name}.csv").write_bytes(text.encode())
+        files = deliveries.stream_delivery_folder(spark, str(inbox))
+        start_corpus_ingest(files, output, TOXIC_COMMENTS).awaitTermination()
+        assert read_latest(spark, output, LABEL_DISTRIBUTION).first().record_count == count
