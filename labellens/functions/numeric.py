@@ -60,12 +60,16 @@ def zero_or_one(text: str) -> str:
 
     The digits are compared, since a double would take 0.99999999999999999 for 1 and 1e-400 for 0.
     """
-    sign, mantissa, exponent = (f"regexp_extract({text}, {literal(_DECIMAL)}, {n})" for n in (1, 2, 3))
+    sign, mantissa, exponent = (
+        f"regexp_extract({text}, {literal(_DECIMAL)}, {n})" for n in (1, 2, 3)
+    )
     digits = f"replace({mantissa}, '.')"
     shortfall = f"instr({digits}, '1') + 1 - instr({mantissa} || '.', '.')"
-    is_one = f"{sign} != '-' AND {shortfall} = if({exponent} = '', 0, try_cast({exponent} AS bigint))"
+    power = f"if({exponent} = '', 0, try_cast({exponent} AS bigint))"
+    is_one = f"{sign} != '-' AND {shortfall} = {power}"
     return (
-        f"CASE WHEN {text} IN ('0', '1') THEN int({text}) WHEN {text} RLIKE {literal(_DECIMAL)} THEN "
+        f"CASE WHEN {text} IN ('0', '1') THEN int({text}) "
+        f"WHEN {text} RLIKE {literal(_DECIMAL)} THEN "
         f"CASE replace({digits}, '0') WHEN '' THEN 0 WHEN '1' THEN if({is_one}, 1, NULL) END END"
     )
 

@@ -31,7 +31,9 @@ def _reaches(logit: str, threshold: float) -> str:
     return f"int({logit} >= {literal(log(threshold / (1 - threshold)))})"
 
 
-def from_logits(outputs: DataFrame, spec: LabelSpec, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def from_logits(
+    outputs: DataFrame, spec: LabelSpec, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Replace the ``logits`` array by ``logit_``, ``prob_`` and ``pred_<label>`` columns.
 
     A label is predicted from the probability ``threshold`` on. That is decided on the logit itself,
@@ -46,7 +48,9 @@ def from_logits(outputs: DataFrame, spec: LabelSpec, threshold: float = DEFAULT_
     return outputs.select("*", *columns(**unpacked)).drop("logits")
 
 
-def logits_to_scored(outputs: DataFrame, spec: LabelSpec, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def logits_to_scored(
+    outputs: DataFrame, spec: LabelSpec, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """A probability and a decision per well-formed output and label; redeliveries count once."""
     # Fixed-width columns let Spark drop the copies by hashing, where an array would need a sort.
     logits = {f"logit_{label}": f"logits[{index}]" for index, label in enumerate(spec.labels)}

@@ -51,14 +51,16 @@ class AttentionEncoder:
         return (states - states.mean(-1, keepdims=True)) / spread * weights[:, 0] + bias
 
     def _by_head(self, block: int, name: str, states: np.ndarray) -> np.ndarray:
-        return self._dense(block, name, states).reshape(*states.shape[:2], self.heads, -1).swapaxes(1, 2)
+        units = self._dense(block, name, states)
+        return units.reshape(*states.shape[:2], self.heads, -1).swapaxes(1, 2)
 
     def _block(self, block: int, asking: np.ndarray, states: np.ndarray) -> np.ndarray:
         keys = self._by_head(block, "key", states)
         scores = self._by_head(block, "query", asking) / np.sqrt(keys.shape[-1]) @ keys.mT
         shares = np.exp(scores - scores.max(-1, keepdims=True))
         mixed = shares @ self._by_head(block, "value", states) / shares.sum(-1, keepdims=True)
-        attended = self._dense(block, "attention_output", mixed.swapaxes(1, 2).reshape(asking.shape))
+        joined = mixed.swapaxes(1, 2).reshape(asking.shape)
+        attended = self._dense(block, "attention_output", joined)
         middle = self._norm(block, "attention_norm", asking + attended)
         hidden = _gelu(self._dense(block, "hidden", middle))
         return self._norm(block, "output_norm", middle + self._dense(block, "output", hidden))
@@ -80,7 +82,8 @@ class AttentionEncoder:
             found = np.empty((len(places), self.embeddings.shape[1]))
             for length in np.unique(lengths):
                 alike = np.flatnonzero(lengths == length)
-                for rows in np.array_split(alike, min(len(alike), 1 + len(alike) * length // _POSITIONS_AT_ONCE)):
+                groups = min(len(alike), 1 + len(alike) * length // _POSITIONS_AT_ONCE)
+                for rows in np.array_split(alike, groups):
                     found[rows] = self.vectors(places[rows, :length])
             return found
 

@@ -133,7 +133,11 @@ def _steps(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 
 
 def _train_shard(
-    shard: DataFrame, start: PooledNetwork, rate: _FallingRate, settings: FinetuneSettings, seed: int
+    shard: DataFrame,
+    start: PooledNetwork,
+    rate: _FallingRate,
+    settings: FinetuneSettings,
+    seed: int,
 ) -> PooledNetwork:
     """The average of the workers' networks, weighted by their rows."""
 
@@ -216,9 +220,10 @@ def finetune(
     steps = ceil(count / (settings.averagings * settings.workers * settings.batch_size))
     rates = np.linspace(settings.learning_rate, 0, len(schedule) + 1)
 
-    encoded = with_label_vector(with_token_places(train.select("comment_text", *truth), encoder), spec)
+    encoded = with_token_places(train.select("comment_text", *truth), encoder)
+    drawn = _with_shards(with_label_vector(encoded, spec), settings)
     with workspace(train.sparkSession) as work:
-        shards = work.store(_with_shards(encoded, settings), partition_by=["shard"])
+        shards = work.store(drawn, partition_by=["shard"])
         for shard, (first, last) in zip(schedule, pairwise(rates)):
             rate, seed = _FallingRate(first, last, steps), int(random.integers(2**31))
             network = _train_shard(shards.where(f"shard = {shard}"), network, rate, settings, seed)

@@ -60,14 +60,14 @@ def corpus_texts(corpus: DataFrame, spec: LabelSpec, wanted: DataFrame | None =
     """``comment_texts`` of a corpus's complete rows.
 
     Args:
-        wanted: Rows with the ids that are needed. Hardly any other text is then cleaned or shuffled.
+        wanted: Rows with the needed ids. Hardly any other text is then cleaned or shuffled.
     """
     comments = as_comments(complete_rows(corpus, spec), spec)
     return comment_texts(comments if wanted is None else probably_among(comments, wanted, "id"))
 
 
 def word_counts(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
-    """The ``words`` in each id's text. Texts are compared only for ids whose rows differ in that."""
+    """The ``words`` in each id's text. Texts are compared only where an id's counts differ."""
     words = word_count("comment_text")
     comments = with_clean_text(as_comments(complete_rows(corpus, spec), spec))
     extremes = columns(fewest="min(words)", most="max(words)")

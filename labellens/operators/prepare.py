@@ -44,8 +44,9 @@ def validated(corpus: DataFrame, spec: LabelSpec) -> DataFrame:
             offending[label] = f"`{label}` < 0 OR `{label}` > 1"
             as_integer[label] = f"int(`{label}`)"
         else:
-            is_decimal = isinstance(kind, StringType | DecimalType)
-            number = zero_or_one(f"string(`{label}`)") if is_decimal else f"try_cast(`{label}` AS double)"
+            number = f"try_cast(`{label}` AS double)"
+            if isinstance(kind, StringType | DecimalType):
+                number = zero_or_one(f"string(`{label}`)")
             offending[label] = f"NOT ({number} <=> 0D OR {number} <=> 1D)"
             as_integer[label] = f"int({number})"
     examples = {label: f"min(if({test}, `{label}`, NULL))" for label, test in offending.items()}

@@ -75,7 +75,9 @@ def join_small(
     return join_skewed(facts, lookup, keys, how)
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+def probably_among(
+    rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi"
+) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, and a few others. ``rows`` is not shuffled.
 
     The keys are folded into a Bloom filter of at most ``MAX_BROADCAST_ROWS`` cells. Beyond some

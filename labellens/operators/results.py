@@ -185,15 +185,20 @@ def partial_miss_pivot(
 
 
 def gains_over_baseline(current: DataFrame) -> DataFrame:
-    """Per model, item and charted metric: by how much, and in how many studies, it beats the baseline.
+    """Per model, item and charted metric: how much and how often it beats the baseline.
 
     Each study in which both models have a finite value counts once.
     """
     figures = rows(
-        {"metric": literal(name), "sign": str(sign), "value": f"if(kind = {literal(kind)}, {name}, NULL)"}
+        {
+            "metric": literal(name),
+            "sign": str(sign),
+            "value": f"if(kind = {literal(kind)}, {name}, NULL)",
+        }
         for name, (kind, sign) in CHARTED_FIGURES.items()
     )
-    values = current.select("study_id", "model", "item", figures).where("abs(value) < double('Infinity')")
+    is_finite = "abs(value) < double('Infinity')"
+    values = current.select("study_id", "model", "item", figures).where(is_finite)
     is_baseline, keys = f"model = {literal(BASELINE)}", ["study_id", "item", "metric"]
     baselines = values.where(is_baseline).select(*keys, *columns(baseline="value"))
     summary = columns(

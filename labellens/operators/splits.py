@@ -84,7 +84,7 @@ def _locate(groups: Sequence[Row], rank: int) -> tuple[Row, int]:
 
 
 def _find_cut(hashed: DataFrame, wanted: Callable[[int], int]) -> tuple[Row, int] | None:
-    """The id at which the lowest ``wanted(row count)`` rows end, and how many of its rows they take.
+    """The id at which the lowest ``wanted(count)`` rows end, and how many of its rows they take.
 
     Instead of sorting, each step counts the rows by the next bits of their hash and keeps to the
     one range that holds the cut, until few enough ids are left to list.
@@ -129,7 +129,7 @@ def _mark_lowest(rows: DataFrame, among: str, order: str, percent: int, name: st
 
 
 def _lowest_rows(hashed: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """Distinct rows with their ``copies``: at most ``2 * size``, among which are the first ``size``.
+    """Distinct rows with their ``copies``: at most ``2 * size``, including the first ``size``.
 
     Should the last id have more different rows than that, a distributed sort picks its first ones.
     """
@@ -159,9 +159,10 @@ def debug_subset(
 
     def sample(name: str, size: int) -> DataFrame:
         lowest = _lowest_rows(hashed.where(IN_SPLIT[name]), order, size)
-        ranked = lowest.withColumn("last", F.sum("copies").over(so_far)).where(f"last - copies < {size}")
+        ranked = lowest.withColumn("last", F.sum("copies").over(so_far))
+        kept = ranked.where(f"last - copies < {size}")
         positions = f"explode(sequence(int(last - copies) + 1, int(least(last, {size}))))"
-        return ranked.select(*split_examples.columns, *columns(position=positions))
+        return kept.select(*split_examples.columns, *columns(position=positions))
 
     draws = [partial(sample, name, size) for name, size in sizes.items()]
     return reduce(DataFrame.unionByName, concurrently(split_examples.sparkSession, *draws))

@@ -18,7 +18,11 @@ from labellens.operators.results import (
 )
 from labellens.runtime import checkpointed
 from labellens.sources.reports import write_reports
-from labellens.sources.result_files import read_result_files, read_study_folders, require_result_files
+from labellens.sources.result_files import (
+    read_result_files,
+    read_study_folders,
+    require_result_files,
+)
 from labellens.sources.workspace import workspace
 from labellens.spec import MODEL_ORDER, LabelSpec
 
@@ -58,7 +62,7 @@ def final_reports(
 
 
 def _complete_studies(linear: DataFrame, neural: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The current lines of the studies that have all eight files, and what each other study lacks."""
+    """The current lines of the studies that have all eight files, and what the others lack."""
     current = results.current_results(results.union_results(linear, neural))
     check = checkpointed(results.result_file_check(linear, neural))
     complete = checkpointed(current.join(check.where("is_complete"), "study_id", "left_semi"))
@@ -93,7 +97,9 @@ def run_cross_study_summary(linear: DataFrame, neural: DataFrame, output: str) -
     return summary
 
 
-def summarise_study_folders(spark: SparkSession, root: str, output: str, spec: LabelSpec) -> DataFrame:
+def summarise_study_folders(
+    spark: SparkSession, root: str, output: str, spec: LabelSpec
+) -> DataFrame:
     """``run_cross_study_summary`` of the folders of result files below ``root``."""
     with workspace(spark) as work:
         return run_cross_study_summary(*read_study_folders(spark, root, spec, work), output)

@@ -64,7 +64,11 @@ def export_datasets(
 
 
 def export_embeddings(
-    corpus: DataFrame, encoder: SubwordEncoder, model: AttentionEncoder, output: str, spec: LabelSpec
+    corpus: DataFrame,
+    encoder: SubwordEncoder,
+    model: AttentionEncoder,
+    output: str,
+    spec: LabelSpec,
 ) -> DataFrame:
     """Write and return the table ``embeddings``: the id and frozen vector of each complete row."""
     comments = with_clean_text(as_comments(complete_rows(corpus, spec), spec))

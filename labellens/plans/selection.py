@@ -47,27 +47,36 @@ USUAL_CANDIDATES = (
 )
 
 
-def _pooled_errors(scored: DataFrame, spec: LabelSpec) -> DataFrame:
+def _pooled_errors(scored: DataFrame, vocabulary_size: int, spec: LabelSpec) -> DataFrame:
     """The counts of the tuning and of the validation rows, over all labels."""
-    confusion = zip(("true_positive", "false_positive", "false_negative"), row_confusion(spec.labels))
-    counts = {"comment_count": "1", "support": count_labels(is_true, spec.labels), **dict(confusion)}
+    tp, fp, fn = row_confusion(spec.labels)
+    counts = {
+        "comment_count": "1",
+        "support": count_labels(is_true, spec.labels),
+        "true_positive": tp,
+        "false_positive": fp,
+        "false_negative": fn,
+    }
     lines = [
-        {"split": literal(split)} | {name: f"coalesce(sum(if({IN_SPLIT[split]}, {name}, 0)), 0)" for name in counts}
+        {"split": literal(split), "vocabulary_size": f"{vocabulary_size}L"}
+        | {name: f"coalesce(sum(if({IN_SPLIT[split]}, {name}, 0)), 0)" for name in counts}
         for split in (TUNE, VALIDATION)
     ]
     per_row = scored.select("split", "inner_split", *columns(**counts))
     return aggregated_rows(per_row, lines).select("*", *columns(micro_f1=f1()))
 
 
-def _try_out(candidate: Candidate, tfidf: Tfidf, examples: DataFrame, output: str, spec: LabelSpec) -> DataFrame:
+def _try_out(
+    candidate: Candidate, tfidf: Tfidf, examples: DataFrame, output: str, spec: LabelSpec
+) -> DataFrame:
     """Train and save a candidate, and count the errors of the model as it is read back."""
     spark, folder = examples.sparkSession, f"{output}/models/{candidate.name}"
     train = examples.where(IN_SPLIT[INNER_TRAIN])
     (model,) = fit_classifiers(train, tfidf, spec, settings=candidate.solver)
     save_text_model(spark, tfidf, replace(model, strict=True), candidate.solver, folder, spec)
     held_out = examples.where(any_of([IN_SPLIT[TUNE], IN_SPLIT[VALIDATION]]))
-    errors = _pooled_errors(load_text_model(spark, folder, spec).score(held_out), spec)
-    return checkpointed(errors.selectExpr("split", f"{tfidf.width}L AS vocabulary_size", "* EXCEPT (split)"))
+    scored = load_text_model(spark, folder, spec).score(held_out)
+    return checkpointed(_pooled_errors(scored, tfidf.width, spec))
 
 
 def run_model_selection(
@@ -92,8 +101,12 @@ def run_model_selection(
     examples = split_examples(corpus, spec, split)
     terms = list(dict.fromkeys(candidate.terms for candidate in candidates))
     fits = (partial(fit_features, examples, [INNER_TRAIN], settings) for settings in terms)
-    features = {settings: fitted[INNER_TRAIN] for settings, fitted in zip(terms, concurrently(spark, *fits))}
-    trials = (partial(_try_out, own, features[own.terms], examples, output, spec) for own in candidates)
+    features = {
+        settings: fitted[INNER_TRAIN] for settings, fitted in zip(terms, concurrently(spark, *fits))
+    }
+    trials = (
+        partial(_try_out, own, features[own.terms], examples, output, spec) for own in candidates
+    )
     figures = stack_models(dict(zip(names, concurrently(spark, *trials))), "candidate").coalesce(1)
     tuning = {row.candidate: row.micro_f1 for row in figures.collect() if row.split == TUNE}
     comparison = figures.withColumn("is_selected", F.col("candidate") == max(names, key=tuning.get))

@@ -112,7 +112,7 @@ def imbalance_mitigation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_selection_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four settings of terms and penalty compared, with the one that the tuning rows favour marked."""
+    """Compare four settings of terms and penalty, and mark the one that the tuning rows favour."""
     output = fresh_folder(spark, "model_selection")
     return run_model_selection(text_corpus(spark, data_dir), USUAL_CANDIDATES, output, SPEC)
 

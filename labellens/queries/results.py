@@ -49,7 +49,7 @@ def final_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_study_summary_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return by how much, and in how many complete studies, each model beats the baseline."""
+    """Write and return how much and how often each model beats the baseline across studies."""
     return run_cross_study_summary(*_sources(spark, data_dir), fresh_folder(spark, "cross_study"))
 
 

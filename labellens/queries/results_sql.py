@@ -103,7 +103,8 @@ WITH complete AS (
 figures AS (
     SELECT * FROM (UNPIVOT complete ON micro_f1, macro_f1, recall, partial_miss_rate)
     WHERE isfinite(value) AND kind = CASE name
-        WHEN 'recall' THEN 'per_label' WHEN 'partial_miss_rate' THEN 'partial_miss' ELSE 'overall' END
+        WHEN 'recall' THEN 'per_label' WHEN 'partial_miss_rate' THEN 'partial_miss'
+        ELSE 'overall' END
 ),
 pairs AS (
     SELECT own.model, item, name, own.value, base.value AS baseline, own.value - base.value AS gap

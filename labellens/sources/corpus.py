@@ -53,7 +53,7 @@ def read_corpus_csv(spark: SparkSession, path: str, spec: LabelSpec) -> DataFram
     """Read the required columns, by name, from a CSV file or a folder of like-headed ones.
 
     Everything stays text, so ids keep their leading zeros and validation sees a label such as
-    ``0.5`` or ``yes`` as it was written. Records end in LF or CRLF; quoted line breaks stay as they are.
+    ``0.5`` or ``yes`` as it was written. Quoted line breaks stay as they are.
     """
     lines = read_csv(spark, path, LINE_END)
     names = [name.removesuffix("\r") for name in lines.columns]

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labellens.functions.expressions import columns, literal, quoted
 from labellens.operators.relational import join_small
@@ -28,7 +27,7 @@ class CsvFiles(NamedTuple):
     """The content of some files, cut down to the columns that were asked for.
 
     Attributes:
-        files: One row per ``file_name``, with each column's ``place_<name>``, or null if it is absent.
+        files: One row per ``file_name``, with each column's ``place_<name>``; null if absent.
         records: ``file_name``, a ``line_id`` that rises within a file, and each column as text.
     """
 
@@ -43,14 +42,17 @@ def without_line_ends(lines: DataFrame) -> DataFrame:
     """
     names = [f"field_{place}" for place in range(len(lines.columns))]
     cases = [f"WHEN {name} IS NOT NULL THEN {place}" for place, name in enumerate(names)]
-    parts = columns(fields=f"array({quoted(names)})", last=f"CASE {' '.join(cases[::-1])} ELSE 0 END")
-    ending = "if(endswith(fields[last], '\\r'), left(fields[last], length(fields[last]) - 1), fields[last])"
+    parts = columns(
+        fields=f"array({quoted(names)})", last=f"CASE {' '.join(cases[::-1])} ELSE 0 END"
+    )
+    end = "fields[last]"
+    ending = f"if(endswith({end}, '\\r'), left({end}, length({end}) - 1), {end})"
     filled = lines.toDF(*names).select(parts).where("NOT (fields[0] <=> '\\r' AND last = 0)")
     return filled.select(columns(fields=f"array_append(slice(fields, 1, last), {ending})"))
 
 
 def _listed_files(scan: DataFrame) -> DataFrame:
-    """The ``file_name`` of all files of a scan. Those of no bytes are listed but never give a row."""
+    """The ``file_name`` of all files of a scan. Empty ones are listed but never give a row."""
     spark, java = scan.sparkSession, scan.sparkSession._jvm
     names = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(names, java.org.apache.spark.sql.Encoders.STRING())
@@ -60,9 +62,12 @@ def _listed_files(scan: DataFrame) -> DataFrame:
 def read_csv_files(
     spark: SparkSession, paths: Sequence[str], names: Sequence[str], work: Workspace
 ) -> CsvFiles:
-    """Read the ``.csv`` files at or below the paths. Other columns, and their order, do not matter."""
+    """Read the ``.csv`` files at or below the paths. The order of their columns does not matter."""
     reader = spark.read.options(**DIALECT | {"header": False}, **ALL_CSV_FILES, multiLine=True)
-    places = {f"place_{name}": f"int(nullif(array_position(header.fields, {literal(name)}), 0))" for name in names}
+    places = {
+        f"place_{name}": f"int(nullif(array_position(header.fields, {literal(name)}), 0))"
+        for name in names
+    }
     width = _USUAL_WIDTH
     while True:
         schema = ", ".join(f"field_{place} string" for place in range(width))

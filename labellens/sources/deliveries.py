@@ -41,8 +41,9 @@ class Deliveries(NamedTuple):
     """Judged files.
 
     Attributes:
-        verdicts: One row per file. ``status`` is ``missing_columns``, ``non_binary`` or ``accepted``.
-            Of a file that lacks a column, the records are counted and the other findings are null.
+        verdicts: One row per file. ``status`` is ``missing_columns``, ``non_binary`` or
+            ``accepted``. Of a file that lacks a column, the records are counted and the other
+            findings are null.
         records: ``file_id``, ``status`` and the required fields, for the files that have them all.
     """
 
@@ -60,7 +61,7 @@ def _fields(line: str) -> str:
 
 
 def _value(name: str, field: str, spec: LabelSpec) -> str:
-    """A field as it was written, null if missing, but any spelling of a label's 0 or 1 as that digit."""
+    """A field as written, or null if missing. Any spelling of a label's 0 or 1 gives that digit."""
     value = null_if_missing(field)
     return f"coalesce(string({zero_or_one(field)}), {value})" if name in spec.labels else value
 
@@ -101,7 +102,9 @@ def _check_rows(files: DataFrame, spec: LabelSpec) -> DataFrame:
         f"place_{name}": f"int(nullif(array_position(header, {literal(name)}), 0))"
         for name in spec.required
     }
-    values = {name: _value(name, f"try_element_at(cut, place_{name})", spec) for name in spec.required}
+    values = {
+        name: _value(name, f"try_element_at(cut, place_{name})", spec) for name in spec.required
+    }
     body = f"transform(slice(lines, 2, size(lines)), line -> {_fields('line')})"
     findings = _findings(
         "size(records)",
@@ -122,11 +125,13 @@ def _check_rows(files: DataFrame, spec: LabelSpec) -> DataFrame:
 
 def _unpacked(checked: DataFrame) -> Deliveries:
     readable = checked.where("missing_columns = ''")
-    return Deliveries(checked.drop("records"), readable.select("file_id", "status", F.inline("records")))
+    return Deliveries(
+        checked.drop("records"), readable.select("file_id", "status", F.inline("records"))
+    )
 
 
 def check_deliveries(files: DataFrame, spec: LabelSpec) -> Deliveries:
-    """Judge a table of deliveries lazily, for a single use of either the verdicts or the records."""
+    """Judge a table of deliveries lazily, for one use of either the verdicts or the records."""
     return _unpacked(_check_rows(files, spec))
 
 
@@ -138,17 +143,23 @@ def delivered_rows(files: DataFrame, spec: LabelSpec) -> Iterator[Deliveries]:
 
 
 @contextmanager
-def delivered_files(spark: SparkSession, paths: Sequence[str], spec: LabelSpec) -> Iterator[Deliveries]:
-    """Judge each ``.csv`` file at or below the paths, under a ``file_id`` made from its own path."""
+def delivered_files(
+    spark: SparkSession, paths: Sequence[str], spec: LabelSpec
+) -> Iterator[Deliveries]:
+    """Judge each ``.csv`` file at or below the paths, with a ``file_id`` made from its path."""
     with workspace(spark) as work:
         files, lines = read_csv_files(spark, paths, spec.required, work)
         values = {name: _value(name, f"`{name}`", spec) for name in spec.required}
         records = lines.select("file_name", *columns(**values))
         counts = {f"offends_{label}": f"bool_or({_offends(label, spec)})" for label in spec.labels}
         counts |= {"size": "count(*)", "incomplete": f"count_if(NOT {_is_complete(spec)})"}
-        tallied = files.join(records.groupBy("file_name").agg(*columns(**counts)), "file_name", "left")
-        findings = _findings("coalesce(size, 0)", "coalesce(incomplete, 0)", "offends_{}".format, spec)
-        found = tallied.select(columns(file_id="xxhash64(file_name)", file_name="file_name", **findings))
+        tallies = records.groupBy("file_name").agg(*columns(**counts))
+        findings = _findings(
+            "coalesce(size, 0)", "coalesce(incomplete, 0)", "offends_{}".format, spec
+        )
+        found = files.join(tallies, "file_name", "left").select(
+            columns(file_id="xxhash64(file_name)", file_name="file_name", **findings)
+        )
         verdicts = work.store(found.select("file_id", "file_name", *columns(**_VERDICT)))
         readable = verdicts.where("missing_columns = ''").select("file_name", "file_id", "status")
         judged = join_small(records, readable, ["file_name"])
@@ -156,9 +167,10 @@ def delivered_files(spark: SparkSession, paths: Sequence[str], spec: LabelSpec)
 
 
 def stream_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each non-empty ``.csv`` file that arrives below a folder. Move files in whole."""
+    """The ``path`` of each non-empty ``.csv`` file that is moved, whole, below a folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.load(folder, **ALL_CSV_FILES, maxFilesPerTrigger=MAX_FILES_PER_BATCH).select("path")
+    files = reader.load(folder, **ALL_CSV_FILES, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+    return files.select("path")
 
 
 def delivered_batch(batch: DataFrame, spec: LabelSpec) -> AbstractContextManager[Deliveries]:

@@ -9,6 +9,7 @@ into memory only after its size has been checked.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import starmap
@@ -53,7 +54,9 @@ def _load_within(table: DataFrame, max_bytes: int) -> pa.Table | None:
     return table.toArrow().combine_chunks() if (used or 0) <= max_bytes else None
 
 
-def _load(spark: SparkSession, folder: str, name: str, max_bytes: int = MAX_MODEL_BYTES) -> pa.Table:
+def _load(
+    spark: SparkSession, folder: str, name: str, max_bytes: int = MAX_MODEL_BYTES
+) -> pa.Table:
     loaded = _load_within(read_table(spark, folder, name), max_bytes)
     if loaded is None:
         raise ValueError(f"{name} is larger than the limit of {max_bytes:,} bytes")
@@ -61,12 +64,17 @@ def _load(spark: SparkSession, folder: str, name: str, max_bytes: int = MAX_MODE
 
 
 def _load_settings(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
-    return _load(spark, folder, name).to_pylist()[0] if exists(spark, table_path(folder, name)) else {}
+    if not exists(spark, table_path(folder, name)):
+        return {}
+    return read_table(spark, folder, name).first().asDict(recursive=True)
 
 
-def _save(spark: SparkSession, folder: str, **tables: pa.Table | DataFrame) -> None:
-    frames = {n: t if isinstance(t, DataFrame) else spark.createDataFrame(t) for n, t in tables.items()}
-    concurrently(spark, *(partial(write_table, df.coalesce(1), folder, name) for name, df in frames.items()))
+def _save(spark: SparkSession, folder: str, tables: Mapping[str, pa.Table | DataFrame]) -> None:
+    def write(name: str, table: pa.Table | DataFrame) -> None:
+        df = table if isinstance(table, DataFrame) else spark.createDataFrame(table)
+        write_table(df.coalesce(1), folder, name)
+
+    concurrently(spark, *(partial(write, name, table) for name, table in tables.items()))
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
@@ -127,7 +135,7 @@ def save_text_model(
     folder: str,
     spec: LabelSpec,
 ) -> None:
-    """Write a linear text model, and the settings that it was trained with, for ``load_text_model``."""
+    """Write a linear text model and its settings in the form that ``load_text_model`` reads."""
     settings = pa.Table.from_pylist([{"terms": asdict(tfidf.settings), "solver": asdict(solver)}])
     thresholds = np.array(model.label_thresholds())
     if model.strict:
@@ -136,11 +144,14 @@ def save_text_model(
         {"label": spec.labels, "intercept": model.intercepts, "threshold": thresholds}
     )
     terms = term_weights(spark, tfidf, model, spec)
-    _save(spark, folder, **{TERMS_TABLE: terms, LABELS_TABLE: labels, SETTINGS_TABLE: settings})
+    _save(spark, folder, {TERMS_TABLE: terms, LABELS_TABLE: labels, SETTINGS_TABLE: settings})
 
 
 def load_encoder(
-    spark: SparkSession, folder: str, max_length: int | None = None, max_bytes: int = MAX_MODEL_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_length: int | None = None,
+    max_bytes: int = MAX_MODEL_BYTES,
 ) -> tuple[SubwordEncoder, np.ndarray]:
     """Read a subword vocabulary and its pretrained embeddings.
 
@@ -156,7 +167,10 @@ def load_encoder(
 
 
 def load_network(
-    spark: SparkSession, folder: str, max_length: int | None = None, max_bytes: int = MAX_MODEL_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_length: int | None = None,
+    max_bytes: int = MAX_MODEL_BYTES,
 ) -> tuple[SubwordEncoder, PooledNetwork]:
     """Read a whole neural model; see ``load_encoder`` for the arguments."""
     encoder, embeddings = load_encoder(spark, folder, max_length, max_bytes)
@@ -169,9 +183,12 @@ def load_network(
 
 
 def load_attention_encoder(
-    spark: SparkSession, folder: str, max_length: int | None = None, max_bytes: int = MAX_MODEL_BYTES
+    spark: SparkSession,
+    folder: str,
+    max_length: int | None = None,
+    max_bytes: int = MAX_MODEL_BYTES,
 ) -> tuple[SubwordEncoder, AttentionEncoder]:
-    """Read a vocabulary and ``encoder_layers (block, layer, unit, weights, bias)``; see ``load_encoder``."""
+    """Read a vocabulary and ``encoder_layers (block, layer, unit, weights, bias)``."""
     encoder, embeddings = load_encoder(spark, folder, max_length, max_bytes)
     units = _load(spark, folder, ATTENTION_TABLE, max_bytes).sort_by("unit").to_pandas()
     layers = {
@@ -210,4 +227,5 @@ def save_network(
         for number, (weights, bias) in enumerate(dense, 1)
     )
     settings = pa.table({"max_length": [encoder.max_length]})
-    _save(spark, folder, **{VOCABULARY_TABLE: vocabulary, LAYERS_TABLE: layers, NETWORK_SETTINGS_TABLE: settings})
+    tables = {VOCABULARY_TABLE: vocabulary, LAYERS_TABLE: layers, NETWORK_SETTINGS_TABLE: settings}
+    _save(spark, folder, tables)

@@ -37,7 +37,8 @@ def read_csv(spark: SparkSession, path: str, line_end: str | None = None) -> Dat
 
     A file whose header disagrees with those of the other files fails instead of being misread.
     """
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path, lineSep=line_end)
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(path, lineSep=line_end)
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:

@@ -31,7 +31,7 @@ def _typed(name: str) -> str:
 
 
 def _as_lines(fields: DataFrame, file: str, spec: LabelSpec) -> DataFrame:
-    """The result lines of one kind of file, given its fields as text and ``result_id`` and ``study_id``."""
+    """The lines of one kind of file, from ``result_id``, ``study_id`` and its fields as text."""
     source, kind = RESULT_FILES[file]
     layout = layouts(spec)[kind]
     keys = {"kind": literal(kind), "item": f"`{layout.item}`" if layout.item else literal("all")}
@@ -78,19 +78,24 @@ def read_study_folders(
 ) -> tuple[DataFrame, DataFrame]:
     """The linear and the neural result lines of all studies below ``root``, read in one pass.
 
-    A study is a folder with result files, and its path is its ``study_id``. A file that lacks a column
-    gives no lines. Each study also has one line without a ``kind``, so that none goes unnoticed.
+    A study is a folder with result files, and its path is its ``study_id``. A file that lacks a
+    column gives no lines. Each study also has one line without a ``kind``, so that none goes
+    unnoticed.
     """
-    headers = {file: layouts(spec)[kind].file_columns(source) for file, (source, kind) in RESULT_FILES.items()}
-    files, records = read_csv_files(spark, [root], sorted({"run_mode"}.union(*headers.values())), work)
+    headers = {
+        file: layouts(spec)[kind].file_columns(source)
+        for file, (source, kind) in RESULT_FILES.items()
+    }
+    names = sorted({"run_mode"}.union(*headers.values()))
+    files, records = read_csv_files(spark, [root], names, work)
     pattern = literal(rf"^(.*)/({'|'.join(RESULT_FILES)})\.csv(/[^/]*)?$")
     study, file = (f"regexp_extract(file_name, {pattern}, {group})" for group in (1, 2))
     files = files.select("*", *columns(study_id=study, file=file)).where("file != ''")
 
     def lines(file: str) -> DataFrame:
         lacking = any_of(f"place_{name} IS NULL" for name in headers[file])
-        sound = files.where(f"file = {literal(file)} AND NOT {lacking}").select("file_name", "study_id")
-        own = records.where(f"contains(file_name, {literal(f'/{file}.csv')})").join(sound, "file_name")
+        sound = files.where(f"file = {literal(file)} AND NOT {lacking}")
+        own = records.where(F.col("file_name").contains(f"/{file}.csv")).join(sound, "file_name")
         return _as_lines(own.withColumnRenamed("line_id", "result_id"), file, spec)
 
     linear = _stacked([*map(lines, _files_of(LINEAR_SOURCE)), files.select("study_id").distinct()])

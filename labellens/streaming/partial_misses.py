@@ -61,6 +61,14 @@ def _contributions(decisions: DataFrame, pairs: DataFrame, spec: LabelSpec) -> D
     return join_small(pairs, decisions, ["id"]).select("model", *RECENCY, *columns(**counts))
 
 
+def _has_new_model(decisions: DataFrame, known: DataFrame | None) -> bool:
+    if known is None:
+        return True
+    return not decisions.select("model").distinct().subtract(
+        known.select("model").distinct()
+    ).isEmpty()
+
+
 def _report(contributions: DataFrame, spec: LabelSpec) -> DataFrame:
     sums = columns(**{name: f"sum({name})" for name in _counters(spec)})
     per_label = rows(
@@ -78,7 +86,7 @@ def _report(contributions: DataFrame, spec: LabelSpec) -> DataFrame:
 def start_partial_miss_tracking(
     outputs: DataFrame, corpus: DataFrame, output: str, spec: LabelSpec, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the snapshots of ``partial_misses`` current. The corpus must stay the same across restarts.
+    """Keep the snapshots of ``partial_misses`` current. A restart must be given the same corpus.
 
     Raises:
         ValueError: If the corpus is invalid, or the labels have no parent or no rare ones.
@@ -93,8 +101,8 @@ def start_partial_miss_tracking(
         known = contributions.before(batch.sparkSession, number)
         with cached(_decisions(batch, spec)) as decisions:
             # The other ids matter only to a model that has not had a match yet.
-            is_news = known is None or not decisions.select("model").subtract(known.select("model").distinct()).isEmpty()
-            rivals = _contributions(decisions, all_ids if is_news else counting_ids, spec)
+            pairs = all_ids if _has_new_model(decisions, known) else counting_ids
+            rivals = _contributions(decisions, pairs, spec)
             rivals = rivals if known is None else rivals.unionByName(known)
             contributions.publish(keep_last(rivals, _KEY, RECENCY), number)
         report.publish(_report(contributions.before(batch.sparkSession, number + 1), spec), number)

@@ -33,7 +33,9 @@ class Snapshots:
 
     def before(self, spark: SparkSession, number: int) -> DataFrame | None:
         """The table as the batch before ``number`` left it, if there was one."""
-        return spark.read.parquet(batch_path(self._output, self._name, number - 1)) if number else None
+        return (
+            spark.read.parquet(batch_path(self._output, self._name, number - 1)) if number else None
+        )
 
     def publish(self, table: DataFrame, number: int) -> None:
         """Store the table as batch ``number`` leaves it, unless an earlier attempt already has."""

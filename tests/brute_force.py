@@ -24,11 +24,18 @@ def split_of(key: object) -> tuple[str, str | None]:
 
 def terms_of(text: str, longest: int = 2, lower: bool = True) -> list[str]:
     words = re.findall(r"\w{2,}", text.lower() if lower else text)
-    return [" ".join(words[at : at + n]) for n in range(1, longest + 1) for at in range(len(words) - n + 1)]
+    return [
+        " ".join(words[at : at + n])
+        for n in range(1, longest + 1)
+        for at in range(len(words) - n + 1)
+    ]
 
 
 def fit_idf(
-    texts: Sequence[str], max_features: int = 50_000, max_df: float = 0.95, split: Callable = terms_of
+    texts: Sequence[str],
+    max_features: int = 50_000,
+    max_df: float = 0.95,
+    split: Callable = terms_of,
 ) -> dict[str, float]:
     documents = [split(text) for text in texts]
     tf = Counter(term for terms in documents for term in terms)
@@ -38,7 +45,9 @@ def fit_idf(
     return {term: np.log((1 + len(texts)) / (1 + df[term])) + 1 for term in sorted(kept)}
 
 
-def tfidf_matrix(texts: Sequence[str], idf: Mapping[str, float], split: Callable = terms_of) -> np.ndarray:
+def tfidf_matrix(
+    texts: Sequence[str], idf: Mapping[str, float], split: Callable = terms_of
+) -> np.ndarray:
     places = {term: place for place, term in enumerate(idf)}
     matrix = np.zeros((len(texts), len(idf)))
     for row, text in zip(matrix, texts):

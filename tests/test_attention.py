@@ -19,11 +19,18 @@ def plain_vector(token_vectors, units):
 
     def norm(block, name, x):
         standard = (x - x.mean()) / sqrt(x.var() + 1e-12)
-        return np.array([u["bias"] + u["weights"][0] * value for u, value in zip(units[block, name], standard)])
+        return np.array(
+            [u["bias"] + u["weights"][0] * value for u, value in zip(units[block, name], standard)]
+        )
 
-    states = [norm(0, "input_norm", v + unit["weights"]) for v, unit in zip(token_vectors, units[0, "position"])]
+    states = [
+        norm(0, "input_norm", v + unit["weights"])
+        for v, unit in zip(token_vectors, units[0, "position"])
+    ]
     for block in (1, 2):
-        keys, values = (np.array([dense(block, name, x) for x in states]) for name in ("key", "value"))
+        keys, values = (
+            np.array([dense(block, name, x) for x in states]) for name in ("key", "value")
+        )
         following = []
         for x in states:
             heads = []
@@ -50,13 +57,22 @@ def test_each_complete_row_gets_its_own_vector(spark, tiny_dir):
     for row in [*rows[::15], rows[-1]]:
         ids = brute_force.subword_ids(" ".join(row["comment_text"].split()), token_ids)
         exact = plain_vector([embeddings[number] for number in ids], units)
-        assert min(np.abs(own.embedding - exact).max() for own in found if own.id == row["id"]) < 1e-5
+        assert (
+            min(np.abs(own.embedding - exact).max() for own in found if own.id == row["id"]) < 1e-5
+        )
 
 
-def test_the_vectors_train_label_outputs_without_multiplying_repeated_ids(spark, tiny_dir, tmp_path):
+def test_the_vectors_train_label_outputs_without_multiplying_repeated_ids(
+    spark, tiny_dir, tmp_path
+):
     common = ["--corpus", f"{tiny_dir}/labelled_comments.parquet", "--output", str(tmp_path)]
     cli.run(spark, cli.parse(["embed", "--model", tiny_dir, *common]))
-    cli.run(spark, cli.parse(["fit-head", "--embeddings", f"{tmp_path}/embeddings.parquet", "--width", "16", *common]))
+    cli.run(
+        spark,
+        cli.parse(
+            ["fit-head", "--embeddings", f"{tmp_path}/embeddings.parquet", "--width", "16", *common]
+        ),
+    )
     line = read_report(tmp_path, "encoder_head_scorecard")[0]
     complete = sum(None not in row.values() for row in load_rows(tiny_dir, "labelled_comments"))
     assert int(line["train_count"]) + int(line["validation_count"]) == complete

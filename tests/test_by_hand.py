@@ -1,4 +1,4 @@
-"""Queries on tables so small that every expected value was worked out by hand. All rows are made up."""
+"""Queries on made-up tables so small that every expected value was worked out by hand."""
 
 from __future__ import annotations
 
@@ -29,11 +29,19 @@ def score(number, model, key, *labels, **chances):
 
 def output(number, key, hour, logits):
     produced_at = START + timedelta(hours=hour)
-    return {"output_id": number, "model": "n", "id": key, "produced_at": produced_at, "logits": logits}
+    return {
+        "output_id": number,
+        "model": "n",
+        "id": key,
+        "produced_at": produced_at,
+        "logits": logits,
+    }
 
 
 def line(number, study, model, kind, item, **rest):
-    return {"result_id": number, "study_id": study, "model": model, "kind": kind, "item": item} | rest
+    return (
+        {"result_id": number, "study_id": study, "model": model, "kind": kind, "item": item} | rest
+    )
 
 
 TABLES = {
@@ -75,7 +83,10 @@ TABLES = {
         line(14, 2, "Baseline", "partial_miss", "threat", partial_miss_rate=0.7),
     ],
     "neural_results": [
-        *(line(number, 1, "other", kind, "all", run_mode="final") for number, kind in enumerate(KINDS)),
+        *(
+            line(number, 1, "other", kind, "all", run_mode="final")
+            for number, kind in enumerate(KINDS)
+        ),
         line(5, 1, "distilbert", "per_label", "threat", recall=0.4, run_mode="final"),
         line(6, 1, "distilbert", "per_label", "threat", recall=0.5, run_mode="debug"),
         line(7, 3, "distilbert", "overall", "all", run_mode="debug"),
@@ -150,7 +161,17 @@ EXPECTED = {
         *(("m", variant, "toxic", 0.5, 1.0, 0.5, 2 / 3, 0, 1) for variant in ("default", "tuned")),
         *(("m", variant, "threat", 0.5, 0.0, 0.0, 0.0, 1, 2) for variant in ("default", "tuned")),
         *(
-            (model, variant, label, 0.01 if (model, variant) == ("baseline", "tuned") else 0.5, 0.0, 0.0, 0.0, 0, 0)
+            (
+                model,
+                variant,
+                label,
+                0.01 if (model, variant) == ("baseline", "tuned") else 0.5,
+                0.0,
+                0.0,
+                0.0,
+                0,
+                0,
+            )
             for model in ("baseline", "m")
             for variant in ("default", "tuned")
             for label in LABELS
@@ -166,7 +187,12 @@ EXPECTED = {
         ("m", "tuned", "multi_label", 2, 0.0, 0.25, 0.4, 1.0),
     ],
     thresholds.tuned_partial_miss_comparison: [
-        (model, variant, label, *((1, missed, float(missed)) if label == "threat" else (0, 0, None)))
+        (
+            model,
+            variant,
+            label,
+            *((1, missed, float(missed)) if label == "threat" else (0, 0, None)),
+        )
         for model, variant, missed in [
             ("baseline", "default", 1),
             ("baseline", "tuned", 0),
@@ -246,7 +272,12 @@ def test_shapes_and_weights_count_the_right_splits(spark, tiny_dir, tmp_path):
     ]
     folder = write_tables(tmp_path, tiny_dir, {"labelled_comments": rows})
     # "red" is in three inner training rows; "fox" needs the tuning row to reach three.
-    shapes = [("train", 5, 2, 7), ("validation", 1, 2, 1), ("inner_train", 4, 1, 3), ("tune", 1, 1, 1)]
+    shapes = [
+        ("train", 5, 2, 7),
+        ("validation", 1, 2, 1),
+        ("inner_train", 4, 1, 3),
+        ("tune", 1, 1, 1),
+    ]
     assert_same_rows(linear.dataset_shape(spark, folder), shapes)
     weights = [("toxic", 0, 3, 5 / 6), ("toxic", 1, 2, 1.25)]
     weights += [row for label in LABELS[1:] for row in [(label, 0, 5, 0.5), (label, 1, 0, None)]]

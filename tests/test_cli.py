@@ -134,7 +134,9 @@ def test_neural_options_reach_the_model_and_its_decisions(labellens, spark, tiny
     assert encoder.max_length == 16
     assert embeddings == pytest.approx(load_encoder(spark, tiny_dir)[1])
     lines = read_report(tmp_path, "neural_predictions")
-    cells = [(float(line[f"prob_{name}"]), line[f"pred_{name}"]) for line in lines for name in LABELS]
+    cells = [
+        (float(line[f"prob_{name}"]), line[f"pred_{name}"]) for line in lines for name in LABELS
+    ]
     assert any(0.1 < chance < 0.5 for chance, _ in cells)
     assert all((chance >= 0.1) == (decision == "1") for chance, decision in cells)
     with pytest.raises(ValueError, match="limit of 1,000 bytes"):
@@ -152,7 +154,9 @@ def test_neural_options_reach_the_model_and_its_decisions(labellens, spark, tiny
     ],
     ids=lambda line: line.split()[0],
 )
-def test_a_missing_parent_label_is_found_before_the_corpus_is_even_checked(labellens, tmp_path, line):
+def test_a_missing_parent_label_is_found_before_the_corpus_is_even_checked(
+    labellens, tmp_path, line
+):
     with pytest.raises(ValueError, match="need a parent label"):
         labellens(f"{line} {CORPUS} --labels absent columns --output {{out}}")
     assert not list(tmp_path.iterdir())

@@ -178,7 +178,11 @@ def test_a_csv_corpus_is_read_by_column_name(spark, tmp_path):
         "1,,short",
     ]
     path.write_bytes("\r\n".join(lines).encode())
-    expected = [("007", 'a, "b"\n\r\nc\\', "0", "1.0"), ("8", None, "1", "0"), (None, "short", None, "1")]
+    expected = [
+        ("007", 'a, "b"\n\r\nc\\', "0", "1.0"),
+        ("8", None, "1", "0"),
+        (None, "short", None, "1"),
+    ]
     with workspace(spark) as work:
         assert_same_rows(read_corpus(spark, str(path), SPEC, work), expected)
         with pytest.raises(ValueError, match="absent: id, comment_text, toxic"):

@@ -69,7 +69,15 @@ def random_file(chance: random.Random) -> str:
         names[0] = names[0].upper()
     spellings = ["0", "1"] * 40
     spellings += ["1.0", "0.00", "-0", "+1", "1e0", "NA", "", "2", "0.5", "yes", "1d"]
-    spellings += ["0.99999999999999999", "1.00000000000000001", "1e-400", "-1", "10", ".10e1", "100E-2"]
+    spellings += [
+        "0.99999999999999999",
+        "1.00000000000000001",
+        "1e-400",
+        "-1",
+        "10",
+        ".10e1",
+        "100E-2",
+    ]
     file = io.StringIO()
     writer = csv.writer(file, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
     writer.writerow(names)
@@ -141,8 +149,12 @@ def test_files_are_judged_like_rows(spark, data_dir, files, tmp_path):
     expected = corpus.corpus_file_check(spark, data_dir).drop("file_name").collect()
     with deliveries.delivered_files(spark, [str(tmp_path)], TOXIC_COMMENTS) as delivered:
         number = "bigint(regexp_extract(file_name, '([0-9]+).csv'))"
-        assert_same_rows(delivered.verdicts.selectExpr(number, "* EXCEPT (file_id, file_name)"), expected)
-        records = deliveries.accepted_records(delivered, TOXIC_COMMENTS).drop("file_id", "comment_text")
+        assert_same_rows(
+            delivered.verdicts.selectExpr(number, "* EXCEPT (file_id, file_name)"), expected
+        )
+        records = deliveries.accepted_records(delivered, TOXIC_COMMENTS).drop(
+            "file_id", "comment_text"
+        )
         assert_same_rows(records, [record[1:] for record in accepted(files)])
 
 

@@ -201,7 +201,9 @@ def test_gradients_agree_with_finite_differences():
 
 
 @pytest.mark.parametrize(
-    "settings", [FinetuneSettings(), FinetuneSettings(workers=12, averagings=5)], ids=["few", "many"]
+    "settings",
+    [FinetuneSettings(), FinetuneSettings(workers=12, averagings=5)],
+    ids=["few", "many"],
 )
 def test_finetuning_learns_and_saves_what_it_scored(spark, data_root, tmp_path, settings):
     data_dir = str(data_root / "sf0.1")
@@ -226,7 +228,10 @@ def test_finetuned_weights_do_not_depend_on_layout_or_cores(spark, tiny_dir, mon
     monkeypatch.setattr("labellens.operators.finetune._COPIES_PER_RUN", 4)
     train, pretrained = text_examples(spark, tiny_dir), load_encoder(spark, tiny_dir)
     usual = finetune(train, *pretrained, TOXIC_COMMENTS)
-    layout = {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    layout = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+    }
     monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
     with session_settings(spark, layout):
         other = finetune(train.sort("toxic", "id").coalesce(2), *pretrained, TOXIC_COMMENTS)

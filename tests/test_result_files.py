@@ -13,15 +13,22 @@ from labellens.plans.comparison import compare_study_folder, summarise_study_fol
 from tests.support import assert_same_rows, read_report
 
 
-def write_study(folder: Path, linear: float, neural: float | str, step: int = 1, without: str = "") -> None:
+def write_study(
+    folder: Path, linear: float, neural: float | str, step: int = 1, without: str = ""
+) -> None:
     """Files with an extra column, an outdated line, and one value for all rates of a model."""
     for file, (source, kind) in RESULT_FILES.items():
         layout = layouts(TOXIC_COMMENTS)[kind]
-        header = [name for name in ["note", *layout.file_columns(source)][::step] if name != without]
+        header = [
+            name for name in ["note", *layout.file_columns(source)][::step] if name != without
+        ]
         model, value = ("baseline", linear) if source == "linear" else ("distilbert", neural)
         names = {"model": model, layout.item: "threat", "note": '"a, b"'}
         rates = ("micro_f1", "macro_f1", "recall", "partial_miss_rate")
-        lines = [[names.get(name, str(rate if name in rates else 7)) for name in header] for rate in (0, value)]
+        lines = [
+            [names.get(name, str(rate if name in rates else 7)) for name in header]
+            for rate in (0, value)
+        ]
         path = folder / f"{file}.csv" / ("part-0.csv" if step < 0 else "")
         path.parent.mkdir(parents=True, exist_ok=True)
         if file != without:
@@ -30,10 +37,14 @@ def write_study(folder: Path, linear: float, neural: float | str, step: int = 1,
 
 def test_one_study_with_reordered_and_extra_columns(spark, tmp_path):
     def compare(name: str):
-        return compare_study_folder(spark, f"{tmp_path}/{name}", f"{tmp_path}/output", TOXIC_COMMENTS)
+        return compare_study_folder(
+            spark, f"{tmp_path}/{name}", f"{tmp_path}/output", TOXIC_COMMENTS
+        )
 
     write_study(tmp_path / "reordered", 0.25, 0.5, step=-1)
-    assert_same_rows(compare("reordered").select("model", "micro_f1"), [("baseline", 0.25), ("distilbert", 0.5)])
+    assert_same_rows(
+        compare("reordered").select("model", "micro_f1"), [("baseline", 0.25), ("distilbert", 0.5)]
+    )
     write_study(tmp_path / "narrow", 0.25, 0.5, without="recall")
     with pytest.raises(ValueError, match="absent: recall"):
         compare("narrow")
@@ -60,5 +71,8 @@ def test_many_studies_are_summarised_and_incomplete_ones_refused(spark, tmp_path
     ]
     assert_same_rows(summary, expected)
     assert len(read_report(output, "cross_study_summary")) == 4
-    refused = {Path(line["study_id"]).name: line["missing_files"] for line in read_report(output, "refused_studies")}
+    refused = {
+        Path(line["study_id"]).name: line["missing_files"]
+        for line in read_report(output, "refused_studies")
+    }
     assert refused == {"short": "neural_group", "nameless": ", ".join(RESULT_FILES)}

@@ -179,10 +179,16 @@ def test_little_more_than_the_debug_sample_is_ranked_in_one_task(spark, monkeypa
     # A third of the rows share the id that ranks 150th, with few or with all different texts.
     hot = spark.range(30_000).sort(F.expr(split_hash("id", "outer", 42))).take(150)[-1].id
     examples = spark.range(0, 30_000, 1, 200).selectExpr(
-        f"if(id % 3 = 0, {hot}, id) AS id", f"string(id % {texts}) AS comment_text", "0 true_a", "1 true_b", "'train' split"
+        f"if(id % 3 = 0, {hot}, id) AS id",
+        f"string(id % {texts}) AS comment_text",
+        "0 true_a",
+        "1 true_b",
+        "'train' split",
     )
     lowest_rows, ranked = splits._lowest_rows, []
-    monkeypatch.setattr(splits, "_lowest_rows", lambda *given: ranked.append(lowest_rows(*given)) or ranked[0])
+    monkeypatch.setattr(
+        splits, "_lowest_rows", lambda *given: ranked.append(lowest_rows(*given)) or ranked[0]
+    )
     sample = splits.debug_subset(examples, LabelSpec(("a", "b")), {"train": 300})
     expected = examples.sort(F.expr(split_hash("id", "outer", 42)), "id", "comment_text").take(300)
     assert_same_rows(sample, [(*row, position) for position, row in enumerate(expected, 1)])
@@ -197,7 +203,9 @@ def test_the_filter_of_wanted_keys_loses_none_and_adds_few(spark):
 
 def test_exports_move_only_the_texts_they_need_and_join_once(spark, small_dir, monkeypatch):
     comment_texts, moved = predictions.comment_texts, []
-    monkeypatch.setattr(predictions, "comment_texts", lambda rows: moved.append(rows) or comment_texts(rows))
+    monkeypatch.setattr(
+        predictions, "comment_texts", lambda rows: moved.append(rows) or comment_texts(rows)
+    )
     slices = errors.error_slices(spark, small_dir)
     assert moved.pop().join(slices, "id", "left_anti").count() < 5
     for export in (slices, evaluation.prediction_table(spark, small_dir)):

@@ -36,16 +36,36 @@ def test_each_candidate_makes_the_errors_of_its_optimum(spark, tiny_dir):
         points = [brute_force.optimum(vectors(train.inputs), y, c=c) for y in train.truth.T]
         for split in ("tune", "validation"):
             part = rows.part(split)
-            said = np.column_stack([brute_force.probabilities(vectors(part.inputs), p) > 0.5 for p in points])
+            said = np.column_stack(
+                [brute_force.probabilities(vectors(part.inputs), p) > 0.5 for p in points]
+            )
             true = part.truth == 1
             tp, fp, fn = (int(cells.sum()) for cells in (true & said, ~true & said, true & ~said))
-            figures = (len(idf), len(part.ids), tp + fn, tp, fp, fn, 2 * tp / max(2 * tp + fp + fn, 1))
+            figures = (
+                len(idf),
+                len(part.ids),
+                tp + fn,
+                tp,
+                fp,
+                fn,
+                2 * tp / max(2 * tp + fp + fn, 1),
+            )
             assert found[name, split][2:] == (*figures, name == best)
 
 
 def test_the_first_of_the_best_candidates_on_the_command_line_wins(spark, small_dir, tmp_path):
-    line = ["select", "--corpus", f"{small_dir}/labelled_comments.parquet", "--output", str(tmp_path)]
-    for candidate in ("timid --c 0.01", "words --c 30 --ngram-range 1 1", "again --c 30 --ngram-range 1 1"):
+    line = [
+        "select",
+        "--corpus",
+        f"{small_dir}/labelled_comments.parquet",
+        "--output",
+        str(tmp_path),
+    ]
+    for candidate in (
+        "timid --c 0.01",
+        "words --c 30 --ngram-range 1 1",
+        "again --c 30 --ngram-range 1 1",
+    ):
         line += ["--candidate", candidate]
     cli.run(spark, cli.parse(line))
     lines = read_report(tmp_path, "model_selection")

@@ -110,10 +110,14 @@ def test_the_state_does_not_grow_with_the_number_of_batches(spark, awkward_dir,
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
     for number in range(KEPT_SNAPSHOTS + 1):
-        pq.write_table(pq.read_table(f"{awkward_dir}/neural_logits.parquet"), inbox / f"{number}.parquet")
+        pq.write_table(
+            pq.read_table(f"{awkward_dir}/neural_logits.parquet"), inbox / f"{number}.parquet"
+        )
     arrivals = stream_parquet(spark, str(inbox), max_files_per_batch=1)
     comments = read_table(spark, awkward_dir, "labelled_comments")
-    partial_misses.start_partial_miss_tracking(arrivals, comments, str(output), TOXIC_COMMENTS).awaitTermination()
+    partial_misses.start_partial_miss_tracking(
+        arrivals, comments, str(output), TOXIC_COMMENTS
+    ).awaitTermination()
     sizes = [len(pq.read_table(folder)) for folder in output.glob("contributions.parquet/batch=*")]
     assert sizes == sizes[:1] * KEPT_SNAPSHOTS
     stored = read_latest(spark, str(output), partial_misses.PARTIAL_MISSES)
@@ -126,7 +130,9 @@ def test_a_crash_in_mid_write_leaves_the_last_table_readable(spark, tmp_path):
         read_latest(spark, str(tmp_path), "table")
     snapshots.publish(spark.range(1), 9)
     with pytest.raises(PySparkException, match="stopped"):
-        snapshots.publish(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"), 10)
+        snapshots.publish(
+            spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"), 10
+        )
     assert read_latest(spark, str(tmp_path), "table").count() == 1
     snapshots.publish(spark.range(2), 10)
     assert read_latest(spark, str(tmp_path), "table").count() == 2
