@@ -40,6 +40,13 @@ class SparseRows:
             entries *= self.values
         return np.bincount(self.indices, entries, self.width)
 
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """The given rows, in the given order."""
+        lengths = self.lengths[rows]
+        shifts = self.offsets[rows] - (np.cumsum(lengths) - lengths)
+        entries = np.repeat(shifts, lengths) + np.arange(lengths.sum())
+        return SparseRows(lengths, self.indices[entries], self.values[entries], self.width)
+
     def entries(self, row: int) -> tuple[list[int], list[float]]:
         """The indices and values of one row."""
         span = slice(self.offsets[row], self.offsets[row + 1])

@@ -59,9 +59,9 @@ class Repeated(NamedTuple):
     vectors: np.ndarray
 
 
-def _pack(rows: pa.RecordBatch, features: Features, truth_columns: list[str]) -> dict[str, Any]:
+def _pack(rows: pa.RecordBatch, vectors: SparseRows, truth_columns: list[str]) -> dict[str, Any]:
     keys, first, group = np.unique(rows["key"].to_numpy(), return_index=True, return_inverse=True)
-    vectors = features.vectors(rows[features.column].take(first))
+    vectors = vectors.take(rows["vector"].to_numpy()[first])
     positives = [np.bincount(group, rows[name].to_numpy() == 1) for name in truth_columns]
     counts = np.array([np.bincount(group), *positives], np.uint16)
     repeated = [
@@ -87,8 +87,13 @@ def pack_blocks(train: DataFrame, features: Features, spec: LabelSpec) -> DataFr
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                block = _pack(batch.slice(start, BLOCK_ROWS), features, truth_columns)
+            # Looking terms up has a fixed cost, so a whole batch's distinct rows are done at once.
+            keys = batch["key"].to_numpy()
+            _, first, places = np.unique(keys, return_index=True, return_inverse=True)
+            vectors = features.vectors(batch[features.column].take(first))
+            rows = batch.append_column("vector", pa.array(places))
+            for start in range(0, len(rows), BLOCK_ROWS):
+                block = _pack(rows.slice(start, BLOCK_ROWS), vectors, truth_columns)
                 yield pa.RecordBatch.from_pylist([block], arrow_schema)
 
     key = columns(key=f"xxhash64({features.column})")
