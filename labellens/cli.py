@@ -116,6 +116,7 @@ _OPTIONS = {
     "--threshold": {"type": probability, "default": DEFAULT_THRESHOLD},
     "--debug": {"action": "store_true", "help": "one epoch on a small sample"},
     "--neural-model": {"default": NEURAL, "help": "the neural model to compare with"},
+    "--shards": {"type": int, "default": result_store.SHARDS, "help": "for a new table"},
     "--interval": {"help": "keep running and look for new files this often, e.g. '1 minute'"},
 }
 _SPLIT = ("--holdout-percent", "--seed", "--exact-split")
@@ -320,7 +321,7 @@ def summarise_studies(call: Call) -> DataFrame:
 def merge_results(call: Call) -> None:
     """Merge result lines into the table of current results that lies in the output folder."""
     lines = results.union_results(call.table(call.options.linear), call.neural_results())
-    result_store.merge_results(lines, call.output)
+    result_store.merge_results(lines, call.output, call.options.shards)
 
 
 def stream_ingest(call: Call) -> None:
@@ -372,7 +373,7 @@ COMMANDS: dict[Callable[[Call], DataFrame | None], tuple[str, ...]] = {
     compare: ("--study", "--neural-model"),
     compare_studies: ("--linear", "--neural", "--neural-model"),
     summarise_studies: ("--studies",),
-    merge_results: ("--linear", "--neural"),
+    merge_results: ("--linear", "--neural", "--shards"),
     stream_ingest: ("--deliveries", "--interval"),
     stream_flags: ("--comments", "--model", "--max-model-bytes", "--interval"),
     stream_metrics: ("--scores", "--interval"),

@@ -13,25 +13,31 @@ from pyspark.sql.types import StructType
 
 from labellens.functions.expressions import columns, listing
 from labellens.operators.results import current_results
-from labellens.sources.files import list_names
+from labellens.sources.files import list_names, locate
 
+# The number of shards of a table whose first merge does not choose another.
 SHARDS = 16
 
-_VERSION, _SHARD, _COMPLETE = "version=", "shard=", "_SUCCESS"
+_VERSION, _SHARD, _SHARD_COUNT, _COMPLETE = "version=", "shard=", "_shards=", "_SUCCESS"
 
 
 def _numbers(names: list[str], prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+def _shard_count(names: list[str]) -> int:
+    return max(_numbers(names, _SHARD_COUNT), default=SHARDS)
+
+
 def _current_shards(spark: SparkSession, path: str) -> dict[int, str]:
     """The folder of each shard's latest complete copy."""
     folders: dict[int, str] = {}
-    for version in reversed(_numbers(list_names(spark, path), _VERSION)):
+    entries = list_names(spark, path)
+    for version in reversed(_numbers(entries, _VERSION)):
         names = list_names(spark, f"{path}/{_VERSION}{version}")
         for shard in _numbers(names, _SHARD) if _COMPLETE in names else []:
             folders.setdefault(shard, f"{path}/{_VERSION}{version}/{_SHARD}{shard}")
-        if len(folders) == SHARDS:
+        if len(folders) == _shard_count(entries):
             break
     return folders
 
@@ -42,20 +48,27 @@ def read_results(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(*_current_shards(spark, path).values())
 
 
-def merge_results(lines: DataFrame, path: str) -> None:
+def merge_results(lines: DataFrame, path: str, shards: int = SHARDS) -> None:
     """Merge result lines into the stored table by key.
 
     The winner of a key does not depend on when it arrives, so merges may come in any order and be
     repeated. Shards without new lines are neither read nor written.
+
+    Args:
+        shards: How many a new table gets. Choose many more than the studies of a usual merge.
     """
     spark = lines.sparkSession
-    shard = columns(shard=f"pmod(xxhash64(bigint(study_id)), {SHARDS})")
+    if not _numbers(list_names(spark, path), _VERSION):
+        file_system, marker = locate(spark, f"{path}/{_SHARD_COUNT}{shards}")
+        file_system.mkdirs(marker)
+    entries = list_names(spark, path)
+    shard = columns(shard=f"pmod(xxhash64(bigint(study_id)), {_shard_count(entries)})")
     stored = _current_shards(spark, path)
     if stored:
         touched = lines.select(shard).where(f"shard IN ({listing(stored)})").distinct().collect()
         if folders := [stored[row.shard] for row in touched]:
             earlier = spark.read.parquet(*folders, mergeSchema=True)
             lines = earlier.unionByName(lines, allowMissingColumns=True)
-    version = max(_numbers(list_names(spark, path), _VERSION), default=0) + 1
+    version = max(_numbers(entries, _VERSION), default=0) + 1
     merged = current_results(lines).select("*", *shard).hint("rebalance", "shard")
     merged.write.partitionBy("shard").parquet(f"{path}/{_VERSION}{version}")

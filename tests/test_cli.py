@@ -106,7 +106,9 @@ def test_commands_write_their_outputs(labellens, tmp_path, line, written):
 
 
 def test_results_are_merged_into_a_store(labellens, spark, tmp_path):
-    labellens(f"merge-results {RESULTS} --output {{out}}")
+    for shards in (1, 50):
+        labellens(f"merge-results {RESULTS} --shards {shards} --output {{out}}")
+    assert [path.name for path in tmp_path.glob("version=2/shard=*")] == ["shard=0"]
     assert {
         row.source for row in read_results(spark, str(tmp_path)).collect()
     } == {"linear", "neural"}
