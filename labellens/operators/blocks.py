@@ -70,7 +70,7 @@ def _pack(rows: pa.RecordBatch, vectors: SparseRows, truth_columns: list[str]) -
     ]
     return {
         "lengths": vectors.lengths.astype(np.int32).tobytes(),
-        "indices": vectors.indices.astype(np.min_scalar_type(features.width)).tobytes(),
+        "indices": vectors.indices.astype(np.min_scalar_type(vectors.width)).tobytes(),
         "values": vectors.values.astype(np.float32).tobytes(),
         "keys": keys.tobytes(),
         "counts": counts.tobytes(),
