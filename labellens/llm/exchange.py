@@ -8,14 +8,15 @@ do not depend on how a repeated task cuts its rows into blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from math import ceil
 from types import SimpleNamespace as Records
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labellens.llm.arrays import blocks, list_array, record_batch, run_starts
@@ -27,13 +28,17 @@ Batches = Iterator[pa.RecordBatch]
 # A shard receives the records of about this much text: a million words.
 TEXT_BYTES_PER_SHARD = 7_000_000
 
+# A task works through up to this many shards, one after another.
+SHARDS_PER_TASK = 128
+
 _NUMPY_TYPES = {"int": np.int32, "long": np.int64, "double": np.float64}
 
 
 def shard_count(docs: DataFrame) -> int:
-    """Enough shards to keep the cluster busy and to fit each shard's records in a task."""
+    """Equally many shards for each task, and enough of them for each to fit in memory."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(shuffle_width(docs.sparkSession), ceil(text_bytes / TEXT_BYTES_PER_SHARD))
+    tasks = shuffle_width(docs.sparkSession)
+    return tasks * max(ceil(text_bytes / TEXT_BYTES_PER_SHARD / tasks), 1)
 
 
 def map_blocks(
@@ -81,19 +86,30 @@ class Exchange:
                 columns[name] = list_array(np.zeros_like(offsets), np.empty(0, _NUMPY_TYPES[kind]))
         return record_batch(**columns)
 
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Shuffle parcels so that each partition is one shard."""
-        return parcels.repartitionById(self.shards, "shard")
-
-    def reduce(
-        self, parcels: DataFrame, function: Callable[[Records], Batches], schema: str
+    def stream(
+        self,
+        parcels: DataFrame,
+        function: Callable[[Batches], Batches],
+        schema: str,
+        order: Sequence[Column] = (),
     ) -> DataFrame:
-        """Apply ``function`` to the records of each shard that received any."""
+        """Shuffle the parcels, and pass those of each shard through ``function`` in ``order``."""
 
         def run(batches: Batches) -> Batches:
-            if received := list(batches):
-                records = unpack(received)
-                received.clear()
-                yield from function(records)
+            parts = (
+                batch.slice(first, end - first)
+                for batch in batches
+                for first, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)])
+            )
+            for _, of_one_shard in groupby(parts, lambda part: part["shard"][0]):
+                yield from function(of_one_shard)
+
+        tasks = max(shuffle_width(parcels.sparkSession), ceil(self.shards / SHARDS_PER_TASK))
+        delivered = parcels.repartitionById(tasks, F.col("shard") % tasks)
+        return delivered.sortWithinPartitions("shard", *order).mapInArrow(run, schema)
 
-        return self.deliver(parcels).mapInArrow(run, schema)
+    def reduce(
+        self, parcels: DataFrame, function: Callable[[Records], Batches], schema: str
+    ) -> DataFrame:
+        """Shuffle the parcels, and apply ``function`` to all records of each shard that has any."""
+        return self.stream(parcels, lambda shard: function(unpack(shard)), schema)

@@ -28,6 +28,7 @@ MAX_SHARED_ENTRIES = 2**20
 MIN_SHARED_COUNT = 4
 
 ENTRIES_PER_SHARD = 1_000_000
+DOCUMENTS_PER_SHARD = 5_000
 _BATCHES_PER_PARCEL = 32
 
 # Multiples of this step add up exactly, so a score does not depend on the number of shards.
@@ -72,11 +73,12 @@ def sum_weights(
     frequent = model.where(is_shared).select("key", *weighted).toArrow().to_pandas()
     shared = docs.sparkSession.sparkContext.broadcast(_on_step(frequent.set_index("key")))
 
-    shards = max(shuffle_width(docs.sparkSession), ceil(entries / ENTRIES_PER_SHARD))
+    tasks = shuffle_width(docs.sparkSession)
+    shards = max(tasks, ceil(entries / ENTRIES_PER_SHARD))
     partial_fields = {"doc_id": "long", **dict.fromkeys(sums, "double")}
     entry_fields = {"entry": "long", **{f"entry_{name}": "double" for name in weighted}}
     by_key = Exchange(shards, key="long", asker="long", **entry_fields, **partial_fields)
-    by_doc = Exchange(shards, **partial_fields)
+    by_doc = Exchange(max(tasks, docs.count() // DOCUMENTS_PER_SHARD), **partial_fields)
 
     def send_entries(batches: Batches) -> Batches:
         for group in batched(batches, _BATCHES_PER_PARCEL):
@@ -100,8 +102,6 @@ def sum_weights(
             leading.append(batch)
             if not len(batch["entry"][-1]):
                 break
-        if not leading:
-            return
         shard = unpack(leading)
         index = pd.Index(shard.entry)
         for records in chain([shard], (unpack([batch]) for batch in batches)):
@@ -116,8 +116,8 @@ def sum_weights(
         yield record_batch(**_sums_by_doc(records.doc_id, {n: vars(records)[n] for n in sums}))
 
     rare = model.where(~is_shared).select("key", *weighted).mapInArrow(send_entries, by_key.schema)
-    delivered = by_key.deliver(rare.union(map_blocks(docs, ask, by_key.schema)))
+    parcels = rare.union(map_blocks(docs, ask, by_key.schema))
     # A shard holds its entries, which come first, and streams through the questions.
-    entries_first = delivered.sortWithinPartitions(F.size("entry") == 0)
+    partial_sums = by_key.stream(parcels, answer, by_doc.schema, order=[F.size("entry") == 0])
     schema = ", ".join(f"{name} {kind}" for name, kind in partial_fields.items())
-    return by_doc.reduce(entries_first.mapInArrow(answer, by_doc.schema), add_up, schema)
+    return by_doc.reduce(partial_sums, add_up, schema)

@@ -23,7 +23,8 @@ def covered_words(texts, window):
 
 
 @pytest.mark.parametrize(("window", "k"), [(9, 2), (9, 5), (9, 9), (35, None)])
-def test_spans_cover_exactly_the_repeated_windows_of_a_branching_corpus(spark, window, k):
+def test_spans_cover_exactly_the_repeated_windows_of_a_branching_corpus(spark, monkeypatch, window, k):
+    monkeypatch.setattr("labellens.llm.exchange.TEXT_BYTES_PER_SHARD", 5000)
     random = Random(window + (k or 0))
     phrases = [babble(random, random.randrange(1, window + 9), 6) for _ in range(25)]
     texts = [" ".join(sum(random.choices(phrases, k=random.randrange(7)), [])) for _ in range(60)]
