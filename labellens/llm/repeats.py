@@ -28,6 +28,7 @@ from labellens.llm.frames import one_row_per_id, summarise, texts_by_id
 from labellens.llm.hashing import combine
 from labellens.llm.summaries import KeyFilter, hot_keys
 from labellens.llm.words import WORD, spaced_words, windows
+from labellens.operators.relational import probably_among
 from labellens.runtime import checkpointed
 from labellens.sources.workspace import workspace
 
@@ -90,7 +91,8 @@ def _stretches(docs: DataFrame, runs: DataFrame) -> DataFrame:
         ids = block["doc_id"].take(rows)
         yield record_batch(doc_id=ids, start=starts, text=pa.array(texts, pa.string()))
 
-    return map_blocks(docs.join(runs, "doc_id"), cut_out, "doc_id long, start long, text string")
+    with_runs = probably_among(docs, runs, "doc_id").join(runs, "doc_id")
+    return map_blocks(with_runs, cut_out, "doc_id long, start long, text string")
 
 
 def _merge_passages(nodes: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,7 +227,10 @@ def remove_spans(docs: DataFrame, spans: DataFrame, count_as: str | None = None)
         F.expr("sort_array(collect_list(start)) AS kept_ends"),
         F.expr("sum(end - start) AS removed"),
     )
-    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(cuts, "doc_id", "left")
+    # Only the documents that may have a span are shuffled.
+    keyed = docs.select("doc_id", F.struct("*").alias("doc"))
+    touched, others = (probably_among(keyed, spans, "doc_id", how) for how in ("left_semi", "left_anti"))
+    joined = touched.join(cuts, "doc_id", "left").unionByName(others, allowMissingColumns=True)
     words = F.regexp_extract_all("doc.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
     parts = "zip_with(kept_starts, kept_ends, (a, b) -> slice(w, a + 1, coalesce(b, size(w)) - a))"
     # The one-element array binds the words to a name, so that the text is split only once.
