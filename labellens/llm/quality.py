@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labellens.llm.frames import draw_sample, one_row_per_id
@@ -14,7 +14,7 @@ from labellens.operators.relational import join_small
 from labellens.runtime import checkpointed
 from labellens.sources.workspace import workspace
 
-# Quantiles are read from a histogram of log perplexities, and rounded up to the edge of their bin.
+# Log perplexities are rounded up to bins, so an exact quantile needs only a bounded tally per task.
 _BINS_PER_NAT = 1000
 
 
@@ -37,20 +37,6 @@ class QualitySettings:
     min_documents: int = 100
 
 
-def _limits(histogram: DataFrame, quantile: float) -> DataFrame:
-    """Per language, its number of ``documents`` and the lowest bin that reaches the quantile."""
-    language = Window.partitionBy("language")
-    counts = histogram.groupBy("language", "bin").agg(F.sum("count").alias("count"))
-    running = counts.withColumns(
-        {
-            "documents": F.sum("count").over(language),
-            "reached": F.sum("count").over(language.orderBy("bin")),
-        }
-    )
-    enough = running.where(F.col("reached") >= quantile * F.col("documents"))
-    return enough.groupBy("language", "documents").agg(F.min("bin").alias("last_bin"))
-
-
 def classify_quality(
     docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
@@ -87,11 +73,12 @@ def classify_quality(
             )
         )
         calibration = scored.where("n_words > 0").join(unseen, "doc_id")
-        histogram = work.store(calibration.groupBy("language", "bin").count())
-        pooled = _limits(histogram.withColumn("language", F.lit("")), settings.quantile).first()
+        quantile = f"percentile_disc({settings.quantile}D) WITHIN GROUP (ORDER BY bin)"
+        figures = F.count("*").alias("documents"), F.expr(quantile).alias("last_bin")
+        limits = work.store(calibration.rollup("language").agg(*figures))
+        pooled = limits.where("language IS NULL").agg(F.max("last_bin")).first()[0]
         last_bin = F.when(F.col("documents") >= settings.min_documents, F.col("last_bin"))
-        last_bin = last_bin.otherwise(F.greatest("last_bin", F.lit(pooled and pooled.last_bin)))
-        limits = work.store(_limits(histogram, settings.quantile))
+        last_bin = last_bin.otherwise(F.greatest("last_bin", F.lit(pooled)))
         verdicts = join_small(scored, limits, ["language"], "left").select(
             *("doc_id", "lang", "n_words", "perplexity"),
             F.exp(last_bin / _BINS_PER_NAT).alias("threshold"),
