@@ -1,16 +1,23 @@
 """SentencePiece encoding by a streaming Viterbi search, and lossless decoding.
 
-Both steps are narrow: the vocabulary travels with the tasks and no text is shuffled.
+A unigram model asks for the path of pieces with the highest sum of scores. A BPE model asks for the
+result of its merges, and that is the one path in which every two neighbours would also stay apart
+on their own (Berglund and van der Merwe, 2023). So one search serves both: scores decide for the
+first kind, and forbidden steps for the second. Either way the ids are those that SentencePiece gives.
+
+Encoding and decoding are narrow: the vocabulary travels with the tasks and no text is shuffled.
 """
 
 from __future__ import annotations
 
 import struct
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, MutableSequence
 from dataclasses import dataclass
-from functools import lru_cache
-from math import inf, log
+from itertools import batched, pairwise
+from math import inf
+from sys import intern
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +33,15 @@ SPACE_MARK = "▁"
 # A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-# What a task remembers of earlier searches takes about 100 MB at most.
+# What a task remembers of earlier searches takes about 150 MB at most.
 _REMEMBERED_WORDS = 2**19
-_LONGEST_REMEMBERED = 32
+_SHORT_WORD = 32
 _REMEMBERED_STEPS = 2**16
+_REMEMBERED_PAIRS = 2**18
 
-# A path is a list of these: its score, its length in characters, its last piece's packed ids and
-# the path before that piece.
-_SCORE, _END, _IDS, _BEFORE = range(4)
+# A path is a list of these: its score, its length in characters, its last piece, the path before that,
+# and the longest end of the text so far that can still grow into a piece.
+_SCORE, _END, _PIECE, _BEFORE, _UNFINISHED = range(5)
 
 
 @dataclass(frozen=True)
@@ -41,11 +49,12 @@ class Vocabulary:
     """The pieces of a SentencePiece model.
 
     Attributes:
-        pieces: the id and log probability of each piece, spelt with plain spaces.
+        pieces: the id and score of each piece, spelt with plain spaces.
         byte_ids: the ids of the 256 bytes, or none if the model has no byte fallback.
         unknown_id: the id of a character that cannot be spelt otherwise.
         spellings: the bytes that each id decodes to.
         leading_space: whether a space is put before a text, so that its first word is like any other.
+        by_merges: whether the scores are the priorities of BPE merges instead of log probabilities.
     """
 
     pieces: dict[str, tuple[int, float]]
@@ -53,14 +62,13 @@ class Vocabulary:
     unknown_id: int
     spellings: tuple[bytes, ...]
     leading_space: bool
+    by_merges: bool = False
 
 
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a ``.model`` file on the machine where the application starts.
 
-    A unigram model's scores are log probabilities. A BPE model's are merge ranks, which Zipf's law
-    turns into log probabilities here; the best path then uses that model's ids, but need not be
-    the one that its merges would give. Texts are not normalised, so that decoding restores them.
+    Texts will not be normalised, and a literal "▁" is spelt in bytes, so that decoding restores them.
     """
     model = SentencePieceProcessor(model_file=path)
     spellings, byte_ids, scores = [], [], {}
@@ -76,13 +84,26 @@ def load_vocabulary(path: str) -> Vocabulary:
         else:
             scores[number] = model.get_score(number)
             spellings.append(piece.replace(SPACE_MARK, " ").encode())
-    if all(score.is_integer() for score in scores.values()):
-        harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
-        scores = {number: -log(rank * harmonic) for rank, number in enumerate(scores, 1)}
+    by_merges = all(score.is_integer() for score in scores.values())
     # Multiples of 2 ** -20 add up exactly, so a word's best path does not depend on what precedes it.
     pieces = {spellings[n].decode(): (n, round(score * 2**20) / 2**20) for n, score in scores.items()}
     leading_space = model.normalize("a").startswith(SPACE_MARK)
-    return Vocabulary(pieces, tuple(byte_ids), model.unk_id(), tuple(spellings), leading_space)
+    return Vocabulary(pieces, tuple(byte_ids), model.unk_id(), tuple(spellings), leading_space, by_merges)
+
+
+class _Memo(dict):
+    """The results of a function, by argument. It starts afresh when it has reached ``limit``."""
+
+    __slots__ = ("_function", "_limit")
+
+    def __init__(self, function: Callable, limit: int) -> None:
+        self._function, self._limit = function, limit
+
+    def __missing__(self, argument: Hashable) -> Any:
+        if len(self) == self._limit:
+            self.clear()
+        self[argument] = result = self._function(argument)
+        return result
 
 
 def _meeting_point(paths: list[list]) -> list:
@@ -97,68 +118,130 @@ def _meeting_point(paths: list[list]) -> list:
     return common
 
 
-def _commit(path: list) -> bytes:
-    """The ids of a path since the last commit. The path then forgets them."""
-    ids, step = [], path
-    while step[_BEFORE]:
-        ids.append(step[_IDS])
-        step = step[_BEFORE]
-    path[_BEFORE] = None
-    return b"".join(reversed(ids))
+def _merge_rule(vocabulary: Vocabulary) -> Callable[[tuple[str, str]], bool]:
+    """Whether BPE, given the characters of two pieces, ends with exactly those two."""
+    priority = {piece: score for piece, (_, score) in vocabulary.pieces.items()}.get
+
+    def history(piece: str) -> list[tuple[str, str, float]]:
+        """Before each merge within a piece, and after all: its outer symbols and the next priority."""
+        symbols, stages = list(piece), []
+        while True:
+            priorities = [priority(left + right, -inf) for left, right in pairwise(symbols)]
+            stages.append((symbols[0], symbols[-1], highest := max(priorities, default=-inf)))
+            if highest == -inf:
+                return stages
+            at = priorities.index(highest)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+    histories = _Memo(history, _REMEMBERED_STEPS)
+
+    def stay_apart(pair: tuple[str, str]) -> bool:
+        first, second = pair
+        rights = histories[second]
+        if not first or rights[-1][0] != second:
+            return rights[-1][0] == second
+        lefts, done_left, done_right = histories[first], 0, 0
+        while True:
+            (_, left, in_first), (right, _, in_second) = lefts[done_left], rights[done_right]
+            # Of merges with equal priority, the leftmost comes first.
+            if in_first < priority(left + right, -inf) >= in_second:
+                return False
+            if in_second > in_first:
+                done_right += 1
+            elif in_first > -inf:
+                done_left += 1
+            else:
+                return True
+
+    return stay_apart
 
 
 class StreamingViterbi:
-    """Finds the most probable pieces of a stream of characters without holding the stream."""
+    """Finds the best pieces of a stream of characters without holding the stream."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        pieces = vocabulary.pieces
         self._vocabulary = vocabulary
-        self._longest = max(map(len, vocabulary.pieces))
-        self._beginnings = {piece[:end] for piece in vocabulary.pieces for end in range(len(piece))}
-        self._unknown_score = min(score for _, score in vocabulary.pieces.values()) - UNKNOWN_PENALTY
-        self._step = lru_cache(_REMEMBERED_STEPS)(self._pieces_ending)
-
-    def _pieces_ending(self, recent: str) -> tuple[str, list[tuple[int, float, bytes]]]:
+        self._longest = max(map(len, pieces))
+        self._beginnings = {piece[:end] for piece in pieces for end in range(len(piece))}
+        self._packed_ids = _Memo(self._pack, _REMEMBERED_STEPS)
+        self._scores = {piece: 0.0 if vocabulary.by_merges else pieces[piece][1] for piece in pieces}
+        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
+        rule = _merge_rule(vocabulary) if vocabulary.by_merges else lambda pair: True
+        self._allowed = _Memo(rule, _REMEMBERED_PAIRS)
+        self._steps = _Memo(self._pieces_ending, _REMEMBERED_STEPS)
+
+    def _pieces_ending(self, recent: str) -> tuple[str, list[tuple[int, float, str]]]:
         """The longest end of ``recent`` that can grow into a piece, and the pieces that end it."""
-        pieces, byte_ids = self._vocabulary.pieces, self._vocabulary.byte_ids
-        ends = [recent[start:] for start in range(len(recent) + 1)]
+        ends = [intern(recent[start:]) for start in range(len(recent) + 1)]
         matches = [
-            (-len(end), pieces[end][1], struct.pack("i", pieces[end][0]))
+            (-len(end), self._scores.get(end, self._unknown_score), end)
             for end in ends
-            if end in pieces
+            if end in self._scores or len(end) == 1
         ]
-        if recent[-1] not in pieces:
-            spelt = [byte_ids[byte] for byte in recent[-1].encode() if byte_ids]
-            ids = spelt or [self._vocabulary.unknown_id]
-            matches.append((-1, self._unknown_score, struct.pack(f"{len(ids)}i", *ids)))
         return next(end for end in ends if end in self._beginnings), matches
 
+    def _pack(self, piece: str) -> bytes:
+        vocabulary = self._vocabulary
+        if piece in vocabulary.pieces:
+            return struct.pack("i", vocabulary.pieces[piece][0])
+        if vocabulary.byte_ids:
+            return b"".join(struct.pack("i", vocabulary.byte_ids[byte]) for byte in piece.encode())
+        return struct.pack("i", vocabulary.unknown_id)
+
+    def _ids(self, path: list) -> bytes:
+        """The ids of a path since the last commit, packed as 32-bit integers."""
+        ids, packed = [], self._packed_ids
+        while before := path[_BEFORE]:
+            ids.append(packed[path[_PIECE]])
+            path = before
+        return b"".join(ids[::-1])
+
+    def _extend(self, window: MutableSequence[list], characters: Iterable[str]) -> None:
+        """Append the best path to each further boundary; of equals, that with the longer last piece."""
+        _, position, _, _, unfinished = window[-1]
+        steps, allowed = self._steps, self._allowed
+        for character in characters:
+            unfinished, matches = steps[unfinished + character]
+            best, position = -inf, position + 1
+            for back, score, piece in matches:
+                path = window[back]
+                if (total := path[_SCORE] + score) > best and allowed[path[_PIECE], piece]:
+                    best, last, before = total, piece, path
+            window.append([best, position, last, before, unfinished])
+
     def stream(self, characters: Iterable[str]) -> Iterator[bytes]:
-        """Yield ids, packed as 32-bit integers, once no later character can change them.
+        """Yield packed ids as soon as no later character can change them.
 
         The window holds the best path to each boundary within one piece's length. A path survives
         while the characters after it can still grow into a piece, and whatever all survivors begin
-        with is final. Of equally good paths, the one with the longer last piece wins.
+        with is final.
         """
-        window = deque([[0.0, 0, b"", None]], self._longest)
-        unfinished, step, next_look = "", self._step, self._longest
-        for position, character in enumerate(characters, 1):
-            unfinished, matches = step(unfinished + character)
-            best = -inf
-            for back, score, ids in matches:
-                path = window[back]
-                if (total := path[_SCORE] + score) > best:
-                    best, best_ids, before = total, ids, path
-            window.append([best, position, best_ids, before])
-            if position == next_look:
+        window, next_look = deque([[0.0, 0, "", None, ""]], self._longest), 0
+        for chunk in batched(characters, self._longest):
+            self._extend(window, chunk)
+            _, position, _, _, unfinished = window[-1]
+            if position >= next_look:
                 settled = _meeting_point(list(window)[-1 - len(unfinished) :])
-                yield _commit(settled)
+                yield self._ids(settled)
+                settled[_BEFORE] = None
                 # Paths that stay apart are compared ever more rarely, which keeps the work linear.
-                next_look += max(self._longest, position - settled[_END])
-        yield _commit(window[-1])
+                next_look = 2 * position - settled[_END]
+        yield self._ids(window[-1])
+
+    def each(self, words: list[str]) -> Iterator[bytes]:
+        """The packed ids of short, sorted words. Each search resumes where a word leaves the last."""
+        letters = np.array(["", *words], f"U{_SHORT_WORD}").view(np.uint32).reshape(-1, _SHORT_WORD)
+        in_common = ((letters[1:] == letters[:-1]) & (letters[1:] > 0)).argmin(1)
+        trail = [[0.0, 0, "", None, ""]]
+        for word, shared in zip(words, in_common.tolist()):
+            del trail[shared + 1 :]
+            self._extend(trail, word[shared:])
+            yield self._ids(trail[-1])
 
 
 class _BlockEncoder:
-    """Encodes blocks of texts, and searches each distinct word only once while it remembers it."""
+    """Encodes blocks of texts, and searches a short word only once while it remembers it."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._viterbi = StreamingViterbi(vocabulary)
@@ -167,13 +250,15 @@ class _BlockEncoder:
         self._by_word = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
         self._remembered: dict[str, bytes] = {}
 
-    def _search(self, word: str) -> bytes:
-        ids = b"".join(self._viterbi.stream(word))
-        if len(self._remembered) == _REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self._remembered[word] = ids
-        return ids
+    def _search(self, words: Iterable[str]) -> pa.ListArray:
+        known, viterbi = self._remembered, self._viterbi
+        if len(known) > _REMEMBERED_WORDS:
+            known.clear()
+        new = sorted(word for word in words if word not in known and len(word) <= _SHORT_WORD)
+        known.update(zip(new, viterbi.each(new)))
+        packed = [known.get(word) or b"".join(viterbi.stream(word)) for word in words]
+        sizes = np.fromiter(map(len, packed), np.int64) // 4
+        return list_array(offsets_of(sizes), np.frombuffer(b"".join(packed), np.int32))
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         spaced = pc.replace_substring_regex(texts, "(?s)^.", rf"{self._prefix}\0", max_replacements=1)
@@ -186,10 +271,7 @@ class _BlockEncoder:
             is_cut[bounds] = True
             cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
-        recall = self._remembered.get
-        packed = [recall(word) or self._search(word) for word in words.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, packed), np.int64) // 4
-        ids = list_array(offsets_of(sizes), np.frombuffer(b"".join(packed), np.int32)).take(words.indices)
+        ids = self._search(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
         by_text = ids.offsets.take(np.searchsorted(cuts, bounds))
         return pa.ListArray.from_arrays(by_text, ids.values, mask=texts.is_null())
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
-from itertools import cycle, islice
+from itertools import cycle, islice, pairwise
+from math import log
 from random import Random
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from labellens.llm.pieces import StreamingViterbi, Vocabulary, decode, encode
-from labellens.llm.queries import default_vocabulary
+from labellens.llm.queries import PIECE_MODEL, default_vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, untidy
 from tests.support import assert_same_rows, frame, load_rows
 
@@ -48,12 +51,31 @@ def test_early_commits_never_change_the_best_path(scores, text):
     assert streamed(toy, text) == whole_text_viterbi(toy, text)
 
 
-def test_paths_are_as_good_as_those_of_an_independent_unigram_tokenizer(vocabulary, tiny_dir):
-    scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
-    independent, by_id = Tokenizer(models.Unigram(list(scores.items()))), dict(vocabulary.pieces.values())
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-4, -1)), st.text("ab", max_size=60))
+def test_forbidden_steps_give_the_result_of_merging_even_with_tied_priorities(priorities, text):
+    toy, symbols = replace(toy_vocabulary({"a": 0, "b": 0} | priorities), by_merges=True), list(text)
+    while merges := [(-priorities[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in priorities]:
+        at = min(merges)[1]
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    assert streamed(toy, text) == [toy.pieces[symbol][0] for symbol in symbols]
+
+
+def test_the_ids_are_those_of_sentencepiece(spark, vocabulary, small_dir):
+    library = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+    texts = [row["text"] for row in load_rows(small_dir, "documents")]
+    texts += [row["comment_text"] or "" for row in load_rows(small_dir, "labelled_comments")]
+    texts += [f"{mark * length}x{' ' * length}" for mark in " =a漢😀" for length in range(70)]
+    found = sorted(encode(documents(spark, texts), vocabulary).collect())
+    assert [row.ids for row in found] == library.encode(texts, num_threads=1)
+
+
+def test_scored_paths_are_as_good_as_those_of_an_independent_unigram_tokenizer(vocabulary, tiny_dir):
+    scores = {piece: -round(64 * log(rank)) / 64 for rank, piece in enumerate(vocabulary.pieces, 9)}
+    independent, by_id = Tokenizer(models.Unigram(list(scores.items()))), [0, *scores.values()]
     text = " ".join(" ".join(row["text"].split()) for row in load_rows(tiny_dir, "documents")[:20])
     expected = sum(scores[piece] for piece in independent.encode(text).tokens)
-    assert sum(by_id[number] for number in streamed(vocabulary, text)) == expected
+    assert sum(by_id[number] for number in streamed(toy_vocabulary(scores), text)) == expected
 
 
 def test_ids_are_committed_close_behind_an_endless_stream(vocabulary):
