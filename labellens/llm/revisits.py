@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labellens.llm.frames import summarise
+from labellens.operators.relational import join_skewed
 from labellens.runtime import checkpointed
 
 # Headers that describe one connection (RFC 9110, 7.6.1), and those that describe the stored bytes.
@@ -112,17 +113,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "if(warc_type = 'revisit', headers, NULL) AS fresh",
         )
     )
-    responses = summarise(
-        keyed.where(is_full).withColumn("source_at", F.col("fetched_at")),
-        ["canonical_url", "source_at"],
-        source=F.max(F.struct("record_id", "headers", "payload")),
+    responses = (
+        keyed.where(is_full)
+        .groupBy("canonical_url", F.col("fetched_at").alias("source_at"))
+        .agg(F.max(F.struct("record_id", "headers", "payload")).alias("source"))
     )
     usable = F.expr("canonical_url IS NOT NULL AND fetched_at IS NOT NULL")
-    revisits = captures.where("is_revisit")
+    revisits, sources = captures.where("is_revisit"), _latest_earlier(captures.where(usable))
+    dated = checkpointed(revisits.where(usable).join(sources, ["canonical_url", "fetched_at"]))
     joined = (
-        revisits.where(usable)
-        .join(_latest_earlier(captures.where(usable)), ["canonical_url", "fetched_at"])
-        .join(responses, ["canonical_url", "source_at"], "left")
+        join_skewed(dated, responses, ["canonical_url", "source_at"], "left")
         .unionByName(revisits.where(~usable), allowMissingColumns=True)
         .withColumn("agree", F.expr(_validators_agree("fresh", "source.headers")))
     )
