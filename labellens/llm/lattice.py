@@ -5,14 +5,18 @@ block to its nearest point of E8, whose cells are the roundest known in eight di
 lives in one cell per table and also probes the neighbouring cells whose walls it is closest to.
 Whatever meets in a cell is verified by its exact cosine.
 
-A crowded cell is cut into a grid of tiles of bounded size. Tiles report link counts and a spanning
-forest instead of pairs, and equal vectors take part once.
+Near copies meet in most tables, and n of them have n² links, so crowds get special care. Equal
+vectors take part once. The most crowded cell that a vector visits is its *anchor*; vectors with the
+same anchor are compared once and skip each other elsewhere. Those within half the linking angle of
+their crowd's mean form its *core*, and link with each other without being compared. What remains is
+cut into tiles of bounded size, which report link counts and a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import pairwise, product
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,10 @@ ROOTS = np.array(
     + [root for root in product((-0.5, 0.5), repeat=8) if sum(root) % 2 == 0]
 )
 
+# Looking for a core pays from this many visitors on. It changes no result.
+_CROWD = 32
+_ROUNDING = 1e-12
+
 _VECTORS_HASHED_AT_ONCE = 256
 _VECTORS_COMPARED_AT_ONCE = 4096
 
@@ -60,7 +68,7 @@ class LatticeSettings:
     blocks: int = 2
     cell_width: float = 7.0
     probes: int = 4
-    tile: int = 256
+    tile: int = 512
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -85,7 +93,7 @@ def nearest_e8(points: np.ndarray) -> np.ndarray:
 def lattice_cells(vectors: np.ndarray, spaces: np.ndarray, settings: LatticeSettings) -> np.ndarray:
     """Per vector and table, the key of its own cell and then those of the cells that it probes."""
     random, shape = np.random.default_rng(settings.seed), (settings.tables, settings.blocks, 8)
-    scale = settings.cell_width * np.sqrt(2 - 2 * settings.min_cosine)
+    scale = settings.cell_width * sqrt(2 - 2 * settings.min_cosine)
     directions = random.standard_normal((vectors.shape[1], *shape)) / scale
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     points = np.tensordot(units, directions, 1) + random.uniform(0, 2, shape)
@@ -123,26 +131,78 @@ def _hashed(distinct: DataFrame, settings: LatticeSettings) -> DataFrame:
     return distinct.mapInArrow(add_cells, schema)
 
 
-def _tiles(hashed: DataFrame, settings: LatticeSettings) -> DataFrame:
-    """For each cell with a possible pair, a grid of tiles: some visitors against some residents."""
-    visits = hashed.selectExpr("vec_id", "posexplode(cells) AS (slot, cell)")
-    visits = visits.withColumn("at_home", F.col("slot") % (settings.probes + 1) == 0)
-    sizes = summarise(visits, ["cell"], visitors=F.count("*"), residents=F.count_if("at_home"))
-    rows, columns = (f"ceil({count} / {settings.tile})" for count in ("visitors", "residents"))
+def _visits(hashed: DataFrame, settings: LatticeSettings) -> DataFrame:
+    """Each vector's visits to cells in which it can meet another, with their number of ``visitors``."""
+    per_table = settings.probes + 1
+    slots = hashed.selectExpr("vec_id", "posexplode(cells) AS (slot, cell)")
+    visits = slots.selectExpr(
+        "vec_id", "cell", f"slot DIV {per_table} AS table", f"slot % {per_table} = 0 AS at_home"
+    )
+    sizes = summarise(visits, ["cell"], visitors=F.count("*"), inhabited=F.bool_or("at_home"))
+    return visits.join(sizes.where("visitors > 1 AND inhabited"), "cell").drop("inhabited")
+
+
+def _cores(anchored: DataFrame, settings: LatticeSettings) -> DataFrame:
+    """The vectors so close to their crowd's mean that the triangle inequality links them all."""
+    crowds = anchored.where(f"visitors >= {_CROWD}")
+    parts = crowds.select("anchor", "norm", F.posexplode("embedding"))
+    sums = parts.groupBy("anchor", "pos").agg(F.expr("sum(col / norm) AS sum"))
+    means = summarise(
+        sums,
+        ["anchor"],
+        mean=F.expr("sort_array(collect_list(struct(pos, sum))).sum"),
+        mean_norm=F.expr("sqrt(sum(sum * sum))"),
+    )
+    dot = F.expr("aggregate(zip_with(embedding, mean, (x, y) -> x * y), 0D, (a, b) -> a + b)")
+    half_angle = sqrt((1 + settings.min_cosine) / 2) + _ROUNDING
+    is_close = dot > half_angle * F.col("norm") * F.col("mean_norm")
+    return crowds.join(means, "anchor").where(is_close).select("vec_id", "anchor", "copies")
+
+
+def _meetings(visits: DataFrame, anchored: DataFrame, cores: DataFrame) -> DataFrame:
+    """Who meets where, with the anchors as table -1. Members of one ``party`` need no comparison."""
+    anchors = anchored.select("vec_id", "anchor")
+    at_anchors = anchors.join(cores.selectExpr("vec_id", "anchor AS core"), "vec_id", "left")
+    at_anchors = at_anchors.selectExpr("vec_id", "-1L", "anchor", "true", "coalesce(core, vec_id)")
+    in_cells = visits.join(anchors, "vec_id")
+    return in_cells.selectExpr("vec_id", "table", "cell", "at_home", "anchor AS party").union(at_anchors)
+
+
+def _tiles(meetings: DataFrame, anchored: DataFrame, tile: int) -> DataFrame:
+    """For each cell, grids of tiles that each hold some visitors and some residents.
+
+    In one grid the cell's largest party visits the other residents, and in another the rest visit all.
+    """
+    place = ["table", "cell"]
+    parties = meetings.groupBy(*place, "party")
+    parties = parties.agg(F.count("*").alias("visitors"), F.count_if("at_home").alias("residents"))
+    cells = summarise(
+        parties,
+        place,
+        visitors=F.sum("visitors"),
+        residents=F.sum("residents"),
+        largest=F.max(F.struct("visitors", "residents", "party")),
+    )
+    rows = f"ceil(if(inner, largest.visitors, visitors - largest.visitors) / {tile})"
+    columns = f"ceil(if(inner, residents - largest.residents, residents) / {tile})"
+    roles = """stack(3, false, party = largest.party, true,
+                        true, false, at_home,
+                        true, true, at_home AND party != largest.party)"""
     placed = (
-        visits.join(sizes.where("visitors > 1 AND residents > 0"), "cell")
-        .withColumn("resident", F.expr("explode(if(at_home, array(false, true), array(false)))"))
+        meetings.join(cells.where("visitors > largest.visitors"), place)
+        .selectExpr("*", f"{roles} AS (resident, inner, applies)")
+        .where(f"applies AND {columns} > 0")
         .withColumn("across", F.expr(f"explode(sequence(0, if(resident, {rows}, {columns}) - 1))"))
         .selectExpr(
-            *("vec_id", "resident", "cell", f"slot DIV {settings.probes + 1} AS table"),
+            *("vec_id", "resident", *place, "inner"),
             f"if(resident, across, pmod(xxhash64(vec_id), {rows})) AS row",
             f"if(resident, pmod(xxhash64(vec_id), {columns}), across) AS column",
         )
     )
-    member = F.struct("vec_id", "resident", "space", "copies", "embedding", "cells")
     # The cost of a tile is not in its bytes, so the tiles must not be coalesced by size.
-    members = placed.join(hashed, "vec_id").repartition(shuffle_width(hashed.sparkSession), "cell", "row", "column")
-    by_tile = members.groupBy("cell", "row", "column", "table", "dimension")
+    key, tasks = [*place, "inner", "row", "column"], shuffle_width(anchored.sparkSession)
+    by_tile = placed.join(anchored, "vec_id").repartition(tasks, *key).groupBy(*key, "dimension")
+    member = F.struct("vec_id", "resident", "space", "anchor", "copies", "norm", "embedding", "cells")
     return by_tile.agg(F.collect_list(member).alias("members")).select("table", "dimension", "members")
 
 
@@ -167,25 +227,47 @@ def _local_roots(size: int, pairs: np.ndarray) -> np.ndarray:
 def _verify(tiles: pa.RecordBatch, settings: LatticeSettings) -> pa.RecordBatch:
     """``(vec_id, links, root)`` for each vector that has links in these tiles."""
     sizes, members = tiles["members"].value_lengths().to_numpy(), tiles["members"].flatten()
-    ids, spaces, copies = (members.field(name).to_numpy() for name in ("vec_id", "space", "copies"))
-    is_resident = members.field("resident").to_numpy(zero_copy_only=False)
-    vectors = _matrix(members.field("embedding")).astype(float)
-    norms, found = np.linalg.norm(vectors, axis=1), []
+    ids, is_resident, spaces, anchors, copies, norms = (
+        members.field(name).to_numpy(zero_copy_only=False)
+        for name in ("vec_id", "resident", "space", "anchor", "copies", "norm")
+    )
+    vectors, found = _matrix(members.field("embedding")).astype(float), []
     for first, end in pairwise(offsets_of(sizes)):
         residents = first + np.flatnonzero(is_resident[first:end])
         visitors = first + np.flatnonzero(~is_resident[first:end])
         cosines = vectors[visitors] @ vectors[residents].T / np.outer(norms[visitors], norms[residents])
         rows, columns = np.nonzero(cosines >= settings.min_cosine)
         found.append(np.stack([visitors[rows], residents[columns]]))
-    pairs = np.concatenate(found, axis=1)
-    pairs = pairs[:, (ids[pairs[0]] < ids[pairs[1]]) & (spaces[pairs[0]] == spaces[pairs[1]])]
+    a, b = pairs = np.concatenate(found, axis=1)
+    tables = np.repeat(tiles["table"].to_numpy(), sizes)
+    is_new = (tables[a] < 0) | (anchors[a] != anchors[b])
     cells = _matrix(members.field("cells")).reshape(len(ids), settings.tables, -1)
-    pairs = _first_meetings(cells, np.repeat(tiles["table"].to_numpy(), sizes), pairs)
+    pairs = _first_meetings(cells, tables, pairs[:, (ids[a] < ids[b]) & (spaces[a] == spaces[b]) & is_new])
     linked, nodes = np.unique(ids[pairs], return_inverse=True)
     links = totals(nodes.ravel(), copies[pairs[::-1]].ravel())
     return record_batch(vec_id=linked, links=links, root=linked[_local_roots(len(linked), nodes)])
 
 
+def _links(hashed: DataFrame, settings: LatticeSettings, work: Workspace) -> DataFrame:
+    """Rows ``(vec_id, links, root)`` whose ``links`` add up to each vector's, and that connect it."""
+
+    def verify(batches: Batches) -> Batches:
+        for batch in _by_dimension(batches):
+            sizes = batch["members"].value_lengths().to_numpy()
+            for part in slices(batch, sizes, _VECTORS_COMPARED_AT_ONCE):
+                yield _verify(part, settings)
+
+    visits = work.store(_visits(hashed, settings))
+    most_crowded = F.expr("max(struct(visitors, cell AS anchor)) AS best")
+    anchors = visits.groupBy("vec_id").agg(most_crowded).select("vec_id", "best.*")
+    anchored = work.store(hashed.join(anchors, "vec_id"))
+    cores = work.store(_cores(anchored, settings))
+    sizes = summarise(cores, ["anchor"], size=F.sum("copies"), root=F.min("vec_id"))
+    in_cores = cores.join(sizes, "anchor").selectExpr("vec_id", "size - copies", "root")
+    tiles = _tiles(work.store(_meetings(visits, anchored, cores)), anchored, settings.tile)
+    return work.store(tiles.mapInArrow(verify, "vec_id long, links long, root long").union(in_cores))
+
+
 def near_copies(embeddings: DataFrame, settings: LatticeSettings = LatticeSettings()) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, ``component_id`` (the lowest id reachable) and ``kept``.
 
@@ -201,29 +283,22 @@ def near_copies(embeddings: DataFrame, settings: LatticeSettings = LatticeSettin
     spark = embeddings.sparkSession
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label")
     rows = one_row_per_id(rows, "vec_id", "embedding")
-    square = F.expr("aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x)")
-    usable = rows.where(F.col("label").isNotNull() & (square > 0) & (square < float("inf"))).withColumns(
-        {
-            "dimension": F.size("embedding"),
-            "space": F.expr("xxhash64(label, size(embedding))"),
-            "digest": F.xxhash64("embedding"),
-            "second_digest": F.xxhash64("label", "embedding"),
-        }
-    )
-    identity = ["dimension", "space", "digest", "second_digest"]
-
-    def verify(batches: Batches) -> Batches:
-        for batch in _by_dimension(batches):
-            sizes = batch["members"].value_lengths().to_numpy()
-            yield from (_verify(part, settings) for part in slices(batch, sizes, _VECTORS_COMPARED_AT_ONCE))
-
+    identity = {
+        "dimension": F.size("embedding"),
+        "space": F.expr("xxhash64(label, size(embedding))"),
+        "digest": F.xxhash64("embedding"),
+        "second_digest": F.xxhash64("label", "embedding"),
+    }
+    norm = F.expr("sqrt(aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x))")
+    usable = rows.withColumns({**identity, "norm": norm})
+    usable = usable.where("label IS NOT NULL AND norm > 0 AND norm < double('Infinity')")
     with workspace(spark) as work:
-        groups = summarise(usable, identity, first_id=F.min("vec_id"), copies=F.count("*"))
-        members = work.store(usable.join(groups, identity).select("vec_id", "first_id", "copies"))
+        groups = summarise(usable, [*identity], first_id=F.min("vec_id"), copies=F.count("*"))
+        members = work.store(usable.join(groups, [*identity]).select("vec_id", "first_id", "copies"))
         distinct = usable.join(members.where("vec_id = first_id"), "vec_id")
-        distinct = distinct.select("vec_id", "dimension", "space", "copies", "embedding")
+        distinct = distinct.select("vec_id", "dimension", "space", "copies", "norm", "embedding")
         hashed = work.store(_hashed(distinct.repartition(shuffle_width(spark)), settings))
-        found = work.store(_tiles(hashed, settings).mapInArrow(verify, "vec_id long, links long, root long"))
+        found = _links(hashed, settings, work)
         roots = connected_components(found.select("vec_id", "root"), work)
         links = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("links").alias("links"))
         counted = rows.join(members, "vec_id", "left").withColumn("first_id", F.coalesce("first_id", "vec_id"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from labellens.llm import lattice
 from labellens.llm.lattice import ROOTS, LatticeSettings, lattice_cells, near_copies, nearest_e8
 from tests.llm.corpora import lowest_reachable
 from tests.support import assert_same_rows, frame
@@ -41,12 +42,12 @@ def test_probing_finds_nearly_all_pairs_at_the_threshold():
     assert (visited == homes[::-1, :, :1]).sum() < 3
 
 
-@pytest.mark.parametrize("tile", [7, 256])
-def test_links_and_components_of_clusters_chains_and_copies(spark, tile):
+@pytest.mark.parametrize(("tile", "noise"), [(7, 0.022), (256, 0.022), (7, 0.018)])
+def test_links_and_components_of_clusters_chains_and_copies(spark, tile, noise):
     random = np.random.default_rng(3)
     centres = units(random.normal(size=(60, 32)))[random.zipf(1.5, 400) % 60]
     chain = units(np.cumsum(random.normal(0, 0.025, (30, 32)), 0) + centres[0][::-1])
-    vectors = np.concatenate([centres + random.normal(0, 0.022, centres.shape), chain, centres[:50]])
+    vectors = np.concatenate([centres + random.normal(0, noise, centres.shape), chain, centres[:50]])
     vectors = random.permutation(vectors * random.choice([1, 4], (len(vectors), 1))).astype(np.float32)
     labels = (random.random(len(vectors)) < 0.1).astype(int)
     linked = (units(vectors.astype(float)) @ units(vectors.astype(float)).T >= 0.98) & (labels == labels[:, None])
@@ -56,6 +57,20 @@ def test_links_and_components_of_clusters_chains_and_copies(spark, tile):
     assert_same_rows(near_copies(rows, LatticeSettings(tables=24, tile=tile)), expected)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random, tiles, compared = np.random.default_rng(4), lattice._tiles, []
+
+    def counting_tiles(*arguments):
+        compared.append(tiles(*arguments).select(F.explode("members")).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(lattice, "_tiles", counting_tiles)
+    vectors = units(random.normal(size=(1, 32))) + random.normal(0, 0.005, (5000, 32))
+    found = near_copies(frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA))
+    assert_same_rows(found, [(number, 4999, 0, number == 0) for number in range(5000)])
+    assert compared[0] < 5000
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(odd)]
