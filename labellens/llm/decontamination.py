@@ -36,16 +36,16 @@ _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven
     fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
     eighty ninety hundred thousand million billion dozen"""
 _UNIT_WORDS = """mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres
-    kilometer kilometers kilometre kilometres inch inches ft foot feet yard yards mile miles mph acre
-    acres hectare hectares ml l liter liters litre litres cup cups pint pints quart quarts gallon
-    gallons mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons second
-    seconds minute minutes hour hours day days week weeks month months year years cent cents dollar
-    dollars euro euros yen percent degree degrees kb mb gb tb"""
+    kilometer kilometers kilometre kilometres inch inches ft foot feet yard yards mile miles mph
+    acre acres hectare hectares ml l liter liters litre litres cup cups pint pints quart quarts
+    gallon gallons mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton
+    tons second seconds minute minutes hour hours day days week weeks month months year years cent
+    cents dollar dollars euro euros yen percent degree degrees kb mb gb tb"""
 
 # Words that open English sentences and questions, so that their capital does not make them names.
 _OPENING_WORDS = """a after all an and are as at before but by calculate can did do does each every
-    find for from given he her his how i if in is it its let of on she so suppose that the their then
-    there these they this to was we what when where which while who why with you"""
+    find for from given he her his how i if in is it its let of on she so suppose that the their
+    then there these they this to was we what when where which while who why with you"""
 
 
 def _kinds_of_words() -> pd.Series:
@@ -75,7 +75,7 @@ class TemplateSettings:
 
 @dataclass(frozen=True)
 class Templates:
-    """The tokens of several texts: their ``kinds``, their fingerprints and each text's first token."""
+    """The tokens of several texts: their kinds, their fingerprints and each text's first token."""
 
     kinds: np.ndarray
     values: np.ndarray
@@ -103,8 +103,8 @@ class Templates:
         self, ids: pa.Array, width: int, min_literals: int, wanted: KeyFilter | None = None
     ) -> Batches:
         """Each window once word for word and, if it has placeholders, once as a template."""
-        literals_before, slots_before = offsets_of(self.kinds == LITERAL), offsets_of(self.kinds >= NAME)
-        slot_values = self.values[self.kinds >= NAME]
+        is_slot = (self.kinds == NAME) | (self.kinds == UNIT)
+        literals_before, slots_before = offsets_of(self.kinds == LITERAL), offsets_of(is_slot)
         placeholders = np.where(self.kinds == LITERAL, self.values, self.kinds)
         for verbatim, tokens in ((True, self.values), (False, placeholders)):
             keys, rows, firsts = windows(tokens, self.offsets, width)
@@ -114,11 +114,12 @@ class Templates:
                 chosen = chosen[(literals >= min_literals) & (literals < width)]
             keys, rows, firsts = keys[chosen], rows[chosen], firsts[chosen]
             n_slots = slots_before[firsts + width] - slots_before[firsts]
+            slots = self.values[is_slot][ranges(slots_before[firsts], n_slots)]
             yield record_batch(
                 id=ids.take(rows),
                 key=keys,
                 position=firsts - self.offsets[rows],
-                slots=list_array(offsets_of(n_slots), slot_values[ranges(slots_before[firsts], n_slots)]),
+                slots=list_array(offsets_of(n_slots), slots),
                 verbatim=np.full(len(keys), verbatim),
                 width=np.full(len(keys), width),
                 n_tokens=np.diff(self.offsets)[rows],
@@ -133,7 +134,8 @@ def _windows(
         for width in widths:
             yield from templates.windows(block["id"], width, min_literals, wanted)
 
-    schema = "id long, key long, position long, slots array<long>, verbatim boolean, width long, n_tokens long"
+    schema = """id long, key long, position long, slots array<long>, verbatim boolean, width long,
+        n_tokens long"""
     return map_blocks(texts.toDF("id", "text"), cut, schema)
 
 
@@ -148,7 +150,9 @@ def _consistent_matches(hits: DataFrame) -> DataFrame:
     sides = (f"array_size(array_distinct(renamings.{side}))" for side in ("item_slots", "slots"))
     one_to_one = f"least({', '.join(sides)}) = array_size(renamings)"
     accepted = alignments.where(f"verbatim OR {one_to_one}").groupBy("doc_id", "item_id")
-    return accepted.agg(F.sum("n_windows").alias("n_windows"), F.bool_or("verbatim").alias("verbatim"))
+    return accepted.agg(
+        F.sum("n_windows").alias("n_windows"), F.bool_or("verbatim").alias("verbatim")
+    )
 
 
 def benchmark_matches(
@@ -157,24 +161,29 @@ def benchmark_matches(
     """``(doc_id, item_id, n_windows, verbatim)`` for each item found in a document.
 
     Case and punctuation are ignored. An item is found if a window matches word for word, which
-    ``verbatim`` tells, or if template windows match and the names and units in all of them correspond
-    one to one. Numbers may change freely, as equal figures need not mean the same quantity.
+    ``verbatim`` tells, or if template windows match and the names and units in all of them
+    correspond one to one. Numbers may change freely, as equal figures need not mean the same
+    quantity.
 
     Null and empty texts match nothing, and neither do items without an id or with fewer than
-    ``min_window`` tokens. Repeated items count once. Documents without an id are ignored, those that
-    share one count as one with the greatest of their texts, and other columns play no part.
+    ``min_window`` tokens. Repeated items count once. Documents without an id are ignored, those
+    that share one count as one with the greatest of their texts, and other columns play no part.
 
     Args:
         benchmark: ``item_id``, an integer, and ``text``.
     """
     items = benchmark.selectExpr("bigint(item_id)", "string(text)").dropna().distinct()
     with workspace(docs.sparkSession) as work:
-        sought = _windows(items, range(settings.min_window, settings.window + 1), settings.min_literals)
+        all_widths = range(settings.min_window, settings.window + 1)
+        sought = _windows(items, all_widths, settings.min_literals)
         sought = work.store(sought.where(f"width = least(n_tokens, {settings.window})"))
         widths = [row.width for row in sought.select("width").distinct().collect()]
-        seen = _windows(texts_by_id(docs), widths, settings.min_literals, KeyFilter.of(sought, "key"))
+        likely = KeyFilter.of(sought, "key")
+        seen = _windows(texts_by_id(docs), widths, settings.min_literals, likely)
         seen = work.store(seen.select("id", "key", "position", "slots", "verbatim"))
-        lookup = sought.selectExpr("key", "id AS item_id", "position AS item_position", "slots AS item_slots")
+        lookup = sought.selectExpr(
+            "key", "id AS item_id", "position AS item_position", "slots AS item_slots"
+        )
         return checkpointed(_consistent_matches(join_small(seen, lookup, ["key"])))
 
 

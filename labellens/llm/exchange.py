@@ -63,7 +63,7 @@ def unpack(parcels: Iterable[pa.RecordBatch]) -> Records:
 
 
 class Exchange:
-    """One shuffle: its number of shards, and the name and SQL type of each field that it carries."""
+    """One shuffle: its number of shards, and the name and SQL type of each of its fields."""
 
     def __init__(self, shards: int, **fields: str) -> None:
         self.shards = shards

@@ -1,9 +1,10 @@
 """An exact Jaccard self-join on word shingles, by adaptive prefixes (Wang, Li and Feng, 2012).
 
 With shingles in one global order, rarest first, two sets that overlap in ``a`` shingles must share
-at least ``m`` among the first ``size - a + m`` of each. The classic filter takes ``m = 1``. Here each
-document lengthens its prefix while the longer lists to scan cost less than the verifications that
-they save, and a pair is verified only if it has as many matches as the shorter extension demands.
+at least ``m`` among the first ``size - a + m`` of each. The classic filter takes ``m = 1``. Here
+each document lengthens its prefix while the longer lists to scan cost less than the verifications
+that they save, and a pair is verified only if it has as many matches as the shorter extension
+demands.
 
 Texts are never shuffled. A shingle that occurs in one document only is counted and then forgotten,
 and a document whose prefix holds nothing else drops out at once. Equal sets take part through one
@@ -20,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labellens.llm.arrays import grouped, list_array, offsets_of, owners, ranges, record_batch, run_starts
+from labellens.llm.arrays import (
+    grouped,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    record_batch,
+    run_starts,
+)
 from labellens.llm.components import connected_components, follow
 from labellens.llm.exchange import Batches, Exchange, Records, map_blocks, shard_count
 from labellens.llm.frames import summarise, texts_by_id
@@ -93,14 +102,15 @@ def choose_matches(list_lengths: np.ndarray, settings: JaccardSettings) -> int:
 
 
 def _ordered_sets(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Per document its ``size``, its ``matches`` and, if it can link, its ``shared`` shingles in order."""
+    """Per document: ``size``, ``matches`` and, if it can link, its ``shared`` shingles in order."""
     shards, (above, below) = shard_count(docs), settings.ratio.as_integer_ratio()
     hot = hot_keys(docs, lambda block: _shingle_sets(block["text"], settings.width)[0], shards)
     fields = {"shingle": "long", "holder": "long", "doc_id": "long", "size": "long"}
     by_shingle, by_doc = Exchange(shards, **fields), Exchange(shards, frequency="long", **fields)
 
     def send(block: pa.RecordBatch) -> Batches:
-        ids, (shingles, rows) = block["doc_id"].to_numpy(), _shingle_sets(block["text"], settings.width)
+        ids = block["doc_id"].to_numpy()
+        shingles, rows = _shingle_sets(block["text"], settings.width)
         route = np.where(hot.index.get_indexer(shingles) >= 0, ids[rows], shingles)
         yield by_shingle.pack(route, shingle=shingles, holder=ids[rows])
         yield by_shingle.pack(ids, doc_id=ids, size=np.bincount(rows, minlength=len(ids)))
@@ -116,29 +126,35 @@ def _ordered_sets(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
 
     def assemble(records: Records) -> Batches:
         order = np.lexsort((records.shingle, records.frequency, records.holder))
-        firsts, ends = (np.searchsorted(records.holder[order], records.doc_id, s) for s in ("left", "right"))
+        firsts = np.searchsorted(records.holder, records.doc_id, "left", order)
+        ends = np.searchsorted(records.holder, records.doc_id, "right", order)
+        # A document can link only if the threshold's share of its shingles occurs elsewhere.
         n_shared = np.where((ends - firsts) * below >= records.size * above, ends - firsts, 0)
         others, matches = records.frequency[order] - 1, np.zeros(len(firsts), np.int32)
         for row in np.flatnonzero(n_shared):
             unique = np.zeros(records.size[row] - n_shared[row], np.int64)
-            matches[row] = choose_matches(np.append(unique, others[firsts[row] : ends[row]]), settings)
+            list_lengths = np.append(unique, others[firsts[row] : ends[row]])
+            matches[row] = choose_matches(list_lengths, settings)
         shared = list_array(offsets_of(n_shared), records.shingle[order[ranges(firsts, n_shared)]])
         yield record_batch(doc_id=records.doc_id, size=records.size, matches=matches, shared=shared)
 
     counted = by_shingle.reduce(map_blocks(docs, send, by_shingle.schema), count, by_doc.schema)
-    return by_doc.reduce(counted, assemble, "doc_id long, size long, matches int, shared array<long>")
+    schema = "doc_id long, size long, matches int, shared array<long>"
+    return by_doc.reduce(counted, assemble, schema)
 
 
 def _representatives(sets: DataFrame) -> DataFrame:
-    """``(node, root)`` for each document whose set a document with a lower id has too."""
+    """``(doc_id, root)`` for each document whose set a document with a lower id has too."""
     whole = sets.where("size > 0 AND size = array_size(shared)")
-    digests = whole.selectExpr("doc_id", "xxhash64(shared) AS high", "xxhash64(size, shared) AS low")
+    digests = whole.selectExpr(
+        "doc_id", "xxhash64(shared) AS high", "xxhash64(size, shared) AS low"
+    )
     lowest = summarise(digests, ["high", "low"], root=F.min("doc_id"))
     return digests.join(lowest, ["high", "low"]).where("doc_id > root").select("doc_id", "root")
 
 
 class _Index:
-    """The prefixes of all distinct sets, and the tests that a pair ``x``, ``y`` of postings must pass."""
+    """The prefixes of all distinct sets, and the tests for two postings ``x`` and ``y``."""
 
     def __init__(self, docs: DataFrame, settings: JaccardSettings, work: Workspace) -> None:
         above, below = settings.ratio.as_integer_ratio()
@@ -155,14 +171,19 @@ class _Index:
         )
         distinct = prefixes.join(self.copies, "doc_id", "left_anti")
         entries = distinct.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, shingle)")
-        self.postings = work.store(entries.withColumn("place", F.expr("place + n_unique")))
+        placed = work.store(entries.withColumn("place", F.expr("place + n_unique")))
+        self.postings = placed.withColumn("group", F.col("doc_id"))
 
     @staticmethod
     def _posting(name: str) -> Column:
         return F.struct("place", "doc_id", "size", "matches", "n_unique").alias(name)
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
-        """The pairs whose prefixes meet early and often enough, given a row for each shared shingle."""
+        """The pairs whose prefixes meet early and often enough, given a row per shared shingle.
+
+        A match is *late* by as many shingles as the rest of either set falls short of the overlap
+        that the pair needs. The i-th match of a true link, counted from 0, is late by i at most.
+        """
         needed = "least(x.matches, y.matches)"
         lateness = f"{self._overlap} - least(x.size - x.place, y.size - y.place)"
         possible = f"{self._overlap} <= least(x.size - x.n_unique, y.size - y.n_unique)"
@@ -177,16 +198,19 @@ class _Index:
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """``(a, b, jaccard)`` of the candidates that do link."""
         for side in "ab":
-            whole = self._linkable.selectExpr(f"doc_id AS {side}", f"struct(size, shared) AS set_{side}")
+            whole = self._linkable.selectExpr(
+                f"doc_id AS {side}", f"struct(size, shared) AS set_{side}"
+            )
             candidates = candidates.join(whole, side)
         common = "array_size(array_intersect(set_a.shared, set_b.shared))"
         jaccard = f"{common} / (set_a.size + set_b.size - {common}) AS jaccard"
         return candidates.where(f"{common} >= overlap").selectExpr("a", "b", jaccard)
 
     def links_to_pivots(self) -> DataFrame:
-        """Some links, found in linear time: each document tries the pivot that it matches most often.
+        """Some links, found in linear time: each document tries the pivot that it matches most.
 
-        A list's pivot is the document with the fewest rarer shingles, often the original of the others.
+        A list's pivot is the document with the fewest rarer shingles, often the original of the
+        others.
         """
         pivots = summarise(self.postings, ["shingle"], y=F.min(self._posting("y")))
         meetings = self.postings.select("shingle", self._posting("x")).join(pivots, "shingle")
@@ -197,8 +221,9 @@ class _Index:
     def links_between(self, postings: DataFrame) -> DataFrame:
         """Every link between documents of different groups, given postings with a ``group``.
 
-        The larger set of a pair probes, and the smaller is indexed under a shorter prefix. Members of a
-        list's largest group probe a separate lane that holds only outsiders, so they never meet.
+        The larger set of a pair probes, and the smaller is indexed under a shorter prefix. Members
+        of a list's largest group probe a separate lane that holds only outsiders, so they never
+        meet.
         """
         postings = postings.select("shingle", "group", self._posting("y"))
         is_indexed = f"y.place < {self._spare_of_smaller} + y.matches"
@@ -215,16 +240,23 @@ class _Index:
         )
         listed = postings.join(lists.where("outer_tasks > 0"), "shingle")
         tasks = "if(lane, inner_tasks, outer_tasks)"
+        # A posting that is too late even for the list's smallest set need not probe at all.
         probes = (
             listed.withColumnsRenamed({"y": "x", "smallest": "y"})
             .where(f"{self._overlap} <= x.size - greatest(x.n_unique, x.place - x.matches + 1)")
             .withColumn("lane", F.expr("group = largest"))
-            .selectExpr("shingle", "lane", f"pmod(xxhash64(x.doc_id), {tasks}) AS task", "group AS own", "x")
+            .selectExpr(
+                "shingle", "lane", f"pmod(xxhash64(x.doc_id), {tasks}) AS task", "group AS own", "x"
+            )
         )
         indexed = (
             listed.where(is_indexed)
-            .withColumn("lane", F.expr("explode(if(group = largest, array(false), array(false, true)))"))
-            .selectExpr("shingle", "lane", f"explode(sequence(0, {tasks} - 1)) AS task", "group", "y")
+            .withColumn(
+                "lane", F.expr("explode(if(group = largest, array(false), array(false, true)))")
+            )
+            .selectExpr(
+                "shingle", "lane", f"explode(sequence(0, {tasks} - 1)) AS task", "group", "y"
+            )
         )
         meetings = probes.join(indexed, ["shingle", "lane", "task"])
         apart = meetings.where("own != group AND (y.size, y.doc_id) < (x.size, x.doc_id)")
@@ -232,12 +264,12 @@ class _Index:
 
 
 def similar_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id reachable by links.
+    """Per ``doc_id``: ``n_shingles``, and as ``component_id`` the lowest id reachable by links.
 
-    Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer words
-    than a shingle is one shingle. A null or blank text has none and links with nothing. A pair exactly
-    at the threshold links. Rows without an id are ignored, rows that share one count as one document
-    with the greatest of their texts, and other columns play no part.
+    Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer
+    words than a shingle is one shingle. A null or blank text has none and links with nothing. A
+    pair exactly at the threshold links. Rows without an id are ignored, rows that share one count
+    as one document with the greatest of their texts, and other columns play no part.
 
     Links to pivots join most near copies first. All links between the resulting groups are then
     sought, so the components are exact though no group is expanded into its pairs.
@@ -245,7 +277,7 @@ def similar_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings(
     with workspace(docs.sparkSession) as work:
         index = _Index(docs, settings, work)
         early = connected_components(index.links_to_pivots().select("a", "b"), work)
-        postings = work.store(follow(index.postings.withColumn("group", F.col("doc_id")), "group", early))
+        postings = work.store(follow(index.postings, "group", early))
         late = index.links_between(postings).select("a", "b")
         late = connected_components(follow(follow(late, "a", early), "b", early), work)
         result = index.sets.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
@@ -263,11 +295,11 @@ def similar_pairs(
     have up to n * (n - 1) / 2 links.
 
     Returns:
-        ``(a, b, jaccard)`` between representatives with ``a < b``, and ``(doc_id, representative)``.
+        ``(a, b, jaccard)`` of representatives ``a < b``, and ``(doc_id, representative)``.
     """
     with workspace(docs.sparkSession) as work:
         index = _Index(docs, settings, work)
-        links = index.links_between(index.postings.withColumn("group", F.col("doc_id")))
+        links = index.links_between(index.postings)
         members = index.sets.selectExpr("doc_id", "doc_id AS representative")
         return (
             checkpointed(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard")),

@@ -41,9 +41,9 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 def count_ngrams(sample: DataFrame, tokenise: Tokeniser, order: int) -> DataFrame:
     """One row per n-gram of ``(label, text)`` rows, for all lengths up to ``order``.
 
-    Beside its ``key`` and ``length``, a row has the keys of its ``context`` (all words but the last)
-    and ``suffix`` (all but the first), how often it was ``seen``, in how many ``texts``, and in how
-    many ``positives``, which are texts labelled 1.
+    Beside its ``key`` and ``length``, a row has the keys of its ``context`` (all words but the
+    last) and ``suffix`` (all but the first), how often it was ``seen``, in how many ``texts``, and
+    in how many ``positives``, which are texts labelled 1.
     """
 
     def count(block: pa.RecordBatch) -> Batches:
@@ -92,7 +92,7 @@ def _adjusted(grams: DataFrame, length: int, order: int) -> DataFrame:
 
 
 def _interpolate(level: DataFrame, lower: DataFrame | None, tilts: Mapping[str, Tilt]) -> DataFrame:
-    """Per n-gram and variant: its tilt, the two terms of its probability and its context's backoff."""
+    """Per n-gram and variant: its tilt, and the terms of ``own + backoff * lower``."""
     tally = [F.count_if(F.col("count") == count) for count in range(1, 5)]
     size, *counts_of_counts = level.agg(F.count("*"), *tally).first()
     discount = F.get(F.lit(list(discounts(counts_of_counts))), F.expr("int(least(count, 3)) - 1"))
@@ -105,7 +105,10 @@ def _interpolate(level: DataFrame, lower: DataFrame | None, tilts: Mapping[str,
     sums, variants = {}, []
     for name, tilt_of in tilts.items():
         tilt, total = tilt_of(F.col(name).tilt), F.col(f"total_{name}")
-        sums |= {f"total_{name}": F.sum(tilt * F.col("count")), f"freed_{name}": F.sum(tilt * discount)}
+        sums |= {
+            f"total_{name}": F.sum(tilt * F.col("count")),
+            f"freed_{name}": F.sum(tilt * discount),
+        }
         terms = F.struct(
             tilt.alias("tilt"),
             (tilt * (F.col("count") - discount) / total).alias("own"),
@@ -147,7 +150,7 @@ class NgramModel:
     order: int
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per ``doc_id``, ``n_tokens`` (its words and its end) and each variant's log probability."""
+        """Per ``doc_id``, ``n_tokens`` (words and end) and each variant's log probability."""
         unknown, tokenise, order = self.unknown, self.tokenise, self.order
         cells = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(self.weights, "key").cells)
 

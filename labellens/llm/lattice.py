@@ -50,9 +50,9 @@ _VECTORS_COMPARED_AT_ONCE = 4096
 class LatticeSettings:
     """When vectors link, and how hard they are sought.
 
-    With the defaults one table finds half of the pairs at a cosine of 0.98, so all twelve miss one in
-    5,000, and two unrelated vectors share a given cell once in three million times. For billions of
-    vectors, add a block and widen the cells.
+    With the defaults one table finds half of the pairs at a cosine of 0.98, so all twelve miss one
+    in 5,000, and two unrelated vectors share a given cell once in three million times. For billions
+    of vectors, add a block and widen the cells.
 
     Attributes:
         min_cosine: the least cosine of a link.
@@ -84,9 +84,11 @@ def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
-    """The nearest lattice point: all integers or all halves, with an even sum (Conway and Sloane, 1982)."""
+    """The nearest point of integers, or of halves, with an even sum (Conway and Sloane, 1982)."""
     whole, halves = _nearest_with_even_sum(points), _nearest_with_even_sum(points - 0.5) + 0.5
-    to_whole, to_halves = (np.square(points - near).sum(-1, keepdims=True) for near in (whole, halves))
+    to_whole, to_halves = (
+        np.square(points - near).sum(-1, keepdims=True) for near in (whole, halves)
+    )
     return np.where(to_whole <= to_halves, whole, halves)
 
 
@@ -102,7 +104,7 @@ def lattice_cells(vectors: np.ndarray, spaces: np.ndarray, settings: LatticeSett
     factors = random.integers(2**62, size=shape)
     own = ((2 * centres).astype(np.int64) * factors).sum((2, 3))[..., None]
     steps = (factors @ (2 * ROOTS).astype(np.int64).T).reshape(1, settings.tables, -1)
-    closeness = ((points - centres).reshape(-1, 8) @ ROOTS.T).reshape(len(vectors), settings.tables, -1)
+    closeness = np.tensordot(points - centres, ROOTS.T, 1).reshape(*own.shape[:2], -1)
     walls = np.argpartition(-closeness, settings.probes)[..., : settings.probes]
     cells = np.concatenate([own, own + np.take_along_axis(steps, walls, -1)], -1)
     return combine(combine(spaces[:, None], np.arange(settings.tables))[..., None], cells)
@@ -132,7 +134,7 @@ def _hashed(distinct: DataFrame, settings: LatticeSettings) -> DataFrame:
 
 
 def _visits(hashed: DataFrame, settings: LatticeSettings) -> DataFrame:
-    """Each vector's visits to cells in which it can meet another, with their number of ``visitors``."""
+    """Each vector's visits to cells where it can meet another, and their number of visitors."""
     per_table = settings.probes + 1
     slots = hashed.selectExpr("vec_id", "posexplode(cells) AS (slot, cell)")
     visits = slots.selectExpr(
@@ -160,18 +162,19 @@ def _cores(anchored: DataFrame, settings: LatticeSettings) -> DataFrame:
 
 
 def _meetings(visits: DataFrame, anchored: DataFrame, cores: DataFrame) -> DataFrame:
-    """Who meets where, with the anchors as table -1. Members of one ``party`` need no comparison."""
+    """Who meets where, with the anchors as table -1. A ``party`` is not compared with itself."""
     anchors = anchored.select("vec_id", "anchor")
     at_anchors = anchors.join(cores.selectExpr("vec_id", "anchor AS core"), "vec_id", "left")
     at_anchors = at_anchors.selectExpr("vec_id", "-1L", "anchor", "true", "coalesce(core, vec_id)")
-    in_cells = visits.join(anchors, "vec_id")
-    return in_cells.selectExpr("vec_id", "table", "cell", "at_home", "anchor AS party").union(at_anchors)
+    in_cells = visits.join(anchors.withColumnRenamed("anchor", "party"), "vec_id")
+    return in_cells.select("vec_id", "table", "cell", "at_home", "party").union(at_anchors)
 
 
 def _tiles(meetings: DataFrame, anchored: DataFrame, tile: int) -> DataFrame:
     """For each cell, grids of tiles that each hold some visitors and some residents.
 
-    In one grid the cell's largest party visits the other residents, and in another the rest visit all.
+    In one grid the cell's largest party visits the other residents, and in another the rest visit
+    all.
     """
     place = ["table", "cell"]
     parties = meetings.groupBy(*place, "party")
@@ -202,8 +205,11 @@ def _tiles(meetings: DataFrame, anchored: DataFrame, tile: int) -> DataFrame:
     # The cost of a tile is not in its bytes, so the tiles must not be coalesced by size.
     key, tasks = [*place, "inner", "row", "column"], shuffle_width(anchored.sparkSession)
     by_tile = placed.join(anchored, "vec_id").repartition(tasks, *key).groupBy(*key, "dimension")
-    member = F.struct("vec_id", "resident", "space", "anchor", "copies", "norm", "embedding", "cells")
-    return by_tile.agg(F.collect_list(member).alias("members")).select("table", "dimension", "members")
+    member = F.struct(
+        "vec_id", "resident", "space", "anchor", "copies", "norm", "embedding", "cells"
+    )
+    gathered = by_tile.agg(F.collect_list(member).alias("members"))
+    return gathered.select("table", "dimension", "members")
 
 
 def _first_meetings(cells: np.ndarray, tables: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -235,21 +241,23 @@ def _verify(tiles: pa.RecordBatch, settings: LatticeSettings) -> pa.RecordBatch:
     for first, end in pairwise(offsets_of(sizes)):
         residents = first + np.flatnonzero(is_resident[first:end])
         visitors = first + np.flatnonzero(~is_resident[first:end])
-        cosines = vectors[visitors] @ vectors[residents].T / np.outer(norms[visitors], norms[residents])
+        products = vectors[visitors] @ vectors[residents].T
+        cosines = products / np.outer(norms[visitors], norms[residents])
         rows, columns = np.nonzero(cosines >= settings.min_cosine)
         found.append(np.stack([visitors[rows], residents[columns]]))
     a, b = pairs = np.concatenate(found, axis=1)
     tables = np.repeat(tiles["table"].to_numpy(), sizes)
     is_new = (tables[a] < 0) | (anchors[a] != anchors[b])
     cells = _matrix(members.field("cells")).reshape(len(ids), settings.tables, -1)
-    pairs = _first_meetings(cells, tables, pairs[:, (ids[a] < ids[b]) & (spaces[a] == spaces[b]) & is_new])
+    pairs = pairs[:, (ids[a] < ids[b]) & (spaces[a] == spaces[b]) & is_new]
+    pairs = _first_meetings(cells, tables, pairs)
     linked, nodes = np.unique(ids[pairs], return_inverse=True)
     links = totals(nodes.ravel(), copies[pairs[::-1]].ravel())
     return record_batch(vec_id=linked, links=links, root=linked[_local_roots(len(linked), nodes)])
 
 
 def _links(hashed: DataFrame, settings: LatticeSettings, work: Workspace) -> DataFrame:
-    """Rows ``(vec_id, links, root)`` whose ``links`` add up to each vector's, and that connect it."""
+    """``(vec_id, links, root)``: parts of each vector's link count, and edges that connect it."""
 
     def verify(batches: Batches) -> Batches:
         for batch in _by_dimension(batches):
@@ -265,17 +273,18 @@ def _links(hashed: DataFrame, settings: LatticeSettings, work: Workspace) -> Dat
     sizes = summarise(cores, ["anchor"], size=F.sum("copies"), root=F.min("vec_id"))
     in_cores = cores.join(sizes, "anchor").selectExpr("vec_id", "size - copies", "root")
     tiles = _tiles(work.store(_meetings(visits, anchored, cores)), anchored, settings.tile)
-    return work.store(tiles.mapInArrow(verify, "vec_id long, links long, root long").union(in_cores))
+    in_tiles = tiles.mapInArrow(verify, "vec_id long, links long, root long")
+    return work.store(in_tiles.union(in_cores))
 
 
 def near_copies(embeddings: DataFrame, settings: LatticeSettings = LatticeSettings()) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, ``component_id`` (the lowest id reachable) and ``kept``.
 
-    Two vectors link if they have the same ``label`` and length and their cosine, in double precision,
-    is at least the limit. No link is false, and equal vectors always link. A vector links with nothing
-    if its label is null, or if it is null, empty or zero or holds a null or non-finite value. Rows
-    without an id are ignored, rows that share one count as one with the greatest of their vectors,
-    and other columns play no part.
+    Two vectors link if they have the same ``label`` and length and their cosine, in double
+    precision, is at least the limit. No link is false, and equal vectors always link. A vector
+    links with nothing if its label is null, or if it is null, empty or zero or holds a null or
+    non-finite value. Rows without an id are ignored, rows that share one count as one with the
+    greatest of their vectors, and other columns play no part.
 
     Args:
         embeddings: ``vec_id``, ``embedding`` and ``label``.
@@ -294,16 +303,21 @@ def near_copies(embeddings: DataFrame, settings: LatticeSettings = LatticeSettin
     usable = usable.where("label IS NOT NULL AND norm > 0 AND norm < double('Infinity')")
     with workspace(spark) as work:
         groups = summarise(usable, [*identity], first_id=F.min("vec_id"), copies=F.count("*"))
-        members = work.store(usable.join(groups, [*identity]).select("vec_id", "first_id", "copies"))
+        members = work.store(
+            usable.join(groups, [*identity]).select("vec_id", "first_id", "copies")
+        )
         distinct = usable.join(members.where("vec_id = first_id"), "vec_id")
         distinct = distinct.select("vec_id", "dimension", "space", "copies", "norm", "embedding")
         hashed = work.store(_hashed(distinct.repartition(shuffle_width(spark)), settings))
         found = _links(hashed, settings, work)
         roots = connected_components(found.select("vec_id", "root"), work)
         links = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("links").alias("links"))
-        counted = rows.join(members, "vec_id", "left").withColumn("first_id", F.coalesce("first_id", "vec_id"))
-        counted = counted.join(work.store(links), "first_id", "left").selectExpr(
-            "vec_id", "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links", "first_id AS component_id"
+        everyone = rows.join(members, "vec_id", "left")
+        everyone = everyone.withColumn("first_id", F.coalesce("first_id", "vec_id"))
+        counted = everyone.join(work.store(links), "first_id", "left").selectExpr(
+            "vec_id",
+            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
+            "first_id AS component_id",
         )
         result = follow(counted, "component_id", roots)
         return checkpointed(result.withColumn("kept", F.expr("vec_id = component_id")))

@@ -23,7 +23,6 @@ from labellens.llm.markup import (
     LINK_TEXT,
     PROSE_TAGS,
     TEXT,
-    Page,
     Token,
     plain_text,
     read_page,
@@ -73,7 +72,7 @@ class TokenWeights:
 
 
 def _features(tokens: list[Token], declared: range | None) -> Iterator[tuple[int, Feature, int]]:
-    """For all but blank tokens: the index, the feature, and how many words or tags it stands for."""
+    """For each token that is not blank: its index, its feature and its number of words or tags."""
     solid = [(index, token) for index, token in enumerate(tokens) if token.words or not token.text]
     is_prose = [False, False, *(token.kind == TEXT for _, token in solid)]
     for place, (index, token) in enumerate(solid, 2):
@@ -86,7 +85,7 @@ def _features(tokens: list[Token], declared: range | None) -> Iterator[tuple[int
 
 
 def best_run(scores: Iterable[float]) -> slice:
-    """The neighbouring scores with the highest sum; the earliest of equals, and empty if none gain."""
+    """The neighbouring scores with the highest sum; the first of equals; none if none gain."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
     for index, score in enumerate(scores):
         if running <= 0:

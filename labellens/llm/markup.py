@@ -14,8 +14,8 @@ TEXT, LINK_TEXT, FURNITURE = "#text", "#link", "#furniture"
 
 # HTML elements by how they are read.
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp "
-    "rt ruby s samp small source span strike strong sub sup time tt u var wbr button svg".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q "
+    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr button svg".split()
 )
 PROSE_TAGS = frozenset(
     "blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td "
@@ -84,7 +84,8 @@ def _role(name: str, attributes: str, in_article: bool) -> str:
     if attributes and name not in ("html", "body", "main"):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        hints |= _FURNITURE_WORDS & {*map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", names)))}
+        parts = _NAME_PART.findall(_STATE_CLASS.sub("", names))
+        hints |= _FURNITURE_WORDS & {part.lower() for part in parts}
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return "furniture"
         if values.get("role") == "main":
@@ -162,10 +163,11 @@ def read_page(html: str) -> Page:
         size = words[end] - words[first]
         if first < done or not size:
             continue
+        is_wrapper = headlines[end] > headlines[first] and 2 * size > words[-1]
         if element.role != "furniture":
             inside = range(tokens[first].position + 1, tokens[end - 1].position)
             articles.append((element.role == "article", size, inside))
-        elif headlines[end] == headlines[first] or 2 * size <= words[-1] or element.name == "header":
+        elif element.name == "header" or not is_wrapper:
             kind = "span" if element.name in INLINE_TAGS else FURNITURE
             kept += [*tokens[done:first], Token(kind, tokens[first].position)]
             furniture += tokens[first:end]

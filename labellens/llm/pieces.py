@@ -3,7 +3,7 @@
 A unigram model asks for the path of pieces with the highest sum of scores. A BPE model asks for the
 result of its merges, and that is the one path in which every two neighbours would also stay apart
 on their own (Berglund and van der Merwe, 2023). So one search serves both: scores decide for the
-first kind, and forbidden steps for the second. Either way the ids are those that SentencePiece gives.
+first kind, and forbidden steps for the second. Either way the ids are SentencePiece's own.
 
 Encoding and decoding are narrow: the vocabulary travels with the tasks and no text is shuffled.
 """
@@ -39,8 +39,8 @@ _SHORT_WORD = 32
 _REMEMBERED_STEPS = 2**16
 _REMEMBERED_PAIRS = 2**18
 
-# A path is a list of these: its score, its length in characters, its last piece, the path before that,
-# and the longest end of the text so far that can still grow into a piece.
+# A path is a list of these: its score, its length in characters, its last piece, the path before
+# that, and the longest end of the text so far that can still grow into a piece.
 _SCORE, _END, _PIECE, _BEFORE, _UNFINISHED = range(5)
 
 
@@ -53,7 +53,7 @@ class Vocabulary:
         byte_ids: the ids of the 256 bytes, or none if the model has no byte fallback.
         unknown_id: the id of a character that cannot be spelt otherwise.
         spellings: the bytes that each id decodes to.
-        leading_space: whether a space is put before a text, so that its first word is like any other.
+        leading_space: whether a text is given a leading space, like the words within it.
         by_merges: whether the scores are the priorities of BPE merges instead of log probabilities.
     """
 
@@ -68,7 +68,8 @@ class Vocabulary:
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a ``.model`` file on the machine where the application starts.
 
-    Texts will not be normalised, and a literal "▁" is spelt in bytes, so that decoding restores them.
+    Texts will not be normalised, and a literal "▁" is spelt in bytes, so that decoding restores
+    them.
     """
     model = SentencePieceProcessor(model_file=path)
     spellings, byte_ids, scores = [], [], {}
@@ -85,10 +86,14 @@ def load_vocabulary(path: str) -> Vocabulary:
             scores[number] = model.get_score(number)
             spellings.append(piece.replace(SPACE_MARK, " ").encode())
     by_merges = all(score.is_integer() for score in scores.values())
-    # Multiples of 2 ** -20 add up exactly, so a word's best path does not depend on what precedes it.
-    pieces = {spellings[n].decode(): (n, round(score * 2**20) / 2**20) for n, score in scores.items()}
+    # Multiples of 2 ** -20 add up exactly, so a word's best path is the same after any text.
+    pieces = {
+        spellings[n].decode(): (n, round(score * 2**20) / 2**20) for n, score in scores.items()
+    }
     leading_space = model.normalize("a").startswith(SPACE_MARK)
-    return Vocabulary(pieces, tuple(byte_ids), model.unk_id(), tuple(spellings), leading_space, by_merges)
+    return Vocabulary(
+        pieces, tuple(byte_ids), model.unk_id(), tuple(spellings), leading_space, by_merges
+    )
 
 
 class _Memo(dict):
@@ -123,7 +128,7 @@ def _merge_rule(vocabulary: Vocabulary) -> Callable[[tuple[str, str]], bool]:
     priority = {piece: score for piece, (_, score) in vocabulary.pieces.items()}.get
 
     def history(piece: str) -> list[tuple[str, str, float]]:
-        """Before each merge within a piece, and after all: its outer symbols and the next priority."""
+        """At each stage of merging a piece: its outer symbols and the next merge's priority."""
         symbols, stages = list(piece), []
         while True:
             priorities = [priority(left + right, -inf) for left, right in pairwise(symbols)]
@@ -165,7 +170,9 @@ class StreamingViterbi:
         self._longest = max(map(len, pieces))
         self._beginnings = {piece[:end] for piece in pieces for end in range(len(piece))}
         self._packed_ids = _Memo(self._pack, _REMEMBERED_STEPS)
-        self._scores = {piece: 0.0 if vocabulary.by_merges else pieces[piece][1] for piece in pieces}
+        self._scores = {
+            piece: 0.0 if vocabulary.by_merges else pieces[piece][1] for piece in pieces
+        }
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
         rule = _merge_rule(vocabulary) if vocabulary.by_merges else lambda pair: True
         self._allowed = _Memo(rule, _REMEMBERED_PAIRS)
@@ -198,7 +205,7 @@ class StreamingViterbi:
         return b"".join(ids[::-1])
 
     def _extend(self, window: MutableSequence[list], characters: Iterable[str]) -> None:
-        """Append the best path to each further boundary; of equals, that with the longer last piece."""
+        """Append the best path to each further boundary. A tie goes to the longer last piece."""
         _, position, _, _, unfinished = window[-1]
         steps, allowed = self._steps, self._allowed
         for character in characters:
@@ -230,7 +237,7 @@ class StreamingViterbi:
         yield self._ids(window[-1])
 
     def each(self, words: list[str]) -> Iterator[bytes]:
-        """The packed ids of short, sorted words. Each search resumes where a word leaves the last."""
+        """The packed ids of short, sorted words. A search resumes where its word differs."""
         letters = np.array(["", *words], f"U{_SHORT_WORD}").view(np.uint32).reshape(-1, _SHORT_WORD)
         in_common = ((letters[1:] == letters[:-1]) & (letters[1:] > 0)).argmin(1)
         trail = [[0.0, 0, "", None, ""]]
@@ -261,7 +268,9 @@ class _BlockEncoder:
         return list_array(offsets_of(sizes), np.frombuffer(b"".join(packed), np.int32))
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
-        spaced = pc.replace_substring_regex(texts, "(?s)^.", rf"{self._prefix}\0", max_replacements=1)
+        spaced = pc.replace_substring_regex(
+            texts, "(?s)^.", rf"{self._prefix}\0", max_replacements=1
+        )
         _, offsets, data = spaced.buffers()
         cuts = bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
         if self._by_word:
@@ -270,7 +279,8 @@ class _BlockEncoder:
             is_cut[1:-1] = is_space[1:] > is_space[:-1]
             is_cut[bounds] = True
             cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+        parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        words = parts.dictionary_encode()
         ids = self._search(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
         by_text = ids.offsets.take(np.searchsorted(cuts, bounds))
         return pa.ListArray.from_arrays(by_text, ids.values, mask=texts.is_null())

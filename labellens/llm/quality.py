@@ -59,7 +59,9 @@ def classify_quality(
     texts = docs.drop("lang")
     classes = trusted.selectExpr("doc_id", "1 AS label").distinct()
     with workspace(docs.sparkSession) as work:
-        sample, unseen = draw_sample(texts, classes, settings.max_training_bytes, work, max_share=0.5)
+        sample, unseen = draw_sample(
+            texts, classes, settings.max_training_bytes, work, max_share=0.5
+        )
         model = fit_kneser_ney(sample, spaced_words, settings.order, work)
         scored = model.score(texts).join(docs.drop("text"), "doc_id")
         scored = work.store(
@@ -79,9 +81,10 @@ def classify_quality(
         pooled = limits.where("language IS NULL").agg(F.max("last_bin")).first()[0]
         last_bin = F.when(F.col("documents") >= settings.min_documents, F.col("last_bin"))
         last_bin = last_bin.otherwise(F.greatest("last_bin", F.lit(pooled)))
+        is_kept = F.expr("n_words > 0") & (last_bin.isNull() | (F.col("bin") <= last_bin))
         verdicts = join_small(scored, limits, ["language"], "left").select(
             *("doc_id", "lang", "n_words", "perplexity"),
             F.exp(last_bin / _BINS_PER_NAT).alias("threshold"),
-            (F.expr("n_words > 0") & (last_bin.isNull() | (F.col("bin") <= last_bin))).alias("kept"),
+            is_kept.alias("kept"),
         )
         return checkpointed(verdicts)

@@ -49,7 +49,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links to others of its label at a cosine of 0.98, and its group of near copies."""
+    """Each vector's links within its label at a cosine of 0.98, and its group of near copies."""
     return lattice.near_copies(read_table(spark, data_dir, "embeddings"))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_LOWERED = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 # Given `nodes (id)` and `links (a, b)` in both directions: the lowest id that each node can reach.
 _COMPONENTS = """
@@ -32,13 +35,11 @@ COSINE_GROUPS = f"""
 
 JACCARD_GROUPS = f"""
     WITH RECURSIVE worded AS (
-        SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-            {_WORD}) AS words
-        FROM documents
+        SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents
     ),
     placed AS (
-        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+               len(words) AS n
         FROM worded
     ),
     shingles AS (
@@ -65,7 +66,8 @@ JACCARD_GROUPS = f"""
 WORDS_OUTSIDE_REPEATS = f"""
     WITH worded AS (SELECT doc_id, regexp_extract_all(text, {_WORD}) AS words FROM documents),
     placed AS (
-        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+               len(words) AS n
         FROM worded
     ),
     passages AS (
@@ -80,7 +82,8 @@ WORDS_OUTSIDE_REPEATS = f"""
     ),
     judged AS (
         SELECT doc_id, word, place,
-               bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+               bool_or(repeats) OVER (
+                   PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
         FROM starts
     )
     SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,

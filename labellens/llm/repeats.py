@@ -83,11 +83,14 @@ def _stretches(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """The text of each run, with its source coordinates."""
 
     def cut_out(block: pa.RecordBatch) -> Batches:
-        words, rows = spaced_words(block["text"]), owners(block["starts"].value_lengths().to_numpy())
+        words = spaced_words(block["text"])
+        rows = owners(block["starts"].value_lengths().to_numpy())
         starts = block["starts"].flatten().to_numpy()
         firsts = words.offsets[rows] + starts
         lasts = firsts + block["lengths"].flatten().to_numpy() - 1
-        texts = [words.units[a:b].tobytes() for a, b in zip(words.starts[firsts], words.ends[lasts])]
+        texts = [
+            words.units[a:b].tobytes() for a, b in zip(words.starts[firsts], words.ends[lasts])
+        ]
         ids = block["doc_id"].take(rows)
         yield record_batch(doc_id=ids, start=starts, text=pa.array(texts, pa.string()))
 
@@ -188,10 +191,10 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, window: int = 35, k: int | None = None) -> DataFrame:
-    """``(doc_id, start, end)``: the maximal word ranges covered by windows that occur twice or more.
+    """``(doc_id, start, end)``: the maximal word ranges covered by windows that repeat.
 
-    Words are runs of anything but ASCII white space, compared exactly and counted from 0; ``end`` is
-    the first word after a span. A window may repeat within its own document, and all occurrences
+    Words are runs of anything but ASCII white space, compared exactly and counted from 0; ``end``
+    is the first word after a span. A window may repeat within its own document, and all occurrences
     are reported, the first too. Null, empty and short texts have no spans. Rows without an id are
     ignored, and rows that share one count as one document, with the greatest of their texts.
 
@@ -229,7 +232,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame, count_as: str | None = None)
     )
     # Only the documents that may have a span are shuffled.
     keyed = docs.select("doc_id", F.struct("*").alias("doc"))
-    touched, others = (probably_among(keyed, spans, "doc_id", how) for how in ("left_semi", "left_anti"))
+    touched = probably_among(keyed, spans, "doc_id")
+    others = probably_among(keyed, spans, "doc_id", "left_anti")
     joined = touched.join(cuts, "doc_id", "left").unionByName(others, allowMissingColumns=True)
     words = F.regexp_extract_all("doc.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
     parts = "zip_with(kept_starts, kept_ends, (a, b) -> slice(w, a + 1, coalesce(b, size(w)) - a))"

@@ -9,6 +9,8 @@ each day, and carries each day's last response forward through a table with one
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,15 +40,17 @@ def canonical_url(url: Column) -> Column:
     apart, since validators hold for one resource only.
     """
     origin, path, query = (F.regexp_extract(F.trim(url), _URL_PARTS, part) for part in (1, 2, 3))
-    origin = F.translate(origin, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    origin = F.translate(origin, ascii_uppercase, ascii_lowercase)
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
-    location = F.concat(F.regexp_replace(origin, _DEFAULT_PORT, "$1$2"), F.regexp_replace(path, "^$", "/"))
+    location = F.concat(
+        F.regexp_replace(origin, _DEFAULT_PORT, "$1$2"), F.regexp_replace(path, "^$", "/")
+    )
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(F.trim(url) != "", F.concat_ws("?", location, query))
 
 
 def _latest_earlier(captures: DataFrame) -> DataFrame:
-    """For each instant at which a URL was revisited, the ``source_at`` of its last response before."""
+    """For each instant at which a URL was revisited, the ``source_at`` of its last response."""
     instants = captures.groupBy("canonical_url", "fetched_at").agg(
         F.expr("max(if(is_revisit, NULL, fetched_at)) AS responded_at"),
         F.expr("bool_or(is_revisit) AS is_revisit"),
@@ -55,10 +59,11 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
     before = (Window.unboundedPreceding, -1)
     earlier_days = Window.partitionBy("canonical_url").orderBy("day").rowsBetween(*before)
     same_day = Window.partitionBy("canonical_url", "day").orderBy("fetched_at").rowsBetween(*before)
-    days = instants.groupBy("canonical_url", "day").agg(F.max("responded_at").alias("responded_at"))
-    carried = days.select("canonical_url", "day", F.max("responded_at").over(earlier_days).alias("carried"))
+    latest = F.max("responded_at")
+    days = instants.groupBy("canonical_url", "day").agg(latest.alias("responded_at"))
+    carried = days.select("canonical_url", "day", latest.over(earlier_days).alias("carried"))
     joined = instants.join(carried, ["canonical_url", "day"])
-    sources = joined.withColumn("source_at", F.coalesce(F.max("responded_at").over(same_day), "carried"))
+    sources = joined.withColumn("source_at", F.coalesce(latest.over(same_day), "carried"))
     revisited = sources.where("is_revisit")
     return summarise(revisited, ["canonical_url", "fetched_at"], source_at=F.max("source_at"))
 
@@ -74,14 +79,19 @@ def _validators_agree(fresh: str, stored: str) -> str:
     """
     tag, stored_tag = _header(fresh, "etag"), _header(stored, "etag")
     date, stored_date = _header(fresh, "last-modified"), _header(stored, "last-modified")
-    return f"""CASE WHEN {tag} IS NOT NULL THEN {tag} <=> {stored_tag} OR {tag} <=> 'W/' || {stored_tag}
+    same_tag = f"{tag} <=> {stored_tag} OR {tag} <=> 'W/' || {stored_tag}"
+    return f"""CASE WHEN {tag} IS NOT NULL THEN {same_tag}
                     WHEN {date} IS NOT NULL THEN {date} <=> {stored_date} END"""
 
 
 def _merged_headers(fresh: Column, stored: Column) -> Column:
     """The stored headers, with all of a name replaced where the 304 may and does give that name."""
-    connection = F.array_join(F.filter(fresh, lambda header: header["name"] == "connection").value, ",")
-    barred = F.concat(F.lit(_CONNECTION_HEADERS + _BODY_HEADERS), F.split(F.lower(connection), r"\s*,\s*"))
+    connection = F.array_join(
+        F.filter(fresh, lambda header: header["name"] == "connection").value, ","
+    )
+    barred = F.concat(
+        F.lit(_CONNECTION_HEADERS + _BODY_HEADERS), F.split(F.lower(connection), r"\s*,\s*")
+    )
     renewed = F.array_except(fresh["name"], barred)
     return F.concat(
         F.filter(stored, lambda header: ~F.array_contains(renewed, header["name"])),
@@ -100,11 +110,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``no_earlier_response``: there is none with the status 200 that is whole and strictly earlier;
     - ``unusable``: the revisit has no URL or no time.
 
-    ``source_record_id`` and ``source_at`` name the response that was tried. Of responses at one instant,
-    the greatest record id wins, so repeated ones count once; a repeated revisit gives a row each time.
-    Responses without URL or time, revisits of other profiles and other columns are ignored.
+    ``source_record_id`` and ``source_at`` name the response that was tried. Of responses at one
+    instant, the greatest record id wins, so repeated ones count once; a repeated revisit gives a
+    row each time. Responses without URL or time, revisits of other profiles and other columns are
+    ignored.
     """
-    is_revisit = F.expr("warc_type = 'revisit' AND (status = 304 OR endswith(profile, 'server-not-modified'))")
+    is_revisit = F.expr(
+        "warc_type = 'revisit' AND (status = 304 OR endswith(profile, 'server-not-modified'))"
+    )
     is_full = F.expr("warc_type = 'response' AND status = 200 AND truncated IS NULL")
     keyed = records.withColumn("canonical_url", canonical_url(F.col("url")))
     captures = checkpointed(

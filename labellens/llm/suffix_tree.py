@@ -68,7 +68,7 @@ def _sentences(texts: pa.Array, depth: int) -> Sentences:
 
 
 def _count_transitions(train: DataFrame, settings: TreeSettings) -> tuple[DataFrame, pd.Index]:
-    """``(depth, parent, node, word, count)`` for all frequent contexts, and the keys of nodes 1, 2..."""
+    """``(depth, parent, node, word, count)`` of frequent contexts, and the keys of nodes 1, 2..."""
     shards, depths = shard_count(train), range(1, settings.max_depth + 1)
 
     def contexts_of(block: pa.RecordBatch) -> np.ndarray:
@@ -92,14 +92,18 @@ def _count_transitions(train: DataFrame, settings: TreeSettings) -> tuple[DataFr
             pairs = combine(nodes, followers)
             members, groups = grouped(pairs)
             counts = np.bincount(groups)
-            yield by_pair.pack(pairs[members], node=nodes[members], word=followers[members], count=counts)
+            yield by_pair.pack(
+                pairs[members], node=nodes[members], word=followers[members], count=counts
+            )
 
     def add_up(records: Records) -> Batches:
         members, groups = grouped(combine(records.node, records.word))
         ancestry, nodes = np.divmod(records.node[members], 2**_NODE_BITS)
         depth, parents = np.divmod(ancestry, 2**_NODE_BITS)
         counts = totals(groups, records.count.astype(np.int64))
-        yield record_batch(depth=depth, parent=parents, node=nodes, word=records.word[members], count=counts)
+        yield record_batch(
+            depth=depth, parent=parents, node=nodes, word=records.word[members], count=counts
+        )
 
     parcels = map_blocks(train, send, by_pair.schema)
     schema = "depth long, parent long, node long, word long, count long"
@@ -122,14 +126,18 @@ def _probability(depth: int, outcomes: int, discount: float, left_out: int = 0)
     return probability
 
 
-def _levels(transitions: DataFrame, nodes: DataFrame, depth: int, work: Workspace) -> list[DataFrame]:
+def _levels(
+    transitions: DataFrame, nodes: DataFrame, depth: int, work: Workspace
+) -> list[DataFrame]:
     """The transitions of each depth, with the counts of the same word in all shorter contexts."""
     levels = [transitions.where("depth = 0").selectExpr("node", "word", "count AS count_0")]
     for level in range(1, depth + 1):
         sizes = nodes.selectExpr("node", f"total AS total_{level}", f"kinds AS kinds_{level}")
         own = transitions.where(f"depth = {level}").join(F.broadcast(sizes), "node")
         joined = own.join(levels[-1].withColumnRenamed("node", "parent"), ["parent", "word"])
-        levels.append(work.store(joined.drop("parent", "depth").withColumnRenamed("count", f"count_{level}")))
+        levels.append(
+            work.store(joined.drop("parent", "depth").withColumnRenamed("count", f"count_{level}"))
+        )
     return levels
 
 
@@ -148,7 +156,9 @@ def _retain(
     return nodes[nodes.node.isin(retained - {0})]
 
 
-def _weights(levels: list[DataFrame], salts: DataFrame, outcomes: int, discount: float) -> DataFrame:
+def _weights(
+    levels: list[DataFrame], salts: DataFrame, outcomes: int, discount: float
+) -> DataFrame:
     """What each known word, and each known transition of a retained node, adds to the sums."""
     lift = "log10(count_0 + 1)"
     word_sums = "1D AS n_known", f"{lift} AS base_score", f"{lift} AS score"
@@ -197,9 +207,13 @@ class SuffixTree:
             base = {"n_tokens": sentences.counts, "base_score": unknown, "score": score}
             return Lookups(*map(np.concatenate, zip(*asked)), base)
 
-        sums = sum_weights(docs, self.weights, lookups, ["n_tokens", "n_known", "base_score", "score"])
+        sums = sum_weights(
+            docs, self.weights, lookups, ["n_tokens", "n_known", "base_score", "score"]
+        )
         counts = "bigint(n_tokens) AS n_tokens", "bigint(n_known) AS n_known"
-        return sums.selectExpr("doc_id", *counts, f"{self.tokens}L AS train_tokens", "base_score", "score")
+        return sums.selectExpr(
+            "doc_id", *counts, f"{self.tokens}L AS train_tokens", "base_score", "score"
+        )
 
 
 def fit_suffix_tree(train: DataFrame, settings: TreeSettings, work: Workspace) -> SuffixTree:
@@ -216,7 +230,8 @@ def fit_suffix_tree(train: DataFrame, settings: TreeSettings, work: Workspace) -
         levels = _levels(transitions, frequent, settings.max_depth, steps)
         kept = _retain(frequent.toArrow().to_pandas(), levels, outcomes, settings)
         kept = kept.assign(
-            salt=mix(kept.node.to_numpy()), backoff=np.log10(settings.discount * kept.kinds / kept.total)
+            salt=mix(kept.node.to_numpy()),
+            backoff=np.log10(settings.discount * kept.kinds / kept.total),
         )
         salts = spark.createDataFrame(pa.table({"node": kept.node, "salt": kept.salt}))
         weights = work.store(_weights(levels, salts, outcomes, settings.discount))
@@ -224,12 +239,15 @@ def fit_suffix_tree(train: DataFrame, settings: TreeSettings, work: Workspace) -
     return SuffixTree(states, weights, settings.max_depth, tokens, outcomes)
 
 
-def score_texts(docs: DataFrame, is_training: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def score_texts(
+    docs: DataFrame, is_training: Column, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Learn a tree from all documents whose ``doc_id`` meets ``is_training``, and score every one.
 
-    Tokens are runs of anything but ASCII white space, with A to Z lower-cased, and one end per text.
-    The result has ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    and the text's log10 probability at the root (``base_score``) and in the whole tree (``score``).
+    Tokens are runs of anything but ASCII white space, with A to Z lower-cased, and one end per
+    text. The result has ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, and the text's log10 probability at the root (``base_score``) and in the whole
+    tree (``score``).
 
     A null or empty text is its end alone. Without training text both scores are 0. Rows without an
     id are ignored, rows that share one count as one document with the greatest of their texts, and

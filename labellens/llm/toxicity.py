@@ -45,7 +45,7 @@ class ToxicitySettings:
 
 
 def _class_tilts(grams: DataFrame, evidence: float) -> dict[str, Tilt]:
-    """How each class scales the pooled counts. Usage is counted in texts, so repetition adds none."""
+    """How each class scales the pooled counts. Usage is counted once per text."""
     words = grams.where("length = 1").agg(F.sum("positives"), F.sum("texts")).first()
     toxic_share = ((words[0] or 0) + 1) / ((words[1] or 0) + 2)
     texts, positives = F.col("texts"), F.col("positives")

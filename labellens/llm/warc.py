@@ -123,10 +123,10 @@ def _parse(chunks: DataFrame) -> DataFrame:
 def parse_archives(archives: DataFrame) -> DataFrame:
     """One row per record of each archive in the binary ``content`` column, plain or gzipped.
 
-    The columns are ``record_id``, ``warc_type``, ``url``, ``fetched_at``, ``profile``, ``truncated``
-    and, of the HTTP response inside, ``status``, ``headers`` (names in lower case, in their order) and
-    ``payload`` as it was sent. What is absent or unreadable is null. A null or empty archive has no
-    records, and one that breaks off ends in a row of the type ``damaged``.
+    The columns are ``record_id``, ``warc_type``, ``url``, ``fetched_at``, ``profile``,
+    ``truncated`` and, of the HTTP response inside, ``status``, ``headers`` (names in lower case, in
+    their order) and ``payload`` as it was sent. What is absent or unreadable is null. A null or
+    empty archive has no records, and one that breaks off ends in a row of the type ``damaged``.
     """
     return _parse(archives.select(F.monotonically_increasing_id(), "content"))
 
@@ -135,8 +135,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """`parse_archives` of the ``.warc`` and ``.warc.gz`` files at a path, which may be of any size.
 
     Spark's text reader cuts the files wherever a record seems to begin, and tasks read through the
-    pieces by the records' stated lengths. It also splits a large plain file among tasks, which misreads
-    a body that is itself a WARC file if a split falls into it. Gzipped files are never split.
+    pieces by the records' stated lengths. It also splits a large plain file among tasks, which
+    misreads a body that is itself a WARC file if a split falls into it. Gzipped files are never
+    split.
     """
     pieces = spark.read.text(path, lineSep=_RECORD_GAP)
     whole = F.when(F.col("value").startswith("WARC/"), F.col("value"))

@@ -105,7 +105,9 @@ def sum_weights(
         shard = unpack(leading)
         index = pd.Index(shard.entry)
         for records in chain([shard], (unpack([batch]) for batch in batches)):
-            yield by_doc.pack(records.doc_id, **{name: vars(records)[name] for name in partial_fields})
+            yield by_doc.pack(
+                records.doc_id, **{name: vars(records)[name] for name in partial_fields}
+            )
             places = index.get_indexer(records.key)
             askers, places = records.asker[places >= 0], places[places >= 0]
             found = _sums_by_doc(askers, {n: vars(shard)[f"entry_{n}"][places] for n in weighted})

@@ -54,7 +54,9 @@ class Words:
         return (self.starts + place < self.ends) & (_FOLDED[units] != units)
 
 
-def _words(units: np.ndarray, spelling: np.ndarray, inside: np.ndarray, bounds: np.ndarray) -> Words:
+def _words(
+    units: np.ndarray, spelling: np.ndarray, inside: np.ndarray, bounds: np.ndarray
+) -> Words:
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends, width = edges[0::2].copy(), edges[1::2].copy(), spelling.itemsize
     hashes = slice_hashes(spelling.view(np.uint8), starts * width, ends * width)
@@ -84,7 +86,7 @@ def plain_words(texts: pa.Array) -> Words:
 def windows(
     hashes: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each run of ``width`` tokens within one text: its fingerprint, its text and its first token."""
+    """Each run of ``width`` tokens in one text: its fingerprint, its text and its first token."""
     sizes = np.maximum(np.diff(offsets) - width + 1, 0)
     firsts = ranges(offsets[:-1], sizes)
     return window_hashes(hashes, width)[firsts], owners(sizes), firsts

@@ -34,7 +34,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def untidy(docs: DataFrame) -> DataFrame:
-    """The same documents among repeated rows, rows without id, lesser texts and clashing columns."""
+    """The documents among repeated rows, rows without id, lesser texts and clashing columns."""
     lesser, nameless = docs.withColumn("text", F.lit(None)), docs.withColumn("doc_id", F.lit(None))
     rows = docs.union(docs.where("doc_id % 2 = 0")).union(lesser).union(nameless).coalesce(3)
     return rows.withColumns({name: F.lit("clash") for name in CLASHING})

@@ -86,7 +86,9 @@ def test_sums_do_not_depend_on_which_entries_are_shared(spark, monkeypatch, shar
     texts = [None, "unknown", *(" ".join(babble(random, 60, 300)) for _ in range(40))]
     seen = Counter(word for text in texts[2:] for word in words_of(text))
     keys = spaced_words(pa.array([" ".join(seen)])).hashes
-    model = pa.table({"key": keys, "seen": list(seen.values()), "sum": [float(w[1:]) for w in seen]})
+    model = pa.table(
+        {"key": keys, "seen": list(seen.values()), "sum": [float(w[1:]) for w in seen]}
+    )
 
     def lookups(block):
         words = spaced_words(block)
@@ -94,7 +96,9 @@ def test_sums_do_not_depend_on_which_entries_are_shared(spark, monkeypatch, shar
 
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         docs = documents(spark, texts)
-        found = weights.sum_weights(docs, spark.createDataFrame(model), lookups, ["n", "sum"]).collect()
+        found = weights.sum_weights(
+            docs, spark.createDataFrame(model), lookups, ["n", "sum"]
+        ).collect()
     assert sorted(found) == [
         (number, len(words), sum(int(word[1:]) for word in words if word in seen))
         for number, words in enumerate(map(words_of, texts))
@@ -123,7 +127,9 @@ def test_a_sample_is_bounded_distinct_and_apart_from_the_rest(spark):
     docs = documents(spark, texts)
     with workspace(spark) as work:
         sample, rest = draw_sample(docs, docs.selectExpr("doc_id", "1 AS label"), 10_000, work)
-        drawn, others = [row.text for row in sample.collect()], [row.doc_id for row in rest.collect()]
+        drawn, others = [row.text for row in sample.collect()], [
+            row.doc_id for row in rest.collect()
+        ]
     assert 70 <= len(drawn) == len(set(drawn)) <= 130
     assert sorted(others) == [number for number, text in enumerate(texts) if text not in drawn]
 

@@ -27,7 +27,9 @@ def test_each_language_has_its_own_limit_and_junk_fails_it(spark):
     rows += [(text.replace(" ", "$$$ "), lang) for text, lang in rows[::30]]
     rows += [(None, "plain"), (" ", "rich"), ("x " * 50_000, "other")]
     rows += [(rows[300][0] + " and", "plain"), (rows[0][0], "other")]
-    docs = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, lang string")
+    docs = frame(
+        spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, lang string"
+    )
     trusted = docs.where(f"doc_id < {clean} AND doc_id % 3 != 0")
     settings = QualitySettings(order=2, min_documents=20)
     found = keyed(classify_quality(untidy(docs), untidy(trusted), settings), "doc_id")
@@ -37,12 +39,16 @@ def test_each_language_has_its_own_limit_and_junk_fails_it(spark):
     for first in (0, 300, 600):
         assert sum(found[number].kept for number in range(first, first + 300, 3)) >= 93
     assert [found[number].kept for number in range(clean, len(rows))] == [False] * 34 + [True]
-    assert all(row.kept == (row.n_words > 0 and row.perplexity <= row.threshold) for row in found.values())
+    assert all(
+        row.kept == (row.n_words > 0 and row.perplexity <= row.threshold) for row in found.values()
+    )
 
 
 def test_the_limit_is_the_quantile_of_all_trusted_documents_outside_the_sample(spark):
     random = Random(2)
-    docs = documents(spark, [" ".join(babble(random, 50)) for _ in range(200)]).withColumn("lang", F.lit("xx"))
+    docs = documents(
+        spark, [" ".join(babble(random, 50)) for _ in range(200)]
+    ).withColumn("lang", F.lit("xx"))
     verdicts = classify_quality(docs, docs, QualitySettings(quantile=0.8)).collect()
     # A trigram model all but recites the texts that it was trained on.
     unseen = sorted(row.perplexity for row in verdicts if row.perplexity > 60)
@@ -65,14 +71,18 @@ def test_toxicity_is_found_in_new_contexts_and_spellings(spark):
         texts.append(" ".join(words))
     texts += ["GRAWLIX1!! never### seen%%%", texts[701] * 400, *ODD_TEXTS]
     marks = [(number, int(number % 5 == 0)) for number in range(600)]
-    labels = frame(spark, [*marks, (0, 0), (1, 0), (2, None), (None, 1), (9999, 1)], "doc_id long, toxic int")
+    labels = frame(
+        spark, [*marks, (0, 0), (1, 0), (2, None), (None, 1), (9999, 1)], "doc_id long, toxic int"
+    )
     found = keyed(score_toxicity(untidy(documents(spark, texts)), labels), "doc_id")
 
     assert sorted(found) == list(range(len(texts)))
     assert all(0 <= row.score <= 1 for row in found.values())
     assert [n for n in range(600, len(texts)) if found[n].score >= 0.3] == list(range(600, 801, 5))
     assert found[802][1:] == found[803][1:]
-    by_ratio = sorted(found.values(), key=lambda row: row.toxic_log_likelihood - row.ordinary_log_likelihood)
+    by_ratio = sorted(
+        found.values(), key=lambda row: row.toxic_log_likelihood - row.ordinary_log_likelihood
+    )
     assert [row.score for row in by_ratio] == pytest.approx(sorted(row.score for row in by_ratio))
 
 
@@ -82,10 +92,14 @@ def test_a_phrase_of_harmless_words_can_be_toxic(spark):
     texts = [" ".join([*babble(random, 20, 50), endings[number % 2]]) for number in range(300)]
     docs = documents(spark, texts)
     labels = docs.where("doc_id < 200").selectExpr("doc_id", "int(doc_id % 2 = 0) AS toxic")
-    assert all((row.score > 0.5) == (row.doc_id % 2 == 0) for row in score_toxicity(docs, labels).collect())
+    assert all(
+        (row.score > 0.5) == (row.doc_id % 2 == 0) for row in score_toxicity(docs, labels).collect()
+    )
 
 
 @pytest.mark.parametrize(("marks", "share"), [([], 1 / 2), ([(3, 0), (4, 0)], 1 / 4)])
 def test_without_both_classes_every_score_is_the_smoothed_share(spark, marks, share):
-    found = score_toxicity(documents(spark, ODD_TEXTS), frame(spark, marks, "doc_id long, toxic int"))
+    found = score_toxicity(
+        documents(spark, ODD_TEXTS), frame(spark, marks, "doc_id long, toxic int")
+    )
     assert [row.score for row in found.collect()] == pytest.approx([share] * len(ODD_TEXTS))

@@ -34,7 +34,17 @@ SCHEMA = "item_id long, text string"
 
 def test_numbers_names_and_units_become_placeholders():
     templates = Templates.of(pa.array(["If Émile walks 1,250.5 km, STOP at twenty-one", "7", None]))
-    assert templates.kinds.tolist() == [LITERAL, NAME, LITERAL, NUMBER, UNIT, LITERAL, LITERAL, NUMBER, NUMBER]
+    assert templates.kinds.tolist() == [
+        LITERAL,
+        NAME,
+        LITERAL,
+        NUMBER,
+        UNIT,
+        LITERAL,
+        LITERAL,
+        NUMBER,
+        NUMBER,
+    ]
     assert templates.offsets.tolist() == [0, 8, 9, 9]
 
 
@@ -63,8 +73,11 @@ def test_consistent_renamings_are_caught_and_others_are_not(spark):
     ]
     docs = untidy(documents(spark, verbatim + reparameterised + clean))
     found = keyed(flag_contamination(docs, frame(spark, ITEMS, SCHEMA)), "doc_id")
-    assert [(row.contaminated, row.n_items, row.reparameterised) for _, row in sorted(found.items())] == (
-        [(True, 1, False)] * len(verbatim) + [(True, 1, True)] * 3 + [(False, 0, False)] * len(clean)
+    rows = sorted(found.values())
+    assert [(row.contaminated, row.n_items, row.reparameterised) for row in rows] == (
+        [(True, 1, False)] * len(verbatim) + [(True, 1, True)] * 3 + [(False, 0, False)] * len(
+            clean
+        )
     )
 
 
@@ -79,7 +92,13 @@ def test_shared_windows_are_counted_as_by_brute_force(spark):
         (doc_id, item_id, count, True)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (count := sum(text[a:][:10] == item[b:][:10] for a in range(len(text)) for b in range(len(item) - 9)))
+        if (
+            count := sum(
+                text[a:][:10] == item[b:][:10]
+                for a in range(len(text))
+                for b in range(len(item) - 9)
+            )
+        )
     ]
     benchmark = frame(spark, enumerate(map(" ".join, items)), SCHEMA)
     assert 30 < len(expected) < 150

@@ -16,13 +16,17 @@ from tests.support import assert_same_rows
 
 def shingles(text, width):
     words = words_of(text, lower=True)
-    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+    return frozenset(
+        tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))
+    )
 
 
 def all_links(sets, settings):
     pairs = combinations(enumerate(sets), 2)
     ratios = [(a, b, len(x & y), len(x | y)) for (a, x), (b, y) in pairs if x and y]
-    return [(a, b, common / union) for a, b, common, union in ratios if common >= settings.ratio * union]
+    return [
+        (a, b, common / union) for a, b, common, union in ratios if common >= settings.ratio * union
+    ]
 
 
 def drifting_texts(seed):
@@ -44,7 +48,12 @@ def drifting_texts(seed):
 
 @pytest.mark.parametrize(
     "settings",
-    [JaccardSettings(), JaccardSettings(4, 0.85, max_matches=1), JaccardSettings(1, 0.6), JaccardSettings(2, 1)],
+    [
+        JaccardSettings(),
+        JaccardSettings(4, 0.85, max_matches=1),
+        JaccardSettings(1, 0.6),
+        JaccardSettings(2, 1),
+    ],
     ids=str,
 )
 def test_groups_and_links_are_exact(spark, monkeypatch, settings):
@@ -53,12 +62,16 @@ def test_groups_and_links_are_exact(spark, monkeypatch, settings):
     docs, sets = documents(spark, texts), [shingles(text, settings.width) for text in texts]
     links = all_links(sets, settings)
     roots = lowest_reachable(range(len(sets)), [link[:2] for link in links])
-    assert_same_rows(similar_groups(docs, settings), [(n, len(own), roots[n]) for n, own in enumerate(sets)])
+    assert_same_rows(
+        similar_groups(docs, settings), [(n, len(own), roots[n]) for n, own in enumerate(sets)]
+    )
 
     firsts = [sets.index(own) if own else number for number, own in enumerate(sets)]
     pairs, members = similar_pairs(docs, settings)
     assert_same_rows(members, enumerate(firsts))
-    assert_same_rows(pairs, [(a, b, ratio) for a, b, ratio in links if (firsts[a], firsts[b]) == (a, b)])
+    assert_same_rows(
+        pairs, [(a, b, ratio) for a, b, ratio in links if (firsts[a], firsts[b]) == (a, b)]
+    )
 
 
 def test_a_pair_at_the_threshold_links_among_untidy_rows(spark):

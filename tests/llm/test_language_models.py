@@ -28,7 +28,9 @@ def phrased_texts(seed, count):
     """Texts of stock phrases among random words, so that some long contexts matter."""
     random = Random(seed)
     phrases = [babble(random, 5, 12) for _ in range(6)]
-    parts = (random.choice(phrases) + babble(random, random.randrange(9), 400) for _ in range(count * 5))
+    parts = (
+        random.choice(phrases) + babble(random, random.randrange(9), 400) for _ in range(count * 5)
+    )
     return [" ".join(word for _ in range(5) for word in next(parts)) for _ in range(count)]
 
 
@@ -44,7 +46,9 @@ class TextbookKneserNey:
             counts = Counter((context[1:], word) for context, word in counts)
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / (len(self.followers[()]) + 1)
+        lower = (
+            self.probability(context[1:], word) if context else 1 / (len(self.followers[()]) + 1)
+        )
         if not (seen := self.followers.get(context)):
             return lower
         discount = self.discounts[len(context)]
@@ -86,20 +90,27 @@ class TextbookTree:
         self.states = {
             context[cut:]
             for context, seen in self.followers.items()
-            if context and seen.total() >= enough and self.divergence(context) >= settings.min_divergence
+            if context and seen.total() >= enough and self.divergence(
+                context
+            ) >= settings.min_divergence
             for cut in range(len(context))
         }
 
     def probability(self, context, word, left_out=0):
         if not context:
-            return (self.root[word] - left_out + 1) / (self.root.total() - left_out + len(self.root) + 1)
+            return (self.root[word] - left_out + 1) / (
+                self.root.total() - left_out + len(self.root) + 1
+            )
         seen = self.followers[context] - Counter({word: left_out})
         inherited = self.discount * len(seen) * self.probability(context[1:], word, left_out)
         return (max(seen[word] - self.discount, 0) + inherited) / seen.total()
 
     def divergence(self, context):
         seen = self.followers[context]
-        gains = (n * log(self.probability(context, w, 1) / self.probability(context[1:], w, 1)) for w, n in seen.items())
+        gains = (
+            n * log(self.probability(context, w, 1) / self.probability(context[1:], w, 1))
+            for w, n in seen.items()
+        )
         return sum(gains) / seen.total()
 
     def longest_state(self, context):
@@ -117,7 +128,9 @@ def test_each_token_is_scored_in_its_longest_retained_context(spark):
             sum(word in tree.root for _, word in own),
             tree.root.total(),
             sum(log10(tree.probability((), word)) for _, word in own),
-            sum(log10(tree.probability(tree.longest_state(context), word)) for context, word in own),
+            sum(
+                log10(tree.probability(tree.longest_state(context), word)) for context, word in own
+            ),
         )
         for number, own in enumerate(events(text, 3, lower=True) for text in texts)
     ]
@@ -126,7 +139,10 @@ def test_each_token_is_scored_in_its_longest_retained_context(spark):
     assert_same_rows(found, expected)
     assert sum(row.score for row in found[::4]) > 0.9 * sum(row.base_score for row in found[::4])
 
-    layout = {"spark.sql.shuffle.partitions": "13", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"}
+    layout = {
+        "spark.sql.shuffle.partitions": "13",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+    }
     with session_settings(spark, layout):
         assert sorted(score_texts(untidy(docs), is_training, settings).collect()) == found
 

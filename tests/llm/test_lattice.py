@@ -35,7 +35,9 @@ def test_probing_finds_nearly_all_pairs_at_the_threshold():
     first, noise = units(random.normal(size=(2000, 64))), random.normal(size=(2000, 64))
     aside = units(noise - first * (noise * first).sum(1, keepdims=True))
     second = 0.98 * first + np.sqrt(1 - 0.98**2) * aside
-    visited, homes = (lattice_cells(x, np.zeros(2000, np.int64), LatticeSettings()) for x in (first, second))
+    visited, homes = (
+        lattice_cells(x, np.zeros(2000, np.int64), LatticeSettings()) for x in (first, second)
+    )
     met = visited == homes[..., :1]
     assert met.any((1, 2)).mean() > 0.998
     assert met[..., 0].any(1).mean() < 0.97
@@ -47,10 +49,16 @@ def test_links_and_components_of_clusters_chains_and_copies(spark, tile, noise):
     random = np.random.default_rng(3)
     centres = units(random.normal(size=(60, 32)))[random.zipf(1.5, 400) % 60]
     chain = units(np.cumsum(random.normal(0, 0.025, (30, 32)), 0) + centres[0][::-1])
-    vectors = np.concatenate([centres + random.normal(0, noise, centres.shape), chain, centres[:50]])
-    vectors = random.permutation(vectors * random.choice([1, 4], (len(vectors), 1))).astype(np.float32)
+    vectors = np.concatenate(
+        [centres + random.normal(0, noise, centres.shape), chain, centres[:50]]
+    )
+    vectors = (
+        random.permutation(vectors * random.choice([1, 4], (len(vectors), 1))).astype(np.float32)
+    )
     labels = (random.random(len(vectors)) < 0.1).astype(int)
-    linked = (units(vectors.astype(float)) @ units(vectors.astype(float)).T >= 0.98) & (labels == labels[:, None])
+    linked = (units(vectors.astype(float)) @ units(vectors.astype(float)).T >= 0.98) & (
+        labels == labels[:, None]
+    )
     roots = lowest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     rows = frame(spark, zip(roots, vectors.tolist(), labels.tolist()), SCHEMA)
     expected = [(n, int(linked[n].sum()) - 1, root, n == root) for n, root in roots.items()]
@@ -66,7 +74,9 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
 
     monkeypatch.setattr(lattice, "_tiles", counting_tiles)
     vectors = units(random.normal(size=(1, 32))) + random.normal(0, 0.005, (5000, 32))
-    found = near_copies(frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA))
+    found = near_copies(
+        frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    )
     assert_same_rows(found, [(number, 4999, 0, number == 0) for number in range(5000)])
     assert compared[0] < 5000
 
@@ -74,9 +84,21 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
 def test_unusable_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(odd)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1)]
+    rows += [
+        (20, [1.0, 2.0], None),
+        (21, [1.0, 2.0], None),
+        (22, [1.0, 2.0], 2),
+        (23, [1.0, 2.0, 0.0], 1),
+    ]
     alone = [(number, 0, number, True) for number, *_ in rows]
-    rows += [(30, [1.0, 2.0], 1), (31, [1e30, 2e30], 1), (31, [1e30, 2e30], 1), (None, [1.0, 2.0], 1)]
-    clashing = {name: F.lit("clash") for name in ("cells", "copies", "space", "n_links", "first_id")}
+    rows += [
+        (30, [1.0, 2.0], 1),
+        (31, [1e30, 2e30], 1),
+        (31, [1e30, 2e30], 1),
+        (None, [1.0, 2.0], 1),
+    ]
+    clashing = {
+        name: F.lit("clash") for name in ("cells", "copies", "space", "n_links", "first_id")
+    }
     found = near_copies(frame(spark, rows, SCHEMA).withColumns(clashing))
     assert_same_rows(found, [*alone, (30, 1, 30, True), (31, 1, 30, False)])

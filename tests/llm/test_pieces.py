@@ -27,7 +27,9 @@ def vocabulary():
 
 
 def toy_vocabulary(scores):
-    pieces = {piece: (number, float(score)) for number, (piece, score) in enumerate(scores.items(), 1)}
+    pieces = {
+        piece: (number, float(score)) for number, (piece, score) in enumerate(scores.items(), 1)
+    }
     return Vocabulary(pieces, (), 0, (b"?", *map(str.encode, scores)), leading_space=False)
 
 
@@ -45,17 +47,30 @@ def whole_text_viterbi(vocabulary, text):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.dictionaries(st.text("ab ", min_size=1, max_size=5), st.integers(-9, -1)), st.text("ab ", max_size=80))
+@given(
+    st.dictionaries(st.text("ab ", min_size=1, max_size=5), st.integers(-9, -1)),
+    st.text("ab ", max_size=80),
+)
 def test_early_commits_never_change_the_best_path(scores, text):
     toy = toy_vocabulary({"a": -5, "b": -5, " ": -5} | scores)
     assert streamed(toy, text) == whole_text_viterbi(toy, text)
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-4, -1)), st.text("ab", max_size=60))
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-4, -1)),
+    st.text("ab", max_size=60),
+)
 def test_forbidden_steps_give_the_result_of_merging_even_with_tied_priorities(priorities, text):
-    toy, symbols = replace(toy_vocabulary({"a": 0, "b": 0} | priorities), by_merges=True), list(text)
-    while merges := [(-priorities[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in priorities]:
+    toy, symbols = (
+        replace(toy_vocabulary({"a": 0, "b": 0} | priorities), by_merges=True),
+        list(text),
+    )
+    while merges := [
+        (-priorities[a + b], at)
+        for at, (a, b) in enumerate(pairwise(symbols))
+        if a + b in priorities
+    ]:
         at = min(merges)[1]
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
     assert streamed(toy, text) == [toy.pieces[symbol][0] for symbol in symbols]
@@ -70,7 +85,9 @@ def test_the_ids_are_those_of_sentencepiece(spark, vocabulary, small_dir):
     assert [row.ids for row in found] == library.encode(texts, num_threads=1)
 
 
-def test_scored_paths_are_as_good_as_those_of_an_independent_unigram_tokenizer(vocabulary, tiny_dir):
+def test_scored_paths_are_as_good_as_those_of_an_independent_unigram_tokenizer(
+    vocabulary, tiny_dir
+):
     scores = {piece: -round(64 * log(rank)) / 64 for rank, piece in enumerate(vocabulary.pieces, 9)}
     independent, by_id = Tokenizer(models.Unigram(list(scores.items()))), [0, *scores.values()]
     text = " ".join(" ".join(row["text"].split()) for row in load_rows(tiny_dir, "documents")[:20])
@@ -80,8 +97,12 @@ def test_scored_paths_are_as_good_as_those_of_an_independent_unigram_tokenizer(v
 
 def test_ids_are_committed_close_behind_an_endless_stream(vocabulary):
     read = []
-    characters = (read.append(character) or character for character in cycle("therearenospaceshere"))
-    ids = np.frombuffer(b"".join(islice(StreamingViterbi(vocabulary).stream(characters), 200)), np.int32)
+    characters = (
+        read.append(character) or character for character in cycle("therearenospaceshere")
+    )
+    ids = np.frombuffer(
+        b"".join(islice(StreamingViterbi(vocabulary).stream(characters), 200)), np.int32
+    )
     spelt = b"".join(vocabulary.spellings[number] for number in ids).decode()
     assert "".join(read).startswith(spelt)
     assert len(read) - 32 < len(spelt)
@@ -97,7 +118,9 @@ def test_every_text_comes_back(spark, vocabulary):
     random = Random(1)
     noise = "".join(chr(random.choice([32, 10, random.randrange(0xD800)])) for _ in range(3000))
     docs = untidy(documents(spark, [*ODD_TEXTS, " ", "  two  spaces  ", "<s> <0x41> <unk>", noise]))
-    assert_same_rows(decode(encode(docs, vocabulary), vocabulary), docs.select("doc_id", "text").collect())
+    assert_same_rows(
+        decode(encode(docs, vocabulary), vocabulary), docs.select("doc_id", "text").collect()
+    )
 
 
 def test_encoding_word_by_word_equals_one_stream(spark, vocabulary):
@@ -112,5 +135,9 @@ def test_encoding_word_by_word_equals_one_stream(spark, vocabulary):
 
 def test_control_ids_vanish_and_bad_ids_are_marked(spark, vocabulary):
     hello, half_a_letter = vocabulary.pieces[" Hello"][0], vocabulary.byte_ids[0xC3]
-    rows = frame(spark, [(0, [1, hello, 2]), (1, [-1, None, 10**6, half_a_letter])], "doc_id long, ids array<int>")
+    rows = frame(
+        spark,
+        [(0, [1, hello, 2]), (1, [-1, None, 10**6, half_a_letter])],
+        "doc_id long, ids array<int>",
+    )
     assert_same_rows(decode(rows, vocabulary), [(0, "Hello"), (1, "\N{REPLACEMENT CHARACTER}" * 4)])

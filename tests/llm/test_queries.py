@@ -47,7 +47,9 @@ def test_query_matches_its_sql(spark, small_dir, query):
 
 def test_empty_tables_give_empty_results_and_leave_no_working_folder(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels", "benchmark", "embeddings", "pages"):
-        pq.write_table(pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+        pq.write_table(
+            pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet"
+        )
     before = set(Path(shared_folder(spark)).glob("work-*"))
     results = concurrently(spark, *(partial(query, spark, str(tmp_path)) for query in QUERIES))
     results.append(resolve_revisits(parse_archives(frame(spark, [], "content binary"))))
@@ -56,21 +58,30 @@ def test_empty_tables_give_empty_results_and_leave_no_working_folder(spark, tiny
 
 
 def test_the_quality_filter_agrees_with_the_labels(spark, small_dir):
-    judged = queries.quality_filter(spark, small_dir).join(read_table(spark, small_dir, "labels"), "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    judged = queries.quality_filter(spark, small_dir).join(
+        read_table(spark, small_dir, "labels"), "doc_id"
+    )
+    kept = dict(
+        judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect()
+    )
     assert kept[1] > 0.97 and kept[0] < 0.15
 
 
 def test_toxicity_of_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    scored = queries.toxicity_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, data_dir).join(
+        read_table(spark, data_dir, "labels"), "doc_id"
+    )
     f1 = "2 * sum(toxic * predicted) / sum(toxic + predicted)"
     assert scored.where("held_out").selectExpr(f1).first()[0] > 0.9
 
 
 def test_exactly_the_documents_with_a_benchmark_item_are_flagged(spark, small_dir):
     items = [row["text"].lower() for row in load_rows(small_dir, "benchmark")]
-    expected = {row["doc_id"]: any(map(row["text"].lower().count, items)) for row in load_rows(small_dir, "documents")}
+    expected = {
+        row["doc_id"]: any(map(row["text"].lower().count, items))
+        for row in load_rows(small_dir, "documents")
+    }
     found = queries.benchmark_contamination(spark, small_dir).select("doc_id", "contaminated")
     assert any(expected.values()) and dict(found.collect()) == expected
 
@@ -81,30 +92,48 @@ def test_the_suffix_tree_beats_word_frequencies_on_held_out_documents(spark, sma
 
 
 def test_all_documents_survive_encoding(spark, small_dir):
-    assert dict(queries.piece_encoding(spark, small_dir).groupBy("round_trip").count().collect()) == {True: 1000}
+    assert (
+        dict(queries.piece_encoding(spark, small_dir).groupBy("round_trip").count().collect())
+        == {True: 1000}
+    )
 
 
 def test_each_page_gives_its_article(spark, small_dir):
     found = keyed(queries.page_text(spark, small_dir), "page_id")
     for page in load_rows(small_dir, "pages"):
-        blocks = re.split("<p>|<br>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
+        blocks = re.split(
+            "<p>|<br>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        )
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks))
+        )
         assert found[page["page_id"]] == (page["page_id"], page["url"], text, len(text))
 
 
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     random, folder = Random(1), str(tmp_path)
-    # The texts are made up, and only the commonest words make the planted ones, so that they read well.
+    # The texts are made up, and only the commonest words make the planted ones, so that they read
+    # well.
     ordinary = [" ".join(babble(random, 120, 400)) for _ in range(150)]
-    first, second, third, fourth, passage, item = (" ".join(babble(random, 60, 40)) for _ in range(6))
+    first, second, third, fourth, passage, item = (
+        " ".join(babble(random, 60, 40)) for _ in range(6)
+    )
     planted = {
         "quality": ["JUNK!! " * 30_000, None, ""],
         "near_copies": [first, first + " w1"],
         "repeated_passages": [passage],
         "decontamination": [f"{fourth} {item}"],
     }
-    texts = [*ordinary, first, f"{second}\n{passage}", f"{passage}\n{third}", *sum(planted.values(), [])]
-    rows = [(number, text, "xx", None, text and len(text) or None) for number, text in enumerate(texts)]
+    texts = [
+        *ordinary,
+        first,
+        f"{second}\n{passage}",
+        f"{passage}\n{third}",
+        *sum(planted.values(), []),
+    ]
+    rows = [
+        (number, text, "xx", None, text and len(text) or None) for number, text in enumerate(texts)
+    ]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     docs = write_table(untidy(frame(spark, rows, schema)), folder, "documents")
     write_table(spark.range(150).selectExpr("id AS doc_id", "1 AS quality"), folder, "labels")
@@ -118,7 +147,10 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         assert [number for number in sorted(kept) if number >= 150] == [150, 151, 152, *doomed]
     assert len(kept) >= 151
     assert [kept[number].text for number in (150, 151, 152)] == [first, f"{second}\n", third]
-    assert all(row.n_chars == len(row.text) and {row[n] for n in CLASHING} == {"clash"} for row in kept.values())
+    assert all(
+        row.n_chars == len(row.text) and {row[n] for n in CLASHING} == {"clash"}
+        for row in kept.values()
+    )
 
     restored = decode(corpus_pipeline.run(spark, folder), queries.default_vocabulary())
     assert sorted(restored.collect()) == sorted((number, row.text) for number, row in kept.items())

@@ -19,16 +19,29 @@ def covered_words(texts, window):
         for start in range(len(words) - window + 1)
     ]
     counts = Counter(passage for *_, passage in starts)
-    return {(n, start + at) for n, start, passage in starts if counts[passage] > 1 for at in range(window)}
+    return {
+        (n, start + at)
+        for n, start, passage in starts
+        if counts[passage] > 1
+        for at in range(window)
+    }
 
 
 @pytest.mark.parametrize(("window", "k"), [(9, 2), (9, 5), (9, 9), (35, None)])
-def test_spans_cover_exactly_the_repeated_windows_of_a_branching_corpus(spark, monkeypatch, window, k):
+def test_spans_cover_exactly_the_repeated_windows_of_a_branching_corpus(
+    spark, monkeypatch, window, k
+):
     monkeypatch.setattr("labellens.llm.exchange.TEXT_BYTES_PER_SHARD", 5000)
     random = Random(window + (k or 0))
     phrases = [babble(random, random.randrange(1, window + 9), 6) for _ in range(25)]
     texts = [" ".join(sum(random.choices(phrases, k=random.randrange(7)), [])) for _ in range(60)]
-    texts += [*ODD_TEXTS, "z " * window, "y " * (window + 1), "p q " * window, " ".join(babble(random, 30_000))]
+    texts += [
+        *ODD_TEXTS,
+        "z " * window,
+        "y " * (window + 1),
+        "p q " * window,
+        " ".join(babble(random, 30_000)),
+    ]
     spans = repeated_spans(documents(spark, texts), window, k).collect()
     found = [(number, at) for number, start, end in spans for at in range(start, end)]
     assert sorted(found) == sorted(covered_words(texts, window))
@@ -41,7 +54,13 @@ def test_a_walk_whose_halves_come_from_different_sources_is_not_a_repeat(spark):
 
 
 def test_removal_keeps_the_layout_and_all_other_columns(spark):
-    texts = ["Title\n\nsame old story\nEnd.\n", "same\told  story", " untouched\n", "Same old story", None]
+    texts = [
+        "Title\n\nsame old story\nEnd.\n",
+        "same\told  story",
+        " untouched\n",
+        "Same old story",
+        None,
+    ]
     docs = untidy(documents(spark, texts))
     left = remove_spans(docs, repeated_spans(docs, window=3), count_as="n_removed")
     assert left.columns == ["doc_id", "text", *CLASHING, "n_removed"]

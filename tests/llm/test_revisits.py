@@ -17,16 +17,30 @@ EPOCH = datetime(1969, 12, 28, tzinfo=UTC)
 
 def record(kind, name, url, hour, message, extra=""):
     date = "never" if hour is None else f"{EPOCH + timedelta(hours=hour):%Y-%m-%dT%H:%M:%SZ}"
-    fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: {url}\r\nWARC-Date: {date}"
-    return f"WARC/1.1\r\n{fields}\r\n{extra}Content-Length: {len(message)}\r\n\r\n".encode() + message + b"\r\n\r\n"
+    fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n"
+    fields += f"WARC-Target-URI: {url}\r\nWARC-Date: {date}"
+    return (
+        f"WARC/1.1\r\n{fields}\r\n{extra}Content-Length: {len(message)}\r\n\r\n".encode()
+        + message
+        + b"\r\n\r\n"
+    )
 
 
 def response(name, url, hour, headers, body=b"body", status=200, extra=""):
-    return record("response", name, url, hour, f"HTTP/1.1 {status} OK\r\n{headers}\r\n\r\n".encode() + body, extra)
+    return record(
+        "response",
+        name,
+        url,
+        hour,
+        f"HTTP/1.1 {status} OK\r\n{headers}\r\n\r\n".encode() + body,
+        extra,
+    )
 
 
 def revisit(name, url, hour, headers):
-    return record("revisit", name, url, hour, f"HTTP/1.1 304 Not Modified\r\n{headers}\r\n\r\n".encode())
+    return record(
+        "revisit", name, url, hour, f"HTTP/1.1 304 Not Modified\r\n{headers}\r\n\r\n".encode()
+    )
 
 
 def parsed(spark, archives):
@@ -35,22 +49,30 @@ def parsed(spark, archives):
 
 def test_plain_gzipped_and_damaged_files(spark, tmp_path):
     body = b"\xff\x00\r\n\r\nWARC/1.1\r\n" + b"x" * 5_000_000
-    records = [response("a", "u", 0, "X-Long: one\r\n two", body), record("warcinfo", "b", "", None, b"about")]
+    records = [
+        response("a", "u", 0, "X-Long: one\r\n two", body),
+        record("warcinfo", "b", "", None, b"about"),
+    ]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     found = read_archives(spark, str(tmp_path)).selectExpr(
         "record_id", "unix_seconds(fetched_at)", "status", "headers.value", "payload"
     )
-    assert_same_rows(found, [("a", -4 * 86_400, 200, ["one two"], body), ("b", None, None, [], b"about")] * 2)
+    assert_same_rows(
+        found, [("a", -4 * 86_400, 200, ["one two"], body), ("b", None, None, [], b"about")] * 2
+    )
 
     broken = [records[1] + records[0][:300], gzip.compress(records[0])[:99], b"prose", b"", None]
-    assert sorted(row.warc_type for row in parsed(spark, broken).collect()) == [DAMAGED] * 3 + ["warcinfo"]
+    assert (
+        sorted(row.warc_type for row in parsed(spark, broken).collect())
+        == [DAMAGED] * 3 + ["warcinfo"]
+    )
 
 
 def test_canonical_urls(spark):
     cases = {
         "HTTP://Example.COM:80": "http://example.com/",
-        " <https://example.com:443/Path?b=2&utm_source=x&&a=1#top> ": "https://example.com/Path?a=1&b=2",
+        " <https://a.test:443/Path?b=2&utm_source=x&&a=1#top> ": "https://a.test/Path?a=1&b=2",
         "https://example.com:80/?fbclid=1": "https://example.com:80/",
         "dns:example.com": "dns:example.com",
         " ": None,
@@ -61,8 +83,12 @@ def test_canonical_urls(spark):
 
 
 def test_validators_decide_and_only_permitted_headers_are_merged(spark):
-    url, stored = "http://example.com/", 'ETag: "1"\r\nLast-Modified: Mon\r\nContent-Length: 4\r\nVary: a\r\nVary: b'
-    fresh = 'etag: "1"\r\nVARY: c\r\nAge: 5\r\nContent-Length: 0\r\nConnection: close, X-Hop\r\nX-Hop: 1'
+    url, stored = (
+        "http://example.com/",
+        'ETag: "1"\r\nLast-Modified: Mon\r\nContent-Length: 4\r\nVary: a\r\nVary: b',
+    )
+    fresh = 'etag: "1"\r\nVARY: c\r\nAge: 5\r\nContent-Length: 0\r\n'
+    fresh += "Connection: close, X-Hop\r\nX-Hop: 1"
     cases = {
         "merged": ("HTTP://EXAMPLE.com#x", 99, fresh, "resolved"),
         "weak": (url, 99, 'ETag: W/"1"', "resolved"),
@@ -84,9 +110,13 @@ def test_validators_decide_and_only_permitted_headers_are_merged(spark):
         response("weakly tagged", url + "weak", 0, 'ETag: W/"1"'),
         *(revisit(name, *case[:3]) for name, case in cases.items()),
     ]
-    clashing = {name: F.lit("clash") for name in ("canonical_url", "source", "source_at", "day", "outcome")}
+    clashing = {
+        name: F.lit("clash") for name in ("canonical_url", "source", "source_at", "day", "outcome")
+    }
     found = keyed(resolve_revisits(parsed(spark, archives).withColumns(clashing)), "record_id")
-    assert {name: row.outcome for name, row in found.items()} == {name: case[3] for name, case in cases.items()}
+    assert {name: row.outcome for name, row in found.items()} == {
+        name: case[3] for name, case in cases.items()
+    }
     assert all((row.payload == b"body") == (row.outcome == "resolved") for row in found.values())
     assert found["merged"].source_record_id == "source"
     assert found["merged"].headers == [
@@ -106,7 +136,16 @@ def test_the_latest_earlier_response_is_found_across_days_and_ties(spark):
     archives = [response(*capture, "ETag: x", capture[0].encode()) for capture in responses]
     archives += [revisit(*capture, "ETag: x") for capture in revisits]
     expected = [
-        (name, max(((at, n) for n, page, at in responses if page == url and at < hour), default=(0, None))[1])
+        (
+            name,
+            max(
+                ((at, n) for n, page, at in responses if page == url and at < hour),
+                default=(0, None),
+            )[1],
+        )
         for name, url, hour in revisits
     ]
-    assert_same_rows(resolve_revisits(parsed(spark, archives)).selectExpr("record_id", "string(payload)"), expected)
+    assert_same_rows(
+        resolve_revisits(parsed(spark, archives)).selectExpr("record_id", "string(payload)"),
+        expected,
+    )
