@@ -1,10 +1,10 @@
 """From raw documents to token ids: filter by quality, drop near copies, cut repeated passages, drop
 documents that hold benchmark items, and encode what is left.
 
-Each stage takes the session, the documents that the stage before kept, and the folder that holds the
-``labels`` and ``benchmark`` tables. All but the last return the columns that they were given, whatever
-these are called. Rows without a ``doc_id`` are dropped, of rows that share one only that with the
-greatest text goes on, and an empty table stays empty.
+Each stage takes the session, the documents that the stage before kept, and the folder that holds
+the ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given,
+whatever these are called. Rows without a ``doc_id`` are dropped, of rows that share one only that
+with the greatest text goes on, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/corpus corpus_pipeline.py TABLES OUTPUT
 """
@@ -27,9 +27,8 @@ from labellens.sources.workspace import workspace
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return join_small(one_row_per_id(docs), rejected.select("doc_id"), ["doc_id"], "left_anti").select(
-        *(f"`{name}`" for name in docs.columns)
-    )
+    kept = join_small(one_row_per_id(docs), rejected.select("doc_id"), ["doc_id"], "left_anti")
+    return kept.select(*(f"`{name}`" for name in docs.columns))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,13 +44,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all repeated windows of 35 words and recount ``n_chars``. Texts left without words go."""
+    """Cut out all repeated windows of 35 words and recount ``n_chars``. Texts without words go."""
     left = repeats.remove_spans(docs, repeats.repeated_spans(spread(docs), window=35))
-    return left.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long"))
+    return left.where(F.col("text").rlike(WORD)).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, even with other names or figures. Blank texts stay."""
+    """Drop documents that hold a benchmark item, even a re-parameterised one. Blank texts stay."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return _without(docs, decontamination.benchmark_matches(spread(docs), benchmark))
 
@@ -71,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` table, each reading the Parquet that the one before wrote.
+    """Apply all stages to ``documents``, each reading the Parquet that the one before wrote.
 
     The result is the table ``tokens`` in ``output``, by default a new part of the shared folder.
     """
