@@ -12,28 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from labellens.runtime import fresh_folder
 from labellens.sources.files import locate
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is stored, a query's shuffle files go when it ends instead of at some later garbage
+# collection, and small Arrow batches keep the memory that executors use outside their heap low.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12000000",
+}
 
-# For each session that is storing tables: how many at once, and its own value of that setting.
-_storing: dict[SparkSession, tuple[int, str]] = {}
+# For each session that is storing tables: how many at once, and its own values of those settings.
+_storing: dict[SparkSession, tuple[int, dict[str, str]]] = {}
 _STORING_LOCK = Lock()
 
 
+def _swap_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
+
+
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, instead of at some later collection."""
+def _frugally(spark: SparkSession) -> Iterator[None]:
     with _STORING_LOCK:
-        writers, setting = _storing.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
-        _storing[spark] = writers + 1, setting
-        spark.conf.set(_FREE_SHUFFLES, "true")
+        writers, own = _storing.get(spark) or (0, _swap_settings(spark, _FRUGAL_SETTINGS))
+        _storing[spark] = writers + 1, own
     try:
         yield
     finally:
         with _STORING_LOCK:
             if others := _storing.pop(spark)[0] - 1:
-                _storing[spark] = others, setting
+                _storing[spark] = others, own
             else:
-                spark.conf.set(_FREE_SHUFFLES, setting)
+                _swap_settings(spark, own)
 
 
 class Workspace:
@@ -45,7 +55,7 @@ class Workspace:
     def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``df`` once, free the shuffle files that this took, and return it as stored."""
         spark, path = df.sparkSession, f"{self._folder}/{uuid.uuid4().hex}"
-        with _freeing_shuffles(spark):
+        with _frugally(spark):
             df.write.parquet(path, partitionBy=list(partition_by) or None)
         return spark.read.schema(df.schema).parquet(path)
 
