@@ -187,3 +187,11 @@ def test_a_csv_corpus_is_read_by_column_name(spark, tmp_path):
         assert_same_rows(read_corpus(spark, str(path), SPEC, work), expected)
         with pytest.raises(ValueError, match="absent: id, comment_text, toxic"):
             read_corpus(spark, str(path), TOXIC_COMMENTS, work)
+
+
+@pytest.mark.parametrize("value", ["0.99999999999999999", "1.00000000000000001", "1e-400"])
+def test_a_label_that_only_a_double_would_take_for_binary_is_refused(spark, value):
+    rows = [("1", "text", "1.0", "-0"), ("2", "text", "0", value)]
+    table = frame(spark, rows, ", ".join(f"`{name}` string" for name in SPEC.required))
+    with pytest.raises(ValueError, match=f"but {SPEC.labels[1]} holds '{value}'$"):
+        prepare.validated(table, SPEC)
