@@ -41,6 +41,12 @@ def shard_count(docs: DataFrame) -> int:
     return tasks * max(ceil(text_bytes / TEXT_BYTES_PER_SHARD / tasks), 1)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. The worker process would keep it after its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_blocks(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Batches],
@@ -52,6 +58,7 @@ def map_blocks(
     def run(batches: Batches) -> Batches:
         for block in blocks(batches, column):
             yield from function(block)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -103,6 +110,7 @@ class Exchange:
             )
             for _, of_one_shard in groupby(parts, lambda part: part["shard"][0]):
                 yield from function(of_one_shard)
+            release_memory()
 
         tasks = max(shuffle_width(parcels.sparkSession), ceil(self.shards / SHARDS_PER_TASK))
         delivered = parcels.repartitionById(tasks, F.col("shard") % tasks)

@@ -10,6 +10,7 @@ Encoding and decoding are narrow: the vocabulary travels with the tasks and no t
 
 from __future__ import annotations
 
+import gc
 import struct
 from collections import deque
 from collections.abc import Callable, Hashable, Iterable, Iterator, MutableSequence
@@ -26,15 +27,15 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from labellens.llm.arrays import BLOCK_BYTES, blocks, list_array, offsets_of, record_batch, slices
-from labellens.llm.exchange import Batches
+from labellens.llm.exchange import Batches, release_memory
 
 SPACE_MARK = "▁"
 
 # A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-# What a task remembers of earlier searches takes about 150 MB at most.
-_REMEMBERED_WORDS = 2**19
+# What a task remembers of earlier searches stays below 100 MB.
+_REMEMBERED_WORDS = 100_000
 _SHORT_WORD = 32
 _REMEMBERED_STEPS = 2**16
 _REMEMBERED_PAIRS = 2**18
@@ -259,11 +260,14 @@ class _BlockEncoder:
 
     def _search(self, words: Iterable[str]) -> pa.ListArray:
         known, viterbi = self._remembered, self._viterbi
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
         new = sorted(word for word in words if word not in known and len(word) <= _SHORT_WORD)
-        known.update(zip(new, viterbi.each(new)))
-        packed = [known.get(word) or b"".join(viterbi.stream(word)) for word in words]
+        found = dict(zip(new, viterbi.each(new)))
+        packed = [
+            known.get(word) or found.get(word) or b"".join(viterbi.stream(word)) for word in words
+        ]
+        # The common words all turn up early, so later ones are not worth remembering.
+        if len(known) < _REMEMBERED_WORDS:
+            known.update(found)
         sizes = np.fromiter(map(len, packed), np.int64) // 4
         return list_array(offsets_of(sizes), np.frombuffer(b"".join(packed), np.int32))
 
@@ -321,6 +325,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
                 same = pc.equal(texts_of(ids), block["text"]).fill_null(True)
                 rows = rows.append_column("round_trip", same)
             yield rows
+        del encoder
+        gc.collect()
+        release_memory()
 
     schema = "doc_id long, ids array<int>, n_ids long" + (", round_trip boolean" if verify else "")
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(encode_blocks, schema)
