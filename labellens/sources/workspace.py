@@ -16,7 +16,7 @@ from labellens.sources.files import locate
 # collection, and small Arrow batches keep the memory that executors use outside their heap low.
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12000000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3000000",
 }
 
 # For each session that is storing tables: how many at once, and its own values of those settings.
