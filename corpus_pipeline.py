@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labellens.llm import decontamination, jaccard, pieces, quality, repeats
+from labellens.llm.arrays import BLOCK_BYTES
 from labellens.llm.frames import one_row_per_id
 from labellens.llm.queries import default_vocabulary
 from labellens.llm.words import WORD
@@ -58,7 +59,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_ids`` of each document. A null text has null ids."""
+    """``doc_id``, ``ids`` and ``n_ids`` of each document. A null text has null ids.
+
+    The rows are computed only when they are written, so the session is left with small Arrow
+    batches, which bound the memory that executors need outside their heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BLOCK_BYTES)
     return pieces.encode(one_row_per_id(spread(docs)), default_vocabulary())
 
 
