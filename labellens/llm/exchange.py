@@ -8,6 +8,8 @@ do not depend on how a repeated task cuts its rows into blocks.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from math import ceil
@@ -44,7 +46,8 @@ def shard_count(docs: DataFrame) -> int:
 def release_memory() -> None:
     """Hand freed memory back to the system. The worker process would keep it after its task."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_blocks(
