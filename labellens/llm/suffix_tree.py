@@ -1,22 +1,26 @@
 """Language-model scores from a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 A node of the tree is a context: the words before a token. Its parent is that context without its
-oldest word, and the root is the empty context. A context is retained if it is frequent and its
+oldest word, and the root is the empty context. A context is retained if it recurs and its
 next-word distribution diverges from its parent's, or if a longer one that ends in it is retained.
 Each token is scored in its longest retained context:
 
     p(w | root) = (c(w) + 1) / (N + V + 1)
     p(w | s)    = (max(c(s w) - d, 0) + d * kinds(s) * p(w | parent of s)) / c(s)
 
-The frequency rule bounds the tree's shape, so every task holds a copy. The next-word counts grow
-with the corpus and stay distributed.
+The tree grows with the corpus and stays distributed. A *branch*, which is a context with all longer
+ones that end in it, is counted, tested and applied to its tokens within one shard. The few contexts
+that are too common for one shard form the *trunk*: every task knows them, and their counts are
+spread by next word.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from math import log10
+from functools import partial, reduce
+from itertools import batched
+from math import ceil, log10
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,15 +32,26 @@ from labellens.llm.arrays import grouped, owners, record_batch, totals
 from labellens.llm.exchange import Batches, Exchange, Records, map_blocks, shard_count
 from labellens.llm.frames import texts_by_id
 from labellens.llm.hashing import combine, mix
-from labellens.llm.summaries import frequent_keys
-from labellens.llm.weights import Lookups, sum_weights
-from labellens.llm.words import Sentences, spaced_words
+from labellens.llm.summaries import HOT_SHARE, frequent_keys
+from labellens.llm.weights import MAX_SHARED_ENTRIES, Lookups, on_step, sum_weights
+from labellens.llm.words import TEXT_START, Sentences, gram_keys, spaced_words
 from labellens.runtime import checkpointed
 from labellens.sources.workspace import Workspace, workspace
 
 # In transit a node is one number: its depth, its parent's number and its own, in fields this wide.
 _NODE_BITS = 24
 
+# A context that precedes this share of the tokens, or those of this much text, joins the trunk.
+# That decides where it is tested, never whether.
+_TRUNK_SHARE = 1e-3
+_TRUNK_BYTES = 1_000_000
+
+# A large corpus is shuffled in passes, each for a part of the keys, so that less lies on disk.
+_MAX_PASSES = 4
+_BYTES_PER_PASS = 30_000_000
+
+_BATCHES_PER_PARCEL = 32
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -44,21 +59,21 @@ class TreeSettings:
 
     Attributes:
         max_depth: the most words in a context.
-        min_share: the share of all training tokens that must follow a context. There are at most
-            ``2 * max_depth / min_share`` candidates, which is all that tasks must hold.
+        min_share: for a smaller tree, the share of all training tokens that must follow a context.
+            By default every context is tested that occurs twice, the least that the test needs.
         min_divergence: the nats per token by which a context must predict better than its parent.
             Each token is left out of the counts that predict it, so memorising gains nothing.
         discount: what each distinct next word gives up for the parent's distribution.
     """
 
     max_depth: int = 3
-    min_share: float = 5e-5
+    min_share: float = 0.0
     min_divergence: float = 0.02
     discount: float = 0.9
 
     def __post_init__(self) -> None:
-        if not 0 < 2 * self.max_depth < self.min_share * 2**_NODE_BITS:
-            raise ValueError("The tree needs a positive depth, and a share that bounds its size")
+        if self.max_depth < 1 or self.min_share < 0:
+            raise ValueError("The tree needs a positive depth, and a share that is not negative")
         if not 0 < self.discount < 1:
             raise ValueError("The discount must lie between 0 and 1")
 
@@ -67,15 +82,22 @@ def _sentences(texts: pa.Array, depth: int) -> Sentences:
     return Sentences.of(spaced_words(texts, lower=True), depth)
 
 
-def _count_transitions(train: DataFrame, settings: TreeSettings) -> tuple[DataFrame, pd.Index]:
-    """``(depth, parent, node, word, count)`` of frequent contexts, and the keys of nodes 1, 2..."""
-    shards, depths = shard_count(train), range(1, settings.max_depth + 1)
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+
+
+def _count_transitions(
+    train: DataFrame, max_depth: int, share: float, shards: int
+) -> tuple[DataFrame, np.ndarray]:
+    """``(depth, parent, node, word, key, count)`` of frequent contexts, and each node's key."""
+    depths = range(1, max_depth + 1)
 
     def contexts_of(block: pa.RecordBatch) -> np.ndarray:
         sentences = _sentences(block["text"], len(depths))
         return np.concatenate([sentences.grams(depth, back=1) for depth in depths])
 
-    candidates = frequent_keys(train, contexts_of, settings.min_share / len(depths), shards).index
+    candidates = frequent_keys(train, contexts_of, share / len(depths), shards).index
+    node_keys = np.append(0, candidates)
     by_pair = Exchange(shards, node="long", word="long", count="int")
 
     def send(block: pa.RecordBatch) -> Batches:
@@ -101,13 +123,15 @@ def _count_transitions(train: DataFrame, settings: TreeSettings) -> tuple[DataFr
         ancestry, nodes = np.divmod(records.node[members], 2**_NODE_BITS)
         depth, parents = np.divmod(ancestry, 2**_NODE_BITS)
         counts = totals(groups, records.count.astype(np.int64))
+        words = records.word[members]
+        keys = np.where(depth > 0, combine(node_keys[nodes], words), words)
         yield record_batch(
-            depth=depth, parent=parents, node=nodes, word=records.word[members], count=counts
+            depth=depth, parent=parents, node=nodes, word=words, key=keys, count=counts
         )
 
     parcels = map_blocks(train, send, by_pair.schema)
-    schema = "depth long, parent long, node long, word long, count long"
-    return by_pair.reduce(parcels, add_up, schema), candidates
+    schema = "depth long, parent long, node long, word long, key long, count long"
+    return by_pair.reduce(parcels, add_up, schema), node_keys
 
 
 def _probability(depth: int, outcomes: int, discount: float, left_out: int = 0) -> Column:
@@ -130,22 +154,223 @@ def _levels(
     transitions: DataFrame, nodes: DataFrame, depth: int, work: Workspace
 ) -> list[DataFrame]:
     """The transitions of each depth, with the counts of the same word in all shorter contexts."""
-    levels = [transitions.where("depth = 0").selectExpr("node", "word", "count AS count_0")]
+    words = transitions.where("depth = 0").selectExpr("node", "word", "key", "count AS count_0")
+    levels = [work.store(words)]
     for level in range(1, depth + 1):
         sizes = nodes.selectExpr("node", f"total AS total_{level}", f"kinds AS kinds_{level}")
         own = transitions.where(f"depth = {level}").join(F.broadcast(sizes), "node")
-        joined = own.join(levels[-1].withColumnRenamed("node", "parent"), ["parent", "word"])
+        shorter = levels[-1].drop("key").withColumnRenamed("node", "parent")
+        joined = own.join(shorter, ["parent", "word"])
         levels.append(
             work.store(joined.drop("parent", "depth").withColumnRenamed("count", f"count_{level}"))
         )
     return levels
 
 
+class _Forks(NamedTuple):
+    """Where the contexts of some tokens leave the trunk.
+
+    Attributes:
+        depth, stem: the length and the key of each token's longest context in the trunk.
+        transition: the key of that context followed by the token.
+        branch: the key of the next longer context, unless the stem has the full depth.
+    """
+
+    depth: np.ndarray
+    stem: np.ndarray
+    transition: np.ndarray
+    branch: np.ndarray
+
+    @classmethod
+    def of(cls, grams: list[np.ndarray], trunk: pd.Index) -> _Forks:
+        """Walk down the trunk. ``grams`` holds the histories, oldest first, and then the tokens."""
+        *history, words = grams
+        depth, stem, branch = np.zeros((3, len(words)), np.int64)
+        alive = np.arange(len(words))
+        for length in range(1, len(grams)):
+            branch[alive] = contexts = gram_keys([tokens[alive] for tokens in history[-length:]])
+            alive = alive[trunk.get_indexer(contexts) >= 0]
+            depth[alive], stem[alive] = length, branch[alive]
+        return cls(depth, stem, np.where(depth > 0, combine(stem, words), words), branch)
+
+
+def _by_key(table: DataFrame, exchange: Exchange) -> DataFrame:
+    """The rows of a table as parcels, routed by their ``key``."""
+
+    def send(batches: Batches) -> Batches:
+        for group in batched(batches, _BATCHES_PER_PARCEL):
+            rows = pa.Table.from_batches(group)
+            fields = {name: rows[name].to_numpy() for name in rows.column_names}
+            yield exchange.pack(fields["key"], **fields)
+
+    return table.mapInArrow(send, exchange.schema)
+
+
+def _test_branches(
+    grams: list[np.ndarray],
+    training: np.ndarray,
+    forks: _Forks,
+    estimates: list[np.ndarray],
+    min_count: float,
+    settings: TreeSettings,
+) -> tuple[np.ndarray, np.ndarray]:
+    """For all tokens of some branches: whether the branch is retained, and the score that it adds.
+
+    Args:
+        training: whether each token is counted.
+        estimates: a counted token's probability in its stem, and the same with the token left out.
+    """
+    (*history, words), (fitted, left_out), discount = grams, estimates, settings.discount
+    alive, levels = np.ones(len(words), bool), []
+    for depth in range(1, len(grams)):
+        at = np.flatnonzero(alive & (forks.depth < depth))
+        node_of, nodes = pd.factorize(gram_keys([tokens[at] for tokens in history[-depth:]]))
+        sizes = np.bincount(node_of, training[at])
+        alive[at] = recurs = sizes[node_of] >= min_count
+        at, node_of = at[recurs], node_of[recurs]
+        members, pair_of = grouped(combine(nodes[node_of], words[at]))
+        count, owner, example = np.bincount(pair_of, training[at]), node_of[members], at[members]
+        total, kinds = sizes[owner], np.bincount(owner, count > 0)[owner]
+
+        freed = discount * (kinds - (count == 1)) * left_out[example]
+        own = (np.maximum(count - 1 - discount, 0) + freed) / (total - 1)
+        divergence = totals(owner, count / total * np.log(own / left_out[example]), len(nodes))
+        passed = divergence >= settings.min_divergence
+        factor = (np.maximum(count - discount, 0) / fitted[example] + discount * kinds) / total
+        fitted[at] *= factor[pair_of]
+        left_out[at] = own[pair_of]
+        levels.append((at, node_of, passed, on_step(np.log10(factor))[pair_of]))
+
+    needed, scores = np.zeros(len(words), bool), np.zeros(len(words))
+    for at, node_of, retained, gains in reversed(levels):
+        retained[node_of[needed[at]]] = True
+        needed[at] = kept = retained[node_of]
+        scores[at] += gains * kept
+    return needed, scores
+
+
+def _estimates(levels: list[DataFrame], outcomes: int, discount: float) -> DataFrame:
+    """The probability of each transition that a branch can inherit, also with one left out."""
+    parts = (
+        level.select(
+            "key",
+            F.col(f"count_{depth}").alias("seen"),
+            _probability(depth, outcomes, discount).alias("fitted"),
+            _probability(depth, outcomes, discount, 1).alias("left_out"),
+        )
+        for depth, level in enumerate(levels[:-1])
+    )
+    return reduce(DataFrame.union, parts)
+
+
+def _is_shared(estimates: DataFrame) -> Column:
+    """Which estimates are frequent enough to be copied to all tasks; the rest join by shard."""
+    room, rare = MAX_SHARED_ENTRIES, 1
+    histogram = estimates.where("seen > 1").groupBy("seen").count().collect()
+    for seen, entries in sorted(histogram, reverse=True):
+        if (room := room - entries) < 0:
+            rare = seen
+            break
+    return F.col("seen") > rare
+
+
+def _branch_scores(
+    docs: DataFrame,
+    trunk: pd.Index,
+    estimates: DataFrame,
+    min_count: float,
+    settings: TreeSettings,
+    work: Workspace,
+) -> DataFrame:
+    """``(doc_id, score)`` rows that add up to what the branches give each document.
+
+    Further rows name each ``stem``: a context of the trunk from which a retained branch grows.
+    """
+    max_depth, shards, is_shared = settings.max_depth, shard_count(docs), _is_shared(estimates)
+    passes = min(ceil(_text_bytes(docs) / _BYTES_PER_PASS), _MAX_PASSES)
+    frequent = estimates.where(is_shared).drop("seen").toArrow().to_pandas()
+    shared = docs.sparkSession.sparkContext.broadcast(frequent.set_index("key"))
+    places = {f"token_{place}": "long" for place in range(max_depth + 1)}
+    entry_fields = {"key": "long", "fitted": "double", "left_out": "double"}
+    by_key = Exchange(shards, wanted="long", asker="long", **entry_fields)
+    by_branch = Exchange(shards, doc_id="long", training="int", **places, **entry_fields)
+    by_doc = Exchange(shards, doc_id="long", score="double", stem="long")
+
+    def read(block: pa.RecordBatch, part: int) -> tuple[np.ndarray, list[np.ndarray], _Forks]:
+        sentences = _sentences(block["text"], max_depth)
+        # All contexts of a branch end in the same word.
+        chosen = np.flatnonzero(sentences.tokens(back=1) % passes == part)
+        ends = sentences.places[chosen]
+        grams = [sentences.stream[ends - back] for back in range(max_depth, -1, -1)]
+        return owners(sentences.counts)[chosen], grams, _Forks.of(grams, trunk)
+
+    def send(block: pa.RecordBatch, part: int) -> Batches:
+        rows, grams, forks = read(block, part)
+        away = np.flatnonzero(forks.depth < max_depth)
+        fields = {place: tokens[away] for place, tokens in zip(places, grams)}
+        fields |= {name: block[name].to_numpy()[rows[away]] for name in ("doc_id", "training")}
+        yield by_branch.pack(forks.branch[away], **fields)
+
+    def ask(block: pa.RecordBatch, part: int) -> Batches:
+        depth, _, keys, branches = read(block, part)[2]
+        rare = (depth < max_depth) & (shared.value.index.get_indexer(keys) < 0)
+        yield by_key.pack(keys[rare], wanted=keys[rare], asker=branches[rare])
+
+    def answer(records: Records) -> Batches:
+        found = pd.Index(records.key).get_indexer(records.wanted)
+        yield by_branch.pack(records.asker, **{n: vars(records)[n][found] for n in entry_fields})
+
+    def inherited(transitions: np.ndarray, answers: Records) -> list[np.ndarray]:
+        keys, firsts = np.unique(answers.key, return_index=True)
+        found = shared.value.index.get_indexer(transitions)
+        here, away = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+        answered = pd.Index(keys).get_indexer(transitions[away])
+        away, answered = away[answered >= 0], firsts[answered[answered >= 0]]
+        # A transition that was never counted gets only backoffs, which need no estimate.
+        columns = {name: np.ones(len(transitions)) for name in ("fitted", "left_out")}
+        for name, column in columns.items():
+            column[here] = shared.value[name].to_numpy()[found[here]]
+            column[away] = vars(answers)[name][answered]
+        return list(columns.values())
+
+    def grow(records: Records) -> Batches:
+        grams = [vars(records)[place] for place in places]
+        forks = _Forks.of(grams, trunk)
+        start = inherited(forks.transition, records)
+        kept, scores = _test_branches(grams, records.training, forks, start, min_count, settings)
+        groups, ids = pd.factorize(records.doc_id[kept])
+        yield by_doc.pack(ids, doc_id=ids, score=totals(groups, scores[kept]))
+        stems = pd.unique(forks.stem[kept & (forks.depth > 0)])
+        yield by_doc.pack(stems, stem=stems)
+
+    def add_up(records: Records) -> Batches:
+        groups, ids = pd.factorize(records.doc_id)
+        scores, stems = totals(groups, records.score), np.unique(records.stem)
+        yield record_batch(doc_id=ids, score=scores, stem=pa.nulls(len(ids), pa.int64()))
+        no_ids = pa.nulls(len(stems), pa.int64())
+        yield record_batch(doc_id=no_ids, score=np.zeros(len(stems)), stem=stems)
+
+    entries, sums = _by_key(estimates.where(~is_shared).drop("seen"), by_key), []
+    for part in range(passes):
+        questions = map_blocks(docs.where("training = 1"), partial(ask, part=part), by_key.schema)
+        answers = by_key.reduce(entries.union(questions), answer, by_branch.schema)
+        parcels = answers.union(map_blocks(docs, partial(send, part=part), by_branch.schema))
+        grown = by_branch.reduce(parcels, grow, by_doc.schema)
+        summed = by_doc.reduce(grown, add_up, "doc_id long, score double, stem long")
+        sums.append(work.store(summed))
+    shared.destroy()
+    return reduce(DataFrame.union, sums)
+
+
 def _retain(
-    nodes: pd.DataFrame, levels: list[DataFrame], outcomes: int, settings: TreeSettings
+    nodes: pd.DataFrame,
+    stems: np.ndarray,
+    levels: list[DataFrame],
+    outcomes: int,
+    settings: TreeSettings,
 ) -> pd.DataFrame:
-    """The nodes that pass the divergence test, and their ancestors."""
-    retained: set[int] = set()
+    """The trunk's nodes that pass the divergence test or bear a branch, and their ancestors."""
+    retained = set(nodes.node[nodes.key.isin(stems)])
     for depth in range(settings.max_depth, 0, -1):
         own, parent = (_probability(d, outcomes, settings.discount, 1) for d in (depth, depth - 1))
         divergence = F.sum(F.col(f"count_{depth}") / F.col(f"total_{depth}") * F.ln(own / parent))
@@ -173,8 +398,8 @@ def _weights(
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """A fitted tree.
+class _Trunk:
+    """The retained part of the trunk.
 
     Attributes:
         states: by the key of each retained context, its ``salt``, which turns a word's key into the
@@ -190,7 +415,7 @@ class SuffixTree:
     outcomes: int
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """The columns of `score_texts` for ``(doc_id, text)`` rows with distinct ids."""
+        """The columns of `score_texts`, short of what the branches add to ``score``."""
         states, max_depth, floor = self.states, self.max_depth, -log10(self.outcomes)
 
         def lookups(texts: pa.Array) -> Lookups:
@@ -216,27 +441,35 @@ class SuffixTree:
         )
 
 
-def fit_suffix_tree(train: DataFrame, settings: TreeSettings, work: Workspace) -> SuffixTree:
-    """Grow a tree from all of the ``text`` column, and store its weights in ``work``."""
-    spark = train.sparkSession
+def _grow(docs: DataFrame, settings: TreeSettings, work: Workspace) -> tuple[_Trunk, DataFrame]:
+    """Grow a tree from all ``training`` texts: its trunk, and the rows of `_branch_scores`."""
+    spark, train = docs.sparkSession, docs.where("training = 1").select("text")
+    max_depth, shards = settings.max_depth, shard_count(train)
+    share = max(min(_TRUNK_SHARE, _TRUNK_BYTES / _text_bytes(train)), HOT_SHARE * max_depth)
     with workspace(spark) as steps:
-        counted, candidates = _count_transitions(train.select("text"), settings)
-        transitions = steps.store(counted)
-        sizes = F.sum("count").alias("total"), F.count("*").alias("kinds")
-        nodes = steps.store(transitions.groupBy("node", "parent").agg(*sizes))
-        tokens, vocabulary = nodes.where("node = 0").select("total", "kinds").first() or (0, 0)
-        outcomes = tokens + vocabulary + 1
-        frequent = nodes.where(F.col("total") >= max(settings.min_share * tokens, 2))
-        levels = _levels(transitions, frequent, settings.max_depth, steps)
-        kept = _retain(frequent.toArrow().to_pandas(), levels, outcomes, settings)
+        with workspace(spark) as counts:
+            counted, node_keys = _count_transitions(train, max_depth, share, shards)
+            transitions = counts.store(counted)
+            sizes = F.sum("count").alias("total"), F.count("*").alias("kinds")
+            nodes = counts.store(transitions.groupBy("node", "parent").agg(*sizes))
+            tokens, vocabulary = nodes.where("node = 0").select("total", "kinds").first() or (0, 0)
+            outcomes, min_count = tokens + vocabulary + 1, max(settings.min_share * tokens, 2)
+            frequent = nodes.where(F.col("total") >= max(share * tokens, min_count))
+            levels = _levels(transitions, frequent, max_depth, steps)
+            trunk = frequent.where("node > 0").toArrow().to_pandas()
+        trunk["key"] = keys = pd.Index(node_keys[trunk.node])
+        estimates = _estimates(levels, outcomes, settings.discount)
+        branches = _branch_scores(docs, keys, estimates, min_count, settings, work)
+        stems = branches.select("stem").dropna().distinct().toArrow()["stem"].to_numpy()
+        kept = _retain(trunk, stems, levels, outcomes, settings)
         kept = kept.assign(
-            salt=mix(kept.node.to_numpy()),
+            salt=mix(kept.key.to_numpy()),
             backoff=np.log10(settings.discount * kept.kinds / kept.total),
         )
         salts = spark.createDataFrame(pa.table({"node": kept.node, "salt": kept.salt}))
         weights = work.store(_weights(levels, salts, outcomes, settings.discount))
-    states = kept[["salt", "backoff"]].set_index(candidates[kept.node - 1])
-    return SuffixTree(states, weights, settings.max_depth, tokens, outcomes)
+    states = kept.set_index("key")[["salt", "backoff"]]
+    return _Trunk(states, weights, max_depth, tokens, outcomes), branches
 
 
 def score_texts(
@@ -255,5 +488,9 @@ def score_texts(
     """
     docs = texts_by_id(docs)
     with workspace(docs.sparkSession) as work:
-        tree = fit_suffix_tree(docs.where(is_training), settings, work)
-        return checkpointed(work.store(tree.score(docs)))
+        marked = docs.withColumn("training", F.when(is_training, 1).otherwise(0))
+        trunk, branches = _grow(marked, settings, work)
+        gains = branches.where("stem IS NULL").groupBy("doc_id").agg(F.sum("score").alias("gain"))
+        scores = trunk.score(docs).join(gains, "doc_id", "left")
+        whole = scores.withColumn("score", F.expr("score + coalesce(gain, 0D)")).drop("gain")
+        return checkpointed(work.store(whole))

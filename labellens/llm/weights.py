@@ -48,7 +48,8 @@ class Lookups(NamedTuple):
     base: dict[str, np.ndarray]
 
 
-def _on_step(values: np.ndarray) -> np.ndarray:
+def on_step(values: np.ndarray) -> np.ndarray:
+    """Round weights so that they add up exactly, in any order."""
     return np.rint(values / _WEIGHT_STEP) * _WEIGHT_STEP
 
 
@@ -71,7 +72,7 @@ def sum_weights(
     entries, seen = model.agg(F.count("*"), F.sum("seen")).first()
     is_shared = F.col("seen") >= max(MIN_SHARED_COUNT, (seen or 0) / MAX_SHARED_ENTRIES)
     frequent = model.where(is_shared).select("key", *weighted).toArrow().to_pandas()
-    shared = docs.sparkSession.sparkContext.broadcast(_on_step(frequent.set_index("key")))
+    shared = docs.sparkSession.sparkContext.broadcast(on_step(frequent.set_index("key")))
 
     tasks = shuffle_width(docs.sparkSession)
     shards = max(tasks, ceil(entries / ENTRIES_PER_SHARD))
@@ -83,14 +84,14 @@ def sum_weights(
     def send_entries(batches: Batches) -> Batches:
         for group in batched(batches, _BATCHES_PER_PARCEL):
             table = pa.Table.from_batches(group)
-            weights = {f"entry_{name}": _on_step(table[name].to_numpy()) for name in weighted}
+            weights = {f"entry_{name}": on_step(table[name].to_numpy()) for name in weighted}
             yield by_key.pack(table["key"].to_numpy(), entry=table["key"].to_numpy(), **weights)
 
     def ask(block: pa.RecordBatch) -> Batches:
         ids, (keys, rows, base) = block["doc_id"].to_numpy(), lookups(block["text"])
         places = shared.value.index.get_indexer(keys)
         here, away = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        own = {name: _on_step(base.get(name, np.zeros(len(ids)))) for name in sums}
+        own = {name: on_step(base.get(name, np.zeros(len(ids)))) for name in sums}
         for name in weighted:
             own[name] += totals(rows[here], shared.value[name].to_numpy()[places[here]], len(ids))
         yield by_key.pack(ids, doc_id=ids, **own)

@@ -147,6 +147,22 @@ def test_each_token_is_scored_in_its_longest_retained_context(spark):
         assert sorted(score_texts(untidy(docs), is_training, settings).collect()) == found
 
 
+@pytest.mark.parametrize(("depth", "per_pass"), [(1, 10**6), (3, 300_000)])
+def test_a_context_seen_twice_is_tested_in_a_large_corpus(spark, monkeypatch, depth, per_pass):
+    monkeypatch.setattr("labellens.llm.suffix_tree._BYTES_PER_PASS", per_pass, raising=False)
+    # The rare phrase is made up for the test: twice in the training texts and once held out.
+    texts = [*["amber kettle sings softly"] * 3, *phrased_texts(3, 1500), *ODD_TEXTS]
+    training = [text for number, text in enumerate(texts) if number % 4]
+    tree = TextbookTree(training, TreeSettings(max_depth=depth, min_share=1e-6))
+    assert tree.root.total() > 50_000 and ("kettle",) in tree.states
+    expected = [
+        (number, sum(log10(tree.probability(tree.longest_state(c), word)) for c, word in own))
+        for number, own in enumerate(events(text, depth, lower=True) for text in texts[:200])
+    ]
+    found = score_texts(documents(spark, texts), F.expr("doc_id % 4 != 0"), TreeSettings(depth))
+    assert_same_rows(found.where("doc_id < 200").select("doc_id", "score"), expected)
+
+
 def test_without_training_text_all_scores_are_zero(spark):
     found = score_texts(documents(spark, ["a b", None]), F.lit(False))
     assert_same_rows(found, [(0, 3, 0, 0, 0.0, 0.0), (1, 1, 0, 0, 0.0, 0.0)])
