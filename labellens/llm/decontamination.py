@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labellens.llm.arrays import list_array, offsets_of, ranges, record_batch
+from labellens.llm.arrays import list_array, offsets_of, owners, ranges, record_batch
 from labellens.llm.exchange import Batches, map_blocks
 from labellens.llm.frames import texts_by_id
 from labellens.llm.summaries import KeyFilter
@@ -64,8 +64,8 @@ class TemplateSettings:
     Attributes:
         window: the tokens in a window.
         min_window: an item shorter than a window is sought whole, if it has this many tokens.
-        min_literals: the plain words that a template window needs. One with fewer, such as a row of
-            figures, says too little and matches only word for word.
+        min_literals: the plain words that a template window needs to count on its own. An item
+            without such a window is found where its whole template matches.
     """
 
     window: int = 10
@@ -99,19 +99,37 @@ class Templates:
         values = np.add.reduceat(words.hashes, firsts)
         return cls(kinds[firsts], values, np.searchsorted(firsts, words.offsets))
 
+    def is_worded(self) -> np.ndarray:
+        """Whether each text has two different plain words, unlike a mere row of figures."""
+        is_literal = self.kinds == LITERAL
+        rows, words = owners(np.diff(self.offsets))[is_literal], self.values[is_literal]
+        differs = (rows[1:] == rows[:-1]) & (words[1:] != words[:-1])
+        return np.bincount(rows[1:][differs], minlength=len(self.offsets) - 1) > 0
+
     def windows(
         self, ids: pa.Array, width: int, min_literals: int, wanted: KeyFilter | None = None
     ) -> Batches:
-        """Each window once word for word and, if it has placeholders, once as a template."""
+        """Each window once word for word and, if it has placeholders, once as a template.
+
+        With ``wanted`` the texts are documents, which give the windows that pass it. Without, they
+        are items, and ``needed`` tells how many of an item's windows must line up in a document.
+        """
+        sizes = np.diff(self.offsets)
         is_slot = (self.kinds == NAME) | (self.kinds == UNIT)
         literals_before, slots_before = offsets_of(self.kinds == LITERAL), offsets_of(is_slot)
         placeholders = np.where(self.kinds == LITERAL, self.values, self.kinds)
         for verbatim, tokens in ((True, self.values), (False, placeholders)):
             keys, rows, firsts = windows(tokens, self.offsets, width)
             chosen = wanted.passes(keys) if wanted else np.arange(len(keys))
+            whole = np.zeros(len(sizes), bool)
             if not verbatim:
                 literals = literals_before[firsts[chosen] + width] - literals_before[firsts[chosen]]
-                chosen = chosen[(literals >= min_literals) & (literals < width)]
+                usable = literals < width
+                if not wanted:
+                    telling, whole = literals >= min_literals, self.is_worded()
+                    whole[rows[telling]] = False
+                    usable &= telling | whole[rows]
+                chosen = chosen[usable]
             keys, rows, firsts = keys[chosen], rows[chosen], firsts[chosen]
             n_slots = slots_before[firsts + width] - slots_before[firsts]
             slots = self.values[is_slot][ranges(slots_before[firsts], n_slots)]
@@ -122,7 +140,8 @@ class Templates:
                 slots=list_array(offsets_of(n_slots), slots),
                 verbatim=np.full(len(keys), verbatim),
                 width=np.full(len(keys), width),
-                n_tokens=np.diff(self.offsets)[rows],
+                n_tokens=sizes[rows],
+                needed=np.where(whole, sizes - width + 1, 1)[rows],
             )
 
 
@@ -135,7 +154,7 @@ def _windows(
             yield from templates.windows(block["id"], width, min_literals, wanted)
 
     schema = """id long, key long, position long, slots array<long>, verbatim boolean, width long,
-        n_tokens long"""
+        n_tokens long, needed long"""
     return map_blocks(texts.toDF("id", "text"), cut, schema)
 
 
@@ -145,12 +164,13 @@ def _consistent_matches(hits: DataFrame) -> DataFrame:
     alignments = hits.groupBy(F.col("id").alias("doc_id"), "item_id", shift).agg(
         F.expr("array_size(collect_set(position)) AS n_windows"),
         F.expr("bool_or(verbatim) AS verbatim"),
+        F.expr("min(needed) AS needed"),
         F.expr("array_distinct(flatten(collect_list(arrays_zip(item_slots, slots)))) AS renamings"),
     )
     sides = (f"array_size(array_distinct(renamings.{side}))" for side in ("item_slots", "slots"))
     one_to_one = f"least({', '.join(sides)}) = array_size(renamings)"
-    accepted = alignments.where(f"verbatim OR {one_to_one}").groupBy("doc_id", "item_id")
-    return accepted.agg(
+    accepted = alignments.where(f"verbatim OR (n_windows >= needed AND {one_to_one})")
+    return accepted.groupBy("doc_id", "item_id").agg(
         F.sum("n_windows").alias("n_windows"), F.bool_or("verbatim").alias("verbatim")
     )
 
@@ -163,7 +183,8 @@ def benchmark_matches(
     Case and punctuation are ignored. An item is found if a window matches word for word, which
     ``verbatim`` tells, or if template windows match and the names and units in all of them
     correspond one to one. Numbers may change freely, as equal figures need not mean the same
-    quantity.
+    quantity. An item so dense in numbers, names and units that no window has ``min_literals`` plain
+    words must match in all its windows; with under two different plain words, word for word.
 
     Null and empty texts match nothing, and neither do items without an id or with fewer than
     ``min_window`` tokens. Repeated items count once. Documents without an id are ignored, those
@@ -182,7 +203,7 @@ def benchmark_matches(
         seen = _windows(texts_by_id(docs), widths, settings.min_literals, likely)
         seen = work.store(seen.select("id", "key", "position", "slots", "verbatim"))
         lookup = sought.selectExpr(
-            "key", "id AS item_id", "position AS item_position", "slots AS item_slots"
+            "key", "id AS item_id", "position AS item_position", "slots AS item_slots", "needed"
         )
         return checkpointed(_consistent_matches(join_small(seen, lookup, ["key"])))
 

@@ -81,6 +81,23 @@ def test_consistent_renamings_are_caught_and_others_are_not(spark):
     )
 
 
+def test_items_with_few_plain_words_are_found_by_their_whole_template(spark):
+    ledger = "{} has {} kg, {} has {} kg, {} has {} kg; {} sells {} kg."
+    items = [
+        (1, "What is 15 percent of 240 dollars?"),
+        (2, ledger.format("Mia", 1, "Tom", 2, "Ivy", 3, "Mia", 1)),
+    ]
+    texts = [
+        "Quiz: What is 20 percent of 360 dollars?",
+        ledger.format("Noor", 7, "Ole", 8, "Kim", 9, "Noor", 4),
+        ledger.format("Noor", 7, "Ole", 8, "Kim", 9, "Ole", 4),
+        "Noor has 7 kg, Ole has 8 kg, Kim has 9 kg.",
+        "What is 20 dollars of 360 dollars?",
+    ]
+    found = benchmark_matches(documents(spark, texts), frame(spark, items, SCHEMA))
+    assert_same_rows(found, [(0, 1, 1, False), (1, 2, 7, False)])
+
+
 def test_shared_windows_are_counted_as_by_brute_force(spark):
     random = Random(1)
     items = [babble(random, random.randrange(10, 40)) for _ in range(20)]
