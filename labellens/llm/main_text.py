@@ -28,7 +28,8 @@ from labellens.llm.markup import (
     read_page,
 )
 
-# Where a token lies with regard to the article element, if the page declares one.
+# Where a token lies with regard to the article element, if the page declares one. Learnt weights
+# judge text outside it like that of a page that declares nothing, so it can join in or win.
 UNDECLARED, INSIDE, OUTSIDE = "undeclared", "inside", "outside"
 
 # Tags that neither format words nor hold prose share one weight, which bounds the model.
@@ -53,7 +54,7 @@ class Feature(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """What tokens score. With no counts, the priors alone decide.
+    """What tokens score. With no counts, the priors alone decide, and they trust the markup.
 
     Attributes:
         counts: for each feature, how many such tokens were content and how many were seen.
@@ -71,7 +72,9 @@ class TokenWeights:
         return share if feature.kind in (TEXT, LINK_TEXT) else self.tag_cost * (share - 1)
 
 
-def _features(tokens: list[Token], declared: range | None) -> Iterator[tuple[int, Feature, int]]:
+def _features(
+    tokens: list[Token], declared: range | None, elsewhere: str = UNDECLARED
+) -> Iterator[tuple[int, Feature, int]]:
     """For each token that is not blank: its index, its feature and its number of words or tags."""
     solid = [(index, token) for index, token in enumerate(tokens) if token.words or not token.text]
     is_prose = [False, False, *(token.kind == TEXT for _, token in solid)]
@@ -79,7 +82,7 @@ def _features(tokens: list[Token], declared: range | None) -> Iterator[tuple[int
         if declared is None:
             zone = UNDECLARED
         else:
-            zone = INSIDE if token.position in declared else OUTSIDE
+            zone = INSIDE if token.position in declared else elsewhere
         kind = token.kind if token.kind in _PRIOR_BY_KIND else LAYOUT
         yield index, Feature(zone, kind, any(is_prose[place - 2 : place + 3])), token.words or 1
 
@@ -99,7 +102,8 @@ def best_run(scores: Iterable[float]) -> slice:
 def main_text(html: str | None, weights: TokenWeights) -> str:
     """The text of one page's best-scoring region."""
     page = read_page(html or "")
-    features = list(_features(page.tokens, page.declared))
+    elsewhere = UNDECLARED if weights.counts else OUTSIDE
+    features = list(_features(page.tokens, page.declared, elsewhere))
     best = features[best_run(size * weights.weight(feature) for _, feature, size in features)]
     return plain_text(page.tokens[best[0][0] : best[-1][0] + 1]) if best else ""
 
