@@ -229,7 +229,8 @@ class StreamingViterbi:
         for chunk in batched(characters, self._longest):
             self._extend(window, chunk)
             _, position, _, _, unfinished = window[-1]
-            if position >= next_look:
+            # A short chunk is the last one, and the end of the stream settles everything.
+            if position >= next_look and len(chunk) == self._longest:
                 settled = _meeting_point(list(window)[-1 - len(unfinished) :])
                 yield self._ids(settled)
                 settled[_BEFORE] = None
@@ -237,16 +238,6 @@ class StreamingViterbi:
                 next_look = 2 * position - settled[_END]
         yield self._ids(window[-1])
 
-    def each(self, words: list[str]) -> Iterator[bytes]:
-        """The packed ids of short, sorted words. A search resumes where its word differs."""
-        letters = np.array(["", *words], f"U{_SHORT_WORD}").view(np.uint32).reshape(-1, _SHORT_WORD)
-        in_common = ((letters[1:] == letters[:-1]) & (letters[1:] > 0)).argmin(1)
-        trail = [[0.0, 0, "", None, ""]]
-        for word, shared in zip(words, in_common.tolist()):
-            del trail[shared + 1 :]
-            self._extend(trail, word[shared:])
-            yield self._ids(trail[-1])
-
 
 class _BlockEncoder:
     """Encodes blocks of texts, and searches a short word only once while it remembers it."""
@@ -258,16 +249,12 @@ class _BlockEncoder:
         self._by_word = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
         self._remembered: dict[str, bytes] = {}
 
-    def _search(self, words: Iterable[str]) -> pa.ListArray:
+    def _search(self, words: np.ndarray) -> pa.ListArray:
         known, viterbi = self._remembered, self._viterbi
-        new = sorted(word for word in words if word not in known and len(word) <= _SHORT_WORD)
-        found = dict(zip(new, viterbi.each(new)))
-        packed = [
-            known.get(word) or found.get(word) or b"".join(viterbi.stream(word)) for word in words
-        ]
+        packed = [known.get(word) or b"".join(viterbi.stream(word)) for word in words]
         # The common words all turn up early, so later ones are not worth remembering.
         if len(known) < _REMEMBERED_WORDS:
-            known.update(found)
+            known.update(pair for pair in zip(words, packed) if len(pair[0]) <= _SHORT_WORD)
         sizes = np.fromiter(map(len, packed), np.int64) // 4
         return list_array(offsets_of(sizes), np.frombuffer(b"".join(packed), np.int32))
 

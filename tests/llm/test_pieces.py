@@ -9,13 +9,14 @@ from math import log
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from labellens.llm.pieces import StreamingViterbi, Vocabulary, decode, encode
+from labellens.llm.pieces import StreamingViterbi, Vocabulary, _BlockEncoder, decode, encode
 from labellens.llm.queries import PIECE_MODEL, default_vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, untidy
 from tests.support import assert_same_rows, frame, load_rows
@@ -133,6 +134,18 @@ def test_encoding_word_by_word_equals_one_stream(spark, vocabulary):
     assert 1 in ids
 
 
+def test_each_new_word_goes_through_the_streaming_search_once(vocabulary, monkeypatch):
+    expected = streamed(vocabulary, " to be or not to be")
+    searched, stream = [], StreamingViterbi.stream
+    monkeypatch.setattr(
+        StreamingViterbi, "stream", lambda self, word: searched.append(word) or stream(self, word)
+    )
+    encoder = _BlockEncoder(vocabulary)
+    for _ in range(2):
+        assert encoder.ids(pa.array(["to be or not to be"])).to_pylist() == [expected]
+    assert searched == [" to", " be", " or", " not"]
+
+
 def test_control_ids_vanish_and_bad_ids_are_marked(spark, vocabulary):
     hello, half_a_letter = vocabulary.pieces[" Hello"][0], vocabulary.byte_ids[0xC3]
     rows = frame(
