@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
@@ -33,6 +33,10 @@ from labellens.spec import LabelSpec
 _COPIES_PER_RUN = 10_000
 _TOTALS = -1
 
+# By default a worker gets at most about this many rows between two averagings: seconds of work.
+_ROWS_PER_WORKER = 25_000
+_MIN_WORKERS = 4
+
 # Adam's decay rates for the mean and the square of the gradient, and its guard against zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
@@ -49,8 +53,8 @@ class FinetuneSettings:
         batch_size: Rows per step in each worker.
         weight_decay: AdamW's decoupled decay; biases are exempt.
         hidden_units: The width of the new layer between encoder and outputs.
-        workers: The tasks that train side by side. Each takes that share of the steps, so raise it
-            with the corpus: a worker gets through some thousands of rows per second.
+        workers: The tasks that train side by side, each taking that share of the steps. By default
+            their number grows with the training rows, whatever the size of the cluster.
         averagings: How often per epoch the workers' weights are averaged.
         seed: Fixes the new layers' first weights and the order of the rows.
     """
@@ -60,7 +64,7 @@ class FinetuneSettings:
     batch_size: int = 8
     weight_decay: float = 0.01
     hidden_units: int = 128
-    workers: int = 4
+    workers: int | None = None
     averagings: int = 2
     seed: int = 42
 
@@ -213,6 +217,9 @@ def finetune(
     count, *positives = train.selectExpr("count(*)", *(f"sum({name})" for name in truth)).first()
     if not count:
         raise ValueError("There are no training rows")
+    if settings.workers is None:
+        needed = ceil(count / (settings.averagings * _ROWS_PER_WORKER))
+        settings = replace(settings, workers=max(needed, _MIN_WORKERS))
     random = np.random.default_rng(settings.seed)
     base_rates = (np.array(positives) + 0.5) / (count + 1)
     network = _with_new_layers(embeddings, base_rates, settings.hidden_units, random)

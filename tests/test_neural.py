@@ -241,6 +241,17 @@ def test_finetuned_weights_do_not_depend_on_layout_or_cores(spark, tiny_dir, mon
     assert not np.allclose(usual.embeddings, reseeded.embeddings)
 
 
+def test_the_default_number_of_workers_grows_with_the_rows(spark, tiny_dir, monkeypatch):
+    train, pretrained = text_examples(spark, tiny_dir), load_encoder(spark, tiny_dir)
+    sixth = train.count() // 6 + 1
+    monkeypatch.setattr("labellens.operators.finetune._ROWS_PER_WORKER", sixth, raising=False)
+    brief = {"epochs": 1, "averagings": 1}
+    derived = finetune(train, *pretrained, TOXIC_COMMENTS, FinetuneSettings(**brief))
+    six = finetune(train, *pretrained, TOXIC_COMMENTS, FinetuneSettings(workers=6, **brief))
+    for ours, theirs in zip(derived, six):
+        np.testing.assert_allclose(ours, theirs, rtol=0, atol=1e-12)
+
+
 def test_finetuning_learns_from_a_small_corpus_sorted_by_label(spark, small_dir, tmp_path):
     toxic_first = read_table(spark, small_dir, "labelled_comments").sort("toxic", ascending=False)
     pretrained = load_encoder(spark, small_dir)
