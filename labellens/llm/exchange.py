@@ -33,7 +33,7 @@ TEXT_BYTES_PER_SHARD = 7_000_000
 # A task works through up to this many shards, one after another.
 SHARDS_PER_TASK = 128
 
-_NUMPY_TYPES = {"int": np.int32, "long": np.int64, "double": np.float64}
+_NUMPY_TYPES = {"byte": np.int8, "int": np.int32, "long": np.int64, "double": np.float64}
 
 
 def shard_count(docs: DataFrame) -> int:
@@ -75,6 +75,9 @@ def unpack(parcels: Iterable[pa.RecordBatch]) -> Records:
 class Exchange:
     """One shuffle: its number of shards, and the name and SQL type of each of its fields."""
 
+    _column = staticmethod(list_array)
+    _unpack = staticmethod(unpack)
+
     def __init__(self, shards: int, **fields: str) -> None:
         self.shards = shards
         self.fields = fields
@@ -91,9 +94,10 @@ class Exchange:
         for name, kind in self.fields.items():
             if name in values:
                 field = values[name].astype(_NUMPY_TYPES[kind], copy=False)
-                columns[name] = list_array(offsets, field[order])
+                columns[name] = self._column(offsets, field[order])
             else:
-                columns[name] = list_array(np.zeros_like(offsets), np.empty(0, _NUMPY_TYPES[kind]))
+                nothing = np.empty(0, _NUMPY_TYPES[kind])
+                columns[name] = self._column(np.zeros_like(offsets), nothing)
         return record_batch(**columns)
 
     def stream(
@@ -123,4 +127,29 @@ class Exchange:
         self, parcels: DataFrame, function: Callable[[Records], Batches], schema: str
     ) -> DataFrame:
         """Shuffle the parcels, and apply ``function`` to all records of each shard that has any."""
-        return self.stream(parcels, lambda shard: function(unpack(shard)), schema)
+        return self.stream(parcels, lambda shard: function(self._unpack(shard)), schema)
+
+
+class RawExchange(Exchange):
+    """An exchange whose fields travel as plain bytes, which the JVM copies without reading them."""
+
+    def __init__(self, shards: int, **fields: str) -> None:
+        super().__init__(shards, **fields)
+        self.schema = ", ".join(["shard int", *(f"{name} binary" for name in fields)])
+
+    @staticmethod
+    def _column(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+        bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+        buffers = [None, bounds, pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+    def _unpack(self, parcels: Iterable[pa.RecordBatch]) -> Records:
+        table, records = pa.Table.from_batches(parcels), Records()
+        for name, kind in self.fields.items():
+            pieces = []
+            for chunk in table[name].cast(pa.large_binary()).chunks:
+                _, offsets, data = chunk.buffers()
+                bounds = np.frombuffer(offsets, np.int64, len(chunk) + 1, 8 * chunk.offset)
+                pieces.append(data[bounds[0] : bounds[-1]])
+            setattr(records, name, np.frombuffer(b"".join(pieces), _NUMPY_TYPES[kind]))
+        return records

@@ -12,6 +12,9 @@ The tree grows with the corpus and stays distributed. A *branch*, which is a con
 ones that end in it, is counted, tested and applied to its tokens within one shard. The few contexts
 that are too common for one shard form the *trunk*: every task knows them, and their counts are
 spread by next word.
+
+A text's log probability is a plain sum over the nodes that its tokens pass through. One scan adds
+up what the trunk gives, and at the same time fetches the estimates that the branches inherit.
 """
 
 from __future__ import annotations
@@ -25,22 +28,31 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labellens.llm.arrays import grouped, owners, record_batch, totals
-from labellens.llm.exchange import Batches, Exchange, Records, map_blocks, shard_count
+from labellens.llm.arrays import owners, record_batch, totals
+from labellens.llm.exchange import Batches, RawExchange, Records, map_blocks, shard_count
 from labellens.llm.frames import texts_by_id
 from labellens.llm.hashing import combine, mix
+from labellens.llm.slots import KeyIndex, classes
 from labellens.llm.summaries import HOT_SHARE, frequent_keys
-from labellens.llm.weights import MAX_SHARED_ENTRIES, Lookups, on_step, sum_weights
-from labellens.llm.words import TEXT_START, Sentences, gram_keys, spaced_words
+from labellens.llm.weights import MAX_SHARED_ENTRIES, on_step
+from labellens.llm.words import Sentences, gram_keys, spaced_words
 from labellens.runtime import checkpointed
 from labellens.sources.workspace import Workspace, workspace
 
 # In transit a node is one number: its depth, its parent's number and its own, in fields this wide.
 _NODE_BITS = 24
 
+# A document's sums are kept in accounts: one for the root, one for all nodes that are known to be
+# retained, and one for each other node of the trunk, which counts only if it bears a branch.
+_ROOT, _RETAINED = 0, 2**_NODE_BITS - 1
+_SUMS = {"doc_id": "long", "account": "int", "n_tokens": "int", "n_known": "int", "score": "double"}
+
+_ESTIMATES = {"key": "long", "fitted": "double", "left_out": "double"}
+
 # A context that precedes this share of the tokens, or those of this much text, joins the trunk.
 # That decides where it is tested, never whether.
 _TRUNK_SHARE = 1e-3
@@ -49,6 +61,7 @@ _TRUNK_BYTES = 1_000_000
 # A large corpus is shuffled in passes, each for a part of the keys, so that less lies on disk.
 _MAX_PASSES = 4
 _BYTES_PER_PASS = 30_000_000
+_NO_PASS = -1
 
 _BATCHES_PER_PARCEL = 32
 
@@ -82,8 +95,14 @@ def _sentences(texts: pa.Array, depth: int) -> Sentences:
     return Sentences.of(spaced_words(texts, lower=True), depth)
 
 
-def _text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+def _contexts(sentences: Sentences, ends: np.ndarray, depth: int) -> np.ndarray:
+    """The keys of the ``depth`` tokens before each of some places of the stream."""
+    return gram_keys([sentences.stream.take(ends - back) for back in range(depth, 0, -1)])
+
+
+def _route(branches: np.ndarray) -> np.ndarray:
+    """The 32 bits of a branch's key that choose its shard."""
+    return branches >> 32
 
 
 def _count_transitions(
@@ -94,32 +113,38 @@ def _count_transitions(
 
     def contexts_of(block: pa.RecordBatch) -> np.ndarray:
         sentences = _sentences(block["text"], len(depths))
-        return np.concatenate([sentences.grams(depth, back=1) for depth in depths])
+        ends, found = sentences.places, []
+        for depth in depths:
+            found.append(_contexts(sentences, ends, depth))
+            # No context is more frequent than its parent, whose count that of its bucket bounds.
+            buckets = found[-1] & 0xFFFF
+            common = np.bincount(buckets) >= len(sentences.places) * share / 2
+            ends = ends[np.flatnonzero(common.take(buckets))]
+        return np.concatenate(found)
 
-    candidates = frequent_keys(train, contexts_of, share / len(depths), shards).index
-    node_keys = np.append(0, candidates)
-    by_pair = Exchange(shards, node="long", word="long", count="int")
+    frequent = frequent_keys(train, contexts_of, share / len(depths), shards).index.to_numpy()
+    candidates, node_keys = KeyIndex(frequent), np.append(0, frequent)
+    by_pair = RawExchange(shards, node="long", word="long", count="int")
 
     def send(block: pa.RecordBatch) -> Batches:
         sentences = _sentences(block["text"], len(depths))
-        words = sentences.tokens()
-        alive, parents = np.arange(len(words)), np.zeros(len(words), np.int64)
-        levels = [(parents, words)]
+        words, counts = np.unique(sentences.tokens(), return_counts=True)
+        yield by_pair.pack(words, node=np.zeros_like(words), word=words, count=counts)
+        ends, parents = sentences.places, np.zeros_like(sentences.places)
         for depth in depths:
-            nodes = candidates.get_indexer(sentences.grams(depth, back=1)[alive]) + 1
-            alive, parents, nodes = alive[nodes > 0], parents[nodes > 0], nodes[nodes > 0]
-            levels.append(((depth << _NODE_BITS | parents) << _NODE_BITS | nodes, words[alive]))
-            parents = nodes
-        for nodes, followers in levels:
-            pairs = combine(nodes, followers)
-            members, groups = grouped(pairs)
-            counts = np.bincount(groups)
+            nodes = candidates.find(_contexts(sentences, ends, depth))
+            alive = np.flatnonzero(nodes >= 0)
+            ends, parents, nodes = ends[alive], parents[alive], nodes[alive] + 1
+            named = (depth << _NODE_BITS | parents) << _NODE_BITS | nodes
+            words, parents = sentences.stream[ends], nodes
+            pairs = combine(named, words)
+            members, groups = classes(pairs)
             yield by_pair.pack(
-                pairs[members], node=nodes[members], word=followers[members], count=counts
+                pairs[members], node=named[members], word=words[members], count=np.bincount(groups)
             )
 
     def add_up(records: Records) -> Batches:
-        members, groups = grouped(combine(records.node, records.word))
+        members, groups = classes(combine(records.node, records.word))
         ancestry, nodes = np.divmod(records.node[members], 2**_NODE_BITS)
         depth, parents = np.divmod(ancestry, 2**_NODE_BITS)
         counts = totals(groups, records.count.astype(np.int64))
@@ -182,19 +207,23 @@ class _Forks(NamedTuple):
     branch: np.ndarray
 
     @classmethod
-    def of(cls, grams: list[np.ndarray], trunk: pd.Index) -> _Forks:
+    def of(cls, grams: list[np.ndarray], trunk: KeyIndex) -> _Forks:
         """Walk down the trunk. ``grams`` holds the histories, oldest first, and then the tokens."""
         *history, words = grams
-        depth, stem, branch = np.zeros((3, len(words)), np.int64)
-        alive = np.arange(len(words))
+        depth, stem = np.zeros((2, len(words)), np.int64)
+        transition, branch = words.copy(), history[-1].copy()
+        inside = alive = np.flatnonzero(trunk.find(branch) >= 0)
         for length in range(1, len(grams)):
-            branch[alive] = contexts = gram_keys([tokens[alive] for tokens in history[-length:]])
-            alive = alive[trunk.get_indexer(contexts) >= 0]
             depth[alive], stem[alive] = length, branch[alive]
-        return cls(depth, stem, np.where(depth > 0, combine(stem, words), words), branch)
+            if length < len(history):
+                longer = gram_keys([tokens[alive] for tokens in history[-length - 1 :]])
+                branch[alive] = longer
+                alive = alive[trunk.find(longer) >= 0]
+        transition[inside] = combine(stem[inside], words[inside])
+        return cls(depth, stem, transition, branch)
 
 
-def _by_key(table: DataFrame, exchange: Exchange) -> DataFrame:
+def _by_key(table: DataFrame, exchange: RawExchange) -> DataFrame:
     """The rows of a table as parcels, routed by their ``key``."""
 
     def send(batches: Batches) -> Batches:
@@ -224,18 +253,20 @@ def _test_branches(
     alive, levels = np.ones(len(words), bool), []
     for depth in range(1, len(grams)):
         at = np.flatnonzero(alive & (forks.depth < depth))
-        node_of, nodes = pd.factorize(gram_keys([tokens[at] for tokens in history[-depth:]]))
+        contexts = gram_keys([tokens.take(at) for tokens in history[-depth:]])
+        nodes, node_of = classes(contexts)
         sizes = np.bincount(node_of, training[at])
-        alive[at] = recurs = sizes[node_of] >= min_count
-        at, node_of = at[recurs], node_of[recurs]
-        members, pair_of = grouped(combine(nodes[node_of], words[at]))
+        alive[at] = recurs = (sizes >= min_count).take(node_of)
+        recurring = np.flatnonzero(recurs)
+        at, node_of = at.take(recurring), node_of.take(recurring)
+        members, pair_of = classes(combine(contexts.take(recurring), words.take(at)))
         count, owner, example = np.bincount(pair_of, training[at]), node_of[members], at[members]
         total, kinds = sizes[owner], np.bincount(owner, count > 0)[owner]
 
         freed = discount * (kinds - (count == 1)) * left_out[example]
         own = (np.maximum(count - 1 - discount, 0) + freed) / (total - 1)
-        divergence = totals(owner, count / total * np.log(own / left_out[example]), len(nodes))
-        passed = divergence >= settings.min_divergence
+        nats = on_step(count / total * np.log(own / left_out[example]))
+        passed = totals(owner, nats, len(nodes)) >= settings.min_divergence
         factor = (np.maximum(count - discount, 0) / fitted[example] + discount * kinds) / total
         fitted[at] *= factor[pair_of]
         left_out[at] = own[pair_of]
@@ -249,35 +280,197 @@ def _test_branches(
     return needed, scores
 
 
-def _estimates(levels: list[DataFrame], outcomes: int, discount: float) -> DataFrame:
-    """The probability of each transition that a branch can inherit, also with one left out."""
-    parts = (
-        level.select(
-            "key",
-            F.col(f"count_{depth}").alias("seen"),
-            _probability(depth, outcomes, discount).alias("fitted"),
-            _probability(depth, outcomes, discount, 1).alias("left_out"),
+def _entries(
+    levels: list[DataFrame], accounts: DataFrame, outcomes: int, discount: float
+) -> DataFrame:
+    """Each known word and transition of the trunk.
+
+    Its ``weight`` is what it adds to an ``account``. A branch inherits its probability, both as
+    ``fitted`` and with one occurrence ``left_out``.
+    """
+    parts = []
+    for depth, level in enumerate(levels):
+        count = F.col(f"count_{depth}")
+        weight = F.log10(count + 1)
+        if depth:
+            freed = discount * F.col(f"kinds_{depth}") * _probability(depth - 1, outcomes, discount)
+            weight = F.log10(1 + (count - discount) / freed)
+        parts.append(
+            level.join(F.broadcast(accounts), "node").select(
+                "key",
+                "account",
+                count.alias("seen"),
+                weight.alias("weight"),
+                _probability(depth, outcomes, discount).alias("fitted"),
+                _probability(depth, outcomes, discount, 1).alias("left_out"),
+            )
         )
-        for depth, level in enumerate(levels[:-1])
-    )
     return reduce(DataFrame.union, parts)
 
 
-def _is_shared(estimates: DataFrame) -> Column:
-    """Which estimates are frequent enough to be copied to all tasks; the rest join by shard."""
+def _is_shared(entries: DataFrame) -> Column:
+    """Which entries are frequent enough to be copied to all tasks; the rest join by shard."""
     room, rare = MAX_SHARED_ENTRIES, 1
-    histogram = estimates.where("seen > 1").groupBy("seen").count().collect()
-    for seen, entries in sorted(histogram, reverse=True):
-        if (room := room - entries) < 0:
+    histogram = entries.where("seen > 1").groupBy("seen").count().collect()
+    for seen, size in sorted(histogram, reverse=True):
+        if (room := room - size) < 0:
             rare = seen
             break
     return F.col("seen") > rare
 
 
+class _Shared(NamedTuple):
+    """The frequent entries. Each column ends in a neutral value, for all other keys."""
+
+    index: KeyIndex
+    weight: np.ndarray
+    fitted: np.ndarray
+    left_out: np.ndarray
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> _Shared:
+        """Collect a bounded part of `_entries`."""
+        table = entries.drop("account").toArrow()
+        order = np.argsort(-table["seen"].to_numpy())
+        columns = (table[name].to_numpy()[order] for name in ("key", *cls._fields[1:]))
+        index, weight = KeyIndex(next(columns)), np.append(on_step(next(columns)), 0)
+        return cls(index, weight, *(np.append(column, 1) for column in columns))
+
+
+def _diverging(levels: list[DataFrame], outcomes: int, settings: TreeSettings) -> np.ndarray:
+    """The trunk's nodes that pass the divergence test."""
+    parts = []
+    for depth in range(1, settings.max_depth + 1):
+        own, parent = (_probability(d, outcomes, settings.discount, 1) for d in (depth, depth - 1))
+        divergence = F.sum(F.col(f"count_{depth}") / F.col(f"total_{depth}") * F.ln(own / parent))
+        parts.append(levels[depth].groupBy("node").agg(divergence.alias("divergence")))
+    passed = reduce(DataFrame.union, parts).where(F.col("divergence") >= settings.min_divergence)
+    return passed.toArrow()["node"].to_numpy()
+
+
+def _with_ancestors(nodes: pd.DataFrame, chosen: pd.Series, max_depth: int) -> pd.Series:
+    """Whether each node is ``chosen``, or has a descendant that is."""
+    for _ in range(max_depth):
+        chosen = chosen | nodes.node.isin(nodes.parent[chosen])
+    return chosen
+
+
+@dataclass(frozen=True)
+class _Trunk:
+    """What every task knows of the trunk, and how the work on the rest is divided.
+
+    Attributes:
+        index: the place of each context but the root.
+        account: by place, the account that a context adds to.
+        backoff: by place, the log10 of the share that a context leaves to its parent.
+        floor: the log10 probability of an unknown word at the root.
+    """
+
+    index: KeyIndex
+    account: np.ndarray
+    backoff: np.ndarray
+    floor: float
+    shared: Broadcast[_Shared]
+    shards: int
+    passes: int
+
+
+def _by_account(
+    rows: np.ndarray, ids: np.ndarray, account: np.ndarray, **values: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The fields of `_SUMS`, added up by account and by row of ``ids``. Omitted ones are 0."""
+    members, groups = classes(mix(rows << _NODE_BITS | account))
+    sums = dict.fromkeys(_SUMS, np.zeros(len(members), np.int32))
+    sums |= {"doc_id": ids[rows[members]], "account": account[members]}
+    return sums | {name: totals(groups, column) for name, column in values.items()}
+
+
+def _consult_trunk(docs: DataFrame, trunk: _Trunk, rare: DataFrame, max_depth: int) -> DataFrame:
+    """Look every token up in the shared and the ``rare`` entries, and return parcels by ``part``.
+
+    Each pass gets the rare estimates that its branches inherit. `_NO_PASS` has the documents' sums.
+    """
+    questions = {"wanted": "long", "asker": "long", "branch": "int", "part": "byte"}
+    entry_fields = {**_ESTIMATES, "weight": "double", "adds_to": "int"}
+    by_key = RawExchange(trunk.shards, **questions, **entry_fields, **_SUMS)
+    replies = RawExchange(trunk.shards, **_ESTIMATES, **_SUMS)
+
+    def ask(block: pa.RecordBatch) -> Batches:
+        shared, sentences = trunk.shared.value, _sentences(block["text"], max_depth + 1)
+        ids, training = block["doc_id"].to_numpy(), block["training"].to_numpy() == 1
+        ends, rows, keys = sentences.places, owners(sentences.counts), sentences.tokens()
+        nodes = None
+        for depth in range(max_depth + 1):
+            found = shared.index.find(keys)
+            weights, away = shared.weight.take(found), np.flatnonzero(found < 0)
+            if depth:
+                score = weights + trunk.backoff[nodes]
+                sums = _by_account(rows, ids, trunk.account[nodes], score=score)
+            else:
+                sums = {
+                    "doc_id": ids,
+                    "account": np.full(len(ids), _ROOT),
+                    "n_tokens": sentences.counts,
+                    "n_known": sentences.counts - np.bincount(rows[away], minlength=len(ids)),
+                    "score": on_step(sentences.counts * trunk.floor) + totals(rows, weights),
+                }
+            yield by_key.pack(sums["doc_id"], **sums)
+
+            longer = _contexts(sentences, ends, depth + 1)
+            nodes, askers = trunk.index.find(longer), rows[away]
+            forks = (nodes[away] < 0) & training[askers] & (depth < max_depth)
+            part = np.where(forks, sentences.stream[ends[away] - 1] % trunk.passes, _NO_PASS)
+            wanted, route = keys[away], _route(longer[away]) * forks
+            yield by_key.pack(wanted, wanted=wanted, asker=ids[askers], branch=route, part=part)
+
+            alive = np.flatnonzero(nodes >= 0)
+            ends, rows, nodes = ends[alive], rows[alive], nodes[alive]
+            keys = combine(longer[alive], sentences.stream[ends])
+
+    def reply(part: int, route: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+        parcels = replies.pack(route.astype(np.int64, copy=False), **fields)
+        return parcels.append_column("part", pa.array(np.full(len(parcels), part, np.int32)))
+
+    def answer(records: Records) -> Batches:
+        fields, found = vars(records), KeyIndex(records.key).find(records.wanted)
+        known = found >= 0
+        for part in range(trunk.passes):
+            own = np.flatnonzero(known & (records.part == part))
+            yield reply(part, records.branch[own], **{n: fields[n][found[own]] for n in _ESTIMATES})
+        account = records.adds_to[found[known]]
+        answered = {
+            "doc_id": records.asker[known],
+            "account": account,
+            "n_tokens": np.zeros_like(account),
+            "n_known": account == _ROOT,
+            "score": on_step(records.weight)[found[known]],
+        }
+        sums = {name: np.concatenate([fields[name], answered[name]]) for name in _SUMS}
+        yield reply(_NO_PASS, sums["doc_id"], **sums)
+
+    entries = _by_key(rare.drop("seen").withColumnRenamed("account", "adds_to"), by_key)
+    parcels = entries.union(map_blocks(docs, ask, by_key.schema))
+    return by_key.reduce(parcels, answer, f"{replies.schema}, part int")
+
+
+def _trunk_sums(replies: DataFrame, shards: int) -> DataFrame:
+    """The fields of `_SUMS`, in one row per document and account."""
+
+    def add_up(records: Records) -> Batches:
+        fields = dict(vars(records))
+        ids = fields.pop("doc_id")
+        members, rows = classes(mix(ids))
+        yield record_batch(**_by_account(rows, ids[members], **fields))
+
+    parcels = replies.where(F.col("part") == _NO_PASS).select("shard", *_SUMS)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
+    return RawExchange(shards, **_SUMS).reduce(parcels, add_up, schema)
+
+
 def _branch_scores(
     docs: DataFrame,
-    trunk: pd.Index,
-    estimates: DataFrame,
+    trunk: _Trunk,
+    replies: DataFrame,
     min_count: float,
     settings: TreeSettings,
     work: Workspace,
@@ -286,60 +479,43 @@ def _branch_scores(
 
     Further rows name each ``stem``: a context of the trunk from which a retained branch grows.
     """
-    max_depth, shards, is_shared = settings.max_depth, shard_count(docs), _is_shared(estimates)
-    passes = min(ceil(_text_bytes(docs) / _BYTES_PER_PASS), _MAX_PASSES)
-    frequent = estimates.where(is_shared).drop("seen").toArrow().to_pandas()
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.set_index("key"))
+    max_depth = settings.max_depth
     places = {f"token_{place}": "long" for place in range(max_depth + 1)}
-    entry_fields = {"key": "long", "fitted": "double", "left_out": "double"}
-    by_key = Exchange(shards, wanted="long", asker="long", **entry_fields)
-    by_branch = Exchange(shards, doc_id="long", training="int", **places, **entry_fields)
-    by_doc = Exchange(shards, doc_id="long", score="double", stem="long")
+    by_branch = RawExchange(trunk.shards, doc_id="long", training="byte", **places, **_ESTIMATES)
+    by_doc = RawExchange(trunk.shards, doc_id="long", score="double", stem="long")
 
-    def read(block: pa.RecordBatch, part: int) -> tuple[np.ndarray, list[np.ndarray], _Forks]:
+    def send(block: pa.RecordBatch, part: int) -> Batches:
         sentences = _sentences(block["text"], max_depth)
         # All contexts of a branch end in the same word.
-        chosen = np.flatnonzero(sentences.tokens(back=1) % passes == part)
-        ends = sentences.places[chosen]
-        grams = [sentences.stream[ends - back] for back in range(max_depth, -1, -1)]
-        return owners(sentences.counts)[chosen], grams, _Forks.of(grams, trunk)
-
-    def send(block: pa.RecordBatch, part: int) -> Batches:
-        rows, grams, forks = read(block, part)
+        chosen = np.flatnonzero(sentences.tokens(back=1) % trunk.passes == part)
+        ends = sentences.places.take(chosen)
+        rows = owners(np.diff(np.searchsorted(chosen, np.cumsum(sentences.counts)), prepend=0))
+        grams = [sentences.stream.take(ends - back) for back in range(max_depth, -1, -1)]
+        forks = _Forks.of(grams, trunk.index)
         away = np.flatnonzero(forks.depth < max_depth)
-        fields = {place: tokens[away] for place, tokens in zip(places, grams)}
+        fields = {place: tokens.take(away) for place, tokens in zip(places, grams)}
         fields |= {name: block[name].to_numpy()[rows[away]] for name in ("doc_id", "training")}
-        yield by_branch.pack(forks.branch[away], **fields)
-
-    def ask(block: pa.RecordBatch, part: int) -> Batches:
-        depth, _, keys, branches = read(block, part)[2]
-        rare = (depth < max_depth) & (shared.value.index.get_indexer(keys) < 0)
-        yield by_key.pack(keys[rare], wanted=keys[rare], asker=branches[rare])
-
-    def answer(records: Records) -> Batches:
-        found = pd.Index(records.key).get_indexer(records.wanted)
-        yield by_branch.pack(records.asker, **{n: vars(records)[n][found] for n in entry_fields})
+        yield by_branch.pack(_route(forks.branch[away]), **fields)
 
     def inherited(transitions: np.ndarray, answers: Records) -> list[np.ndarray]:
-        keys, firsts = np.unique(answers.key, return_index=True)
-        found = shared.value.index.get_indexer(transitions)
-        here, away = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
-        answered = pd.Index(keys).get_indexer(transitions[away])
-        away, answered = away[answered >= 0], firsts[answered[answered >= 0]]
+        shared = trunk.shared.value
+        found = shared.index.find(transitions)
         # A transition that was never counted gets only backoffs, which need no estimate.
-        columns = {name: np.ones(len(transitions)) for name in ("fitted", "left_out")}
-        for name, column in columns.items():
-            column[here] = shared.value[name].to_numpy()[found[here]]
-            column[away] = vars(answers)[name][answered]
-        return list(columns.values())
+        fitted, left_out = shared.fitted.take(found), shared.left_out.take(found)
+        away = np.flatnonzero(found < 0)
+        answered = KeyIndex(answers.key).find(transitions[away])
+        away, answered = away[answered >= 0], answered[answered >= 0]
+        fitted[away], left_out[away] = answers.fitted[answered], answers.left_out[answered]
+        return [fitted, left_out]
 
     def grow(records: Records) -> Batches:
         grams = [vars(records)[place] for place in places]
-        forks = _Forks.of(grams, trunk)
+        forks = _Forks.of(grams, trunk.index)
         start = inherited(forks.transition, records)
         kept, scores = _test_branches(grams, records.training, forks, start, min_count, settings)
-        groups, ids = pd.factorize(records.doc_id[kept])
-        yield by_doc.pack(ids, doc_id=ids, score=totals(groups, scores[kept]))
+        ids = records.doc_id[kept]
+        members, groups = classes(mix(ids))
+        yield by_doc.pack(ids[members], doc_id=ids[members], score=totals(groups, scores[kept]))
         stems = pd.unique(forks.stem[kept & (forks.depth > 0)])
         yield by_doc.pack(stems, stem=stems)
 
@@ -350,126 +526,61 @@ def _branch_scores(
         no_ids = pa.nulls(len(stems), pa.int64())
         yield record_batch(doc_id=no_ids, score=np.zeros(len(stems)), stem=stems)
 
-    entries, sums = _by_key(estimates.where(~is_shared).drop("seen"), by_key), []
-    for part in range(passes):
-        questions = map_blocks(docs.where("training = 1"), partial(ask, part=part), by_key.schema)
-        answers = by_key.reduce(entries.union(questions), answer, by_branch.schema)
-        parcels = answers.union(map_blocks(docs, partial(send, part=part), by_branch.schema))
+    sums = []
+    for part in range(trunk.passes):
+        answers = replies.where(F.col("part") == part).select("shard", *_ESTIMATES)
+        tokens = map_blocks(docs, partial(send, part=part), by_branch.schema)
+        parcels = tokens.unionByName(answers, allowMissingColumns=True)
         grown = by_branch.reduce(parcels, grow, by_doc.schema)
         summed = by_doc.reduce(grown, add_up, "doc_id long, score double, stem long")
         sums.append(work.store(summed))
-    shared.destroy()
     return reduce(DataFrame.union, sums)
 
 
-def _retain(
-    nodes: pd.DataFrame,
-    stems: np.ndarray,
-    levels: list[DataFrame],
-    outcomes: int,
-    settings: TreeSettings,
-) -> pd.DataFrame:
-    """The trunk's nodes that pass the divergence test or bear a branch, and their ancestors."""
-    retained = set(nodes.node[nodes.key.isin(stems)])
-    for depth in range(settings.max_depth, 0, -1):
-        own, parent = (_probability(d, outcomes, settings.discount, 1) for d in (depth, depth - 1))
-        divergence = F.sum(F.col(f"count_{depth}") / F.col(f"total_{depth}") * F.ln(own / parent))
-        tested = levels[depth].groupBy("node").agg(divergence.alias("divergence"))
-        passed = tested.where(F.col("divergence") >= settings.min_divergence)
-        retained.update(passed.toArrow()["node"].to_pylist())
-        retained.update(nodes.parent[nodes.node.isin(retained)])
-    return nodes[nodes.node.isin(retained - {0})]
-
-
-def _weights(
-    levels: list[DataFrame], salts: DataFrame, outcomes: int, discount: float
-) -> DataFrame:
-    """What each known word, and each known transition of a retained node, adds to the sums."""
-    lift = "log10(count_0 + 1)"
-    word_sums = "1D AS n_known", f"{lift} AS base_score", f"{lift} AS score"
-    parts = [levels[0].selectExpr("word AS key", "count_0 AS seen", *word_sums)]
-    for depth, level in enumerate(levels[1:], 1):
-        count, kinds = F.col(f"count_{depth}"), F.col(f"kinds_{depth}")
-        inherited = discount * kinds * _probability(depth - 1, outcomes, discount)
-        gain = F.log10(1 + (count - discount) / inherited)
-        retained = level.join(F.broadcast(salts), "node")
-        parts.append(retained.select(F.expr("word ^ salt"), count, F.lit(0.0), F.lit(0.0), gain))
-    return reduce(DataFrame.union, parts)
-
-
-@dataclass(frozen=True)
-class _Trunk:
-    """The retained part of the trunk.
-
-    Attributes:
-        states: by the key of each retained context, its ``salt``, which turns a word's key into the
-            transition's, and its ``backoff``, the log10 of the share that it leaves to its parent.
-        weights: the table of words and transitions that `sum_weights` joins.
-        tokens, outcomes: ``N`` and ``N + V + 1``.
-    """
-
-    states: pd.DataFrame
-    weights: DataFrame
-    max_depth: int
-    tokens: int
-    outcomes: int
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """The columns of `score_texts`, short of what the branches add to ``score``."""
-        states, max_depth, floor = self.states, self.max_depth, -log10(self.outcomes)
-
-        def lookups(texts: pa.Array) -> Lookups:
-            # Walking down to each token's longest state adds that state's log probability in steps.
-            sentences = _sentences(texts, max_depth)
-            words, rows = sentences.tokens(), owners(sentences.counts)
-            unknown, alive = sentences.counts * floor, np.arange(len(words))
-            asked, score = [(words, rows)], unknown
-            for depth in range(1, max_depth + 1):
-                state = states.index.get_indexer(sentences.grams(depth, back=1)[alive])
-                alive, state = alive[state >= 0], state[state >= 0]
-                score = score + totals(rows[alive], states.backoff.to_numpy()[state], len(texts))
-                asked.append((words[alive] ^ states.salt.to_numpy()[state], rows[alive]))
-            base = {"n_tokens": sentences.counts, "base_score": unknown, "score": score}
-            return Lookups(*map(np.concatenate, zip(*asked)), base)
-
-        sums = sum_weights(
-            docs, self.weights, lookups, ["n_tokens", "n_known", "base_score", "score"]
-        )
-        counts = "bigint(n_tokens) AS n_tokens", "bigint(n_known) AS n_known"
-        return sums.selectExpr(
-            "doc_id", *counts, f"{self.tokens}L AS train_tokens", "base_score", "score"
-        )
-
-
-def _grow(docs: DataFrame, settings: TreeSettings, work: Workspace) -> tuple[_Trunk, DataFrame]:
-    """Grow a tree from all ``training`` texts: its trunk, and the rows of `_branch_scores`."""
+def _grow(docs: DataFrame, settings: TreeSettings, work: Workspace) -> tuple[DataFrame, int]:
+    """Grow a tree from all ``training`` texts: the `_SUMS` of its retained nodes, and ``N``."""
     spark, train = docs.sparkSession, docs.where("training = 1").select("text")
-    max_depth, shards = settings.max_depth, shard_count(train)
-    share = max(min(_TRUNK_SHARE, _TRUNK_BYTES / _text_bytes(train)), HOT_SHARE * max_depth)
+    max_depth, shards, size = settings.max_depth, shard_count(docs), F.octet_length("text")
+    text_bytes, train_bytes = docs.agg(F.sum(size), F.sum(size * F.col("training"))).first()
+    share = max(min(_TRUNK_SHARE, _TRUNK_BYTES / (train_bytes or 1)), HOT_SHARE * max_depth)
     with workspace(spark) as steps:
         with workspace(spark) as counts:
             counted, node_keys = _count_transitions(train, max_depth, share, shards)
             transitions = counts.store(counted)
             sizes = F.sum("count").alias("total"), F.count("*").alias("kinds")
-            nodes = counts.store(transitions.groupBy("node", "parent").agg(*sizes))
-            tokens, vocabulary = nodes.where("node = 0").select("total", "kinds").first() or (0, 0)
+            sized = counts.store(transitions.groupBy("node", "parent").agg(*sizes))
+            tokens, vocabulary = sized.where("node = 0").select("total", "kinds").first() or (0, 0)
             outcomes, min_count = tokens + vocabulary + 1, max(settings.min_share * tokens, 2)
-            frequent = nodes.where(F.col("total") >= max(share * tokens, min_count))
+            frequent = sized.where(F.col("total") >= max(share * tokens, min_count))
             levels = _levels(transitions, frequent, max_depth, steps)
-            trunk = frequent.where("node > 0").toArrow().to_pandas()
-        trunk["key"] = keys = pd.Index(node_keys[trunk.node])
-        estimates = _estimates(levels, outcomes, settings.discount)
-        branches = _branch_scores(docs, keys, estimates, min_count, settings, work)
-        stems = branches.select("stem").dropna().distinct().toArrow()["stem"].to_numpy()
-        kept = _retain(trunk, stems, levels, outcomes, settings)
-        kept = kept.assign(
-            salt=mix(kept.key.to_numpy()),
-            backoff=np.log10(settings.discount * kept.kinds / kept.total),
+            nodes = frequent.where("node > 0").toArrow().to_pandas()
+        nodes["key"] = node_keys[nodes.node]
+        passed = nodes.node.isin(_diverging(levels, outcomes, settings))
+        account = np.where(_with_ancestors(nodes, passed, max_depth), _RETAINED, nodes.node)
+        accounts = spark.createDataFrame(
+            pa.table({"node": np.append(0, nodes.node), "account": np.append(_ROOT, account)})
         )
-        salts = spark.createDataFrame(pa.table({"node": kept.node, "salt": kept.salt}))
-        weights = work.store(_weights(levels, salts, outcomes, settings.discount))
-    states = kept.set_index("key")[["salt", "backoff"]]
-    return _Trunk(states, weights, max_depth, tokens, outcomes), branches
+        entries = _entries(levels, accounts, outcomes, settings.discount)
+        is_shared = _is_shared(entries)
+        trunk = _Trunk(
+            index=KeyIndex(nodes.key.to_numpy()),
+            account=account,
+            backoff=on_step(np.log10(settings.discount * nodes.kinds / nodes.total).to_numpy()),
+            floor=-log10(outcomes),
+            shared=spark.sparkContext.broadcast(_Shared.of(entries.where(is_shared))),
+            shards=shards,
+            passes=min(ceil((text_bytes or 1) / _BYTES_PER_PASS), _MAX_PASSES),
+        )
+        consulted = _consult_trunk(docs, trunk, entries.where(~is_shared), max_depth)
+        replies = work.store(consulted, ["part"])
+    branches = _branch_scores(docs, trunk, replies, min_count, settings, work)
+    trunk.shared.destroy()
+    stems = branches.select("stem").dropna().distinct().toArrow()["stem"].to_numpy()
+    bearing = nodes.node[_with_ancestors(nodes, nodes.key.isin(stems), max_depth)]
+    kept = spark.createDataFrame(pa.table({"account": np.append([_ROOT, _RETAINED], bearing)}))
+    sums = _trunk_sums(replies, shards).join(F.broadcast(kept), "account", "left_semi")
+    gains = branches.where("stem IS NULL").drop("stem")
+    return sums.unionByName(gains, allowMissingColumns=True), tokens
 
 
 def score_texts(
@@ -489,8 +600,12 @@ def score_texts(
     docs = texts_by_id(docs)
     with workspace(docs.sparkSession) as work:
         marked = docs.withColumn("training", F.when(is_training, 1).otherwise(0))
-        trunk, branches = _grow(marked, settings, work)
-        gains = branches.where("stem IS NULL").groupBy("doc_id").agg(F.sum("score").alias("gain"))
-        scores = trunk.score(docs).join(gains, "doc_id", "left")
-        whole = scores.withColumn("score", F.expr("score + coalesce(gain, 0D)")).drop("gain")
-        return checkpointed(work.store(whole))
+        sums, tokens = _grow(marked, settings, work)
+        scores = sums.groupBy("doc_id").agg(
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum("n_known").alias("n_known"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            F.sum(F.when(F.col("account") == _ROOT, F.col("score"))).alias("base_score"),
+            F.sum("score").alias("score"),
+        )
+        return checkpointed(work.store(scores))

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from labellens.llm import suffix_tree
 from labellens.llm.kneser_ney import discounts, fit_kneser_ney
 from labellens.llm.suffix_tree import TreeSettings, score_texts
 from labellens.llm.words import spaced_words
@@ -163,6 +164,32 @@ def test_a_context_seen_twice_is_tested_in_a_large_corpus(spark, monkeypatch, de
     assert_same_rows(found.where("doc_id < 200").select("doc_id", "score"), expected)
 
 
+def test_the_trunk_is_consulted_once_for_all_passes(spark, monkeypatch):
+    scans, map_blocks = [], suffix_tree.map_blocks
+
+    def counted(*arguments):
+        scans.append(arguments)
+        return map_blocks(*arguments)
+
+    monkeypatch.setattr(suffix_tree, "map_blocks", counted)
+    monkeypatch.setattr(suffix_tree, "_BYTES_PER_PASS", 1)
+    monkeypatch.setattr(suffix_tree, "MAX_SHARED_ENTRIES", 20)
+    texts = [*phrased_texts(4, 300), *ODD_TEXTS]
+    tree = TextbookTree([text for number, text in enumerate(texts) if number % 4], TreeSettings())
+    expected = [
+        (
+            number,
+            sum(word in tree.root for _, word in own),
+            sum(log10(tree.probability((), word)) for _, word in own),
+            sum(log10(tree.probability(tree.longest_state(c), word)) for c, word in own),
+        )
+        for number, own in enumerate(events(text, 3, lower=True) for text in texts)
+    ]
+    found = score_texts(documents(spark, texts), F.expr("doc_id % 4 != 0"))
+    assert_same_rows(found.select("doc_id", "n_known", "base_score", "score"), expected)
+    assert len(scans) == 2 + suffix_tree._MAX_PASSES
+
+
 def test_without_training_text_all_scores_are_zero(spark):
     found = score_texts(documents(spark, ["a b", None]), F.lit(False))
     assert_same_rows(found, [(0, 3, 0, 0, 0.0, 0.0), (1, 1, 0, 0, 0.0, 0.0)])
