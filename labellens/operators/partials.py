@@ -15,6 +15,9 @@ Partials = Mapping[int, np.ndarray]
 # The most arrays of one key that are added up in one place.
 FAN_IN = 32
 
+# So few tasks send their arrays straight to the driver, which spares a small job a shuffle.
+_DIRECT_TASKS = 4
+
 _SCHEMA = "key int, total binary"
 
 
@@ -36,6 +39,13 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     return totals
 
 
+def _merged(partials: DataFrame, tasks: int, *by: str) -> DataFrame:
+    """Deal arrays out ``by`` key or sender, and add each task's in the order of their senders."""
+    dealt = partials.withColumn("sender", F.spark_partition_id()).repartition(tasks, *by)
+    ordered = dealt.sortWithinPartitions("sender")
+    return ordered.mapInArrow(lambda part: _to_batches(_add_up(part)), _SCHEMA)
+
+
 def sum_partials(
     data: DataFrame,
     tasks: int,
@@ -44,12 +54,14 @@ def sum_partials(
 ) -> dict[int, np.ndarray]:
     """Run ``compute`` over ``data`` in at most ``tasks`` tasks, and add their arrays key by key.
 
-    Many tasks' arrays are merged in a tree of shuffles, so that no process receives much more
-    than ``fan_in`` arrays per key, whatever the size of the cluster. Arrays are flat ``float64``.
+    Many tasks' arrays are merged in a tree of shuffles, so that no executor receives much more
+    than ``fan_in`` arrays per key and the driver only their total, whatever the size of the data
+    or the cluster. Arrays are flat ``float64``.
     """
     partials = data.coalesce(tasks).mapInArrow(lambda part: _to_batches(compute(part)), _SCHEMA)
-    while tasks > fan_in:
-        tasks = ceil(tasks / fan_in)
-        regrouped = partials.repartition(tasks, "key", F.spark_partition_id())
-        partials = regrouped.mapInArrow(lambda part: _to_batches(_add_up(part)), _SCHEMA)
+    if tasks > min(_DIRECT_TASKS, fan_in):
+        while tasks > fan_in:
+            tasks = ceil(tasks / fan_in)
+            partials = _merged(partials, tasks, "key", "sender")
+        partials = _merged(partials, _DIRECT_TASKS, "key")
     return _add_up(partials.toArrow().to_batches())
