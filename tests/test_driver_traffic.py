@@ -61,3 +61,10 @@ def test_partial_sums_are_merged_on_executors_in_task_order(spark, arrays_per_ke
 def test_model_selection(corpus, arrays_per_key, tmp_path):
     run_model_selection(corpus, [Candidate("rough", solver=ROUGH)], str(tmp_path), TOXIC_COMMENTS)
     assert set(arrays_per_key) == {1}
+
+
+def test_full_study(spark, corpus, arrays_per_key, tiny_dir, tmp_path):
+    neural = read_table(spark, tiny_dir, "neural_results")
+    settings = training.TrainingSettings(solver=ROUGH)
+    run_full_study(corpus, neural, str(tmp_path), TOXIC_COMMENTS, settings)
+    assert set(arrays_per_key) == {1}
