@@ -68,3 +68,9 @@ def test_full_study(spark, corpus, arrays_per_key, tiny_dir, tmp_path):
     settings = training.TrainingSettings(solver=ROUGH)
     run_full_study(corpus, neural, str(tmp_path), TOXIC_COMMENTS, settings)
     assert set(arrays_per_key) == {1}
+
+
+def test_imbalance_mitigation(corpus, arrays_per_key, tmp_path):
+    settings = training.TrainingSettings(solver=ROUGH)
+    run_imbalance_mitigation(corpus, str(tmp_path), TOXIC_COMMENTS, settings)
+    assert set(arrays_per_key) == {1}
