@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
+# Vectors are built from about this many words or numbers at a time, which bounds a task's memory.
+SLICE_ELEMENTS = 250_000
+
 
 class SparseRows:
     """Row ``i`` owns the next ``lengths[i]`` entries of ``indices`` and ``values``."""
@@ -53,6 +59,23 @@ class SparseRows:
         return self.indices[span].tolist(), self.values[span].tolist()
 
 
+def short_spans(lists: pa.Array) -> list[slice]:
+    """Cut a list column between rows into parts of about ``SLICE_ELEMENTS``; at least one."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    parts = (np.cumsum(sizes) - sizes) // SLICE_ELEMENTS
+    cuts = np.flatnonzero(np.diff(parts)) + 1
+    return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(lists)])]
+
+
+def in_short_spans(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """A row-wise function of a list column, applied to one of its ``short_spans`` at a time."""
+
+    def apply(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(lists[span]) for span in short_spans(lists)])
+
+    return apply
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

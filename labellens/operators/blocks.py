@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from labellens.functions.expressions import columns
-from labellens.functions.sparse import SparseRows
+from labellens.functions.sparse import SparseRows, short_spans
 from labellens.operators.features import Features
 from labellens.spec import LabelSpec
 
@@ -59,11 +59,13 @@ class Repeated(NamedTuple):
     vectors: np.ndarray
 
 
-def _pack(rows: pa.RecordBatch, vectors: SparseRows, truth_columns: list[str]) -> dict[str, Any]:
-    keys, first, group = np.unique(rows["key"].to_numpy(), return_index=True, return_inverse=True)
-    vectors = vectors.take(rows["vector"].to_numpy()[first])
+def _counts(rows: pa.RecordBatch, group: np.ndarray, truth_columns: list[str]) -> np.ndarray:
+    """For each group of equal rows, its copies and then its positives per label."""
     positives = [np.bincount(group, rows[name].to_numpy() == 1) for name in truth_columns]
-    counts = np.array([np.bincount(group), *positives], np.uint16)
+    return np.array([np.bincount(group), *positives], np.uint16)
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray, vectors: SparseRows) -> dict[str, Any]:
     repeated = [
         (keys[row], counts[0, row], *vectors.entries(row))
         for row in np.flatnonzero(counts[0] >= _MIN_COPIES)
@@ -81,20 +83,20 @@ def _pack(rows: pa.RecordBatch, vectors: SparseRows, truth_columns: list[str]) -
 
 
 def pack_blocks(train: DataFrame, features: Features, spec: LabelSpec) -> DataFrame:
-    """One row per block of training rows."""
+    """One row per block of training rows. Long texts make blocks of fewer rows."""
     truth_columns, schema = spec.per_label("true"), StructType.fromDDL(_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Looking terms up has a fixed cost, so a whole batch's distinct rows are done at once.
-            keys = batch["key"].to_numpy()
-            _, first, places = np.unique(keys, return_index=True, return_inverse=True)
-            vectors = features.vectors(batch[features.column].take(first))
-            rows = batch.append_column("vector", pa.array(places))
-            for start in range(0, len(rows), BLOCK_ROWS):
-                block = _pack(rows.slice(start, BLOCK_ROWS), vectors, truth_columns)
-                yield pa.RecordBatch.from_pylist([block], arrow_schema)
+            for start in range(0, len(batch), BLOCK_ROWS):
+                rows = batch.slice(start, BLOCK_ROWS)
+                keys, first, group = np.unique(rows["key"], return_index=True, return_inverse=True)
+                counts = _counts(rows, group, truth_columns)
+                distinct = rows[features.column].take(first)
+                for span in short_spans(distinct):
+                    block = _pack(keys[span], counts[:, span], features.vectors(distinct[span]))
+                    yield pa.RecordBatch.from_pylist([block], arrow_schema)
 
     key = columns(key=f"xxhash64({features.column})")
     prepared = features.prepare(train).select(features.column, *key, *truth_columns)

@@ -1,6 +1,6 @@
 """Feature vectors for the linear models: TF-IDF of a text, or a stored embedding.
 
-Vectors are built one Arrow batch at a time from a vocabulary of bounded size. A join on terms
+Vectors are built for a few rows at a time from a vocabulary of bounded size. A join on terms
 would instead shuffle every word of the corpus twice, with the commonest words as hot keys.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labellens.functions.numeric import is_finite_vector
-from labellens.functions.sparse import SparseRows, to_matrix
+from labellens.functions.sparse import SparseRows, in_short_spans, to_matrix
 from labellens.operators.relational import join_skewed
 from labellens.operators.vocabulary import TermSettings, with_words
 
@@ -112,6 +112,7 @@ class Embedding:
 def tfidf_transform(examples: DataFrame, tfidf: Tfidf) -> DataFrame:
     """Add ``weights``: the ``(term, weight)`` entries of each row's unit-length TF-IDF vector."""
 
+    @in_short_spans
     def weigh(words: pa.Array) -> pa.Array:
         rows = tfidf.vectors(words)
         fields = [tfidf.terms.take(rows.indices), pa.array(rows.values)]
@@ -128,6 +129,7 @@ def with_entry_counts(examples: DataFrame, features: Mapping[str, Tfidf]) -> Dat
     The vocabularies must split texts alike, since each text is split only once.
     """
 
+    @in_short_spans
     def count(words: pa.Array) -> pa.Array:
         counts = [pa.array(tfidf.vectors(words).lengths) for tfidf in features.values()]
         return pa.StructArray.from_arrays(counts, list(features))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labellens.functions.expressions import columns, literal, rows
 from labellens.functions.numeric import sigmoid
-from labellens.functions.sparse import to_lists
+from labellens.functions.sparse import in_short_spans, to_lists
 from labellens.functions.text import digest
 from labellens.operators.features import Features, Tfidf
 from labellens.operators.relational import join_skewed
@@ -65,6 +65,7 @@ def score(
     """
     coefficients = np.concatenate([model.coefficients for model in models.values()])
 
+    @in_short_spans
     def multiply(values: pa.Array) -> pa.Array:
         vectors = features.vectors(values)
         return to_lists(np.column_stack([vectors.times(weights) for weights in coefficients]))
