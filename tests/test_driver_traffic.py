@@ -74,3 +74,9 @@ def test_imbalance_mitigation(corpus, arrays_per_key, tmp_path):
     settings = training.TrainingSettings(solver=ROUGH)
     run_imbalance_mitigation(corpus, str(tmp_path), TOXIC_COMMENTS, settings)
     assert set(arrays_per_key) == {1}
+
+
+def test_balanced_partial_misses(spark, corpus, arrays_per_key, tmp_path):
+    corpus.write.parquet(f"{tmp_path}/labelled_comments.parquet")
+    assert linear.balanced_partial_misses(spark, str(tmp_path)).count() == 10
+    assert set(arrays_per_key) == {1}
