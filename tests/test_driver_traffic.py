@@ -80,3 +80,9 @@ def test_balanced_partial_misses(spark, corpus, arrays_per_key, tmp_path):
     corpus.write.parquet(f"{tmp_path}/labelled_comments.parquet")
     assert linear.balanced_partial_misses(spark, str(tmp_path)).count() == 10
     assert set(arrays_per_key) == {1}
+
+
+def test_balanced_coefficients(spark, corpus, arrays_per_key, tmp_path):
+    corpus.write.parquet(f"{tmp_path}/labelled_comments.parquet")
+    linear.fit_balanced(spark, str(tmp_path))
+    assert set(arrays_per_key) == {1}
