@@ -46,26 +46,48 @@ class Evaluation(NamedTuple):
     moments: np.ndarray | None
 
 
+class Overlaps(NamedTuple):
+    """In every row, feature ``parts[i]`` is at least ``ratios[i]`` times feature ``wholes[i]``.
+
+    A part's shares in its wholes add up to no more than its value, and no whole is itself a part.
+    """
+
+    parts: np.ndarray = np.zeros(0, np.intp)
+    wholes: np.ndarray = np.zeros(0, np.intp)
+    ratios: np.ndarray = np.zeros(0)
+
+
 def dot(a: np.ndarray, b: np.ndarray) -> float:
     """A dot product that starts no BLAS threads to compete with Spark's tasks."""
     return float(np.einsum("i,i", a, b))
 
 
 def preconditioner(
-    mass: float, moments: np.ndarray, repeated: np.ndarray
+    mass: float, moments: np.ndarray, repeated: np.ndarray, overlaps: Overlaps = Overlaps()
 ) -> Callable[[np.ndarray], np.ndarray]:
     """A function that multiplies by the inverse of a model of the Hessian.
 
-    For most rows the model is exact in the intercept and diagonal in the centred features. That
-    would badly misjudge a much-repeated text, whose features always move together, so the outer
-    product of each row of ``repeated`` is added exactly, by the Woodbury identity.
+    For most rows the model is exact in the intercept and diagonal in the centred features, once
+    each part is freed of what its wholes explain. Otherwise trading a word's weight for that of its
+    pairs, which the data hardly notice, would take ever more steps as the rows grow in number.
+
+    That would badly misjudge a much-repeated text, whose features always move together, so the
+    outer product of each row of ``repeated`` is added exactly, by the Woodbury identity.
     """
     first, second = moments
-    centre = first / (1 + mass)
-    diagonal = 1 + np.maximum(second - first * centre, 0)
+    parts, wholes, ratios = overlaps
+    centre, width = first / (1 + mass), len(first)
+    shared = ratios * second[wholes]
+    slopes = shared / (1 + second[wholes])
+    own_first = first - np.bincount(parts, slopes * first[wholes], width)
+    own_second = second - np.bincount(parts, slopes * shared, width)
+    diagonal = 1 + np.maximum(own_second - own_first**2 / (1 + mass), 0)
 
     def solve_diagonal(vector: np.ndarray) -> np.ndarray:
-        scaled = (vector[:-1] - centre * vector[-1]) / diagonal
+        scaled = vector[:-1] - centre * vector[-1]
+        scaled -= np.bincount(parts, slopes * scaled[wholes], width)
+        scaled /= diagonal
+        scaled -= np.bincount(wholes, slopes * scaled[parts], width)
         return np.append(scaled, vector[-1] / (1 + mass) - dot(centre, scaled))
 
     solved = np.reshape([solve_diagonal(row) for row in repeated], repeated.shape)
@@ -85,13 +107,20 @@ class Descent:
         start: The first trial.
         repeated: The feature vectors of the much-repeated rows.
         tolerance: It has ``converged`` once a step promises less than this share of the loss.
+        overlaps: Features that occur together. They shorten the way and leave the optimum as it is.
     """
 
-    def __init__(self, start: np.ndarray, repeated: np.ndarray, tolerance: float):
+    def __init__(
+        self,
+        start: np.ndarray,
+        repeated: np.ndarray,
+        tolerance: float,
+        overlaps: Overlaps = Overlaps(),
+    ):
         self.trial = self._point = start
         self.converged = False
         self._repeated = np.column_stack([repeated, np.ones(len(repeated))])
-        self._tolerance = tolerance
+        self._tolerance, self._overlaps = tolerance, overlaps
         self._steps = 0
         self._stride = 1.0
         self._direction = np.zeros_like(start)
@@ -131,7 +160,8 @@ class Descent:
     def _newton_step(self, found: Evaluation) -> np.ndarray:
         """The two-loop recursion: the gradient times the estimated inverse Hessian."""
         repeated = self._repeated * np.sqrt(found.repeated_masses)[:, None]
-        solve = preconditioner(found.mass, self._mean_moments * found.mass, repeated)
+        moments = self._mean_moments * found.mass
+        solve = preconditioner(found.mass, moments, repeated, self._overlaps)
         vector, shares = found.gradient.copy(), []
         for move, change, bend in reversed(self._history):
             shares.append(dot(move, vector) / bend)

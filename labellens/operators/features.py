@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from labellens.functions.numeric import is_finite_vector
 from labellens.functions.sparse import SparseRows, in_short_spans, to_matrix
+from labellens.operators.descent import Overlaps
 from labellens.operators.relational import join_skewed
 from labellens.operators.vocabulary import TermSettings, with_words
 
@@ -34,6 +35,9 @@ class Features(Protocol):
     def vectors(self, values: pa.Array) -> SparseRows:
         """The vectors of one batch of ``column``."""
 
+    def overlaps(self) -> Overlaps:
+        """Which features are bound to occur together."""
+
 
 @dataclass(frozen=True, eq=False)
 class Tfidf:
@@ -82,6 +86,22 @@ class Tfidf:
         rows.values /= rows.per_entry(np.sqrt(rows.row_sums(rows.values**2)))
         return rows
 
+    def overlaps(self) -> Overlaps:
+        """Each word with the pairs that it begins or with those that it ends, whichever cover more.
+
+        Within one side, no two pairs share an occurrence of the word.
+        """
+        pairs = np.flatnonzero(pc.count_substring(self.terms, " ").to_numpy() == 1)
+        halves = pc.split_pattern(self.terms.take(pairs), " ").flatten()
+        words = pc.index_in(halves, self.terms).fill_null(-1).to_numpy()
+        known = np.flatnonzero(words >= 0)
+        words, pairs, sides = words[known].astype(np.intp), pairs[known // 2], known % 2
+        cover = np.zeros((self.width, 2))
+        np.add.at(cover, (words, sides), np.exp(-self.idf[pairs]))
+        chosen = sides == cover.argmax(axis=1)[words]
+        words, pairs = words[chosen], pairs[chosen]
+        return Overlaps(words, pairs, self.idf[words] / self.idf[pairs])
+
 
 @dataclass(frozen=True)
 class Embedding:
@@ -108,6 +128,10 @@ class Embedding:
         entries = to_matrix(values, self.width).ravel()
         return SparseRows(np.full(len(values), self.width), indices, entries, self.width)
 
+    def overlaps(self) -> Overlaps:
+        """None are known."""
+        return Overlaps()
+
 
 def tfidf_transform(examples: DataFrame, tfidf: Tfidf) -> DataFrame:
     """Add ``weights``: the ``(term, weight)`` entries of each row's unit-length TF-IDF vector."""

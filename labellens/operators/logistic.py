@@ -96,7 +96,9 @@ def _accumulate(
     positive = problem.positive_weight * positives
     negative = problem.negative_weight * (block.copies - positives)
     logits = block.vectors.times(point[:-1]) + point[-1]
-    loss_if_positive, loss_if_negative = np.logaddexp(0, -logits), np.logaddexp(0, logits)
+    loss_if_right = np.log1p(np.exp(-np.abs(logits)))
+    loss_if_positive = loss_if_right - np.minimum(logits, 0)
+    loss_if_negative = loss_if_right + np.maximum(logits, 0)
     chance_of_yes, chance_of_no = np.exp(-loss_if_positive), np.exp(-loss_if_negative)
     residuals = negative * chance_of_yes - positive * chance_of_no
     curvature = (negative + positive) * chance_of_yes * chance_of_no
@@ -191,6 +193,7 @@ def fit_classifiers(
         if not count:
             raise ValueError("There are no training rows")
         problems, searches, repeated = {}, {}, training_set.repeated.vectors
+        overlaps = features.overlaps()
         for variant, index in np.ndindex(points.shape[:2]):
             start, sizes = points[variant, index], (count - positives[index], positives[index])
             if 0 in sizes:
@@ -200,7 +203,7 @@ def fit_classifiers(
             start[-1] = log(weights[1] * sizes[1] / (weights[0] * sizes[0]))
             problem = _Problem(index, *(settings.c * weight for weight in weights))
             problems[variant, index] = problem
-            searches[problem] = Descent(start.copy(), repeated, settings.tolerance)
+            searches[problem] = Descent(start.copy(), repeated, settings.tolerance, overlaps)
         training_set.minimise(searches, settings.max_passes)
     for place, problem in problems.items():
         points[place] = searches[problem].trial
