@@ -30,7 +30,7 @@ from labellens.operators.blocks import (
 )
 from labellens.operators.descent import ConvergenceError, Descent, Evaluation, dot
 from labellens.operators.features import Features
-from labellens.operators.partials import Partials, sum_partials
+from labellens.operators.partials import FAN_IN, Partials, sum_partials
 from labellens.operators.relational import aggregated_rows
 from labellens.operators.scoring import LinearModel
 from labellens.runtime import cached, concurrently, shuffle_width
@@ -81,10 +81,28 @@ def balanced_weights(train: DataFrame, spec: LabelSpec) -> DataFrame:
     return aggregated_rows(train, lines)
 
 
-def _sections(sums: np.ndarray, groups: int, width: int) -> list[np.ndarray]:
-    """Views of a problem's flat sums: loss, curvature per group of rows, gradient and moments."""
-    *leading, moments = np.split(sums, np.cumsum([1, groups, width + 1]))
-    return [*leading, moments.reshape(-1, width)]
+def _sections(sums: Partials, place: int, width: int) -> list[np.ndarray]:
+    """Views of a problem's sums: loss, curvature per group of rows, gradient and moments.
+
+    The first two lie under an even key, and the model-sized ones under the odd key after it.
+    """
+    loss, masses = np.split(sums[2 * place], [1])
+    gradient, moments = np.split(sums[2 * place + 1], [width + 1])
+    return [loss, masses, gradient, moments.reshape(-1, width)]
+
+
+def _penalised(sums: Partials, points: np.ndarray) -> dict[int, np.ndarray]:
+    """Add the penalty to each gradient, then round the model-sized sums to half their bytes.
+
+    Data and penalty cancel at the optimum. Rounding only their sum makes the error shrink with the
+    gradient, so it sets no limit to the tolerance.
+    """
+    results = dict(sums)
+    for key, total in sums.items():
+        if key % 2:
+            point = points[key // 2]
+            results[key] = (total + np.pad(point, (0, len(total) - len(point)))).astype(np.float32)
+    return results
 
 
 def _accumulate(
@@ -128,30 +146,34 @@ class _TrainingSet:
         """One pass: the penalised objective of each problem at its search's trial point."""
         problems, width, repeated_keys = list(searches), self._width, self.repeated.keys
         groups = 1 + len(repeated_keys)
-        sizes = [2 + groups + width * (3 if s.wants_moments else 1) for s in searches.values()]
+        sizes = [(1 + groups, 1 + width * (3 if s.wants_moments else 1)) for s in searches.values()]
         trials = np.array([search.trial for search in searches.values()])
         shared_trials = self._blocks.sparkSession.sparkContext.broadcast(trials)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Partials:
-            sums = [np.zeros(size) for size in sizes]
-            views = [_sections(flat, groups, width) for flat in sums]
+            sums = dict(enumerate(map(np.zeros, np.ravel(sizes))))
+            views = [_sections(sums, place, width) for place in range(len(problems))]
             for block in unpack_blocks(batches, width):
                 group = np.zeros(len(block.keys), int)
                 for number, key in enumerate(repeated_keys, 1):
                     group[block.keys == key] = number
                 for sections, problem, point in zip(views, problems, shared_trials.value):
                     _accumulate(sections, block, group, problem, point)
-            return dict(enumerate(sums))
+            return sums
+
+        def finish(sums: Partials) -> dict[int, np.ndarray]:
+            return _penalised(sums, shared_trials.value)
 
         try:
-            totals = sum_partials(self._blocks, self._tasks, scan)
+            collected = sum_partials(self._blocks, self._tasks, scan, FAN_IN, finish)
         finally:
             shared_trials.destroy()
+        totals = {key: total.astype(float) for key, total in collected.items()}
         for place, point in enumerate(trials):
-            (loss,), masses, gradient, moments = _sections(totals[place], groups, width)
+            (loss,), masses, gradient, moments = _sections(totals, place, width)
             yield Evaluation(
                 loss=loss + dot(point, point) / 2,
-                gradient=gradient + point,
+                gradient=gradient,
                 repeated_masses=masses[1:],
                 mass=masses[0],
                 moments=moments if len(moments) else None,

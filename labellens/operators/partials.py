@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from io import BytesIO
 from math import ceil
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Partials = Mapping[int, np.ndarray]
+Finish = Callable[[Partials], dict[int, np.ndarray]]
 
 # The most arrays of one key that are added up in one place.
 FAN_IN = 32
@@ -23,7 +25,8 @@ _SCHEMA = "key int, total binary"
 
 def _to_batches(partials: Partials) -> Iterator[pa.RecordBatch]:
     for key, total in partials.items():
-        fields = [pa.array([key], pa.int32()), pa.array([total.tobytes()], pa.binary())]
+        np.save(packed := BytesIO(), total)
+        fields = [pa.array([key], pa.int32()), pa.array([packed.getvalue()], pa.binary())]
         yield pa.record_batch(fields, names=["key", "total"])
 
 
@@ -31,19 +34,19 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for key, packed in zip(batch["key"].to_pylist(), batch["total"]):
-            values = np.frombuffer(packed.as_buffer())
+            values = np.load(BytesIO(packed.as_py()))
             if key in totals:
                 totals[key] += values
             else:
-                totals[key] = values.copy()
+                totals[key] = values
     return totals
 
 
-def _merged(partials: DataFrame, tasks: int, *by: str) -> DataFrame:
+def _merged(partials: DataFrame, tasks: int, *by: str, finish: Finish = dict) -> DataFrame:
     """Deal arrays out ``by`` key or sender, and add each task's in the order of their senders."""
     dealt = partials.withColumn("sender", F.spark_partition_id()).repartition(tasks, *by)
     ordered = dealt.sortWithinPartitions("sender")
-    return ordered.mapInArrow(lambda part: _to_batches(_add_up(part)), _SCHEMA)
+    return ordered.mapInArrow(lambda part: _to_batches(finish(_add_up(part))), _SCHEMA)
 
 
 def sum_partials(
@@ -51,17 +54,22 @@ def sum_partials(
     tasks: int,
     compute: Callable[[Iterator[pa.RecordBatch]], Partials],
     fan_in: int = FAN_IN,
+    finish: Finish = dict,
 ) -> dict[int, np.ndarray]:
     """Run ``compute`` over ``data`` in at most ``tasks`` tasks, and add their arrays key by key.
 
     Many tasks' arrays are merged in a tree of shuffles, so that no executor receives much more
     than ``fan_in`` arrays per key and the driver only their total, whatever the size of the data
     or the cluster. Arrays are flat ``float64``.
+
+    Args:
+        finish: Turns the totals of some keys into their results. Merged totals pass through it
+            before they leave the executors, so a narrower type saves traffic.
     """
     partials = data.coalesce(tasks).mapInArrow(lambda part: _to_batches(compute(part)), _SCHEMA)
-    if tasks > min(_DIRECT_TASKS, fan_in):
-        while tasks > fan_in:
-            tasks = ceil(tasks / fan_in)
-            partials = _merged(partials, tasks, "key", "sender")
-        partials = _merged(partials, _DIRECT_TASKS, "key")
-    return _add_up(partials.toArrow().to_batches())
+    if tasks <= min(_DIRECT_TASKS, fan_in):
+        return finish(_add_up(partials.toArrow().to_batches()))
+    while tasks > fan_in:
+        tasks = ceil(tasks / fan_in)
+        partials = _merged(partials, tasks, "key", "sender")
+    return _add_up(_merged(partials, _DIRECT_TASKS, "key", finish=finish).toArrow().to_batches())

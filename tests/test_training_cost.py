@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from labellens import LabelSpec
+from labellens.operators.descent import Descent
 from labellens.operators.features import Tfidf
 from labellens.operators.logistic import SolverSettings, fit_classifiers
+from labellens.queries import linear
 from tests import brute_force
-from tests.support import frame
+from tests.awkward import write_tables
+from tests.support import LABELS, frame, load_rows
 
 
 def test_fixed_phrases_cost_few_passes_when_the_data_outweigh_the_penalty(spark):
@@ -19,7 +23,7 @@ def test_fixed_phrases_cost_few_passes_when_the_data_outweigh_the_penalty(spark)
     used = random.random((30_000, phrases)) < 0.15
     alone = random.random((2, *used.shape)) < np.geomspace(1e-4, 0.05, phrases)
     written = np.stack([*alone, used], axis=2).reshape(len(used), -1)
-    counts = np.stack([*(1.0 * alone + used), used], axis=2).reshape(len(used), -1)
+    counts = np.dstack(np.array([*alone, alone.all(axis=0)], float) + used).reshape(len(used), -1)
     x = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
     y = (random.random(len(x)) < brute_force.sigmoid(x @ random.normal(size=len(terms)))) * 1
     texts = [" ".join(np.compress(row, terms)) for row in written]
@@ -34,3 +38,45 @@ def test_fixed_phrases_cost_few_passes_when_the_data_outweigh_the_penalty(spark)
     found = brute_force.sigmoid(x @ model.coefficients[0] + model.intercepts[0])
     exact = brute_force.probabilities(x, brute_force.optimum_of_many_rows(x, y, False))
     np.testing.assert_allclose(found, exact, atol=1e-3)
+
+
+@pytest.fixture
+def wordy_dir(tiny_dir, tmp_path):
+    # The comments are made up for the test.
+    rows = [
+        {
+            "id": str(n),
+            "comment_text": " ".join(f"w{(n + step) % 400}" for step in range(10)),
+            **{label: int(n % step == 0) for step, label in enumerate(LABELS, 2)},
+        }
+        for n in range(400)
+    ]
+    tables = {"labelled_comments": rows, "neural_results": load_rows(tiny_dir, "neural_results")}
+    return write_tables(tmp_path, tiny_dir, tables)
+
+
+@pytest.fixture
+def bytes_per_number(spark, monkeypatch):
+    """The bytes that the passes collected so far, per number in their gradients and moments."""
+    sizes, numbers, frame_type = [], [], type(spark.range(0))
+    to_arrow, advance = frame_type.toArrow, Descent.advance
+
+    def collect(df):
+        table = to_arrow(df)
+        if table.column_names == ["key", "total"]:
+            sizes.append(table.nbytes)
+        return table
+
+    def count(search, found):
+        numbers.append(found.gradient.size + (0 if found.moments is None else found.moments.size))
+        advance(search, found)
+
+    monkeypatch.setattr(frame_type, "toArrow", collect)
+    monkeypatch.setattr(Descent, "advance", count)
+    monkeypatch.setattr("labellens.operators.logistic._MIN_TASK_ENTRIES", 1)
+    return lambda: sum(sizes) / sum(numbers)
+
+
+def test_the_full_study_collects_four_bytes_a_number(spark, wordy_dir, bytes_per_number):
+    assert linear.full_study_run(spark, wordy_dir).count() == 4
+    assert 4 <= bytes_per_number() < 5
