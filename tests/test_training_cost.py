@@ -80,3 +80,8 @@ def bytes_per_number(spark, monkeypatch):
 def test_the_full_study_collects_four_bytes_a_number(spark, wordy_dir, bytes_per_number):
     assert linear.full_study_run(spark, wordy_dir).count() == 4
     assert 4 <= bytes_per_number() < 5
+
+
+def test_mitigation_collects_four_bytes_a_number(spark, wordy_dir, bytes_per_number):
+    assert linear.imbalance_mitigation_run(spark, wordy_dir).count() == 18
+    assert 4 <= bytes_per_number() < 5
