@@ -85,3 +85,8 @@ def test_the_full_study_collects_four_bytes_a_number(spark, wordy_dir, bytes_per
 def test_mitigation_collects_four_bytes_a_number(spark, wordy_dir, bytes_per_number):
     assert linear.imbalance_mitigation_run(spark, wordy_dir).count() == 18
     assert 4 <= bytes_per_number() < 5
+
+
+def test_partial_misses_collect_four_bytes_a_number(spark, wordy_dir, bytes_per_number):
+    assert linear.balanced_partial_misses(spark, wordy_dir).count() == 10
+    assert 4 <= bytes_per_number() < 5
