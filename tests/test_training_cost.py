@@ -90,3 +90,8 @@ def test_mitigation_collects_four_bytes_a_number(spark, wordy_dir, bytes_per_num
 def test_partial_misses_collect_four_bytes_a_number(spark, wordy_dir, bytes_per_number):
     assert linear.balanced_partial_misses(spark, wordy_dir).count() == 10
     assert 4 <= bytes_per_number() < 5
+
+
+def test_balanced_coefficients_collect_four_bytes_a_number(spark, wordy_dir, bytes_per_number):
+    linear.fit_balanced(spark, wordy_dir)
+    assert 4 <= bytes_per_number() < 5
