@@ -239,14 +239,26 @@ class StreamingViterbi:
         yield self._ids(window[-1])
 
 
+def _seams(vocabulary: Vocabulary) -> np.ndarray:
+    """For ``256 * byte + next byte``, whether a character begins there and no piece spans both."""
+    is_seam = np.ones((256, 256), bool)
+    is_seam[:, 0x80:0xC0] = False
+    for pair in {pair for piece in vocabulary.pieces for pair in pairwise(piece.encode())}:
+        is_seam[pair] = False
+    return is_seam.ravel()
+
+
 class _BlockEncoder:
-    """Encodes blocks of texts, and searches a short word only once while it remembers it."""
+    """Encodes blocks of texts, and searches a short word only once while it remembers it.
+
+    All paths meet at a seam, so a word is what lies between two seams. Most models have one before
+    a space, and also beside punctuation, digits and line breaks.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._viterbi = StreamingViterbi(vocabulary)
         self._prefix = " " * vocabulary.leading_space
-        # If no piece reaches from one word into the next, all paths meet at the start of each word.
-        self._by_word = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
+        self._is_seam = _seams(vocabulary)
         self._remembered: dict[str, bytes] = {}
 
     def _search(self, words: np.ndarray) -> pa.ListArray:
@@ -263,13 +275,12 @@ class _BlockEncoder:
             texts, "(?s)^.", rf"{self._prefix}\0", max_replacements=1
         )
         _, offsets, data = spaced.buffers()
-        cuts = bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
-        if self._by_word:
-            is_space = np.frombuffer(data, np.uint8, bounds[-1]) == ord(" ")
-            is_cut = np.zeros(len(is_space) + 1, bool)
-            is_cut[1:-1] = is_space[1:] > is_space[:-1]
-            is_cut[bounds] = True
-            cuts = np.flatnonzero(is_cut).astype(np.int32)
+        bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+        spelt = np.frombuffer(data, np.uint8, bounds[-1]).astype(np.uint16)
+        is_cut = np.zeros(len(spelt) + 1, bool)
+        is_cut[1:-1] = self._is_seam[256 * spelt[:-1] + spelt[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
         parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
         words = parts.dictionary_encode()
         ids = self._search(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)

@@ -146,6 +146,31 @@ def test_each_new_word_goes_through_the_streaming_search_once(vocabulary, monkey
     assert searched == [" to", " be", " or", " not"]
 
 
+def test_punctuation_and_line_breaks_do_not_make_a_known_word_new(vocabulary, monkeypatch):
+    text = "red, green. red\ngreen red; green7 naïve,"
+    expected = streamed(vocabulary, f" {text}")
+    encoder = _BlockEncoder(vocabulary)
+    encoder.ids(pa.array(["naïve green red", "x\ngreen"]))
+    searched, stream = [], StreamingViterbi.stream
+    monkeypatch.setattr(
+        StreamingViterbi, "stream", lambda self, word: searched.append(word) or stream(self, word)
+    )
+    assert encoder.ids(pa.array([text])).to_pylist() == [expected]
+    assert searched == [",", ".", ";", "7"]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.dictionaries(st.text("aé漢 ", min_size=2, max_size=4), st.integers(-9, -1)),
+    st.lists(st.text("aé漢 ©", max_size=40), min_size=1, max_size=3),
+    st.booleans(),
+)
+def test_cutting_where_no_piece_spans_changes_no_ids(scores, texts, by_merges):
+    toy = replace(toy_vocabulary(dict.fromkeys("aé漢 ", -5) | scores), by_merges=by_merges)
+    expected = [streamed(toy, text) for text in texts]
+    assert _BlockEncoder(toy).ids(pa.array(texts)).to_pylist() == expected
+
+
 def test_control_ids_vanish_and_bad_ids_are_marked(spark, vocabulary):
     hello, half_a_letter = vocabulary.pieces[" Hello"][0], vocabulary.byte_ids[0xC3]
     rows = frame(
