@@ -133,6 +133,11 @@ class Descent:
         """Moments double the cost of a pass, so they are renewed ever more rarely: 0, 2, 4, 8..."""
         return self._steps != 1 and self._steps.bit_count() <= 1
 
+    @property
+    def wants_precision(self) -> bool:
+        """A rough gradient will do, unless moments are due or one may have misled the last step."""
+        return self.wants_moments or self._stride < 1
+
     def advance(self, found: Evaluation) -> None:
         """Take the trial point if it lowered the loss enough, else try a shorter stride."""
         if self._current is not None:

@@ -30,7 +30,14 @@ from labellens.operators.blocks import (
 )
 from labellens.operators.descent import ConvergenceError, Descent, Evaluation, dot
 from labellens.operators.features import Features
-from labellens.operators.partials import FAN_IN, Partials, sum_partials
+from labellens.operators.partials import (
+    DIRECT_TASKS,
+    FAN_IN,
+    Partials,
+    halved,
+    sum_partials,
+    widened,
+)
 from labellens.operators.relational import aggregated_rows
 from labellens.operators.scoring import LinearModel
 from labellens.runtime import cached, concurrently, shuffle_width
@@ -39,6 +46,9 @@ from labellens.spec import LabelSpec
 # Each task returns a whole gradient, which is not worth it for fewer feature entries than this.
 _MIN_TASK_ENTRIES = 400_000
 
+# With fewer features than this, a gradient is too small to be worth sending in half precision.
+_MIN_HALVED_WIDTH = 4_096
+
 _logger = logging.getLogger(__name__)
 
 
@@ -91,8 +101,8 @@ def _sections(sums: Partials, place: int, width: int) -> list[np.ndarray]:
     return [loss, masses, gradient, moments.reshape(-1, width)]
 
 
-def _penalised(sums: Partials, points: np.ndarray) -> dict[int, np.ndarray]:
-    """Add the penalty to each gradient, then round the model-sized sums to half their bytes.
+def _penalised(sums: Partials, points: np.ndarray, rough: Sequence[bool]) -> dict[int, np.ndarray]:
+    """Add the penalty, then round the model-sized sums to single or, if ``rough``, half precision.
 
     Data and penalty cancel at the optimum. Rounding only their sum makes the error shrink with the
     gradient, so it sets no limit to the tolerance.
@@ -101,7 +111,8 @@ def _penalised(sums: Partials, points: np.ndarray) -> dict[int, np.ndarray]:
     for key, total in sums.items():
         if key % 2:
             point = points[key // 2]
-            results[key] = (total + np.pad(point, (0, len(total) - len(point)))).astype(np.float32)
+            exact = total + np.pad(point, (0, len(total) - len(point)))
+            results[key] = halved(exact) if rough[key // 2] else exact.astype(np.float32)
     return results
 
 
@@ -147,6 +158,8 @@ class _TrainingSet:
         problems, width, repeated_keys = list(searches), self._width, self.repeated.keys
         groups = 1 + len(repeated_keys)
         sizes = [(1 + groups, 1 + width * (3 if s.wants_moments else 1)) for s in searches.values()]
+        worth_halving = width >= _MIN_HALVED_WIDTH and self._tasks > DIRECT_TASKS
+        rough = [worth_halving and not search.wants_precision for search in searches.values()]
         trials = np.array([search.trial for search in searches.values()])
         shared_trials = self._blocks.sparkSession.sparkContext.broadcast(trials)
 
@@ -162,13 +175,13 @@ class _TrainingSet:
             return sums
 
         def finish(sums: Partials) -> dict[int, np.ndarray]:
-            return _penalised(sums, shared_trials.value)
+            return _penalised(sums, shared_trials.value, rough)
 
         try:
             collected = sum_partials(self._blocks, self._tasks, scan, FAN_IN, finish)
         finally:
             shared_trials.destroy()
-        totals = {key: total.astype(float) for key, total in collected.items()}
+        totals = {key: widened(total) for key, total in collected.items()}
         for place, point in enumerate(trials):
             (loss,), masses, gradient, moments = _sections(totals, place, width)
             yield Evaluation(

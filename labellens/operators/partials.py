@@ -18,11 +18,23 @@ Finish = Callable[[Partials], dict[int, np.ndarray]]
 FAN_IN = 32
 
 # So few tasks send their arrays straight to the driver, which spares a small job a shuffle.
-_DIRECT_TASKS = 4
+DIRECT_TASKS = 4
 
 _SCHEMA = "key int, total binary"
 
 
+def halved(values: np.ndarray) -> np.ndarray:
+    """``values`` in half precision, scaled to fill its range, and then the scale's exponent."""
+    exponent = np.frexp(np.abs(values).max())[1] - (np.finfo(np.float16).maxexp - 1)
+    return np.append(np.ldexp(values, -exponent), exponent).astype(np.float16)
+
+
+def widened(values: np.ndarray) -> np.ndarray:
+    """An array in double precision. One in half precision must come from ``halved``."""
+    wide = values.astype(float)
+    return np.ldexp(wide[:-1], int(wide[-1])) if values.dtype == np.float16 else wide
+
+
 def _to_batches(partials: Partials) -> Iterator[pa.RecordBatch]:
     for key, total in partials.items():
         np.save(packed := BytesIO(), total)
@@ -67,9 +79,9 @@ def sum_partials(
             before they leave the executors, so a narrower type saves traffic.
     """
     partials = data.coalesce(tasks).mapInArrow(lambda part: _to_batches(compute(part)), _SCHEMA)
-    if tasks <= min(_DIRECT_TASKS, fan_in):
+    if tasks <= min(DIRECT_TASKS, fan_in):
         return finish(_add_up(partials.toArrow().to_batches()))
     while tasks > fan_in:
         tasks = ceil(tasks / fan_in)
         partials = _merged(partials, tasks, "key", "sender")
-    return _add_up(_merged(partials, _DIRECT_TASKS, "key", finish=finish).toArrow().to_batches())
+    return _add_up(_merged(partials, DIRECT_TASKS, "key", finish=finish).toArrow().to_batches())
