@@ -23,6 +23,9 @@ _LOSS_RESOLUTION = 1e-13
 # underrate what is left to gain.
 _USUAL_STEPS = 30
 
+# From then on, its model gives every feature at least this curvature; the penalty alone gives 1.
+_SLOW_SEARCH_FLOOR = 10
+
 
 class ConvergenceError(RuntimeError):
     """A fit ended before it had reached its tolerance."""
@@ -63,7 +66,11 @@ def dot(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def preconditioner(
-    mass: float, moments: np.ndarray, repeated: np.ndarray, overlaps: Overlaps = Overlaps()
+    mass: float,
+    moments: np.ndarray,
+    repeated: np.ndarray,
+    overlaps: Overlaps = Overlaps(),
+    floor: float = 1,
 ) -> Callable[[np.ndarray], np.ndarray]:
     """A function that multiplies by the inverse of a model of the Hessian.
 
@@ -73,6 +80,9 @@ def preconditioner(
 
     That would badly misjudge a much-repeated text, whose features always move together, so the
     outer product of each row of ``repeated`` is added exactly, by the Woodbury identity.
+
+    Where classes are nearly separable, a few rows hold all the curvature, and the diagonal says
+    little about rare features. A higher ``floor`` under it gives them steps of a similar scale.
     """
     first, second = moments
     parts, wholes, ratios = overlaps
@@ -81,7 +91,7 @@ def preconditioner(
     slopes = shared / (1 + second[wholes])
     own_first = first - np.bincount(parts, slopes * first[wholes], width)
     own_second = second - np.bincount(parts, slopes * shared, width)
-    diagonal = 1 + np.maximum(own_second - own_first**2 / (1 + mass), 0)
+    diagonal = floor + np.maximum(own_second - own_first**2 / (1 + mass), 0)
 
     def solve_diagonal(vector: np.ndarray) -> np.ndarray:
         scaled = vector[:-1] - centre * vector[-1]
@@ -166,7 +176,8 @@ class Descent:
         """The two-loop recursion: the gradient times the estimated inverse Hessian."""
         repeated = self._repeated * np.sqrt(found.repeated_masses)[:, None]
         moments = self._mean_moments * found.mass
-        solve = preconditioner(found.mass, moments, repeated, self._overlaps)
+        floor = _SLOW_SEARCH_FLOOR if self._steps > _USUAL_STEPS else 1
+        solve = preconditioner(found.mass, moments, repeated, self._overlaps, floor)
         vector, shares = found.gradient.copy(), []
         for move, change, bend in reversed(self._history):
             shares.append(dot(move, vector) / bend)

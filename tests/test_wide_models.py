@@ -63,3 +63,14 @@ def test_wide_gradients_take_two_bytes_a_term_and_reach_the_optimum(spark, monke
     assert np.median(sizes) < 2.01 * width
     point = np.append(model.coefficients[0, :30], model.intercepts[0])
     np.testing.assert_allclose(point, brute_force.optimum(unit_rows(used), y, True), atol=1e-5)
+
+
+def test_nearly_separable_classes_take_a_moderate_number_of_passes(spark):
+    random, rows, width = np.random.default_rng(0), 1_000, 3_000
+    used = random.random((rows, width)) < np.geomspace(0.5, 15, rows)[:, None] / range(1, width + 1)
+    x, y = unit_rows(used), (random.random(rows) < 0.05) * 1
+    examples, settings = examples_of(spark, used, y), SolverSettings(c=1_000, max_passes=82)
+    (model,) = fit_classifiers(examples.coalesce(1), numbered_words(width), SPEC, [True], settings)
+    found = brute_force.sigmoid(x @ model.coefficients[0] + model.intercepts[0])
+    exact = brute_force.probabilities(x, brute_force.optimum(x, y, True, settings.c))
+    np.testing.assert_allclose(found, exact, atol=1e-3)
