@@ -151,7 +151,9 @@ class _TrainingSet:
             lambda: most_repeated(blocks, width),
         )
         worthwhile = ceil((self.totals.entry_count + 1) / _MIN_TASK_ENTRIES)
-        self._tasks = min(worthwhile, shuffle_width(blocks.sparkSession))
+        # No more tasks run than there are partitions, so a deeper merge tree would only add work.
+        mergeable = max(blocks.rdd.getNumPartitions(), FAN_IN)
+        self._tasks = min(worthwhile, mergeable, shuffle_width(blocks.sparkSession))
 
     def evaluate(self, searches: Mapping[_Problem, Descent]) -> Iterator[Evaluation]:
         """One pass: the penalised objective of each problem at its search's trial point."""

@@ -12,7 +12,7 @@ from labellens.operators.features import Tfidf
 from labellens.operators.logistic import SolverSettings, fit_classifiers
 from labellens.operators.partials import halved, sum_partials, widened
 from tests import brute_force
-from tests.support import frame
+from tests.support import frame, plan_of, session_settings
 
 SPEC = LabelSpec(("odd", "never"))
 
@@ -74,3 +74,21 @@ def test_nearly_separable_classes_take_a_moderate_number_of_passes(spark):
     found = brute_force.sigmoid(x @ model.coefficients[0] + model.intercepts[0])
     exact = brute_force.probabilities(x, brute_force.optimum(x, y, True, settings.c))
     np.testing.assert_allclose(found, exact, atol=1e-3)
+
+
+@pytest.mark.parametrize(("partitions", "two_levels"), [(8, False), (33, True)])
+def test_the_merge_tree_follows_the_tasks_that_run(spark, monkeypatch, partitions, two_levels):
+    plans, frame_type = [], type(spark.range(0))
+    to_arrow, random = frame_type.toArrow, np.random.default_rng(0)
+
+    def watched(df):
+        plans.append(plan_of(df))
+        return to_arrow(df)
+
+    examples = examples_of(spark, random.random((300, 30)) < 0.2, np.arange(300) % 2)
+    examples, settings = examples.repartition(partitions), SolverSettings(tolerance=0.05)
+    monkeypatch.setattr(frame_type, "toArrow", watched)
+    monkeypatch.setattr("labellens.operators.logistic._MIN_TASK_ENTRIES", 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        fit_classifiers(examples, numbered_words(30), SPEC, [True], settings)
+    assert {plan.count("Exchange hashpartitioning(key") for plan in plans} == {1 + two_levels}
